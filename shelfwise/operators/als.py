@@ -100,7 +100,7 @@ def tune(
 ) -> tuple[FactorModel, DataFrame]:
     """Train with each setting; return the model with the lowest validation error and a report."""
     spark = fit_rows.sparkSession
-    dictionary = materialize(dense_dictionary(fit_rows))
+    dictionary = dense_dictionary(fit_rows)
     both = fit_rows.withColumn("is_fit", F.lit(True)).unionByName(
         validation_rows.withColumn("is_fit", F.lit(False))
     )

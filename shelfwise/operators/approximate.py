@@ -38,7 +38,7 @@ def similar_shelves(
     )
     filed = shelves.select("id", "size", F.explode("buckets").alias("bucket"))
     candidates = (
-        tiled_join(filed, filed, ["bucket"], SIDES)
+        tiled_join(filed, filed, ["bucket"], suffixes=SIDES)
         .where(F.col("id_a") < F.col("id_b"))
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
         .select(*PAIR)

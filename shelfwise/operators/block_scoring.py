@@ -10,7 +10,7 @@ joining them out, grouping them and sorting them, this module
 3. sends each block the neighbor lists it needs, every list once however many owners use it, and
 4. sums and ranks inside the block, which emits only the top rows.
 
-Both the lists and the blocks are bounded whatever the skew.
+Rows, blocks and tasks all stay bounded whatever the skew.
 """
 
 import math
@@ -22,20 +22,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hash_slot
 from shelfwise.functions.numeric import DECIMALS, power_of_two_floor
+from shelfwise.operators.packed_lists import pack, unpack
 from shelfwise.operators.ranking import best_n
-from shelfwise.operators.skew import lookup, task_count
+from shelfwise.operators.skew import lookup, task_count, tiled_join
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import materialize
 
-PATHS_PER_SHARD = 200_000
-PATHS_PER_BLOCK = 1_500_000
+PATHS_PER_SHARD = 1_000_000
+PATHS_PER_BLOCK = 3_000_000
+COPIES_PER_TILE = 128
 
-_EXCLUDED = -1
+# A block's owners are scored a few at a time, so that their paths fit a processor's cache.
+_PATHS_AT_A_TIME = 30_000
+_PACKED_ROWS_PER_TASK = 20_000
 
 ship_with_tasks(__name__)
 
@@ -57,34 +61,35 @@ def top_weighted_means(
     """Each owner's ``n`` best candidates, leaving out the pairs in ``exclude``.
 
     Returns ``owner``, ``candidate``, one score per model under the model's name (null if it has
-    no path), their mean as ``score``, and ``rank``. Ties go to the bytewise higher candidate.
+    no path), their mean as ``score``, ``n_paths`` and ``rank``. Ties go to the bytewise higher
+    candidate.
     """
-    first = _stack([paths.first for paths in models.values()], "owner")
-    second = _stack([paths.second for paths in models.values()], "candidate")
-    owners = materialize(_count_paths(first, second))
-    paths_by_shards = dict(owners.groupBy("shards").sum("paths").collect()) or {1: 0}
+    steps = _stack([paths.first for paths in models.values()], "owner")
+    entries = _stack([paths.second for paths in models.values()], "candidate")
+    lists = materialize(pack(entries))
+    owners = _count_paths(steps, lists)
+    paths_by_shards = dict(owners.groupBy("shards").sum("paths").collect())
+    unsharded = {1: paths_by_shards.pop(1, 0)}
+    steps = steps.withColumn("banned", F.lit(None).cast("string"))
     if exclude is not None:
-        banned = exclude.selectExpr("owner", "candidate AS via", f"{_EXCLUDED} AS model")
-        first = first.unionByName(banned, allowMissingColumns=True)
-    steps = first.join(owners.select("owner", "shards"), "owner")
+        bans = exclude.selectExpr("owner", "candidate AS banned")
+        steps = steps.unionByName(bans, allowMissingColumns=True)
+    if not paths_by_shards:
+        return _score_blocks(steps, lists, unsharded, list(models), n)
 
-    def score(paths: Mapping[int, int]) -> DataFrame:
-        return _score_blocks(steps.where(F.col("shards").isin(*paths)), second, paths, models, n)
-
-    results = []
-    if 1 in paths_by_shards:
-        results.append(score({1: paths_by_shards.pop(1)}))
-    if paths_by_shards:
-        results.append(best_n(score(paths_by_shards), ["owner"], "score", "candidate", n))
-    return reduce(DataFrame.unionByName, results)
+    heavy = materialize(owners.where(F.col("shards") > 1).select("owner", "shards"))
+    light = _score_blocks(steps.join(heavy, "owner", "anti"), lists, unsharded, list(models), n)
+    pieces = _cut_into_shards(materialize(steps.join(heavy, "owner")), entries)
+    by_shard = _score_blocks(*pieces, paths_by_shards, list(models), n)
+    return light.unionByName(best_n(by_shard, ["owner"], "score", "candidate", n))
 
 
 def _stack(steps: Sequence[DataFrame], end: str) -> DataFrame:
-    """The steps of all models in one table. A prefix keeps their ``via`` values apart."""
+    """The steps of all models in one table. A prefix keeps several models' ``via`` values apart."""
     labelled = [
         step.selectExpr(
             end,
-            f"concat('{model}:', via) AS via",
+            f"concat('{model}:', via) AS via" if len(steps) > 1 else "via",
             f"{model} AS model",
             "double(total) AS total",
             "double(weight) AS weight",
@@ -94,153 +99,178 @@ def _stack(steps: Sequence[DataFrame], end: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def _count_paths(first: DataFrame, second: DataFrame) -> DataFrame:
+def _count_paths(steps: DataFrame, lists: DataFrame) -> DataFrame:
     """Each owner's ``paths`` and ``shards``. Powers of two keep the ways to cut a list few."""
-    fan_out = second.groupBy("via").agg(F.count("*").alias("paths"))
-    owners = lookup(first, fan_out, ["via"]).groupBy("owner").agg(F.sum("paths").alias("paths"))
+    owners = steps.join(lists, "via").groupBy("owner").agg(F.sum("size").alias("paths"))
     needed = F.ceil(F.col("paths") / PATHS_PER_SHARD)
     return owners.withColumn("shards", power_of_two_floor(2 * needed - 1).cast("int"))
 
 
+def _cut_into_shards(steps: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Copy each step to every ``shard`` of its owner, and cut the lists it leads to likewise."""
+
+    def in_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        piece = F.expr("concat(shard, '/', shards, ':', via)")
+        return rows.withColumn("shard", shard).withColumn("via", piece)
+
+    needed = lookup(entries, steps.select("via", "shards").distinct(), ["via"])
+    lists = materialize(pack(in_shard(needed, hash_slot(F.col("shards"), "candidate"))))
+    return in_shard(steps, F.expr("explode(sequence(0, shards - 1))")), lists
+
+
 def _score_blocks(
     steps: DataFrame,
-    second: DataFrame,
+    lists: DataFrame,
     paths_by_shards: Mapping[int, int],
     models: Sequence[str],
     n: int,
 ) -> DataFrame:
     """The best candidates of each owner in each of their shards."""
-    steps, tasks = _assign_blocks(steps, paths_by_shards)
-    lists = _lists_for(steps.where(F.col("model") != _EXCLUDED), second, list(paths_by_shards))
-    names = list(models)
-    scores = "".join(f"{name} double, " for name in names)
+    steps, n_blocks = _assign_blocks(steps, paths_by_shards)
+    tasks = task_count(steps.sparkSession, n_blocks / 4)
+    requests = steps.selectExpr("via", "block AS asked_by").dropna().distinct()
+    if n_blocks > COPIES_PER_TILE:
+        copies = tiled_join(
+            materialize(requests), lists, ["via"], COPIES_PER_TILE, _PACKED_ROWS_PER_TASK
+        )
+    else:
+        copies = lists.repartition(tasks, "via").join(requests.hint("shuffle_hash"), "via")
 
-    def by_block(rows: DataFrame):
-        return rows.drop("shards", "shard").repartitionById(tasks, "block").groupBy("block")
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "block").groupBy("block")
 
+    scores = "".join(f"{name} double, " for name in models)
     return (
         by_block(steps)
-        .cogroup(by_block(lists))
+        .cogroup(by_block(copies.withColumnRenamed("asked_by", "block")))
         .applyInArrow(
-            lambda own, shared: _best_in_block(own, shared, names, n),
-            f"owner string, candidate string, {scores}score double, rank int",
+            lambda own, shared: _Block(own, shared, models).best(n),
+            f"owner string, candidate string, {scores}score double, n_paths int, rank int",
         )
     )
 
 
 def _assign_blocks(steps: DataFrame, paths_by_shards: Mapping[int, int]) -> tuple[DataFrame, int]:
-    """Copy each step to a ``block`` per shard of its owner, and choose the number of tasks."""
+    """Give each step its ``block``, and count the blocks. An owner's shards never share one."""
     all_paths = max(1, sum(paths_by_shards.values()))
-    wanted = max(task_count(steps.sparkSession), math.ceil(all_paths / PATHS_PER_BLOCK))
+    tasks = task_count(steps.sparkSession)
+    wanted = tasks * math.ceil(all_paths / PATHS_PER_BLOCK / tasks)
+    if 1 in paths_by_shards:
+        return steps.withColumn("block", hash_slot(wanted, "owner")), wanted
     block, n_blocks = F.lit(None), 0
     for shards, paths in paths_by_shards.items():
-        slots = max(1, math.ceil(wanted * paths / all_paths / shards))
+        slots = math.ceil(wanted * paths / all_paths / shards)
         own = n_blocks + hash_slot(slots, "owner") * shards + F.col("shard")
         block = F.when(F.col("shards") == shards, own).otherwise(block)
         n_blocks += slots * shards
-    copies = steps.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    return copies.withColumn("block", block), task_count(steps.sparkSession, n_blocks / 4)
+    return steps.withColumn("block", block).drop("shards", "shard"), n_blocks
 
 
-def _lists_for(steps: DataFrame, second: DataFrame, shard_counts: Sequence[int]) -> DataFrame:
-    """For each block, the second steps it needs, as one list per ``via``."""
-    piece = ["via", "shards", "shard"]
-    tasks = task_count(steps.sparkSession)
-    if len(shard_counts) == 1:
-        cuts = second.withColumn("shards", F.lit(shard_counts[0]))
-    else:
-        cuts = second.join(materialize(steps.select("via", "shards").distinct()), "via")
-    lists = (
-        cuts.withColumn("shard", hash_slot(F.col("shards"), "candidate"))
-        .repartition(tasks, *piece)
-        .groupBy(*piece)
-        .agg(F.collect_list(F.struct("candidate", "total", "weight")).alias("entries"))
-    )
-    requests = steps.select(F.col("block").alias("asked_by"), *piece).distinct()
-    return lists.join(requests.hint("shuffle_hash"), piece).selectExpr(
-        "asked_by AS block", "via", "entries.candidate", "entries.total", "entries.weight"
-    )
+class _Block:
+    """The steps and lists of one block, with owners and candidates numbered from the highest id.
 
+    A pair of owner and candidate is the integer ``owner * width + candidate``, so sorting pairs
+    groups them by owner and puts each owner's candidates in tie-break order.
+    """
 
-def _best_in_block(steps: pa.Table, lists: pa.Table, models: Sequence[str], n: int) -> pa.Table:
-    """Walk the paths of one block, and keep each owner's ``n`` best candidates."""
-    owners, owner_of_step = _descending_codes(steps["owner"].combine_chunks())
-    candidates, candidate_of_entry = _descending_codes(_entries(lists, "candidate"))
-    model_of_step = steps["model"].to_numpy()
-    step, entry = _walk(steps, lists, model_of_step != _EXCLUDED)
+    def __init__(self, steps: pa.Table, lists: pa.Table, models: Sequence[str]):
+        self.models = models
+        lists = lists.sort_by("via")
+        ids, self.entries = unpack(lists)
+        self.candidates, self.candidate_of_entry = _descending_codes(ids)
+        self.width = max(1, len(self.candidates))
+
+        bans = steps.filter(pc.is_in(steps["banned"], self.candidates))
+        steps = steps.filter(pc.is_in(steps["via"], lists["via"])).sort_by([("owner", "descending")])
+        self.owners, self.owner_of_step = _descending_codes(steps["owner"].combine_chunks())
+        self.steps = {name: steps[name].to_numpy() for name in ("model", "total", "weight")}
+        self.banned = np.sort(
+            _positions(bans["owner"], self.owners) * self.width
+            + _positions(bans["banned"], self.candidates)
+        )
 
-    # A pair of owner and candidate becomes one integer; sorted, they are in tie-break order.
-    width = max(1, len(candidates))
-    pairs, pair_of_path = np.unique(
-        owner_of_step[step] * width + candidate_of_entry[entry], return_inverse=True
-    )
-    slots = model_of_step[step].astype(np.int64) * len(pairs) + pair_of_path
+        # The rows of one list are adjacent now, and so are its entries.
+        sizes, first_row = lists["size"].to_numpy(), _positions(steps["via"], lists["via"])
+        self.first_entry = (np.cumsum(sizes) - sizes)[first_row]
+        whole_sizes = np.bincount(_positions(lists["via"], lists["via"]), sizes)
+        self.fan_out = whole_sizes[first_row].astype(np.int64)
+
+    def best(self, n: int) -> pa.Table:
+        """The ``n`` best candidates of every owner."""
+        batch_of_owner = np.cumsum(np.bincount(self.owner_of_step, self.fan_out)) // _PATHS_AT_A_TIME
+        batches = _runs(batch_of_owner[self.owner_of_step])
+        found = [self._best_of(np.arange(start, stop), n) for start, stop in batches]
+        pairs, means, n_paths, score, rank = (np.concatenate(part, -1) for part in zip(*found))
+        return pa.table(
+            {
+                "owner": self.owners.take(pairs // self.width),
+                "candidate": self.candidates.take(pairs % self.width),
+                **{
+                    name: pa.array(_rounded(means[index]), mask=n_paths[index] == 0)
+                    for index, name in enumerate(self.models)
+                },
+                "score": score,
+                "n_paths": n_paths.sum(axis=0, dtype=np.int32),
+                "rank": rank,
+            }
+        )
 
-    def per_model_and_pair(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(slots, values, len(models) * len(pairs)).reshape(len(models), len(pairs))
+    def _best_of(self, steps: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+        """Walk all paths of some owners' steps, sum them by pair, and keep the best pairs."""
+        fan_out = self.fan_out[steps]
+        step = np.repeat(steps, fan_out)
+        entry = np.repeat(self.first_entry[steps] - np.cumsum(fan_out) + fan_out, fan_out)
+        entry += np.arange(len(entry))
+        pair_of_path = self.owner_of_step[step] * self.width + self.candidate_of_entry[entry]
+        pairs, slot = np.unique(pair_of_path, return_inverse=True)
+        slot += self.steps["model"][step] * len(pairs)
+
+        shape = (len(self.models), len(pairs))
+        products = [self.steps[name][step] * self.entries[name][entry] for name in ("total", "weight")]
+        total, weight, n_paths = (
+            np.bincount(slot, values, math.prod(shape)).reshape(shape) for values in (*products, None)
+        )
+        means = np.divide(total, weight, out=np.zeros(shape), where=weight != 0)
+        score = _rounded(means.sum(axis=0) / np.count_nonzero(n_paths, axis=0))
 
-    total, weight = (
-        per_model_and_pair(steps[name].to_numpy()[step] * _entries(lists, name).to_numpy()[entry])
-        for name in ("total", "weight")
-    )
-    reached = per_model_and_pair(None) > 0
-    means = np.divide(total, weight, out=np.zeros(total.shape), where=weight != 0)
-    score = np.round(means.sum(axis=0) / reached.sum(axis=0), DECIMALS) + 0.0
-
-    banned_code = _positions(steps["via"], candidates)
-    bans = (model_of_step == _EXCLUDED) & (banned_code >= 0)
-    allowed = _all_but(pairs, owner_of_step[bans] * width + banned_code[bans])
-    top, rank = _top_of_runs(pairs[allowed] // width, score[allowed], n)
-    top = allowed[top]
-    return pa.table(
-        {
-            "owner": owners.take(pairs[top] // width),
-            "candidate": candidates.take(pairs[top] % width),
-            **{
-                name: pa.array(np.round(means[i, top], DECIMALS) + 0.0, mask=~reached[i, top])
-                for i, name in enumerate(models)
-            },
-            "score": score[top],
-            "rank": rank,
-        }
-    )
+        allowed = _not_in(pairs, self.banned)
+        top, rank = _top_of_runs(pairs[allowed] // self.width, score[allowed], n)
+        top = allowed[top]
+        return pairs[top], means[:, top], n_paths[:, top], score[top], rank
 
 
-def _entries(lists: pa.Table, name: str) -> pa.Array:
-    return lists[name].combine_chunks().flatten()
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.round(values, DECIMALS) + 0.0
 
 
 def _descending_codes(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct ids from highest to lowest, and where each of ``ids`` stands among them."""
     encoded = ids.dictionary_encode()
     order = pc.array_sort_indices(encoded.dictionary, order="descending").to_numpy()
-    return encoded.dictionary.take(order), np.argsort(order)[encoded.indices.to_numpy()]
+    distinct = encoded.dictionary.take(order).cast(pa.string())
+    return distinct, np.argsort(order)[encoded.indices.to_numpy()]
 
 
 def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
-    """Where each value stands in ``among``, or -1."""
-    return pc.index_in(values, among).fill_null(-1).to_numpy()
+    """Where each value first stands in ``among``, or -1."""
+    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
 
 
-def _walk(steps: pa.Table, lists: pa.Table, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every path, the index of its first step and that of its list entry."""
-    lengths = pc.list_value_length(lists["candidate"]).to_numpy().astype(np.int64)
-    list_of_step = _positions(steps["via"], lists["via"].combine_chunks())
-    taken = np.flatnonzero(usable & (list_of_step >= 0))
-    fan_out = lengths[list_of_step[taken]]
-    shift = np.cumsum(lengths)[list_of_step[taken]] - np.cumsum(fan_out)
-    return np.repeat(taken, fan_out), np.repeat(shift, fan_out) + np.arange(fan_out.sum())
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and stop of each run of equal values; one empty run if there are no values."""
+    return list(pairwise([0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]))
 
 
-def _all_but(ordered: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
-    """The indexes of the sorted, distinct values that are not unwanted."""
-    start, stop = (np.searchsorted(ordered, unwanted, side) for side in ("left", "right"))
-    return np.delete(np.arange(len(ordered)), start[start < stop])
+def _not_in(values: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
+    """The indexes of the distinct values that are not unwanted. Both arrays are sorted."""
+    if len(values):
+        unwanted = unwanted[slice(*np.searchsorted(unwanted, [values[0], values[-1] + 1]))]
+    start, stop = (np.searchsorted(values, unwanted, side) for side in ("left", "right"))
+    return np.delete(np.arange(len(values)), start[start < stop])
 
 
 def _top_of_runs(owner: np.ndarray, score: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The indexes and ranks of the ``n`` highest scores in each run of equal owners."""
-    bounds = [0, *(np.flatnonzero(np.diff(owner)) + 1), len(owner)]
-    tops = [lo + np.argsort(-score[lo:hi], kind="stable")[:n] for lo, hi in pairwise(bounds)]
+    tops = [lo + np.argsort(-score[lo:hi], kind="stable")[:n] for lo, hi in _runs(owner)]
     ranks = [np.arange(1, len(top) + 1, dtype=np.int32) for top in tops]
     return np.concatenate(tops), np.concatenate(ranks)

@@ -1,36 +1,50 @@
 """Iterative computations on the rating graph and the similarity graph."""
 
+import math
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.matrix import CELL, ITEMS, USERS, count_ids, one_axis
+from shelfwise.functions.hashing import hash_slot
+from shelfwise.operators.matrix import CELL, ITEMS, USERS, count_ids, one_axis, stack_axes
 from shelfwise.operators.similarity import PAIR, both_ways
-from shelfwise.operators.skew import lookup, repeated_lookup
+from shelfwise.operators.skew import lookup, repeated_lookup, task_count
+from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import LoopState, materialize
 
-_ITERATIONS_PER_PLAN = 7
+LINKS_PER_GROUP = 100_000
+
+_ITERATIONS_PER_PLAN = 4
+
+ship_with_tasks(__name__)
 
 
 def dense_core(ratings: DataFrame, min_degree: int) -> DataFrame:
     """The largest set of cells in which every user and every book has ``min_degree`` of them.
 
-    Thin users and books are peeled off until none is left. The cells come back with their
+    Thin users and books are peeled off until none is left. A step rewrites only the degrees, and
+    shuffles only the cells of the ids that it removes. The cells come back with their
     ``user_degree`` and ``item_degree`` in the core.
     """
+    cells = materialize(ratings.select(*CELL).distinct())
     remaining, peeled = LoopState(), LoopState()
-    cells = remaining.advance(ratings.select(*CELL).distinct())
-    while True:
-        thin = peeled.advance(count_ids(cells).where(F.col("n_ratings") < min_degree))
-        if thin.isEmpty():
-            break
-        for axis in (USERS, ITEMS):
-            cells = cells.join(one_axis(thin, axis), axis.id, "left_anti")
-        cells = remaining.advance(cells)
-    degrees = materialize(count_ids(cells))
+    degrees = remaining.advance(count_ids(cells).toDF("axis", "id", "degree"))
+    is_thin = F.col("degree") < min_degree
+    while not (thin := peeled.advance(degrees.where(is_thin))).isEmpty():
+        losers = [
+            cells.join(one_axis(thin, axis), axis.id, "left_semi").select(axis.across)
+            for axis in (ITEMS, USERS)
+        ]
+        losses = stack_axes(*losers).groupBy("axis", "id").count()
+        lowered = degrees.where(~is_thin).join(losses, ["axis", "id"], "left")
+        degrees = remaining.advance(
+            lowered.selectExpr("axis", "id", "degree - coalesce(count, 0) AS degree")
+        )
     for axis in (USERS, ITEMS):
-        degree = F.col("n_ratings").alias(f"{axis.name}_degree")
+        degree = F.col("degree").alias(f"{axis.name}_degree")
         cells = cells.join(one_axis(degrees, axis, degree), axis.id)
     return cells.select(*CELL, "user_degree", "item_degree")
 
@@ -38,29 +52,29 @@ def dense_core(ratings: DataFrame, min_degree: int) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``id`` of ``nodes``, its ``component`` (named after a member) and that one's ``size``.
 
-    In every step each node merges into whichever of itself and its neighbors hashes lowest. Fresh
-    hashes shrink any graph by a constant factor on average, even a long chain, so the number of
-    steps is logarithmic (Bögeholz, Brand and Todor, ICDE 2020).
+    A step deals the links into groups of bounded size and finds each group's own components.
+    Every node then merges into the lowest-hashing node it has met. Fresh hashes shrink any graph
+    by a constant factor, even a long chain (Bögeholz, Brand and Todor, ICDE 2020), and the fewer
+    groups are left, the faster it goes.
     """
     state = LoopState()
     links = state.advance(links.select(*PAIR))
-    merges = []
+    merges = [nodes.selectExpr("id", "id AS parent")]
     for seed in count():
-        if links.isEmpty():
+        n_groups = math.ceil(links.count() / LINKS_PER_GROUP)
+        if n_groups == 0:
             break
-        merges.append(materialize(_lowest_neighbors(links, seed)))
+        if seed == 0:
+            n_groups = max(n_groups, task_count(links.sparkSession))
+        merges.append(materialize(_lowest_met(links, n_groups, seed)))
         links = state.advance(_contract(links, merges[-1]))
 
-    labels = nodes.selectExpr("id", "id AS component").limit(0)
-    for merge in reversed([nodes.selectExpr("id", "id AS parent"), *merges]):
-        onward = labels.toDF("parent", "component")
-        labels = materialize(
-            merge.join(onward, "parent", "left").selectExpr(
-                "id", "coalesce(component, parent) AS component"
-            )
-        )
-    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-    return lookup(labels, sizes, ["component"]).select("id", "component", "size")
+    labels = merges.pop()
+    for merge in reversed(merges):
+        followed = merge.join(labels.toDF("parent", "root"), "parent", "left")
+        labels = materialize(followed.selectExpr("id", "coalesce(root, parent) AS parent"))
+    sizes = labels.groupBy("parent").agg(F.count("*").alias("size"))
+    return lookup(labels, sizes, ["parent"]).selectExpr("id", "parent AS component", "size")
 
 
 def page_rank(
@@ -70,39 +84,65 @@ def page_rank(
 
     Links run both ways, so a node without links receives nothing but the share that goes to all
     nodes alike. That share, which includes what such nodes pass on, therefore follows from two
-    counts and needs no pass over the data.
+    counts and needs no pass over the data. The loop runs on integer keys.
     """
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
     edges = both_ways(materialize(links.select(*PAIR, "similarity")))
-    degrees = materialize(
-        edges.groupBy("source").agg(F.count("*").alias("n_links"), F.sum("similarity").alias("sum"))
+    linked = materialize(
+        edges.groupBy(F.col("source").alias("id"))
+        .agg(F.count("*").alias("n_links"), F.sum("similarity").alias("weight"))
+        .withColumn("key", F.monotonically_increasing_id())
     )
     n_nodes = max(1, nodes.count())
-    n_unlinked = n_nodes - degrees.count()
-    shares = edges.join(degrees, "source").selectExpr("source", "target", "similarity / sum AS share")
+    n_unlinked = n_nodes - linked.count()
+    shares = materialize(
+        edges.join(linked.selectExpr("id AS source", "key", "weight"), "source")
+        .join(linked.selectExpr("id AS target", "key AS receiver"), "target")
+        .selectExpr("key", "receiver", "similarity / weight AS share")
+    )
 
     state = LoopState()
     everyone = 1 / n_nodes
-    values = degrees.select("source", F.lit(everyone).alias("centrality"))
-    with repeated_lookup(shares, "source") as with_shares:
+    values = linked.select("key", F.lit(everyone).alias("centrality"))
+    with repeated_lookup(shares, "key") as with_shares:
         for iteration in range(1, iterations + 1):
             everyone = (1 - damping + damping * n_unlinked * everyone) / n_nodes
             received = everyone + damping * F.expr("sum(share * centrality)")
-            values = with_shares(values).groupBy("target").agg(received).toDF(*values.columns)
+            values = with_shares(values).groupBy("receiver").agg(received).toDF(*values.columns)
             if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
                 values = state.advance(values)
-    linked = values.join(degrees, "source").selectExpr("source AS id", "centrality", "n_links")
-    return nodes.join(linked, "id", "left").fillna({"centrality": everyone, "n_links": 0})
+    ranked = linked.join(values, "key").select("id", "centrality", "n_links")
+    return nodes.join(ranked, "id", "left").fillna({"centrality": everyone, "n_links": 0})
+
+
+def _lowest_met(links: DataFrame, n_groups: int, seed: int) -> DataFrame:
+    """For each ``id``, the lowest-hashing ``parent`` that any group connects it with."""
+    ends = ", ".join(f"xxhash64({end}, {seed})" for end in PAIR)
+    return (
+        links.selectExpr("array(id_a, id_b) AS ends", f"array({ends}) AS hashes")
+        .withColumn("group", hash_slot(n_groups, "hashes"))
+        .repartition(min(n_groups, task_count(links.sparkSession)), "group")
+        .groupBy("group")
+        .applyInArrow(_lowest_in_group, "id string, parent string, hash long")
+        .groupBy("id")
+        .agg(F.expr("min(struct(hash, parent)).parent").alias("parent"))
+    )
 
 
-def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id"))
-        for end in ("source", "target")
-    ]
-    lowest = both_ways(links).groupBy("source").agg(F.min(F.least(*ends))["id"])
-    return lowest.toDF("id", "parent")
+def _lowest_in_group(links: pa.Table) -> pa.Table:
+    """Hook each link's higher label under its lower one, and follow the hooks, until all agree."""
+    ends = links["ends"].combine_chunks().flatten().dictionary_encode()
+    codes = ends.indices.to_numpy()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[codes] = links["hashes"].combine_chunks().flatten()
+    order = np.argsort(hashes)
+    pairs = np.argsort(order)[codes].reshape(-1, 2)
+    label = np.arange(len(order))
+    while np.ptp(label[pairs], axis=1).any():
+        np.minimum.at(label, label[pairs].max(axis=1), label[pairs].min(axis=1))
+        while (label != label[label]).any():
+            label = label[label]
+    ids = ends.dictionary.take(order)
+    return pa.table({"id": ids, "parent": ids.take(label), "hash": hashes[order][label]})
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:

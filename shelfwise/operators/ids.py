@@ -47,7 +47,7 @@ def hashed_dictionary(ratings: DataFrame, axis: Axis) -> DataFrame:
 def dense_dictionary(ratings: DataFrame) -> DataFrame:
     """Number each axis' ids from 0 in bytewise order, and count their ``n_ratings``."""
     numbered = number_sorted(count_ids(ratings), ["id"], per=["axis"])
-    return numbered.select("axis", "id", _as_key(F.col("number")), "n_ratings")
+    return materialize(numbered.select("axis", "id", _as_key(F.col("number")), "n_ratings"))
 
 
 def identity_dictionary(ratings: DataFrame) -> DataFrame:

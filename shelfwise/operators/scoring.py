@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import ratio_or_zero, rounded
 from shelfwise.operators.block_scoring import Paths, top_weighted_means
 from shelfwise.operators.matrix import CELL, ITEMS, Axis
-from shelfwise.operators.ranking import best_n
 from shelfwise.operators.similarity import (
     both_ways,
     cosine_similarity,
@@ -50,12 +49,9 @@ def candidates(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
 
 
 def scores(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
-    """Every ``score`` that the edges yield, and the number of neighbors behind it."""
-    return (
-        candidates(cells, edges, axis)
-        .groupBy(*CELL)
-        .agg(rounded(weighted_mean()).alias("score"), F.count("*").cast("int").alias("n_neighbors"))
-    )
+    """Every ``score`` that the edges yield. For the top of a dense model, use ``top_scores``."""
+    score = rounded(weighted_mean()).alias("score")
+    return candidates(cells, edges, axis).groupBy(*CELL).agg(score)
 
 
 def top_scores(
@@ -85,26 +81,22 @@ def unseen_top_scores_for(owners: DataFrame, cells: DataFrame, axis: Axis, n: in
 def nearest_neighbor_lists(cells: DataFrame, nearest: DataFrame, axis: Axis, n: int) -> DataFrame:
     """Each user's ``n`` best unrated books when every id listens only to its ``nearest`` targets."""
     inward = materialize(nearest.selectExpr("target AS source", "source AS target", "similarity"))
-    unrated = scores(cells, inward, axis).join(cells, CELL, "left_anti")
-    return best_n(unrated, ["user_id"], "score", "item_id", n)
+    paths = _through_cells(cells, inward, ITEMS) if axis == ITEMS else _through_users(cells, inward)
+    return top_weighted_means({"mean": paths}, n, exclude=_rated(cells, ITEMS)).selectExpr(
+        "owner AS user_id", "candidate AS item_id", "score", "n_paths AS n_neighbors", "rank"
+    )
 
 
 def blended_lists(
     cells: DataFrame, item_edges: DataFrame, user_edges: DataFrame, n: int
 ) -> DataFrame:
     """Each user's ``n`` best unrated books by the mean of ``item_score`` and ``user_score``."""
-    through_neighbors = Paths(
-        user_edges.selectExpr(
-            "target AS owner", "source AS via", "similarity AS total", "similarity AS weight"
-        ),
-        cells.selectExpr("user_id AS via", "item_id AS candidate", "total", "n AS weight"),
-    )
     models = {
         "item_score": _through_cells(cells, item_edges, ITEMS),
-        "user_score": through_neighbors,
+        "user_score": _through_users(cells, user_edges),
     }
     top = top_weighted_means(models, n, exclude=_rated(cells, ITEMS))
-    return top.withColumnsRenamed({"owner": "user_id", "candidate": "item_id"})
+    return top.withColumnsRenamed({"owner": "user_id", "candidate": "item_id"}).drop("n_paths")
 
 
 def _through_cells(cells: DataFrame, edges: DataFrame, axis: Axis) -> Paths:
@@ -116,5 +108,15 @@ def _through_cells(cells: DataFrame, edges: DataFrame, axis: Axis) -> Paths:
     )
 
 
+def _through_users(cells: DataFrame, user_edges: DataFrame) -> Paths:
+    """User-based scores gathered per user: from a user over their neighbors to those ones' books."""
+    return Paths(
+        user_edges.selectExpr(
+            "target AS owner", "source AS via", "similarity AS total", "similarity AS weight"
+        ),
+        cells.selectExpr("user_id AS via", "item_id AS candidate", "total", "n AS weight"),
+    )
+
+
 def _rated(cells: DataFrame, axis: Axis) -> DataFrame:
     return cells.selectExpr(f"{axis.across} AS owner", f"{axis.id} AS candidate")

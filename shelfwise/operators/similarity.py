@@ -35,14 +35,14 @@ def co_ratings(
     no task pairs up more than a bounded piece of it.
     """
     members = _members(cells, axis, [*scope, *values])
-    pairs = tiled_join(members, members, [*scope, axis.across], SIDES)
+    pairs = tiled_join(members, members, [*scope, axis.across], suffixes=SIDES)
     return pairs.where(F.col("id_a") < F.col("id_b"))
 
 
 def co_ratings_between(left: DataFrame, right: DataFrame, axis: Axis) -> DataFrame:
     """Like ``co_ratings``, with ``id_a`` from ``left`` and any other ``id_b`` from ``right``."""
     sides = [_members(cells, axis, _CELL_SUMS) for cells in (left, right)]
-    return tiled_join(*sides, [axis.across], SIDES).where(F.col("id_a") != F.col("id_b"))
+    return tiled_join(*sides, [axis.across], suffixes=SIDES).where(F.col("id_a") != F.col("id_b"))
 
 
 def co_ratings_of(pairs: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:

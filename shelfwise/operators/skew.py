@@ -63,7 +63,12 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> T
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("", "")
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    side: int | None = None,
+    rows_per_task: int = JOINED_ROWS_PER_TASK,
+    suffixes: tuple[str, str] = ("", ""),
 ) -> DataFrame:
     """An inner many-to-many join whose *output* is spread evenly over the tasks.
 
@@ -71,8 +76,8 @@ def tiled_join(
     which a thousand small rows become a million. Here hot keys are tiled, and the number of tasks
     follows the measured number of matches. ``suffixes`` are appended to the non-key columns.
     """
-    tiling = tile(left, right, keys, TILE_SIDE)
-    tasks = task_count(left.sparkSession, tiling.n_matches / JOINED_ROWS_PER_TASK)
+    tiling = tile(left, right, keys, side or TILE_SIDE)
+    tasks = task_count(left.sparkSession, tiling.n_matches / rows_per_task)
 
     def spread(rows: DataFrame, suffix: str) -> DataFrame:
         renamed = [name if name in tiling.keys else name + suffix for name in rows.columns]
@@ -139,6 +144,13 @@ def group_in_parts(rows: DataFrame, key: str, member: str, part_size: int | None
     return sized.groupBy(key, hash_slot(_or_one("_parts"), member).alias("part"))
 
 
+def fill_cores(rows: DataFrame, unique: str) -> DataFrame:
+    """Deal a scan of a few small files out to all cores, ahead of work that is costly per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores, unique) if is_narrow else rows
+
+
 def task_count(spark: SparkSession, needed: float = 0) -> int:
     """The session's number of shuffle partitions, or more where the measured work needs it."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -160,7 +172,7 @@ def _oversized(rows: DataFrame, key: str, part_size: int) -> DataFrame:
 
 def _exact_columns(rows: DataFrame) -> list[str]:
     """The columns fit for a salt. A retried task may compute other last bits for a float."""
-    return [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint", "date")]
+    return [name for name, kind in rows.dtypes if "float" not in kind and "double" not in kind]
 
 
 def _or_one(name: str) -> Column:

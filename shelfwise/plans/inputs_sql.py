@@ -152,9 +152,11 @@ def unrated(scored: str, rows: str) -> str:
 def top(scored: str, axis: Axis, n: int, columns: str = "user_id, item_id, score") -> str:
     """The best n books per user (or users per book)."""
     return f"""(
-        SELECT {columns}, row_number() OVER (
-                   PARTITION BY {axis.across} ORDER BY score DESC, {axis.id} DESC)::INT AS rank
-        FROM {scored} QUALIFY rank <= {n}
+        SELECT * FROM (
+            SELECT {columns}, row_number() OVER (
+                       PARTITION BY {axis.across} ORDER BY score DESC, {axis.id} DESC)::INT AS rank
+            FROM {scored}
+        ) WHERE rank <= {n}
     )"""
 
 

@@ -70,12 +70,12 @@ def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores that ``item_candidates`` add up to, before any list is cut."""
-    return scoring.scores(*_first_pair_model(spark, data_dir, ITEMS), ITEMS).select(*CELL, "score")
+    return scoring.scores(*_first_pair_model(spark, data_dir, ITEMS), ITEMS)
 
 
 def user_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores that ``user_candidates`` add up to, before any list is cut."""
-    return scoring.scores(*_first_pair_model(spark, data_dir, USERS), USERS).select(*CELL, "score")
+    return scoring.scores(*_first_pair_model(spark, data_dir, USERS), USERS)
 
 
 def top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

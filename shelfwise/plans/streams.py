@@ -2,57 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.inputs import log_cells, new_folder
-from shelfwise.sources.tables import read_table, stream_table
-from shelfwise.streaming.ingest import ChangeFollower, RatingIngest
-from shelfwise.streaming.models import FactorRefresh, RunningSimilarity
-from shelfwise.streaming.serving import ErrorMonitor, RequestAnswers
-from shelfwise.streaming.statistics import BookStats, TrendingBooks
+from shelfwise.plans.inputs import new_folder
+from shelfwise.streaming.launch import open_stream
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrived rating line with its status and, if accepted, its rating and split."""
-    job = RatingIngest(spark, new_folder(spark))
-    return job.catch_up(stream_table(spark, data_dir, "rating_lines"))
+    return _caught_up(spark, "rating-lines", data_dir)
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every rating that the feed mentions, withdrawals included."""
-    job = ChangeFollower(spark, new_folder(spark))
-    return job.catch_up(stream_table(spark, data_dir, "rating_changes"))
+    return _caught_up(spark, "current-ratings", data_dir)
 
 
 def stream_book_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's rating count and average, with resent ratings counted once."""
-    return BookStats(spark, new_folder(spark)).catch_up(stream_table(spark, data_dir, "ratings"))
+    return _caught_up(spark, "book-stats", data_dir)
 
 
 def stream_trending_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten books with most raters in each seven-day window."""
-    job = TrendingBooks(spark, new_folder(spark))
-    return job.catch_up(stream_table(spark, data_dir, "ratings"))
+    return _caught_up(spark, "trending", data_dir)
 
 
 def stream_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book similarities accumulated batch by batch."""
-    job = RunningSimilarity(spark, new_folder(spark))
-    return job.catch_up(stream_table(spark, data_dir, "ratings"))
+    return _caught_up(spark, "similarity", data_dir)
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five books for every request: those like the book on the screen, then popular ones."""
-    job = RequestAnswers(spark, new_folder(spark), log_cells(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "rec_requests"))
+    return _caught_up(spark, "requests", data_dir)
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based model's daily error on the ratings that arrive after it was built."""
-    job = ErrorMonitor(spark, new_folder(spark), log_cells(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "rating_changes"))
+    return _caught_up(spark, "errors", data_dir)
 
 
 def stream_als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best books from a model trained on the log and carried along by the feed."""
-    job = FactorRefresh(spark, new_folder(spark))
-    job.bootstrap(read_table(spark, data_dir, "ratings"))
-    return job.catch_up(stream_table(spark, data_dir, "rating_changes"))
+    return _caught_up(spark, "als", data_dir)
+
+
+def _caught_up(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    job, stream = open_stream(spark, name, data_dir, new_folder(spark))
+    return job.catch_up(stream)

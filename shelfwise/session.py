@@ -1,11 +1,13 @@
 """A Spark session with the settings the jobs are tuned for."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lookups by user or book rely on Spark splitting the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,7 +22,10 @@ DEFAULTS = {
 
 def build_session(name: str = "shelfwise", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` and ``spark-submit --conf`` win over the defaults."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # A SparkConf shows what spark-submit was given only once it is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.numbering import number_rows
+from shelfwise.operators.skew import fill_cores
 from shelfwise.sources.tables import LINES_SCHEMA
 
 ACCEPTED = "accepted"
@@ -17,7 +18,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A path that ends in ``.parquet`` is taken as a table of lines that are already numbered.
     """
     if str(path).rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES_SCHEMA).parquet(str(path))
+        return fill_cores(spark.read.schema(LINES_SCHEMA).parquet(str(path)), "line_no")
     return number_lines(_with_origin(spark.read.text(str(path))))
 
 
