@@ -1,16 +1,51 @@
-"""Compare Spark results with DuckDB or with plain Python values."""
+"""Build small inputs, and compare Spark results with DuckDB or with plain Python values."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfwise.sources.tables import SCHEMAS, table_path
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame, handed over as Arrow so that no Python worker has to start for it."""
+    declared = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, declared))
+
+
+def table_of(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-memory DuckDB that sees a data folder's tables."""
     with duckdb.connect() as connection:
@@ -70,5 +105,7 @@ def _close(left, right) -> bool:
         return True
     if isinstance(left, tuple) and isinstance(right, tuple):
         return len(left) == len(right) and all(map(_close, left, right))
-    both_floats = isinstance(left, float) and isinstance(right, float)
-    return both_floats and math.isclose(left, right, rel_tol=1e-9, abs_tol=1.5e-9)
+    if not (isinstance(left, float) and isinstance(right, float)):
+        return False
+    both_nan = math.isnan(left) and math.isnan(right)
+    return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1.5e-9)

@@ -125,7 +125,8 @@ def _rating_lines(draw: random.Random) -> list[str]:
         lines.append(as_line([*_cell(draw), value], wrapped=draw.random() < 0.7))
     lines += [*BROKEN_LINES, lines[5] + lines[6], lines[7][:-1], '"' * 9_000]
     draw.shuffle(lines)
-    return lines
+    colliding = [[user, book, "7"] for user in ("125", "908") for book in LISTED[20:23]]
+    return lines + [as_line(fields, wrapped=True) for fields in colliding]
 
 
 def _book_lines(draw: random.Random) -> list[str]:
