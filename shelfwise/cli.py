@@ -24,6 +24,7 @@ from shelfwise.plans import (
     updates,
 )
 from shelfwise.session import build_session
+from shelfwise.storage.outputs import OutputFolder
 from shelfwise.streaming.launch import STREAMS, start_stream
 
 _TOPICS = (
@@ -60,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         run(build_session(f"shelfwise {command}"), **options)
-    except FileExistsError as refusal:
+    except (FileExistsError, FileNotFoundError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
@@ -93,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compare", run_comparison, "ratings_path", "output_dir")
     add("ingest-ratings", run_rating_ingest, "ratings_path", "output_dir")
     add("ingest-catalog", run_catalog_ingest, "books_path", "output_dir")
+    add("export", _export, "output_dir", "table", "target")
     add("refresh", run_refresh, "data_dir", "folder")
 
     stream = add("stream", _run_stream)
@@ -117,6 +119,11 @@ def _run_als(spark: SparkSession, **options) -> None:
     run_als(spark, settings=AlsSettings(**chosen), **options)
 
 
+def _export(spark: SparkSession, output_dir: str, table: str, target: str) -> None:
+    """Copy a table of a job's output, such as its recommendations, to JSON lines."""
+    OutputFolder(spark, output_dir).read(table).write.json(target)
+
+
 def _run_stream(spark: SparkSession, **options) -> None:
     """Run a streaming job until it has caught up, or for good."""
     start_stream(spark, **options).awaitTermination()

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +30,23 @@ def fit(
     """Train a model on ratings, which are read several times and should be cheap to scan.
 
     Ids are encoded by the given dictionary, which must have ``n_ratings``, or by a new dense one.
-    ``pyspark.ml`` does the training unless one id has more ratings than a block may hold; then
-    the same loss is minimized over pre-aggregated cells, which no hot id can unbalance.
+    ``pyspark.ml`` does the training unless one id has more ratings than a block may hold, or the
+    keys exceed 32 bits. Then the same loss is minimized over cells, which has neither limit.
     """
     if settings.implicit:
         ratings = materialize(ratings.select(*CELL).distinct()).withColumn("rating", F.lit(1.0))
     if dictionary is None:
         dictionary = dense_dictionary(ratings)
-    heaviest, on_both_axes = dictionary.agg(F.max("n_ratings"), F.sum("n_ratings")).first()
+    sizes = dictionary.selectExpr("max(n_ratings)", "max(id_key)", "sum(n_ratings) div 2")
+    heaviest, last_key, n_ratings = sizes.first()
     if ratings.isEmpty():
         factors = dictionary.limit(0).withColumn("vector", F.lit(None).cast("array<float>"))
-    elif heaviest > MAX_RATINGS_PER_BLOCK:
+    elif heaviest > MAX_RATINGS_PER_BLOCK or last_key >= 2**31:
         *_, model = alternate(materialize(to_cells(ratings)), settings)
         factors = dictionary.join(model.factors(), ["axis", "id"])
     else:
         encoded = encode(ratings.select(*CELL, "rating"), dictionary)
-        factors = dictionary.join(_fit_keys(encoded, on_both_axes // 2, settings), ["axis", "id_key"])
+        factors = dictionary.join(_fit_keys(encoded, n_ratings, settings), ["axis", "id_key"])
     return FactorModel.from_factors(
         materialize(factors.select("axis", "id", "id_key", "vector")), settings
     )
@@ -120,7 +122,7 @@ def tune(
     trials = side_by_side(spark, *[partial(trial, settings) for settings in grid])
     best, _ = min(trials, key=lambda result: result[1]["validation_rmse"] or 0.0)
     report = spark.createDataFrame(
-        [{**row, "is_best": model is best} for model, row in trials],
+        pa.Table.from_pylist([{**row, "is_best": model is best} for model, row in trials]),
         "setting string, n_factors int, penalty double, n_fit long, n_validation long,"
         " fit_rmse double, validation_rmse double, is_best boolean",
     )

@@ -117,7 +117,7 @@ def distinct_counts(ratings: DataFrame) -> DataFrame:
 
 
 def percentiles(values: DataFrame, column: str, points: Sequence[int]) -> DataFrame:
-    """One row per ``percentile``, within 0.05 points, with the exact ``n_values``; none if empty."""
+    """One row per ``percentile``, within 0.05 points, with the exact ``n_values``, if any."""
     found = F.percentile_approx(column, [point / 100 for point in points], _QUANTILE_ACCURACY)
     return (
         values.agg(F.count(column).alias("n_values"), found.alias("found"))

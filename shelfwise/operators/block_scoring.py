@@ -127,14 +127,15 @@ def _score_blocks(
 ) -> DataFrame:
     """The best candidates of each owner in each of their shards."""
     steps, n_blocks = _assign_blocks(steps, paths_by_shards)
-    tasks = task_count(steps.sparkSession, n_blocks / 4)
+    tasks = task_count(steps.sparkSession, n_blocks)
     requests = steps.selectExpr("via", "block AS asked_by").dropna().distinct()
     if n_blocks > COPIES_PER_TILE:
         copies = tiled_join(
             materialize(requests), lists, ["via"], COPIES_PER_TILE, _PACKED_ROWS_PER_TASK
         )
     else:
-        copies = lists.repartition(tasks, "via").join(requests.hint("shuffle_hash"), "via")
+        spread = lists.repartition(task_count(steps.sparkSession), "via")
+        copies = spread.join(requests.hint("shuffle_hash"), "via")
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(tasks, "block").groupBy("block")
@@ -153,8 +154,8 @@ def _score_blocks(
 def _assign_blocks(steps: DataFrame, paths_by_shards: Mapping[int, int]) -> tuple[DataFrame, int]:
     """Give each step its ``block``, and count the blocks. An owner's shards never share one."""
     all_paths = max(1, sum(paths_by_shards.values()))
-    tasks = task_count(steps.sparkSession)
-    wanted = tasks * math.ceil(all_paths / PATHS_PER_BLOCK / tasks)
+    wanted = math.ceil(all_paths / PATHS_PER_BLOCK)
+    wanted = max(wanted, task_count(steps.sparkSession, wanted))
     if 1 in paths_by_shards:
         return steps.withColumn("block", hash_slot(wanted, "owner")), wanted
     block, n_blocks = F.lit(None), 0
@@ -180,14 +181,14 @@ class _Block:
         self.candidates, self.candidate_of_entry = _descending_codes(ids)
         self.width = max(1, len(self.candidates))
 
-        bans = steps.filter(pc.is_in(steps["banned"], self.candidates))
-        steps = steps.filter(pc.is_in(steps["via"], lists["via"])).sort_by([("owner", "descending")])
+        bans = steps.filter(steps["banned"].is_valid())
+        steps = steps.filter(pc.is_in(steps["via"], lists["via"]))
+        steps = steps.sort_by([("owner", "descending")])
         self.owners, self.owner_of_step = _descending_codes(steps["owner"].combine_chunks())
         self.steps = {name: steps[name].to_numpy() for name in ("model", "total", "weight")}
-        self.banned = np.sort(
-            _positions(bans["owner"], self.owners) * self.width
-            + _positions(bans["banned"], self.candidates)
-        )
+        banned = _positions(bans["banned"], self.candidates)
+        banned_pairs = _positions(bans["owner"], self.owners) * self.width + banned
+        self.banned = np.sort(banned_pairs[banned >= 0])
 
         # The rows of one list are adjacent now, and so are its entries.
         sizes, first_row = lists["size"].to_numpy(), _positions(steps["via"], lists["via"])
@@ -197,8 +198,8 @@ class _Block:
 
     def best(self, n: int) -> pa.Table:
         """The ``n`` best candidates of every owner."""
-        batch_of_owner = np.cumsum(np.bincount(self.owner_of_step, self.fan_out)) // _PATHS_AT_A_TIME
-        batches = _runs(batch_of_owner[self.owner_of_step])
+        paths_so_far = np.cumsum(np.bincount(self.owner_of_step, self.fan_out))
+        batches = _runs(paths_so_far[self.owner_of_step] // _PATHS_AT_A_TIME)
         found = [self._best_of(np.arange(start, stop), n) for start, stop in batches]
         pairs, means, n_paths, score, rank = (np.concatenate(part, -1) for part in zip(*found))
         return pa.table(
@@ -226,10 +227,13 @@ class _Block:
         slot += self.steps["model"][step] * len(pairs)
 
         shape = (len(self.models), len(pairs))
-        products = [self.steps[name][step] * self.entries[name][entry] for name in ("total", "weight")]
-        total, weight, n_paths = (
-            np.bincount(slot, values, math.prod(shape)).reshape(shape) for values in (*products, None)
-        )
+
+        def summed(values: np.ndarray | None) -> np.ndarray:
+            return np.bincount(slot, values, math.prod(shape)).reshape(shape)
+
+        total = summed(self.steps["total"][step] * self.entries["total"][entry])
+        weight = summed(self.steps["weight"][step] * self.entries["weight"][entry])
+        n_paths = summed(None)
         means = np.divide(total, weight, out=np.zeros(shape), where=weight != 0)
         score = _rounded(means.sum(axis=0) / np.count_nonzero(n_paths, axis=0))
 

@@ -5,30 +5,41 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import unit
+from shelfwise.functions.vectors import dot, unit
 from shelfwise.operators.factor_model import FactorModel
 
-_MAX_ITERATIONS = 100
-_SETTLED_BELOW = 0.01
+_MAX_ITERATIONS = 300
+_TOLERANCES = (0.01, 0.001, 0.0)
 
 
-def taste_clusters(model: FactorModel, n_clusters: int) -> DataFrame:
+def taste_clusters(model: FactorModel, n_clusters: int, max_drift: float = 0.04) -> DataFrame:
     """Each user's unit ``taste`` vector, their ``cluster`` and its ``center``.
 
-    A vector's length mostly reflects how generously and how much someone rates, so it is ignored.
+    A vector's length mostly reflects how generously someone rates, so it is ignored. K-means
+    stops early, and is run for longer only if that leaves a center more than ``max_drift`` away
+    from the mean of its members.
     """
-    taste = unit("vector", model.settings.n_factors).cast("array<float>")
-    tastes = model.users.select("user_id", taste.alias("taste"))
+    size = model.settings.n_factors
+    tastes = model.users.select("user_id", unit("vector", size).cast("array<float>").alias("taste"))
     if tastes.isEmpty():
         return tastes.withColumns({"cluster": F.lit(0), "center": F.col("taste")})
+    for tolerance in _TOLERANCES:
+        clusters = _k_means(tastes, n_clusters, tolerance, model.settings.seed)
+        if _largest_drift(clusters, size) <= max_drift:
+            break
+    return clusters
+
+
+def _k_means(tastes: DataFrame, k: int, tolerance: float, seed: int) -> DataFrame:
     points = tastes.withColumn("features", array_to_vector("taste"))
-    fitted = KMeans(
-        predictionCol="cluster",
-        k=n_clusters,
-        maxIter=_MAX_ITERATIONS,
-        tol=_SETTLED_BELOW,
-        seed=model.settings.seed,
-    ).fit(points)
+    method = KMeans(predictionCol="cluster", k=k, maxIter=_MAX_ITERATIONS, tol=tolerance, seed=seed)
+    fitted = method.fit(points)
     centers = F.lit([center.tolist() for center in fitted.clusterCenters()])
     center = centers[F.col("cluster")].cast("array<float>")
     return fitted.transform(points).drop("features").withColumn("center", center)
+
+
+def _largest_drift(clusters: DataFrame, size: int) -> float:
+    offset = F.array(*[F.expr(f"avg(taste[{i}] - center[{i}])") for i in range(size)])
+    offsets = clusters.groupBy("cluster").agg(offset.alias("drift"))
+    return offsets.agg(F.sqrt(F.max(dot("drift", "drift", size)))).first()[0]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import ratio_or_zero, sum_or_zero
 from shelfwise.functions.text import ascii_only
 from shelfwise.operators.matrix import CELL, tally
-from shelfwise.operators.skew import lookup
 
 
 def error_measures() -> list[Column]:
@@ -27,9 +26,9 @@ def error_measures() -> list[Column]:
     ]
 
 
-def errors_by(predicted: DataFrame, keys: Sequence[str], count_name: str = "n_ratings") -> DataFrame:
+def errors_by(rows: DataFrame, keys: Sequence[str], count_name: str = "n_ratings") -> DataFrame:
     """The number of rows and their ``error_measures`` for each group."""
-    return predicted.groupBy(*keys).agg(F.count("*").alias(count_name), *error_measures())
+    return rows.groupBy(*keys).agg(F.count("*").alias(count_name), *error_measures())
 
 
 def with_all_labels(report: DataFrame, **labels: Sequence) -> DataFrame:
@@ -124,10 +123,11 @@ def exposure_report(lists: DataFrame, catalog: DataFrame, methods: Sequence[str]
         .withColumn("above", F.sum("books").over(method) - F.col("below") - F.col("books"))
     )
     inequality = F.expr("sum(double(below - above) * books * exposure)")
+    scale = F.expr("double(sum(books)) * sum(books * exposure)")
     report = histogram.groupBy("method").agg(
         F.expr("sum((books + unlisted) * exposure)").alias("n_entries"),
         F.expr("sum(unlisted * exposure)").alias("n_uncatalogued"),
         F.expr("try_divide(sum(if(exposure > 0, books, 0)), sum(books))").alias("coverage"),
-        F.try_divide(inequality, F.expr("double(sum(books)) * sum(books * exposure)")).alias("gini"),
+        F.try_divide(inequality, scale).alias("gini"),
     )
     return with_all_labels(report, method=methods)

@@ -17,6 +17,7 @@ from shelfwise.storage.scratch import LoopState, materialize
 
 LINKS_PER_GROUP = 100_000
 
+_GROUPS_PER_TASK = 20
 _ITERATIONS_PER_PLAN = 4
 
 ship_with_tasks(__name__)
@@ -50,7 +51,7 @@ def dense_core(ratings: DataFrame, min_degree: int) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``id`` of ``nodes``, its ``component`` (named after a member) and that one's ``size``.
+    """For each ``id`` of ``nodes``, its ``component`` (a member's id) and that one's ``size``.
 
     A step deals the links into groups of bounded size and finds each group's own components.
     Every node then merges into the lowest-hashing node it has met. Fresh hashes shrink any graph
@@ -117,10 +118,11 @@ def page_rank(
 def _lowest_met(links: DataFrame, n_groups: int, seed: int) -> DataFrame:
     """For each ``id``, the lowest-hashing ``parent`` that any group connects it with."""
     ends = ", ".join(f"xxhash64({end}, {seed})" for end in PAIR)
+    tasks = min(n_groups, task_count(links.sparkSession, n_groups / _GROUPS_PER_TASK))
     return (
         links.selectExpr("array(id_a, id_b) AS ends", f"array({ends}) AS hashes")
         .withColumn("group", hash_slot(n_groups, "hashes"))
-        .repartition(min(n_groups, task_count(links.sparkSession)), "group")
+        .repartition(tasks, "group")
         .groupBy("group")
         .applyInArrow(_lowest_in_group, "id string, parent string, hash long")
         .groupBy("id")

@@ -47,7 +47,7 @@ def hashed_dictionary(ratings: DataFrame, axis: Axis) -> DataFrame:
 def dense_dictionary(ratings: DataFrame) -> DataFrame:
     """Number each axis' ids from 0 in bytewise order, and count their ``n_ratings``."""
     numbered = number_sorted(count_ids(ratings), ["id"], per=["axis"])
-    return materialize(numbered.select("axis", "id", _as_key(F.col("number")), "n_ratings"))
+    return materialize(numbered.selectExpr("axis", "id", "number AS id_key", "n_ratings"))
 
 
 def identity_dictionary(ratings: DataFrame) -> DataFrame:
@@ -60,7 +60,13 @@ def new_entries(dictionary: DataFrame, ratings: DataFrame) -> DataFrame:
     unknown = count_ids(ratings).join(dictionary, ["axis", "id"], "left_anti")
     taken = dictionary.groupBy("axis").agg(F.count("*").alias("n_taken"))
     numbered = lookup(number_sorted(unknown, ["id"], per=["axis"]), taken, ["axis"], "left")
-    return numbered.select("axis", "id", _as_key(F.col("number") + F.coalesce("n_taken", F.lit(0))))
+    return numbered.selectExpr("axis", "id", "number + coalesce(n_taken, 0) AS id_key")
+
+
+def with_32_bit_keys(dictionary: DataFrame) -> DataFrame:
+    """Narrow the keys, failing rather than wrapping around even outside ANSI mode."""
+    too_many = F.raise_error("an axis has more ids than 32-bit keys can number")
+    return dictionary.withColumn("id_key", F.coalesce(F.col("id_key").try_cast("int"), too_many))
 
 
 def encode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -80,9 +86,3 @@ def decode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def _keys_of(dictionary: DataFrame, axis: Axis) -> DataFrame:
     return one_axis(dictionary, axis, F.col("id_key").alias(f"{axis.name}_key"))
-
-
-def _as_key(number: Column) -> Column:
-    """Narrow to 32 bits, failing rather than wrapping around even outside ANSI mode."""
-    too_many = F.raise_error("an axis has more ids than 32-bit keys can number")
-    return F.coalesce(number.try_cast("int"), too_many).alias("id_key")

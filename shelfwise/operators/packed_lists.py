@@ -4,19 +4,18 @@ A packed row has a ``via``, the ``size`` of its list, the entries' ids end to en
 their numbers in ``numbers``. A long list takes several rows.
 """
 
-from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwise.operators.skew import task_count
 from shelfwise.shipping import ship_with_tasks
 
 ENTRIES_PER_ROW = 4_096
-ENTRIES_IN_MEMORY = 2_000_000
 
 _NUMBERS = np.dtype([("total", "<f8"), ("weight", "<f8"), ("id_length", "<i4")])
 
@@ -24,23 +23,20 @@ ship_with_tasks(__name__)
 
 
 def pack(entries: DataFrame) -> DataFrame:
-    """Pack rows of ``via``, ``candidate``, ``total`` and ``weight`` into lists per ``via``."""
-    row_size, in_memory = ENTRIES_PER_ROW, ENTRIES_IN_MEMORY
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= in_memory:
-                yield _pack(pa.concat_batches(held), row_size)
-                held = []
-        if held:
-            yield _pack(pa.concat_batches(held), row_size)
+    """Pack rows of ``via``, ``candidate``, ``total`` and ``weight`` into lists per ``via``.
 
+    The entries stream through batch by batch, so no list is ever held whole. Sorting them by a
+    hash brings a list together as well as sorting by name would, and lets Spark use a radix sort.
+    """
+    pack_batch = partial(_pack, row_size=ENTRIES_PER_ROW)
     return (
         entries.select("via", "candidate", "total", "weight")
-        .repartition(task_count(entries.sparkSession), "via")
-        .mapInArrow(pack_partition, "via string, size long, ids binary, numbers binary")
+        .repartition("via")
+        .sortWithinPartitions(F.hash("via"))
+        .mapInArrow(
+            lambda batches: map(pack_batch, batches),
+            "via string, size long, ids binary, numbers binary",
+        )
     )
 
 

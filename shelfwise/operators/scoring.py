@@ -79,7 +79,7 @@ def unseen_top_scores_for(owners: DataFrame, cells: DataFrame, axis: Axis, n: in
 
 
 def nearest_neighbor_lists(cells: DataFrame, nearest: DataFrame, axis: Axis, n: int) -> DataFrame:
-    """Each user's ``n`` best unrated books when every id listens only to its ``nearest`` targets."""
+    """Each user's ``n`` best unrated books when an id listens only to its ``nearest`` targets."""
     inward = materialize(nearest.selectExpr("target AS source", "source AS target", "similarity"))
     paths = _through_cells(cells, inward, ITEMS) if axis == ITEMS else _through_users(cells, inward)
     return top_weighted_means({"mean": paths}, n, exclude=_rated(cells, ITEMS)).selectExpr(
@@ -109,7 +109,7 @@ def _through_cells(cells: DataFrame, edges: DataFrame, axis: Axis) -> Paths:
 
 
 def _through_users(cells: DataFrame, user_edges: DataFrame) -> Paths:
-    """User-based scores gathered per user: from a user over their neighbors to those ones' books."""
+    """User-based scores gathered per user: from a user over a neighbor to that one's books."""
     return Paths(
         user_edges.selectExpr(
             "target AS owner", "source AS via", "similarity AS total", "similarity AS weight"

@@ -20,9 +20,9 @@ def most_rated(cells: DataFrame, n: int = N_POPULAR) -> DataFrame:
         F.sum("n").alias("n_ratings"),
         F.expr("avg(total / n)").alias("mean_rating"),
     )
-    return books.orderBy(*order).limit(n).withColumn(
-        "rank", F.row_number().over(Window.orderBy(*order))
-    )
+    # The limit comes first, so the unpartitioned window sees n rows at most.
+    leaders = books.orderBy(*order).limit(n)
+    return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def most_similar(cells: DataFrame, n: int = N_SIMILAR) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from shelfwise.storage.scratch import materialize
 
 TILE_SIDE = 512
 ROWS_PER_SALT = 100_000
-JOINED_ROWS_PER_TASK = 20_000_000
+ROWS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
 
 
@@ -24,7 +25,7 @@ class Tiling(NamedTuple):
     left: DataFrame
     right: DataFrame
     keys: list[str]
-    n_matches: float
+    n_rows_in_and_out: float
 
 
 def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> Tiling:
@@ -36,11 +37,10 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> T
     """
     sizes = _group_sizes(left, right, keys)
     is_hot = F.greatest("n_left", "n_right") > side
-    n_hot, n_matches = sizes.agg(
-        F.count_if(is_hot), sum_or_zero(F.col("n_left").cast("double") * F.col("n_right"))
-    ).first()
+    in_and_out = F.expr("n_left + n_right + double(n_left) * n_right")
+    n_hot, n_rows = sizes.agg(F.count_if(is_hot), sum_or_zero(in_and_out)).first()
     if n_hot == 0:
-        return Tiling(left, right, list(keys), n_matches)
+        return Tiling(left, right, list(keys), n_rows)
     grids = materialize(
         sizes.where(is_hot).select(
             *keys,
@@ -56,10 +56,8 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> T
             F.explode(F.sequence(F.lit(0), _or_one(copied) - 1)).alias(copied),
         )
 
-    tile_keys = [*keys, "_row", "_column"]
-    return Tiling(
-        place(left, "_row", "_column"), place(right, "_column", "_row"), tile_keys, n_matches
-    )
+    placed = place(left, "_row", "_column"), place(right, "_column", "_row")
+    return Tiling(*placed, [*keys, "_row", "_column"], n_rows)
 
 
 def tiled_join(
@@ -67,7 +65,7 @@ def tiled_join(
     right: DataFrame,
     keys: Sequence[str],
     side: int | None = None,
-    rows_per_task: int = JOINED_ROWS_PER_TASK,
+    rows_per_task: int = ROWS_PER_TASK,
     suffixes: tuple[str, str] = ("", ""),
 ) -> DataFrame:
     """An inner many-to-many join whose *output* is spread evenly over the tasks.
@@ -77,7 +75,7 @@ def tiled_join(
     follows the measured number of matches. ``suffixes`` are appended to the non-key columns.
     """
     tiling = tile(left, right, keys, side or TILE_SIDE)
-    tasks = task_count(left.sparkSession, tiling.n_matches / rows_per_task)
+    tasks = task_count(left.sparkSession, tiling.n_rows_in_and_out / rows_per_task)
 
     def spread(rows: DataFrame, suffix: str) -> DataFrame:
         renamed = [name if name in tiling.keys else name + suffix for name in rows.columns]
@@ -124,7 +122,8 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         return cached.join(copies.hint("shuffle_hash"), keys).drop("_salt")
 
     cached = salted(rows, hash_slot(_or_one("_parts"), *_exact_columns(rows)))
-    cached = cached.repartition(task_count(rows.sparkSession), *keys).persist()
+    tasks = task_count(rows.sparkSession, rows.count() / ROWS_PER_TASK)
+    cached = cached.repartition(tasks, *keys).persist()
     try:
         # Spark only learns how a cache is partitioned once it is filled.
         cached.count()
@@ -144,24 +143,41 @@ def group_in_parts(rows: DataFrame, key: str, member: str, part_size: int | None
     return sized.groupBy(key, hash_slot(_or_one("_parts"), member).alias("part"))
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie close to it, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no partial step and sends every copy of a row to one task.
+    After this, at most one copy per Arrow batch is left to send.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def fill_cores(rows: DataFrame, unique: str) -> DataFrame:
     """Deal a scan of a few small files out to all cores, ahead of work that is costly per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    is_narrow = 2 * len(rows.inputFiles()) <= cores and rows.rdd.getNumPartitions() <= cores
     return rows.repartition(cores, unique) if is_narrow else rows
 
 
 def task_count(spark: SparkSession, needed: float = 0) -> int:
-    """The session's number of shuffle partitions, or more where the measured work needs it."""
+    """One wave of tasks over all cores, or as many waves as the measured work needs."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, min(math.ceil(needed), MAX_TASKS))
+    wave = min(configured, spark.sparkContext.defaultParallelism)
+    return wave * max(1, math.ceil(min(needed, MAX_TASKS) / wave))
 
 
 def _group_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = left.groupBy(*keys).agg(F.count("*").alias("n_left"))
     if right is left:
         return sizes.withColumn("n_right", F.col("n_left"))
-    return sizes.join(right.groupBy(*keys).agg(F.count("*").alias("n_right")), list(keys))
+    others = right.groupBy(*keys).agg(F.count("*").alias("n_right"))
+    return sizes.join(others, list(keys), "full").fillna(0, ["n_left", "n_right"])
 
 
 def _oversized(rows: DataFrame, key: str, part_size: int) -> DataFrame:
@@ -176,4 +192,4 @@ def _exact_columns(rows: DataFrame) -> list[str]:
 
 
 def _or_one(name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(1))
+    return F.greatest(F.col(name), F.lit(1))

@@ -12,6 +12,7 @@ Scoring every query against every target is a cross join. This search avoids it
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -55,19 +56,24 @@ def top_matches(
     ``queries`` has ``query`` and ``vector``, ``targets`` has ``target`` and ``vector``, and the
     vectors have ``size`` numbers. The pairs of query and target in ``exclude`` are passed over.
     """
-    queries = _with_wanted(queries, n, exclude)
-    targets = targets.withColumn("length", F.sqrt(dot("vector", "vector", size)))
-    longest = _first_rows(targets, [F.desc("length"), F.xxhash64("target")], HEAD_SIZE + 1)
-    head = longest.slice(0, HEAD_SIZE)
-    matches = _match_head(queries, targets, head)
-    has_tail = len(longest) > HEAD_SIZE
-    if has_tail:
-        head_ids = F.broadcast(targets.sparkSession.createDataFrame(head.select(["target"])))
-        matches = _add_tail(materialize(matches), queries, targets.join(head_ids, "target", "anti"))
-    matches = matches.select("query", "target", "score", "rank")
+    length = F.sqrt(dot("vector", "vector", size))
+    queries = _with_wanted(queries, n, exclude).withColumns(
+        {"length": length, "floor": F.lit(-math.inf)}
+    )
+    targets = targets.withColumn("length", length)
+    longest = _first_rows(targets, [F.desc("length"), "target"], HEAD_SIZE + 1)
+    if len(longest) <= HEAD_SIZE:
+        found = [_match_head(queries, targets, longest)]
+    else:
+        # The head takes only targets that outreach the tail, so for unit vectors it is empty.
+        reach = longest["length"][-1].as_py() * (1 + _TOLERANCE)
+        head = longest.filter(longest["length"].to_numpy() > reach)
+        found = [materialize(_match_head(queries, targets, head))]
+        found += _match_tail(found[0], queries, targets.where(F.col("length") <= reach), reach)
+    matches = reduce(DataFrame.union, found).select("query", "target", "score", "rank")
     if exclude is not None:
         matches = matches.join(exclude, ["query", "target"], "left_anti")
-    elif not has_tail:
+    elif len(found) == 1:
         return matches
     return best_n(matches, ["query"], "score", "target", n)
 
@@ -88,14 +94,14 @@ def near_top_matches(
     """
     sample = queries.coalesce(_PARTIAL_LISTS).orderBy(F.xxhash64("query")).limit(sample_size)
     chosen = materialize(top_matches(sample, targets, size, n).groupBy("target").count())
-    missed = chosen.agg(F.count_if(F.col("count") == 1) / F.sum("count")).first()[0]
+    missed = chosen.agg(F.expr("count_if(count = 1) / sum(count)")).first()[0]
     if missed is not None and 1 - missed >= min_recall:
         targets = targets.join(chosen, "target", "left_semi")
     return top_matches(queries, targets, size, n)
 
 
 def _with_wanted(queries: DataFrame, n: int, exclude: DataFrame | None) -> DataFrame:
-    """Add ``wanted``: so many matches that ``n`` remain even if all excluded ones are among them."""
+    """Add ``wanted``: enough matches that ``n`` remain even if all excluded ones are found."""
     if exclude is None:
         return queries.select("query", "vector", F.lit(n).cast("long").alias("wanted"))
     counted = lookup(queries, exclude.groupBy("query").count(), ["query"], "left")
@@ -119,20 +125,29 @@ def _match_head(queries: DataFrame, targets: DataFrame, head: pa.Table) -> DataF
         for batch in batches:
             yield from _best_matches(pa.table(batch), shared.value).to_batches()
 
-    spread = queries.withColumn("floor", F.lit(-math.inf)).repartition(task_count(spark), "query")
+    spread = queries.repartition(task_count(spark), "query")
     return spread.mapInArrow(match, _match_schema(queries, targets))
 
 
-def _add_tail(matches: DataFrame, queries: DataFrame, tail: DataFrame) -> DataFrame:
-    """Extend the head's matches by every other target that could displace one of them."""
+def _match_tail(
+    head_matches: DataFrame, queries: DataFrame, tail: DataFrame, reach: float
+) -> list[DataFrame]:
+    """The matches in a tail of vectors no longer than ``reach`` that could displace the head's."""
+    is_hopeful = F.col("length") * reach > F.col("floor") + _TOLERANCE
+    waiting = materialize(_raise_floors(queries, head_matches).where(is_hopeful))
+    if waiting.isEmpty():
+        return []
     members, cones = _group_into_cones(tail)
-    for own_cone in (True, False):
-        full_lists = matches.where(F.col("rank") == F.col("wanted"))
-        floors = full_lists.groupBy("query").agg(F.max("score").alias("floor"))
-        waiting = queries.join(floors, "query", "left").fillna(-math.inf, ["floor"])
-        visits = materialize(_route(waiting, cones, own_cone))
-        matches = matches.unionByName(materialize(_match_in_cones(visits, members)))
-    return matches
+    in_own = _match_in_cones(_route(waiting, cones, own_cone=True), members)
+    elsewhere = _route(_raise_floors(waiting, in_own), cones, own_cone=False)
+    return [in_own, _match_in_cones(elsewhere, members)]
+
+
+def _raise_floors(queries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Lift each query's ``floor`` to the last score of any full list that it has found."""
+    last = matches.where(F.col("rank") == F.col("wanted")).groupBy("query").agg(F.max("score"))
+    raised = queries.join(last.toDF("query", "last"), "query", "left")
+    return raised.withColumn("floor", F.greatest("floor", "last")).drop("last")
 
 
 def _group_into_cones(tail: DataFrame) -> tuple[DataFrame, _Cones]:
@@ -147,7 +162,8 @@ def _group_into_cones(tail: DataFrame) -> tuple[DataFrame, _Cones]:
             yield rows.append_column("angle", pa.array(angles.min(axis=1)))
 
     spread = tail.repartition(task_count(tail.sparkSession), "target")
-    members = materialize(spread.mapInArrow(assign, f"{tail.schema.toDDL()}, cone long, angle double"))
+    schema = f"{tail.schema.toDDL()}, cone long, angle double"
+    members = materialize(spread.mapInArrow(assign, schema))
     summary = members.groupBy("cone").agg(F.max("angle"), F.max("length")).toArrow()
     ids, half_angles, lengths = (column.to_numpy() for column in summary.sort_by("cone").columns)
     return members, _Cones(ids, directions[ids], half_angles, lengths)
@@ -174,13 +190,14 @@ def _route(queries: DataFrame, cones: _Cones, own_cone: bool) -> DataFrame:
 
 
 def _match_in_cones(visits: DataFrame, members: DataFrame) -> DataFrame:
-    tiling = tile(visits, members, ["cone"], TILE_SIDE)
-    tasks = task_count(visits.sparkSession, tiling.n_matches / TILE_SIDE**2)
+    tiling = tile(materialize(visits), members, ["cone"], TILE_SIDE)
+    tasks = task_count(visits.sparkSession, tiling.n_rows_in_and_out / TILE_SIDE**2)
     left, right = (
         side.repartition(tasks, *tiling.keys).groupBy(*tiling.keys)
         for side in (tiling.left, tiling.right)
     )
-    return left.cogroup(right).applyInArrow(_best_matches, _match_schema(visits, members))
+    matches = left.cogroup(right).applyInArrow(_best_matches, _match_schema(visits, members))
+    return materialize(matches)
 
 
 def _best_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:

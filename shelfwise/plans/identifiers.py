@@ -11,14 +11,14 @@ from shelfwise.jobs.maintenance import StoredDictionary
 from shelfwise.operators import ids
 from shelfwise.operators.changes import feed_events
 from shelfwise.operators.matrix import ITEMS, USERS, Axis
-from shelfwise.plans.inputs import clean_log, new_folder, new_output
+from shelfwise.plans.inputs import clean_log, new_folder, new_output, spread_log
 from shelfwise.sources.tables import read_table
 from shelfwise.storage.outputs import OutputFolder
 
 
 def hash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with hashed keys in place of its ids; the book's with and without quotes."""
-    return clean_log(spark, data_dir).select(
+    return spread_log(spark, data_dir).select(
         "seq",
         ids.hashed_key(USERS).alias("user_key"),
         ids.hashed_key(ITEMS).alias("item_key"),
@@ -39,12 +39,13 @@ def item_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both hashed dictionaries and read them back."""
-    return _write_both(new_output(spark), partial(ids.hashed_dictionary, clean_log(spark, data_dir)))
+    ratings = clean_log(spark, data_dir)
+    return _write_both(new_output(spark), lambda axis: ids.hashed_dictionary(ratings, axis))
 
 
 def dense_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write dictionaries without gaps or collisions, and read them back."""
-    entries = ids.dense_dictionary(clean_log(spark, data_dir))
+    entries = ids.with_32_bit_keys(ids.dense_dictionary(clean_log(spark, data_dir)))
     return _write_both(new_output(spark), lambda axis: entries.where(F.col("axis") == axis.name))
 
 
@@ -52,9 +53,9 @@ def extend_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's dense dictionaries, then add the feed's new ids without renumbering any."""
     stored = StoredDictionary(spark, new_folder(spark))
     stored.add(clean_log(spark, data_dir))
-    before = stored.table.read().withColumnRenamed("id_key", "old_key")
+    before = ids.with_32_bit_keys(stored.table.read()).withColumnRenamed("id_key", "old_key")
     stored.add(feed_events(read_table(spark, data_dir, "rating_changes")).where(~F.col("deleted")))
-    after = stored.table.read().join(before, ["axis", "id"], "left")
+    after = ids.with_32_bit_keys(stored.table.read()).join(before, ["axis", "id"], "left")
     return after.selectExpr("axis", "id", "old_key IS NULL AS is_new", "old_key", "id_key")
 
 

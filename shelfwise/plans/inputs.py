@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.matrix import clean, split, to_cells
+from shelfwise.operators.matrix import CELL, clean, split, to_cells
+from shelfwise.operators.skew import fill_cores
 from shelfwise.sources.catalog_files import classify_catalog_lines, latest_books
+from shelfwise.sources.lines import read_lines
 from shelfwise.sources.tables import read_table, table_path
 from shelfwise.storage.outputs import OutputFolder
 from shelfwise.storage.scratch import materialize, scratch_path
@@ -14,9 +16,14 @@ def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, "ratings"))
 
 
+def spread_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean log on all cores, for queries that hash every row."""
+    return fill_cores(clean_log(spark, data_dir).select("seq", *CELL, "rating"), "seq")
+
+
 def split_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log with its ``bucket`` and ``split``, written once."""
-    return materialize(split(clean_log(spark, data_dir)).drop("rated_at", "repair"))
+    return materialize(split(spread_log(spark, data_dir)))
 
 
 def log_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +38,8 @@ def split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed book, written once."""
-    lines = read_table(spark, data_dir, "book_lines")
-    return materialize(latest_books(classify_catalog_lines(lines)))
+    lines = read_lines(spark, table_path(data_dir, "book_lines"))
+    return materialize(latest_books(materialize(classify_catalog_lines(lines))))
 
 
 def rating_files(data_dir: str) -> str:

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.jobs import ingest
 from shelfwise.operators import approximate, matrix, profiling
 from shelfwise.operators.matrix import CELL, ITEMS, USERS
-from shelfwise.plans.inputs import catalog, clean_log, new_folder, new_output, rating_files
+from shelfwise.plans.inputs import (
+    catalog,
+    clean_log,
+    new_folder,
+    new_output,
+    rating_files,
+    spread_log,
+)
+from shelfwise.sources.lines import read_lines
 from shelfwise.sources.rating_files import audit_files, classify_rating_lines
 from shelfwise.sources.tables import read_table, table_path
 from shelfwise.storage.scratch import materialize
@@ -19,7 +27,7 @@ def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rating file, how many lines were accepted, rejected, repaired or repeated."""
-    lines = read_table(spark, data_dir, "rating_lines")
+    lines = read_lines(spark, rating_files(data_dir))
     return audit_files(materialize(classify_rating_lines(lines).drop("line")))
 
 
@@ -36,7 +44,7 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its side of the repeatable 80/20 split."""
-    return matrix.split(clean_log(spark, data_dir).select("seq", *CELL, "rating"))
+    return matrix.split(spread_log(spark, data_dir))
 
 
 def filter_min_history(spark: SparkSession, data_dir: str) -> DataFrame:

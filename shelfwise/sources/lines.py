@@ -46,5 +46,5 @@ def _with_origin(text: DataFrame) -> DataFrame:
         "_metadata.file_path",
         "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        F.make_valid_utf8("value").alias("line"),
     )

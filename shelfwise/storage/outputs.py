@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwise.storage.files import Location
+from shelfwise.storage.scratch import scratch_scope
 
 _FINISHED = "_FINISHED"
 _ARGUMENTS = "_ARGUMENTS-"
@@ -73,7 +74,8 @@ def job_output(spark: SparkSession, path: str, **arguments: object) -> Iterator[
         if any(name.startswith(_ARGUMENTS) for name in names):
             raise FileExistsError(f"{path} holds an unfinished run with other arguments")
         (output.root / marker).touch()
-    yield output
+    with scratch_scope(spark):
+        yield output
     (output.root / _FINISHED).touch()
 
 

@@ -104,7 +104,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if configured:
         return configured
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if spark.sparkContext.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")

@@ -36,7 +36,8 @@ def open_stream(
     """
     kind, table = STREAMS[name]
     if kind in (RequestAnswers, ErrorMonitor):
-        job = kind(spark, folder, materialize(to_cells(clean(read_table(spark, source, "ratings")))))
+        cells = materialize(to_cells(clean(read_table(spark, source, "ratings"))))
+        job = kind(spark, folder, cells)
     else:
         job = kind(spark, folder)
     if kind is FactorRefresh:

@@ -8,7 +8,7 @@ from shelfwise.operators.changes import feed_events
 from shelfwise.operators.matrix import CELL, ITEMS
 from shelfwise.operators.prediction import fit_neighbors, predict_cells, with_predictions
 from shelfwise.operators.serving import most_similar, popular_ids, similar_or_popular
-from shelfwise.operators.skew import restrict
+from shelfwise.operators.skew import restrict, thin_copies
 from shelfwise.storage.scratch import materialize
 from shelfwise.storage.versioned import AppendTable, KeyedTable
 from shelfwise.streaming.base import StreamJob
@@ -27,7 +27,7 @@ class RequestAnswers(StreamJob):
         self.table = AppendTable(spark, f"{folder}/answers", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
+        return thin_copies(stream.select("request_id", *CELL)).dropDuplicates(["request_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rated = restrict(self.cells, batch, "user_id")
@@ -50,8 +50,8 @@ class ErrorMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         puts = feed_events(stream).where(~F.col("deleted") & F.col("updated_at").isNotNull())
-        day = utc_day(F.col("updated_at")).alias("day")
-        return puts.dropDuplicates(["event_id"]).select(day, *CELL, "rating")
+        dated = puts.select("event_id", utc_day(F.col("updated_at")).alias("day"), *CELL, "rating")
+        return thin_copies(dated).dropDuplicates(["event_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         targets = materialize(batch.select(*CELL).distinct())

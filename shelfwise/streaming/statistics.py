@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import utc_day, utc_midnight
 from shelfwise.operators.matrix import CELL, clean
 from shelfwise.operators.ranking import best_n
+from shelfwise.operators.skew import thin_copies
 from shelfwise.storage.versioned import KeyedTable
 from shelfwise.streaming.base import StreamJob
 
@@ -32,7 +33,7 @@ class BookStats(StreamJob):
         # one per rater and book survives the removal of duplicates.
         twins = "inline(array(struct(rating, rated_at), struct(null AS rating, null AS rated_at)))"
         return (
-            clean(stream)
+            thin_copies(clean(stream).select(*CELL, "rating", "rated_at"))
             .selectExpr(*CELL, twins)
             .dropDuplicates()
             .groupBy("item_id")
@@ -64,9 +65,9 @@ class TrendingBooks(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/trending", schema, ["window_start", "rank"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        start = utc_midnight(F.date_sub(utc_day(F.col("rated_at")), F.col("age")))
+        start = utc_midnight(F.date_sub("day", "age"))
         return (
-            stream.dropna(subset=[*CELL, "rated_at"])
+            thin_copies(stream.select(*CELL, utc_day(F.col("rated_at")).alias("day")).dropna())
             .withColumn("age", F.explode(F.lit(list(range(self.days)))))
             .select(start.alias("window_start"), *CELL)
             .dropDuplicates()

@@ -18,12 +18,12 @@ LISTED = [f"{number:09d}{'X' if number % 7 == 0 else number % 10}" for number in
 MISTYPED = ["000000007x", "00000007X", "0-000-00001-1", "0000000011é", "º0000000022", "item"]
 BOOKS = LISTED + MISTYPED + ODD_IDS
 ODD_RATINGS = [0.0, -0.0, None, math.nan, math.inf, -math.inf, -2.0, -1.0, 7.5, 0.3, 20.0]
-ODD_TEXTS = ["", " 7 ", "\t8", "n/a", "5d", "7,5", "1e1", "nan", "1e999", "1e-999", "+6", "9.", ".5"]
+ODD_TEXTS = ["", " 7 ", "\t8", *"n/a 5d 7,5 1e1 nan 1e999 1e-999 +6 9. .5".split()]
 BROKEN_LINES = ["", "junk", '"1;""2"""', '";""2"";""3"""', '"1";"";"3"', "1,2,3", '"1";"2";"3" ']
 START = datetime(2024, 1, 1, tzinfo=UTC)
 ODD_TIMES = [None, START, START - timedelta(seconds=1), datetime(1969, 12, 31, 23, tzinfo=UTC)]
 
-_TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
+_TEXT, _LONG, _DOUBLE, _TIME = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC")
 _IDS = {"user_id": _TEXT, "item_id": _TEXT}
 
 
@@ -35,20 +35,19 @@ def tables() -> dict[str, pa.Table]:
         (user, draw.choice([None, "", " ", "Ur", " UR ", "Öd"]), draw.choice([None, 4, 5, 25, 110]))
         for user in [*USERS[5:], KIOSK, "idle"]
     ]
-    requests = [
-        (number, draw.choice([*USERS, KIOSK, None, "new"]), draw.choice([*BOOKS, None]), _time(draw))
-        for number in range(60)
-    ] + [(60, None, None, None), (61, KIOSK, LISTED[0], START)]
+    askers, screens = [*USERS, KIOSK, None, "new"], [*BOOKS, None]
+    requests = [(at, draw.choice(askers), draw.choice(screens), _time(draw)) for at in range(60)]
+    requests += [(60, None, None, None), (61, KIOSK, LISTED[0], START), *requests[::4]]
     featured = [(LISTED[0], "spring"), (LISTED[30], None), ("", "blank"), ("unrated", "spring")]
     return {
-        "ratings": _table(log, seq=_LONG, **_IDS, rating=pa.float64(), rated_at=_TIME),
+        "ratings": _table(log, seq=_LONG, **_IDS, rating=_DOUBLE, rated_at=_TIME),
         "rating_lines": _lines(_rating_lines(draw), "ratings"),
         "book_lines": _lines(_book_lines(draw), "books"),
         "readers": _table(readers, user_id=_TEXT, country=_TEXT, age=pa.int32()),
         "rating_changes": _table(
-            _feed(draw, log), change_id=_LONG, **_IDS, op=_TEXT, rating=pa.float64(), changed_at=_TIME
+            _feed(draw, log), change_id=_LONG, **_IDS, op=_TEXT, rating=_DOUBLE, changed_at=_TIME
         ),
-        "rec_requests": _table(requests + requests[::4], request_id=_LONG, **_IDS, requested_at=_TIME),
+        "rec_requests": _table(requests, request_id=_LONG, **_IDS, requested_at=_TIME),
         "featured_books": _table(featured, item_id=_TEXT, campaign=_TEXT),
     }
 
@@ -114,7 +113,8 @@ def _feed(draw: random.Random, log: list[tuple]) -> list[tuple]:
         changed_at = draw.choice([time, _time(draw), START + timedelta(days=80)])
         rows.append((number, user, book, op, draw.choice([rating, _rating(draw)]), changed_at))
     late = START + timedelta(days=90)
-    rows += [(150, "loner", "rare", "delete", None, late), (151, "solo", "unique", "put", 8.0, late)]
+    rows.append((150, "loner", "rare", "delete", None, late))
+    rows.append((151, "solo", "unique", "put", 8.0, late))
     return rows + rows[::6] + [(152, None, LISTED[0], "put", 5.0, late)]
 
 

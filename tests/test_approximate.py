@@ -29,7 +29,8 @@ EXACT_COUNTS = f"""
     SELECT coalesce(month, 'all'), count(*), count(DISTINCT user_id), count(DISTINCT item_id),
            count(DISTINCT (user_id, item_id))
     FROM (
-        SELECT *, coalesce(strftime(make_timestamp(epoch_us(rated_at)), '%Y-%m'), 'unknown') AS month
+        SELECT *,
+               coalesce(strftime(make_timestamp(epoch_us(rated_at)), '%Y-%m'), 'unknown') AS month
         FROM {LOG}
     ) GROUP BY ROLLUP (month)
 """

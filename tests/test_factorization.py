@@ -44,7 +44,7 @@ def test_factors_fit_the_train_ratings(spark, sample_dir):
     users, books = both_sides(factors)
     train = sql_rows(sample_dir, inputs_sql.TRAIN_LOG)
     for axis, counted in factors.groupby("axis"):
-        assert dict(zip(counted.id, counted.n_train)) == train[f"{axis}_id"].value_counts().to_dict()
+        assert dict(zip(counted.id, counted.n_train)) == dict(train[f"{axis}_id"].value_counts())
     assert rmse(train, users, books) < train.rating.std() / 2
     for user, own in train.groupby("user_id"):
         optimal = best_vector(stacked(books, own.item_id), own.rating)
@@ -88,7 +88,8 @@ def test_best_users_per_book(spark, odd_dir, model):
 
 def test_lists_for_those_who_asked(spark, odd_dir, model):
     users, books = model
-    askers = {user: users[user] for user in sql_rows(odd_dir, "rec_requests").user_id if user in users}
+    requests = sql_rows(odd_dir, "rec_requests")
+    askers = {user: users[user] for user in requests.user_id if user in users}
     rows = table_of(factorization.als_for_requests(spark, odd_dir))
     assert_best_lists(rows, "user_id", "item_id", askers, books, 20)
 

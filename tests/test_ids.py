@@ -47,7 +47,8 @@ def test_dense_keys_have_no_gaps_across_partitions_and_decode(spark, odd_dir):
     for axis in ("user", "item"):
         keys = sorted(key for name, _, key, _ in records(dictionary) if name == axis)
         assert keys == list(range(len(keys)))
-    assert_rows(ids.decode(ids.encode(log, dictionary), dictionary).select("seq", *CELL), records(log))
+    decoded = ids.decode(ids.encode(log, dictionary), dictionary)
+    assert_rows(decoded.select("seq", *CELL), records(log))
 
 
 def test_a_stored_dictionary_only_ever_grows(spark, tmp_path):

@@ -35,7 +35,8 @@ def test_the_item_job_keeps_file_order_and_empty_lists(spark, odd_dir, files, tm
     lists = spark.read.parquet(str(tmp_path / "recommendations"))
     rows = flatten_lists(lists).select(*ROW)
     assert_matches_sql(rows, odd_dir, recommendations_sql.ITEM_CF_FIRST_PAIR)
-    assert_rows(lists.select("user_id"), column(odd_dir, "DISTINCT user_id", inputs_sql.TRAIN_LINES))
+    train_users = column(odd_dir, "DISTINCT user_id", inputs_sql.TRAIN_LINES)
+    assert_rows(lists.select("user_id"), train_users)
     assert lists.where("size(recommendations) = 0").count() > 0
     errors = f"FROM ({accuracy_sql.ITEM_CF_MAE}) WHERE pair_mode = 'first'"
     assert_matches_sql(spark.read.parquet(str(tmp_path / "errors")), odd_dir, errors)

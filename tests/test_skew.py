@@ -30,7 +30,6 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(skew, "TILE_SIDE", 4)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(packed_lists, "ENTRIES_PER_ROW", 7)
-    monkeypatch.setattr(packed_lists, "ENTRIES_IN_MEMORY", 100)
     monkeypatch.setattr(block_scoring, "PATHS_PER_SHARD", 120)
     monkeypatch.setattr(block_scoring, "PATHS_PER_BLOCK", 600)
     monkeypatch.setattr(block_scoring, "COPIES_PER_TILE", 3)

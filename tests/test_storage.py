@@ -25,7 +25,8 @@ def file_of(table):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert file_of(materialize(spark.range(3))).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert file_of(materialize(spark.range(3))).is_relative_to(shared)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
