@@ -57,7 +57,7 @@ def similar_shelves(
 
 
 def full_cosines(ratings: DataFrame, min_similarity: float, max_error: float) -> DataFrame:
-    """Pairs of books with a high cosine over *all* users, underestimated by under ``max_error``.
+    """Pairs of books with a high cosine over *all* users, each off by less than ``max_error``.
 
     The most active users cause most of the pairs but say little about a widely rated book. Each
     book's unit vector leaves out its most active raters as long as the part left out is shorter

@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hash_slot
@@ -65,15 +65,15 @@ def top_weighted_means(
     candidate.
     """
     steps = _stack([paths.first for paths in models.values()], "owner")
+    steps = steps.withColumn("banned", F.lit(None).cast("string"))
+    if exclude is not None:
+        bans = exclude.selectExpr("owner", "candidate AS banned")
+        steps = steps.unionByName(bans, allowMissingColumns=True)
     entries = _stack([paths.second for paths in models.values()], "candidate")
     lists = materialize(pack(entries))
     owners = _count_paths(steps, lists)
     paths_by_shards = dict(owners.groupBy("shards").sum("paths").collect())
     unsharded = {1: paths_by_shards.pop(1, 0)}
-    steps = steps.withColumn("banned", F.lit(None).cast("string"))
-    if exclude is not None:
-        bans = exclude.selectExpr("owner", "candidate AS banned")
-        steps = steps.unionByName(bans, allowMissingColumns=True)
     if not paths_by_shards:
         return _score_blocks(steps, lists, unsharded, list(models), n)
 
@@ -100,22 +100,35 @@ def _stack(steps: Sequence[DataFrame], end: str) -> DataFrame:
 
 
 def _count_paths(steps: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each owner's ``paths`` and ``shards``. Powers of two keep the ways to cut a list few."""
-    owners = steps.join(lists, "via").groupBy("owner").agg(F.sum("size").alias("paths"))
+    """Each owner's ``paths`` and ``shards``.
+
+    Each step or ban takes room in a block too, and counts as one path. The numbers of shards
+    are powers of two, so there are at most 31 of them and few ways in which a list has to be cut.
+    """
+    onward = steps.join(lists, "via").select("owner", "size")
+    loads = onward.union(steps.select("owner", F.lit(1)))
+    owners = loads.groupBy("owner").agg(F.sum("size").alias("paths"))
     needed = F.ceil(F.col("paths") / PATHS_PER_SHARD)
     return owners.withColumn("shards", power_of_two_floor(2 * needed - 1).cast("int"))
 
 
 def _cut_into_shards(steps: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Copy each step to every ``shard`` of its owner, and cut the lists it leads to likewise."""
-
-    def in_shard(rows: DataFrame, shard: Column) -> DataFrame:
-        piece = F.expr("concat(shard, '/', shards, ':', via)")
-        return rows.withColumn("shard", shard).withColumn("via", piece)
+    """Cut the lists that the steps lead to by ``shard``, and make one step for each piece.
 
+    A piece is a list of its own, named ``<shard>/<shards>/<via>``.
+    """
     needed = lookup(entries, steps.select("via", "shards").distinct(), ["via"])
-    lists = materialize(pack(in_shard(needed, hash_slot(F.col("shards"), "candidate"))))
-    return in_shard(steps, F.expr("explode(sequence(0, shards - 1))")), lists
+    name = F.concat_ws("/", hash_slot(F.col("shards"), "candidate"), "shards", "via")
+    lists = materialize(pack(needed.withColumn("via", name)))
+    pieces = (
+        lists.selectExpr("via AS piece", "split(via, '/', 3) AS parts")
+        .selectExpr("piece", "int(parts[0]) AS shard", "int(parts[1]) AS shards", "parts[2] AS via")
+        .distinct()
+    )
+    onward = steps.where(F.isnull("banned")).join(materialize(pieces), ["via", "shards"])
+    bans = steps.where(F.isnotnull("banned"))
+    bans = bans.withColumn("shard", hash_slot(F.col("shards"), "banned"))
+    return onward.withColumn("via", F.col("piece")).drop("piece").unionByName(bans), lists
 
 
 def _score_blocks(

@@ -1,8 +1,10 @@
 """Consecutive row numbers without sending the rows through one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.storage.scratch import materialize
@@ -13,18 +15,24 @@ def number_rows(rows: DataFrame, chunk: Sequence[str], per: Sequence[str] = ())
 
     The ``chunk`` columns must name runs of consecutive rows of one partition, such as a file
     split, and sort in the order in which the runs are to be numbered. Rows are counted where they
-    lie; only one summary row per chunk is sorted to find where each chunk starts.
+    lie. As in ``zipWithIndex``, only one size per chunk is collected to find where each starts.
     """
     keys = [*per, *chunk]
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    start = F.sum("size").over(Window.partitionBy(*per).orderBy(*chunk)) - F.col("size")
-    shifts = (
+    chunks = (
         placed.groupBy(*keys)
-        .agg(F.min("_place").alias("first_place"), F.count("*").alias("size"))
-        .select(*keys, (start - F.col("first_place")).alias("_shift"))
+        .agg(F.min("_place").alias("_first_place"), F.count("*").alias("_size"))
+        .toArrow()
+        .sort_by([(name, "ascending") for name in keys])
     )
-    number = F.col("_place") + F.col("_shift")
-    return placed.join(materialize(shifts), keys).select(*rows.columns, number.alias("number"))
+    starts, counted = [], Counter()
+    for summary in chunks.to_pylist():
+        group = tuple(summary[name] for name in per)
+        starts.append(counted[group])
+        counted[group] += summary["_size"]
+    chunks = chunks.append_column("_start", pa.array(starts, pa.int64()))
+    numbered = placed.join(rows.sparkSession.createDataFrame(chunks), keys)
+    return numbered.select(*rows.columns, F.expr("_start + _place - _first_place AS number"))
 
 
 def number_sorted(rows: DataFrame, order: Sequence[str], per: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Lists as they are shown: topped up with popular books where the model has too little to say."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.matrix import CELL, ITEMS
@@ -14,15 +14,19 @@ N_SIMILAR = 10
 
 def most_rated(cells: DataFrame, n: int = N_POPULAR) -> DataFrame:
     """The ``n`` books with most distinct raters. In ``mean_rating`` every rater counts once."""
-    order = [F.desc("n_raters"), F.desc("item_id")]
     books = cells.groupBy("item_id").agg(
         F.count("*").alias("n_raters"),
         F.sum("n").alias("n_ratings"),
         F.expr("avg(total / n)").alias("mean_rating"),
     )
-    # The limit comes first, so the unpartitioned window sees n rows at most.
-    leaders = books.orderBy(*order).limit(n)
-    return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    entry = F.struct("n_raters", "item_id", "n_ratings", "mean_rating")
+    return (
+        books.orderBy(F.desc("n_raters"), F.desc("item_id"))
+        .limit(n)
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("leaders"))
+        .select(F.posexplode("leaders").alias("index", "book"))
+        .selectExpr(*[f"book.{name}" for name in books.columns], "index + 1 AS rank")
+    )
 
 
 def most_similar(cells: DataFrame, n: int = N_SIMILAR) -> DataFrame:

@@ -5,7 +5,7 @@ Folds and months are a column of one plan, not a loop of jobs.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_month
@@ -38,8 +38,9 @@ def backtest_by_month(ratings: DataFrame) -> DataFrame:
     later = F.filter(F.lit(months).cast("array<date>"), lambda month: month > F.col("month"))
     train = materialize(merge_cells(cells.withColumn("month", F.explode(later)), ["month"]))
     predicted = with_predictions(rows, predict_cells(cells, train, ITEMS, ["month"]), ["month"])
-    n_train = F.sum("n_test").over(Window.orderBy("month")) - F.col("n_test")
-    return errors_by(predicted, ["month"], "n_test").withColumn("n_train", n_train)
+    sizes = train.groupBy("month").agg(F.sum("n").alias("n_train"))
+    report = errors_by(predicted, ["month"], "n_test").join(sizes, "month", "left")
+    return report.fillna(0, ["n_train"])
 
 
 def tune_neighborhood(

@@ -68,7 +68,7 @@ def top_matches(
         # The head takes only targets that outreach the tail, so for unit vectors it is empty.
         reach = longest["length"][-1].as_py() * (1 + _TOLERANCE)
         head = longest.filter(longest["length"].to_numpy() > reach)
-        found = [materialize(_match_head(queries, targets, head))]
+        found = [_match_head(queries, targets, head)]
         found += _match_tail(found[0], queries, targets.where(F.col("length") <= reach), reach)
     matches = reduce(DataFrame.union, found).select("query", "target", "score", "rank")
     if exclude is not None:
@@ -126,7 +126,8 @@ def _match_head(queries: DataFrame, targets: DataFrame, head: pa.Table) -> DataF
             yield from _best_matches(pa.table(batch), shared.value).to_batches()
 
     spread = queries.repartition(task_count(spark), "query")
-    return spread.mapInArrow(match, _match_schema(queries, targets))
+    # Unwritten, the matches would pass for as small as the queries and might get broadcast.
+    return materialize(spread.mapInArrow(match, _match_schema(queries, targets)))
 
 
 def _match_tail(

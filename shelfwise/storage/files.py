@@ -22,7 +22,11 @@ class Location:
         """The sorted names inside this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
+        # Joined in the JVM, because a call per entry is slow for a folder of many files.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._handle))
+        listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def touch(self) -> None:
         """Create an empty file and its parent folders. It is either there or not, never partial."""

@@ -13,7 +13,7 @@ from shelfwise.storage.files import Location
 from shelfwise.storage.scratch import scratch_scope
 
 _FINISHED = "_FINISHED"
-_ARGUMENTS = "_ARGUMENTS-"
+_ATTEMPTS = "_attempts"
 _FILE_COUNT = "_FILES-"
 
 
@@ -24,9 +24,10 @@ class OutputFolder:
     number of files. The count exposes a move that stopped halfway on an object store.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, attempts: str = _ATTEMPTS):
         self.spark = spark
         self.root = Location(spark, path)
+        self._attempts = attempts
 
     def has(self, name: str) -> bool:
         """Whether the table was written completely."""
@@ -46,7 +47,7 @@ class OutputFolder:
         target = self.root / name
         if target.exists():
             raise FileExistsError(f"{target.path} is in the way and will not be overwritten")
-        attempt = self.root / f"_attempts/{uuid.uuid4().hex}"
+        attempt = self.root / f"{self._attempts}/{uuid.uuid4().hex}"
         rows.write.save(attempt.path, file_format)
         (attempt / _file_count_marker(attempt.names())).touch()
         attempt.move_to(target)
@@ -62,18 +63,18 @@ def job_output(spark: SparkSession, path: str, **arguments: object) -> Iterator[
     """Open a job's folder, and mark it as finished if the block completes.
 
     A finished folder is refused. An unfinished one is resumed, provided that the job was started
-    with the same ``arguments``; otherwise the tables of two different runs would be mixed.
+    with the same ``arguments``; otherwise the tables of two different runs would be mixed. The
+    arguments are recorded in the name of the folder for attempts, so a run that failed before it
+    wrote anything, such as one with a mistyped input path, leaves no trace.
     """
-    output = OutputFolder(spark, path)
+    described = json.dumps(arguments, sort_keys=True, default=str)
+    attempts = f"{_ATTEMPTS}-{hashlib.sha256(described.encode()).hexdigest()[:16]}"
+    output = OutputFolder(spark, path, attempts)
     names = output.root.names()
     if _FINISHED in names:
         raise FileExistsError(f"{path} holds a finished run and will not be overwritten")
-    described = json.dumps(arguments, sort_keys=True, default=str)
-    marker = _ARGUMENTS + hashlib.sha256(described.encode()).hexdigest()[:16]
-    if marker not in names:
-        if any(name.startswith(_ARGUMENTS) for name in names):
-            raise FileExistsError(f"{path} holds an unfinished run with other arguments")
-        (output.root / marker).touch()
+    if any(name.startswith(_ATTEMPTS) and name != attempts for name in names):
+        raise FileExistsError(f"{path} holds an unfinished run with other arguments")
     with scratch_scope(spark):
         yield output
     (output.root / _FINISHED).touch()

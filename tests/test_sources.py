@@ -1,14 +1,17 @@
 """Reading text files and validating their lines. The broken lines are made up for the tests."""
 
 import gzip
+import random
 
 import pytest
 
+from shelfwise.plans import preparation, preparation_sql
 from shelfwise.sources.catalog_files import classify_catalog_lines, latest_books
 from shelfwise.sources.lines import read_lines
 from shelfwise.sources.rating_files import classify_rating_lines
 from shelfwise.sources.tables import LINES_SCHEMA
-from tests.comparing import assert_rows, frame, settings
+from tests import small_site
+from tests.comparing import assert_matches_sql, assert_rows, frame, settings
 from tests.small_site import as_line
 
 RATING_TEXTS = {
@@ -87,3 +90,24 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         lines = read_lines(spark, str(tmp_path))
     in_order = [(name, text) for name, texts in files.items() for text in texts]
     assert_rows(lines, [(number, *line) for number, line in enumerate(in_order, start=1)])
+
+
+def test_randomly_damaged_lines_are_read_as_the_sql_reads_them(spark, tmp_path):
+    draw = random.Random(2)
+
+    def damaged_line(number):
+        fields = ["".join(draw.choices('";\\ 7e.-é', k=draw.randrange(4))) for _ in range(3)]
+        line = as_line([str(number), *fields[: draw.choice([2, 2, 3])]], draw.random() < 0.5)
+        at = draw.randrange(len(line))
+        return line[:at] + draw.choice(["", "", '"', ";"]) + line[at + draw.choice([0, 0, 1]) :]
+
+    texts = [damaged_line(number) for number in range(20_000)]
+    lines = lines_of(spark, texts).toArrow()
+    site = small_site.write(tmp_path, {"rating_lines": lines, "book_lines": lines})
+    for query, sql in (
+        (preparation.ingest_ratings, preparation_sql.INGEST_RATINGS),
+        (preparation.ingest_catalog, preparation_sql.INGEST_CATALOG),
+    ):
+        accepted = query(spark, site)
+        assert 1_000 < accepted.count() < 15_000
+        assert_matches_sql(accepted, site, sql)

@@ -68,10 +68,13 @@ def test_an_incomplete_or_foreign_folder_is_neither_used_nor_replaced(spark, tmp
 
 def test_a_job_resumes_only_unfinished_runs_with_the_same_arguments(spark, tmp_path):
     def run(n, fail=False):
-        with job_output(spark, str(tmp_path), n=n):
+        with job_output(spark, str(tmp_path), n=n) as output:
+            output.ensure("table", lambda: spark.range(1 // n))
             if fail:
                 raise InterruptedError
 
+    with pytest.raises(ZeroDivisionError):
+        run(0)
     with pytest.raises(InterruptedError):
         run(1, fail=True)
     with pytest.raises(FileExistsError, match="other arguments"):
