@@ -16,6 +16,7 @@ from shelfwise.functions.ratings import clean_rating, repair_kind
 from shelfwise.operators.skew import group_in_parts, lookup
 
 CELL = ["user_id", "item_id"]
+CELL_SUMS = ("n", "total", "squares")
 TRAIN = "train"
 TEST = "test"
 
@@ -80,7 +81,7 @@ def as_single_cells(ratings: DataFrame) -> DataFrame:
 
 def merge_cells(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add up the cells that belong to the same user and book."""
-    sums = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
+    sums = [F.sum(name).alias(name) for name in CELL_SUMS]
     return cells.groupBy(*scope, *CELL).agg(*sums)
 
 

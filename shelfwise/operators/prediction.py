@@ -1,7 +1,5 @@
 """Neighborhood predictions for chosen cells, and the evidence behind them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,56 +12,43 @@ from shelfwise.operators.skew import lookup, tiled_join
 from shelfwise.storage.scratch import materialize
 
 
-def fit_neighbors(cells: DataFrame, axis: Axis, scope: Sequence[str] = ()) -> DataFrame:
+def fit_neighbors(cells: DataFrame, axis: Axis) -> DataFrame:
     """The neighbor pairs of a matrix with their ``similarity`` and ``overlap``, written once."""
-    neighbors = keep_neighbors(cosine_similarity(cells, axis, scope))
-    return materialize(neighbors.select(*scope, *PAIR, "similarity", "overlap"))
+    neighbors = keep_neighbors(cosine_similarity(cells, axis))
+    return materialize(neighbors.select(*PAIR, "similarity", "overlap"))
 
 
-def evidence(
-    targets: DataFrame,
-    cells: DataFrame,
-    neighbors: DataFrame,
-    axis: Axis,
-    scope: Sequence[str] = (),
-) -> DataFrame:
+def evidence(targets: DataFrame, cells: DataFrame, neighbors: DataFrame, axis: Axis) -> DataFrame:
     """For each distinct target cell, the known cells that bear on it.
 
     On the item axis these are the user's cells on neighbors of the book, each named ``source``.
     Looking the user's books up among the pairs costs far less than scoring every book.
     """
-    known = cells.select(*scope, axis.across, F.col(axis.id).alias("source"), "n", "total")
-    tried = tiled_join(targets.select(*scope, *CELL), known, [*scope, axis.across])
+    known = cells.select(axis.across, F.col(axis.id).alias("source"), "n", "total")
+    tried = tiled_join(targets.select(*CELL), known, [axis.across])
     pair = {"id_a": F.least(axis.id, "source"), "id_b": F.greatest(axis.id, "source")}
-    return tried.withColumns(pair).join(neighbors, [*scope, *PAIR]).drop(*PAIR)
+    return tried.withColumns(pair).join(neighbors, PAIR).drop(*PAIR)
 
 
 def predict_cells(
-    targets: DataFrame,
-    cells: DataFrame,
-    axis: Axis,
-    scope: Sequence[str] = (),
-    neighbors: DataFrame | None = None,
+    targets: DataFrame, cells: DataFrame, axis: Axis, neighbors: DataFrame | None = None
 ) -> DataFrame:
     """``prediction`` and ``n_used`` for the distinct target cells that have any evidence.
 
-    Unless ``neighbors`` are given, they are learned from ``cells``. With ``scope`` columns, such
-    as a fold, there is an independent model for each of their values.
+    Unless ``neighbors`` are given, they are learned from ``cells``.
     """
     if neighbors is None:
-        neighbors = fit_neighbors(cells, axis, scope)
+        neighbors = fit_neighbors(cells, axis)
     return (
-        evidence(targets, cells, neighbors, axis, scope)
-        .groupBy(*scope, *CELL)
+        evidence(targets, cells, neighbors, axis)
+        .groupBy(*CELL)
         .agg(rounded(weighted_mean()).alias("prediction"), F.sum("n").alias("n_used"))
     )
 
 
-def with_predictions(
-    ratings: DataFrame, predicted: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
+def with_predictions(ratings: DataFrame, predicted: DataFrame) -> DataFrame:
     """Give each rating the ``prediction`` for its cell, or null. Repeats stay one row each."""
-    return lookup(ratings, predicted, [*scope, *CELL], "left")
+    return lookup(ratings, predicted, CELL, "left")
 
 
 def explain(lists: DataFrame, cells: DataFrame, neighbors: DataFrame, n: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import ratio_or_zero, rounded
-from shelfwise.operators.matrix import Axis, as_single_cells
+from shelfwise.operators.matrix import CELL_SUMS, Axis, as_single_cells
 from shelfwise.operators.ranking import best_n, first_n
 from shelfwise.operators.skew import group_in_parts, lookup, restrict, tiled_join
 from shelfwise.storage.scratch import materialize
@@ -21,27 +21,24 @@ PAIR = ["id_a", "id_b"]
 SUMS = ["dot", "squares_a", "squares_b", "support", "overlap"]
 SIDES = ("_a", "_b")
 
-_CELL_SUMS = ("n", "total", "squares")
 _MIN_VARIATION = 1e-9
 
 
-def co_ratings(
-    cells: DataFrame, axis: Axis, values: Sequence[str] = _CELL_SUMS, scope: Sequence[str] = ()
-) -> DataFrame:
+def co_ratings(cells: DataFrame, axis: Axis, values: Sequence[str] = CELL_SUMS) -> DataFrame:
     """Every two cells that one user (for books) or one book (for users) has, ``id_a < id_b``.
 
     The ``values`` of both come along with the suffixes ``_a`` and ``_b``. These are the non-zero
     terms of the sparse product that an exact similarity is; a long history is cut into tiles, so
     no task pairs up more than a bounded piece of it.
     """
-    members = _members(cells, axis, [*scope, *values])
-    pairs = tiled_join(members, members, [*scope, axis.across], suffixes=SIDES)
+    members = _members(cells, axis, values)
+    pairs = tiled_join(members, members, [axis.across], suffixes=SIDES)
     return pairs.where(F.col("id_a") < F.col("id_b"))
 
 
 def co_ratings_between(left: DataFrame, right: DataFrame, axis: Axis) -> DataFrame:
     """Like ``co_ratings``, with ``id_a`` from ``left`` and any other ``id_b`` from ``right``."""
-    sides = [_members(cells, axis, _CELL_SUMS) for cells in (left, right)]
+    sides = [_members(cells, axis, CELL_SUMS) for cells in (left, right)]
     return tiled_join(*sides, [axis.across], suffixes=SIDES).where(F.col("id_a") != F.col("id_b"))
 
 
@@ -51,7 +48,7 @@ def co_ratings_of(pairs: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:
     Each pair walks the cells of its less active member and looks the other member up, so a pair
     with a bestseller costs no more than the lesser book has raters.
     """
-    members = _members(cells, axis, _CELL_SUMS)
+    members = _members(cells, axis, CELL_SUMS)
     degrees = materialize(members.groupBy("id").count())
     a_is_lesser = F.col("count_a") <= F.col("count_b")
     walks = materialize(
@@ -64,7 +61,7 @@ def co_ratings_of(pairs: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:
         )
     )
     lesser, greater = (
-        members.withColumnsRenamed({name: name + side for name in ("id", *_CELL_SUMS)})
+        members.withColumnsRenamed({name: name + side for name in ("id", *CELL_SUMS)})
         for side in SIDES
     )
     return in_id_order(tiled_join(walks, lesser, ["id_a"]).join(greater, ["id_b", axis.across]))
@@ -76,7 +73,7 @@ def in_id_order(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(
         {
             name + own: F.when(ordered, F.col(name + own)).otherwise(F.col(name + other))
-            for name in ("id", *_CELL_SUMS)
+            for name in ("id", *CELL_SUMS)
             for own, other in (SIDES, SIDES[::-1])
         }
     )
@@ -114,18 +111,18 @@ def cosine_terms(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def sum_terms(terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add terms, or earlier sums of terms, up to a similarity table."""
+    """Add terms, or earlier sums of terms, up to a similarity table per value of ``scope``."""
     cosine = ratio_or_zero(F.col("dot"), F.sqrt(F.col("squares_a") * F.col("squares_b")))
     sums = [F.sum(name).alias(name) for name in SUMS if name in terms.columns]
     return terms.groupBy(*scope, *PAIR).agg(*sums).withColumn("similarity", cosine)
 
 
-def cosine_similarity(cells: DataFrame, axis: Axis, scope: Sequence[str] = ()) -> DataFrame:
-    """The similarity table of a matrix, or of one matrix per value of the ``scope`` columns.
+def cosine_similarity(cells: DataFrame, axis: Axis) -> DataFrame:
+    """The similarity table of a matrix.
 
     Only the ratings that two ids have in common enter the norms, and nothing is centered.
     """
-    return sum_terms(cosine_terms(co_ratings(cells, axis, scope=scope), scope), scope)
+    return sum_terms(cosine_terms(co_ratings(cells, axis)))
 
 
 def first_pair_similarity(ratings: DataFrame, axis: Axis, order: str) -> DataFrame:

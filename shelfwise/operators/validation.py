@@ -3,18 +3,27 @@
 Folds and months are a column of one plan, not a loop of jobs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_month
 from shelfwise.functions.numeric import rounded
 from shelfwise.operators.evaluation import errors_by, with_all_labels
-from shelfwise.operators.matrix import CELL, ITEMS, merge_cells, split, to_cells
-from shelfwise.operators.prediction import evidence, fit_neighbors, predict_cells, with_predictions
+from shelfwise.operators.matrix import CELL, CELL_SUMS, ITEMS, split, to_cells
+from shelfwise.operators.prediction import evidence, fit_neighbors
 from shelfwise.operators.ranking import best_n
 from shelfwise.operators.scoring import unseen_top_books, weighted_mean
+from shelfwise.operators.similarity import (
+    PAIR,
+    SIDES,
+    co_ratings,
+    cosine_terms,
+    keep_neighbors,
+    sum_terms,
+)
 from shelfwise.operators.skew import lookup
 from shelfwise.storage.scratch import materialize
 
@@ -22,25 +31,23 @@ from shelfwise.storage.scratch import materialize
 def cross_validate(ratings: DataFrame, n_folds: int) -> DataFrame:
     """The errors on each ``fold`` of a model learned from the other folds."""
     folds = list(range(n_folds))
-    rows = split(ratings).withColumn("fold", F.expr(f"int(bucket * {n_folds} div 100)"))
-    cells = materialize(to_cells(rows, ["fold"]))
-    train = cells.withColumn("fold", F.explode(F.array_remove(F.lit(folds), F.col("fold"))))
-    predicted = with_predictions(rows, predict_cells(cells, train, ITEMS, ["fold"]), ["fold"])
-    return with_all_labels(errors_by(predicted, ["fold"], "n_test"), fold=folds)
+    rows = materialize(
+        split(ratings).selectExpr(*CELL, "rating", f"int(bucket * {n_folds} div 100) AS trial")
+    )
+    report = _run_trials(rows, F.lit(folds), learns_from=lambda trial, other: other != trial)
+    return with_all_labels(report.withColumnRenamed("trial", "fold"), fold=folds)
 
 
 def backtest_by_month(ratings: DataFrame) -> DataFrame:
     """The errors on each UTC ``month`` of a model learned from the ``n_train`` earlier ratings."""
-    rows = ratings.dropna(subset=["rated_at"]).withColumn("month", utc_month(F.col("rated_at")))
-    cells = materialize(to_cells(rows, ["month"]))
+    rows = ratings.dropna(subset=["rated_at"]).withColumn("trial", utc_month(F.col("rated_at")))
     # The calendar bounds the number of months, whatever the number of ratings.
-    months = [row.month for row in cells.selectExpr("string(month)").distinct().collect()]
-    later = F.filter(F.lit(months).cast("array<date>"), lambda month: month > F.col("month"))
-    train = materialize(merge_cells(cells.withColumn("month", F.explode(later)), ["month"]))
-    predicted = with_predictions(rows, predict_cells(cells, train, ITEMS, ["month"]), ["month"])
-    sizes = train.groupBy("month").agg(F.sum("n").alias("n_train"))
-    report = errors_by(predicted, ["month"], "n_test").join(sizes, "month", "left")
-    return report.fillna(0, ["n_train"])
+    sizes = dict(sorted(rows.groupBy(F.unix_date("trial")).count().collect()))
+    months = F.array(*[F.date_from_unix_date(F.lit(day)) for day in sizes]).cast("array<date>")
+    earlier = F.lit([0, *accumulate(sizes.values())]).cast("array<long>")
+    report = _run_trials(rows, months, learns_from=lambda trial, other: other < trial)
+    n_train = earlier[F.array_position(months, F.col("trial")) - 1]
+    return report.withColumn("n_train", n_train).withColumnRenamed("trial", "month")
 
 
 def tune_neighborhood(
@@ -80,3 +87,37 @@ def leave_last_out(ratings: DataFrame, n: int) -> DataFrame:
     )
     visible = materialize(to_cells(ratings).join(hidden, CELL, "left_anti"))
     return hidden.join(unseen_top_books(visible, n), CELL, "left").select(*CELL, "rank", "score")
+
+
+def _run_trials(
+    ratings: DataFrame, trials: Column, learns_from: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The errors on the ratings of each ``trial``, under a model of the trials it learns from.
+
+    The ratings are paired up once for all trials. A prediction takes one co-rating to ask about
+    a pair of books and another to make them neighbors, so the great majority of pairs, which
+    occur only once, are dropped before anything is copied per trial.
+    """
+    cells = materialize(to_cells(ratings, ["trial"]))
+    pairs = co_ratings(cells, ITEMS, [*CELL_SUMS, "trial"])
+    recurring = pairs.groupBy(*PAIR).count().where(F.col("count") > 1).select(*PAIR)
+    pairs = materialize(lookup(pairs, recurring, PAIR, "left_semi"))
+
+    trial = F.col("trial")
+    learned = pairs.withColumn("trial", F.explode(trials)).where(
+        learns_from(trial, F.col("trial_a")) & learns_from(trial, F.col("trial_b"))
+    )
+    neighbors = keep_neighbors(sum_terms(cosine_terms(learned, ["trial"]), ["trial"]))
+    either_way = ", ".join(
+        f"struct(trial{own} AS trial, id{own} AS item_id, trial{other} AS other,"
+        f" n{other} AS n, total{other} AS total)"
+        for own, other in (SIDES, SIDES[::-1])
+    )
+    asked = pairs.selectExpr("user_id", *PAIR, f"inline(array({either_way}))")
+    usable = asked.where(learns_from(trial, F.col("other")))
+    predicted = (
+        lookup(usable, neighbors.select("trial", *PAIR, "similarity"), ["trial", *PAIR])
+        .groupBy("trial", *CELL)
+        .agg(rounded(weighted_mean()).alias("prediction"))
+    )
+    return errors_by(lookup(ratings, predicted, ["trial", *CELL], "left"), ["trial"], "n_test")

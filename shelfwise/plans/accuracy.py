@@ -27,6 +27,7 @@ from shelfwise.plans.inputs import (
     new_output,
     rating_files,
     split_cells,
+    spread_log,
 )
 from shelfwise.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold errors of the item-based model, to see how much they depend on the split."""
-    return validation.cross_validate(clean_log(spark, data_dir), n_folds=5).drop("mse")
+    return validation.cross_validate(spread_log(spark, data_dir), n_folds=5).drop("mse")
 
 
 def neighborhood_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and stream batches repeat the same stages, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Lookups by user or book rely on Spark splitting the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -82,7 +82,8 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # Dictionary pages can hide a hundred million rows in a file small enough to be broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
