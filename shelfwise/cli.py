@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:32}{_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfwise").setLevel(logging.INFO)
     try:
         run(build_session(f"shelfwise {command}"), **options)
     except (FileExistsError, FileNotFoundError) as refusal:

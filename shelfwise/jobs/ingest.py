@@ -15,7 +15,6 @@ from shelfwise.sources.rating_files import (
     classify_rating_lines,
 )
 from shelfwise.storage.outputs import OutputFolder, job_output
-from shelfwise.storage.scratch import materialize
 
 
 def run_rating_ingest(spark: SparkSession, ratings_path: str, output_dir: str) -> OutputFolder:
@@ -60,6 +59,6 @@ def _validated(
     output: OutputFolder, path: str, classify: Callable[[DataFrame], DataFrame], quarantine: str
 ) -> Callable[[], DataFrame]:
     """Quarantine the bad lines. The files are parsed once, and only if an output needs them."""
-    lines = cache(lambda: materialize(classify(read_lines(output.spark, path))))
+    lines = cache(lambda: read_lines(output.spark, path, classify))
     output.ensure(quarantine, lambda: lines_with_status(lines(), REJECTED))
     return lines

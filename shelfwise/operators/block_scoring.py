@@ -33,8 +33,10 @@ from shelfwise.operators.skew import lookup, task_count, tiled_join
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import materialize
 
+# A block takes up to about 150 bytes of worker memory per path.
 PATHS_PER_SHARD = 1_000_000
 PATHS_PER_BLOCK = 3_000_000
+# One task copies a list to at most about this many blocks.
 COPIES_PER_TILE = 128
 
 # A block's owners are scored a few at a time, so that their paths fit a processor's cache.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.storage.scratch import materialize
 
+# A million file splits of the default size hold 128 TB.
+_MAX_BROADCAST_CHUNKS = 1_000_000
+
 
 def number_rows(rows: DataFrame, chunk: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Add ``number``, counting from 0 within each value of ``per``.
@@ -31,7 +34,10 @@ def number_rows(rows: DataFrame, chunk: Sequence[str], per: Sequence[str] = ())
         starts.append(counted[group])
         counted[group] += summary["_size"]
     chunks = chunks.append_column("_start", pa.array(starts, pa.int64()))
-    numbered = placed.join(rows.sparkSession.createDataFrame(chunks), keys)
+    offsets = rows.sparkSession.createDataFrame(chunks)
+    if len(chunks) <= _MAX_BROADCAST_CHUNKS:
+        offsets = F.broadcast(offsets)
+    numbered = placed.join(offsets, keys)
     return numbered.select(*rows.columns, F.expr("_start + _place - _first_place AS number"))
 
 

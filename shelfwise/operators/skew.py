@@ -1,5 +1,6 @@
 """Joins and groupings that stay balanced when one user or book holds much of the data."""
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,11 +14,16 @@ from shelfwise.functions.hashing import hash_slot
 from shelfwise.functions.numeric import sum_or_zero
 from shelfwise.storage.scratch import materialize
 
+# A key with more rows than this on either side of a many-to-many join is hot.
 TILE_SIDE = 512
+# A key with more rows than this in a many-to-one join is hot.
 ROWS_PER_SALT = 100_000
+# A task should read and emit about this many rows, unless that takes more than MAX_TASKS.
 ROWS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
 
+log = logging.getLogger(__name__)
+
 
 class Tiling(NamedTuple):
     """Two tables in which matching rows share exactly one value of ``keys``."""
@@ -39,6 +45,7 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> T
     is_hot = F.greatest("n_left", "n_right") > side
     in_and_out = F.expr("n_left + n_right + double(n_left) * n_right")
     n_hot, n_rows = sizes.agg(F.count_if(is_hot), sum_or_zero(in_and_out)).first()
+    log.info("join on %s: %d rows in and out, %d hot keys", ", ".join(keys), n_rows, n_hot)
     if n_hot == 0:
         return Tiling(left, right, list(keys), n_rows)
     grids = materialize(

@@ -138,7 +138,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test errors of plain averages, which any recommender should beat."""
-    ratings = split(clean_log(spark, data_dir))
+    ratings = split(spread_log(spark, data_dir))
     predicted = baselines.predict_by_means(ratings, train_side(split_cells(spark, data_dir)))
     labels = {"predictor": baselines.MEAN_PREDICTORS, "split": [TRAIN, TEST]}
     report = evaluation.with_all_labels(evaluation.errors_by(predicted, list(labels)), **labels)
@@ -157,7 +157,7 @@ def bias_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating beside the bias model's prediction, which is null for a new user or book."""
     cells = split_cells(spark, data_dir)
     predicted = baselines.predict_by_biases(cells, baselines.fit_biases(train_side(cells)))
-    rows = with_predictions(split(clean_log(spark, data_dir)), predicted)
+    rows = with_predictions(split(spread_log(spark, data_dir)), predicted)
     return rows.select("seq", *CELL, "split", "rating", "prediction")
 
 

@@ -38,8 +38,8 @@ def split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed book, written once."""
-    lines = read_lines(spark, table_path(data_dir, "book_lines"))
-    return materialize(latest_books(materialize(classify_catalog_lines(lines))))
+    lines = read_lines(spark, table_path(data_dir, "book_lines"), classify_catalog_lines)
+    return materialize(latest_books(lines))
 
 
 def rating_files(data_dir: str) -> str:

@@ -16,7 +16,6 @@ from shelfwise.plans.inputs import (
 from shelfwise.sources.lines import read_lines
 from shelfwise.sources.rating_files import audit_files, classify_rating_lines
 from shelfwise.sources.tables import read_table, table_path
-from shelfwise.storage.scratch import materialize
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +26,7 @@ def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rating file, how many lines were accepted, rejected, repaired or repeated."""
-    lines = read_lines(spark, rating_files(data_dir))
-    return audit_files(materialize(classify_rating_lines(lines).drop("line")))
+    return audit_files(read_lines(spark, rating_files(data_dir), classify_rating_lines))
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,35 @@
 """Text files as numbered lines: ``line_no``, ``file_name`` and ``line``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.numbering import number_rows
 from shelfwise.operators.skew import fill_cores
 from shelfwise.sources.tables import LINES_SCHEMA
+from shelfwise.storage.scratch import materialize
 
 ACCEPTED = "accepted"
 HEADER = "header"
 REJECTED = "rejected"
 
+_SPLIT = ["file_path", "split_start"]
+
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, a folder of them or a pattern, compressed or not.
+def read_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Read a text file, a folder of them or a pattern, compressed or not, into a scratch table.
 
-    A path that ends in ``.parquet`` is taken as a table of lines that are already numbered.
+    ``parse`` must work row by row and keep the columns that it doesn't know. It runs before the
+    table is written, so that the raw text needn't be. A path that ends in ``.parquet`` is taken
+    as a table of lines that are already numbered.
     """
     if str(path).rstrip("/").endswith(".parquet"):
-        return fill_cores(spark.read.schema(LINES_SCHEMA).parquet(str(path)), "line_no")
-    return number_lines(_with_origin(spark.read.text(str(path))))
+        lines = spark.read.schema(LINES_SCHEMA).parquet(str(path))
+        return materialize(parse(fill_cores(lines, "line_no")))
+    return number_lines(parse(_with_origin(spark.read.text(str(path)))))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,8 +42,9 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def number_lines(text: DataFrame, first: int = 1) -> DataFrame:
     """Number freshly scanned lines over all their files, taking the files in order of path."""
-    numbered = number_rows(text, chunk=["file_path", "split_start"])
-    return numbered.select((F.col("number") + first).alias("line_no"), "file_name", "line")
+    numbered = number_rows(text, chunk=_SPLIT)
+    line_no = (F.col("number") + first).alias("line_no")
+    return numbered.select(line_no, *text.drop(*_SPLIT).columns)
 
 
 def lines_with_status(classified: DataFrame, status: str) -> DataFrame:

@@ -47,8 +47,7 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", F.when(well_formed, F.split(F.replace(line, F.lit('"')), ";")))
         .withColumns({"status": status, "given": parse_rating(fields[2])})
         .select(
-            "line_no",
-            "file_name",
+            *lines.drop("line").columns,
             "status",
             F.when(~accepted, line).alias("line"),
             *[F.when(accepted, value).alias(name) for name, value in values.items()],

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ _FINISHED = "_FINISHED"
 _ATTEMPTS = "_attempts"
 _FILE_COUNT = "_FILES-"
 
+log = logging.getLogger(__name__)
+
 
 class OutputFolder:
     """Named tables below one folder, each of which appears whole or not at all.
@@ -51,11 +54,15 @@ class OutputFolder:
         rows.write.save(attempt.path, file_format)
         (attempt / _file_count_marker(attempt.names())).touch()
         attempt.move_to(target)
+        log.info("wrote %s", target.path)
         return self.spark.read.load(target.path, file_format, rows.schema)
 
     def ensure(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Return the table, computing it only if no earlier run has left it here."""
-        return self.read(name) if self.has(name) else self.write(name, compute())
+        if not self.has(name):
+            return self.write(name, compute())
+        log.info("kept %s/%s from an earlier run", self.root.path, name)
+        return self.read(name)
 
 
 @contextmanager

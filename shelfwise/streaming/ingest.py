@@ -27,11 +27,13 @@ class RatingIngest(StreamJob):
         self._batch_sizes = AppendTable(spark, f"{folder}/batch_sizes", "count long")
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        if "line_no" not in batch.columns:
-            earlier = self._batch_sizes.read(batch_id - 1).agg(F.sum("count")).first()[0] or 0
-            batch = number_lines(batch, first=earlier + 1)
-            self._batch_sizes.append(batch.groupBy().count(), batch_id)
-        return super().land(classify_rating_lines(batch), batch_id)
+        classified = classify_rating_lines(batch)
+        if "line_no" in batch.columns:
+            return super().land(classified, batch_id)
+        earlier = self._batch_sizes.read(batch_id - 1).agg(F.sum("count")).first()[0] or 0
+        numbered = number_lines(classified, first=earlier + 1)
+        self._batch_sizes.append(numbered.groupBy().count(), batch_id)
+        return numbered
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.ratings.append(split(batch.where(F.col("status") == ACCEPTED)), batch_id)

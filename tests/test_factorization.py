@@ -9,7 +9,8 @@ from shelfwise.cli import all_queries
 from shelfwise.concurrency import side_by_side
 from shelfwise.operators import als
 from shelfwise.plans import factorization, inputs_sql, streams_sql
-from tests.comparing import table_of
+from tests import small_site
+from tests.comparing import run_sql, table_of
 from tests.factor_checks import (
     assert_best_lists,
     best_vector,
@@ -21,10 +22,25 @@ from tests.factor_checks import (
 )
 
 
+def run_all(spark, data_dir):
+    """The result of every factorization query by name."""
+
+    def run(name):
+        return table_of(getattr(factorization, name)(spark, data_dir))
+
+    names = [name for name in all_queries() if hasattr(factorization, name)]
+    return dict(zip(names, side_by_side(spark, *[partial(run, name) for name in names])))
+
+
+@pytest.fixture(scope="module")
+def on_odd_site(spark, odd_dir):
+    return run_all(spark, odd_dir)
+
+
 @pytest.fixture(scope="module")
-def model(spark, odd_dir):
+def model(on_odd_site):
     """The user and book vectors that every query learns from the odd site; training is seeded."""
-    return both_sides(table_of(factorization.als_factors(spark, odd_dir)))
+    return both_sides(on_odd_site["als_factors"])
 
 
 @pytest.fixture(params=["balanced", "hot id"])
@@ -64,9 +80,9 @@ def test_implicit_factors_rank_shelved_books_high(spark, sample_dir):
     assert np.mean(outscored) > 0.65
 
 
-def test_predictions_cover_exactly_the_known_users_and_books(spark, odd_dir, model):
+def test_predictions_cover_exactly_the_known_users_and_books(on_odd_site, odd_dir, model):
     users, books = model
-    rows = table_of(factorization.als_predictions(spark, odd_dir))
+    rows = on_odd_site["als_predictions"]
     log = sql_rows(odd_dir, inputs_sql.LOG)
     assert sorted(rows.seq) == sorted(log.seq[log.user_id.isin(users) & log.item_id.isin(books)])
     assert_carries_vectors(rows, users, books)
@@ -75,47 +91,47 @@ def test_predictions_cover_exactly_the_known_users_and_books(spark, odd_dir, mod
 
 
 @pytest.mark.parametrize("name", ["als_top_books", "approx_als_recommendations"])
-def test_best_books_per_user(spark, odd_dir, model, name):
-    rows = table_of(all_queries()[name](spark, odd_dir))
+def test_best_books_per_user(on_odd_site, model, name):
+    rows = on_odd_site[name]
     assert_carries_vectors(rows, *model)
     assert_best_lists(rows, "user_id", "item_id", *model, 10)
 
 
-def test_best_users_per_book(spark, odd_dir, model):
-    rows = table_of(factorization.als_book_audiences(spark, odd_dir))
+def test_best_users_per_book(on_odd_site, model):
+    rows = on_odd_site["als_book_audiences"]
     assert_best_lists(rows, "item_id", "user_id", *reversed(model), 10)
 
 
-def test_lists_for_those_who_asked(spark, odd_dir, model):
+def test_lists_for_those_who_asked(on_odd_site, odd_dir, model):
     users, books = model
     requests = sql_rows(odd_dir, "rec_requests")
     askers = {user: users[user] for user in requests.user_id if user in users}
-    rows = table_of(factorization.als_for_requests(spark, odd_dir))
+    rows = on_odd_site["als_for_requests"]
     assert_best_lists(rows, "user_id", "item_id", askers, books, 20)
 
 
-def test_live_lists_hold_only_unrated_catalog_books(spark, odd_dir, model):
+def test_live_lists_hold_only_unrated_catalog_books(on_odd_site, odd_dir, model):
     users, books = model
     listed = set(sql_rows(odd_dir, inputs_sql.CATALOG).item_id)
     log = sql_rows(odd_dir, inputs_sql.LOG)
-    rows = table_of(factorization.als_unseen_recommendations(spark, odd_dir))
+    rows = on_odd_site["als_unseen_recommendations"]
     eligible = {book: vector for book, vector in books.items() if book in listed}
     rated = set(zip(log.user_id, log.item_id))
     assert_best_lists(rows, "user_id", "item_id", users, eligible, 10, rated)
 
 
-def test_similar_books_are_the_nearest_by_cosine(spark, odd_dir, model):
+def test_similar_books_are_the_nearest_by_cosine(on_odd_site, model):
     units = {book: vector / np.linalg.norm(vector) for book, vector in model[1].items()}
-    rows = table_of(factorization.als_similar_books(spark, odd_dir))
+    rows = on_odd_site["als_similar_books"]
     rows["score"] = rows.similarity
     assert_best_lists(rows, "item_id", "neighbor_id", units, units, 10, set(zip(units, units)))
 
 
-def test_new_users_get_the_least_squares_vector(spark, odd_dir, model):
+def test_new_users_get_the_least_squares_vector(on_odd_site, odd_dir, model):
     users, books = model
     feed = sql_rows(odd_dir, f"({streams_sql.STREAM_CURRENT_RATINGS})")
     kept = feed[~feed.deleted & ~feed.user_id.isin(users) & feed.item_id.isin(books)]
-    rows = table_of(factorization.als_fold_in_users(spark, odd_dir))
+    rows = on_odd_site["als_fold_in_users"]
     assert sorted(zip(rows.user_id, rows.item_id)) == sorted(zip(kept.user_id, kept.item_id)) != []
     found = vectors_in(rows, "user_id", "user_vector")
     for user, own in kept.groupby("user_id"):
@@ -124,8 +140,8 @@ def test_new_users_get_the_least_squares_vector(spark, odd_dir, model):
 
 
 @pytest.mark.parametrize(("name", "suffix"), [("als_cf", "id"), ("als_cf_hashed_ids", "key")])
-def test_the_whole_job_lists_every_train_user(spark, odd_dir, name, suffix):
-    rows = table_of(all_queries()[name](spark, odd_dir))
+def test_the_whole_job_lists_every_train_user(on_odd_site, odd_dir, name, suffix):
+    rows = on_odd_site[name]
     user, book = f"user_{suffix}", f"item_{suffix}"
     users, books = vectors_in(rows, user, "user_vector"), vectors_in(rows, book, "item_vector")
     assert_best_lists(rows, user, book, users, books, 10)
@@ -183,11 +199,18 @@ def test_the_stacked_model_beats_the_mean_on_held_out_ratings(spark, larger_dir)
     assert np.linalg.norm(rows.rating - rows.prediction) < 0.92 * np.linalg.norm(rows.rating - mean)
 
 
-def test_no_ratings_give_empty_or_blank_results(spark, empty_dir):
-    def count(name):
-        return all_queries()[name](spark, empty_dir).count()
+def test_the_stacked_model_never_looks_at_test_ratings(spark, odd_dir, on_odd_site, tmp_path):
+    before = on_odd_site["stacked_rating_model"].set_index("seq").prediction.sort_index()
+    altered = f"""
+        SELECT * REPLACE (if(seq IN (SELECT seq FROM {inputs_sql.TEST_LOG}), 2, rating) AS rating)
+        FROM ratings
+    """
+    site = small_site.write(tmp_path, {"ratings": run_sql(odd_dir, altered)})
+    after = table_of(factorization.stacked_rating_model(spark, site)).sort_values("seq")
+    assert list(after.prediction) == pytest.approx(list(before), abs=1e-3)
 
-    names = [name for name in all_queries() if hasattr(factorization, name)]
-    counts = dict(zip(names, side_by_side(spark, *[partial(count, name) for name in names])))
+
+def test_no_ratings_give_empty_or_blank_results(spark, empty_dir):
+    counts = {name: len(rows) for name, rows in run_all(spark, empty_dir).items()}
     reports = {"als_cf_errors": 2, "als_convergence": 10, "als_tuning": 6}
-    assert counts == dict.fromkeys(names, 0) | reports
+    assert counts == dict.fromkeys(counts, 0) | reports

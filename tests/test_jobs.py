@@ -46,11 +46,15 @@ def test_the_item_job_keeps_file_order_and_empty_lists(spark, odd_dir, files, tm
     assert "will not be overwritten" in capsys.readouterr().err
 
 
-def test_the_user_job_honors_the_list_length(spark, odd_dir, files, tmp_path):
+def test_the_user_job_cuts_lists_and_exports_them(spark, odd_dir, files, tmp_path):
     main(["user-cf", files["rating_lines"], str(tmp_path), "--top", "3"])
     rows = flatten_lists(spark.read.parquet(str(tmp_path / "recommendations"))).select(*ROW)
     assert_matches_sql(rows, odd_dir, f"FROM ({recommendations_sql.USER_CF}) WHERE rank <= 3")
 
+    main(["export", str(tmp_path), "recommendations", str(tmp_path / "json")])
+    exported = spark.read.json(str(tmp_path / "json"), publishing.LISTS_SCHEMA)
+    assert_rows(flatten_lists(exported).select(*ROW), records(rows))
+
 
 @pytest.mark.parametrize("options", [[], ["--hashed-ids"]])
 def test_the_factorization_job_writes_all_its_outputs(spark, odd_dir, files, tmp_path, options):

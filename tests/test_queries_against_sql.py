@@ -1,27 +1,42 @@
 """Every query that has SQL beside it returns what that SQL does, on usual, odd and no rows."""
 
 import importlib.util
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfwise.cli import all_queries
-from shelfwise.concurrency import side_by_side
 from tests.comparing import assert_matches_sql
 
 
-def _queries_with_sql():
-    for name, query in all_queries().items():
-        companion = f"{query.__module__}_sql"
-        if importlib.util.find_spec(companion):
-            sql = getattr(importlib.import_module(companion), name.upper(), None)
-            if sql:
-                yield pytest.param(query, sql, id=name)
+def sql_beside(query):
+    companion = f"{query.__module__}_sql"
+    if importlib.util.find_spec(companion) is None:
+        return None
+    return getattr(importlib.import_module(companion), query.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, query, sql):
-    def check(data_dir):
-        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+QUERIES = {name: query for name, query in all_queries().items() if sql_beside(query)}
 
-    side_by_side(spark, *[partial(check, folder) for folder in (sample_dir, odd_dir, empty_dir)])
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The comparisons of the selected tests, several running at once: each leaves cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql_beside(query))
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    folders = (sample_dir, odd_dir, empty_dir)
+    pool = ThreadPoolExecutor(8)
+    yield {
+        name: [pool.submit(compare, QUERIES[name], folder) for folder in folders]
+        for name in (test.callspec.params["name"] for test in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
