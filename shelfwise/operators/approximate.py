@@ -13,6 +13,10 @@ from shelfwise.operators.similarity import PAIR, SIDES, co_ratings, co_ratings_o
 from shelfwise.operators.skew import lookup, tiled_join
 from shelfwise.storage.scratch import materialize
 
+MAX_SEARCHED_COPIES = 16
+
+# Aggregates a set of books to 128 bits that don't depend on their order.
+_FINGERPRINT = "array(bit_xor(xxhash64(1, item_id)), bit_xor(xxhash64(2, item_id)))"
 # A sketch keeps 2**14 hashes: it is exact below that, with a standard error of 0.8% above.
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2_000
@@ -33,27 +37,26 @@ def similar_shelves(
     ends = ", ".join(f"xxhash64(min({value}), max({value}))" for value in hashes)
     shelves = materialize(
         cells.groupBy(F.col("user_id").alias("id"))
-        .agg(F.count("*").alias("size"), F.expr(f"array({ends})").alias("buckets"))
+        .agg(
+            F.count("*").alias("size"),
+            F.expr(f"array({ends})").alias("buckets"),
+            F.expr(_FINGERPRINT).alias("fingerprint"),
+        )
         .where(F.col("size") >= min_books)
     )
-    filed = shelves.select("id", "size", F.explode("buckets").alias("bucket"))
-    candidates = (
-        tiled_join(filed, filed, ["bucket"], suffixes=SIDES)
-        .where(F.col("id_a") < F.col("id_b"))
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
-        .select(*PAIR)
-        .distinct()
-    )
-    sizes = shelves.select("id", "size")
-    return (
-        co_ratings_of(candidates, cells, USERS)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("n_common"))
-        .join(sizes.toDF("id_a", "size_a"), "id_a")
-        .join(sizes.toDF("id_b", "size_b"), "id_b")
-        .selectExpr(*PAIR, "n_common", "n_common / (size_a + size_b - n_common) AS jaccard")
-        .where(F.col("jaccard") >= min_jaccard)
+    copies = shelves.groupBy("fingerprint", "size").agg(F.min("id"), F.count("*"))
+    crowds = materialize(
+        copies.toDF("fingerprint", "size", "leader", "n").where(F.col("n") > MAX_SEARCHED_COPIES)
     )
+    if crowds.isEmpty():
+        return _search_shelves(shelves, cells, min_jaccard)
+
+    # Copies of a shelf meet under every hash function, so one leader searches for them all.
+    led = shelves.join(crowds, ["fingerprint", "size"], "left")
+    led = materialize(led.withColumn("leader", F.coalesce("leader", "id")))
+    between = _search_shelves(led.where("id = leader"), cells, min_jaccard)
+    within = crowds.selectExpr("leader", "leader", "size", "1d")
+    return _for_all_members(between.union(within), led.select("leader", "id"))
 
 
 def full_cosines(ratings: DataFrame, min_similarity: float, max_error: float) -> DataFrame:
@@ -126,6 +129,36 @@ def percentiles(values: DataFrame, column: str, points: Sequence[int]) -> DataFr
     )
 
 
+def _search_shelves(shelves: DataFrame, cells: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pair up the shelves that share a bucket, and count their common books."""
+    filed = shelves.select("id", "size", F.explode("buckets").alias("bucket"))
+    candidates = (
+        tiled_join(filed, filed, ["bucket"], suffixes=SIDES)
+        .where(F.col("id_a") < F.col("id_b"))
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
+        .select(*PAIR, F.expr("size_a + size_b AS sizes"))
+    )
+    candidates = materialize(candidates.distinct())
+    return (
+        co_ratings_of(candidates, cells, USERS)
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("n_common"))
+        .join(candidates, PAIR)
+        .selectExpr(*PAIR, "n_common", "n_common / (sizes - n_common) AS jaccard")
+        .where(F.col("jaccard") >= min_jaccard)
+    )
+
+
+def _for_all_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of leaders into the pairs of their members."""
+    for side in SIDES:
+        own = members.toDF(f"id{side}", f"member{side}")
+        pairs = tiled_join(materialize(pairs), own, [f"id{side}"])
+    ordered = ["least(member_a, member_b) AS id_a", "greatest(member_a, member_b) AS id_b"]
+    once = pairs.where("id_a <> id_b OR member_a < member_b")
+    return once.selectExpr(*ordered, "n_common", "jaccard")
+
+
 def _hashes_needed(min_jaccard: float, min_books: int, miss_rate: float) -> int:
     """With c common books of u, one hash files a pair together with chance c(c-1) / (u(u-1))."""
     union = math.ceil(2 * min_books / (1 + min_jaccard))

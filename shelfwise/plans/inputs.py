@@ -17,7 +17,7 @@ def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean log on all cores, for queries that hash every row."""
+    """The clean log without its times, on all cores, for queries that hash every row."""
     return fill_cores(clean_log(spark, data_dir).select("seq", *CELL, "rating"), "seq")
 
 

@@ -51,7 +51,11 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived, stop, and return the ``result``."""
-        self.start(stream).awaitTermination()
+        query = self.start(stream)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,14 +1,16 @@
 """Estimates stay within their stated error of the exact answers."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from shelfwise.operators import approximate
-from shelfwise.operators.matrix import ITEMS, USERS, latest_ratings
+from shelfwise.operators.matrix import ITEMS, USERS, latest_ratings, to_cells
 from shelfwise.plans import preparation, similarities
 from shelfwise.plans.inputs import clean_log
 from shelfwise.plans.inputs_sql import LATEST, LOG, cosines
-from tests.comparing import assert_rows, records, run_sql
+from tests.comparing import assert_rows, frame, records, run_sql
 
 ALL_JACCARDS = f"""
     WITH shelves AS (
@@ -54,6 +56,21 @@ def test_similar_readers_are_exact_and_nearly_complete(spark, data_dir):
     assert all(jaccard < 1 for *_, jaccard in missed)
 
 
+def test_crowds_of_identical_shelves_get_all_their_pairs(spark):
+    crowds = {"ABC": 40, "ABCD": 20, "BCE": 2, "XYZ": 1}
+    shelves = {f"{at}{books}": set(books) for books, size in crowds.items() for at in range(size)}
+    rows = [(user, book, 5.0) for user, books in shelves.items() for book in books]
+    cells = to_cells(frame(spark, rows, "user_id string, item_id string, rating double"))
+    overlaps = [
+        (a, b, len(shelves[a] & shelves[b]), len(shelves[a] | shelves[b]))
+        for a, b in combinations(sorted(shelves), 2)
+    ]
+    assert_rows(
+        approximate.similar_shelves(cells, min_jaccard=0.4, min_books=3),
+        [(a, b, common, common / union) for a, b, common, union in overlaps if common],
+    )
+
+
 def test_all_clearly_high_cosines_are_found(spark, data_dir):
     exact = by_pair(run_sql(data_dir, ALL_FULL_COSINES))
     found = by_pair(similarities.approx_item_cosine(spark, data_dir))
