@@ -21,7 +21,8 @@ def taste_clusters(model: FactorModel, n_clusters: int, max_drift: float = 0.04)
     """
     size = model.settings.n_factors
     tastes = model.users.select("user_id", unit("vector", size).cast("array<float>").alias("taste"))
-    if tastes.isEmpty():
+    # Spark's k-means fails unless it has two different points.
+    if tastes.select("taste").distinct().limit(2).count() < 2:
         return tastes.withColumns({"cluster": F.lit(0), "center": F.col("taste")})
     for tolerance in _TOLERANCES:
         clusters = _k_means(tastes, n_clusters, tolerance, model.settings.seed)

@@ -107,4 +107,6 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if spark.sparkContext.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
+    if set_in_code := spark.sparkContext.getCheckpointDir():
+        return set_in_code
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")

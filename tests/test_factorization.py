@@ -8,9 +8,11 @@ import pytest
 from shelfwise.cli import all_queries
 from shelfwise.concurrency import side_by_side
 from shelfwise.operators import als
+from shelfwise.operators.clustering import taste_clusters
+from shelfwise.operators.factor_model import AlsSettings, FactorModel
 from shelfwise.plans import factorization, inputs_sql, streams_sql
 from tests import small_site
-from tests.comparing import run_sql, table_of
+from tests.comparing import assert_rows, frame, run_sql, table_of
 from tests.factor_checks import (
     assert_best_lists,
     best_vector,
@@ -191,6 +193,12 @@ def test_taste_clusters_are_settled_and_tight(spark, sample_dir):
     assert (own**2).sum() < ((tastes - tastes.mean(axis=0)) ** 2).sum() / 2
 
 
+def test_users_of_one_taste_form_one_cluster(spark):
+    users = frame(spark, [("a", [0, 2]), ("b", [0, 5])], "user_id string, vector array<float>")
+    clusters = taste_clusters(FactorModel(users, users.limit(0), AlsSettings(n_factors=2)), 20)
+    assert_rows(clusters, [(user, [0.0, 1.0], 0, [0.0, 1.0]) for user in "ab"])
+
+
 def test_the_stacked_model_beats_the_mean_on_held_out_ratings(spark, larger_dir):
     rows = table_of(factorization.stacked_rating_model(spark, larger_dir))
     assert sorted(rows.seq) == sorted(sql_rows(larger_dir, inputs_sql.TEST_LOG).seq)
