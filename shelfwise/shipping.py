@@ -1,10 +1,25 @@
 """Get the library's few NumPy routines to the executors."""
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors needn't install the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with its class, which a plain broadcast only names."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
+class _ByValue:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)

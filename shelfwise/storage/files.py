@@ -18,6 +18,14 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as readers other than Spark need it."""
+        return self._system.makeQualified(self._handle).toUri().toASCIIString()
+
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it doesn't exist."""
         if not self.exists():

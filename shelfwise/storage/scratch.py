@@ -105,8 +105,8 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
     if set_in_code := spark.sparkContext.getCheckpointDir():
         return set_in_code
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
