@@ -4,217 +4,260 @@ Scoring every query against every target is a cross join. This search avoids it
 
 1. The *head*, a fixed number of the longest targets, is broadcast. Long vectors win most dot
    products, so the head gives every query a high *floor* that any better target has to beat.
-2. The other targets, if there are any, are grouped by direction into *cones*. A cone's opening
-   angle and longest vector bound what it can score for a query (Ram and Gray, KDD 2012). Queries
-   are shuffled to their own cone, which raises their floor again, and then to the other cones
-   whose bound still exceeds it.
+2. The other targets, if there are any, are grouped by direction into *cones*, and these into
+   narrower ones until all are small. A cone's opening angle and longest vector bound what it can
+   score for a query (Ram and Gray, KDD 2012). Queries are shuffled down to their own cone, which
+   raises their floor again, and then to the other cones whose bound still exceeds it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.hashing import hash_slot
 from shelfwise.functions.vectors import dot
-from shelfwise.operators.ranking import best_n
+from shelfwise.operators.ranking import best_n, first_n
 from shelfwise.operators.skew import lookup, task_count, tile
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import materialize
 
 HEAD_SIZE = 32_768
 TARGETS_PER_CONE = 2_048
-MAX_CONES = 4_096
+CONES_PER_SPLIT = 512
 TILE_SIDE = 32_768
+QUERIES_PER_TASK = 100_000
 
+# Cones are split for as long as one has this many times the intended number of targets.
+_MAX_OVERSIZE = 8
 # Queries and targets meet in squares of this side, whose scores fit a processor's cache.
 _SLAB = 384
 # A global top list takes this many partial ones, however many files the table has.
 _PARTIAL_LISTS = 256
 # Scores closer together than this count as tied.
 _TOLERANCE = 1e-7
+# The sample behind a shortlist grows through these parts of 256, and is trusted from this size.
+_SAMPLE_STEPS = (0, 4, 16, 64, 256)
+_MIN_SAMPLED_ENTRIES = 2_000
 
 ship_with_tasks(__name__)
 
 
-class _Cones(NamedTuple):
-    ids: np.ndarray
-    directions: np.ndarray
-    half_angles: np.ndarray
-    lengths: np.ndarray
-
-
 def top_matches(
     queries: DataFrame, targets: DataFrame, size: int, n: int, exclude: DataFrame | None = None
 ) -> DataFrame:
     """Each query's ``n`` best targets: ``query``, ``target``, ``score`` and ``rank``.
 
     ``queries`` has ``query`` and ``vector``, ``targets`` has ``target`` and ``vector``, and the
-    vectors have ``size`` numbers. The pairs of query and target in ``exclude`` are passed over.
+    vectors have ``size`` numbers. The distinct pairs of query and target in ``exclude`` are passed
+    over.
     """
     length = F.sqrt(dot("vector", "vector", size))
-    queries = _with_wanted(queries, n, exclude).withColumns(
-        {"length": length, "floor": F.lit(-math.inf)}
-    )
+    queries = queries.withColumns({"length": length, "floor": F.lit(-math.inf)})
     targets = targets.withColumn("length", length)
-    longest = _first_rows(targets, [F.desc("length"), "target"], HEAD_SIZE + 1)
-    if len(longest) <= HEAD_SIZE:
-        found = [_match_head(queries, targets, longest)]
-    else:
+    by_length = targets.coalesce(_PARTIAL_LISTS).orderBy(F.desc("length"), "target")
+    head, reach = by_length.limit(HEAD_SIZE + 1).toArrow().combine_chunks(), -1.0
+    if len(head) > HEAD_SIZE:
         # The head takes only targets that outreach the tail, so for unit vectors it is empty.
-        reach = longest["length"][-1].as_py() * (1 + _TOLERANCE)
-        head = longest.filter(longest["length"].to_numpy() > reach)
-        found = [_match_head(queries, targets, head)]
-        found += _match_tail(found[0], queries, targets.where(F.col("length") <= reach), reach)
-    matches = reduce(DataFrame.union, found).select("query", "target", "score", "rank")
-    if exclude is not None:
-        matches = matches.join(exclude, ["query", "target"], "left_anti")
-    elif len(found) == 1:
+        reach = head["length"][-1].as_py() * (1 + _TOLERANCE)
+        head = head.filter(head["length"].to_numpy() > reach)
+    in_head = F.col("length") > reach
+    matches = _match_head(queries, targets.where(in_head), head, n, exclude)
+    if reach < 0:
         return matches
-    return best_n(matches, ["query"], "score", "target", n)
+    in_tail = _match_tail(matches, queries, targets.where(~in_head), reach, n, exclude)
+    return best_n(reduce(DataFrame.union, in_tail, matches), ["query"], "score", "target", n)
 
 
 def near_top_matches(
-    queries: DataFrame,
-    targets: DataFrame,
-    size: int,
-    n: int,
-    sample_size: int = 4_096,
-    min_recall: float = 0.96,
+    queries: DataFrame, targets: DataFrame, size: int, n: int, min_recall: float = 0.96
 ) -> DataFrame:
     """Like ``top_matches``, but searching only the targets that a sample of the queries chose.
 
-    A few hundred targets fill nearly all lists of a small factorization. The share of entries
-    whose target is in just one sampled list estimates how much the shortlist misses (Good,
-    Biometrika 1953). If that is more than ``min_recall`` allows, all targets are searched.
+    Few targets fill nearly all lists of a factorization. The share of entries whose target is in
+    just one sampled list estimates how much the shortlist misses (Good, Biometrika 1953). The
+    sample, and with it the shortlist, grows until ``min_recall`` allows that much.
     """
-    sample = queries.coalesce(_PARTIAL_LISTS).orderBy(F.xxhash64("query")).limit(sample_size)
-    chosen = materialize(top_matches(sample, targets, size, n).groupBy("target").count())
-    missed = chosen.agg(F.expr("count_if(count = 1) / sum(count)")).first()[0]
-    if missed is not None and 1 - missed >= min_recall:
-        targets = targets.join(chosen, "target", "left_semi")
-    return top_matches(queries, targets, size, n)
-
-
-def _with_wanted(queries: DataFrame, n: int, exclude: DataFrame | None) -> DataFrame:
-    """Add ``wanted``: enough matches that ``n`` remain even if all excluded ones are found."""
-    if exclude is None:
-        return queries.select("query", "vector", F.lit(n).cast("long").alias("wanted"))
-    counted = lookup(queries, exclude.groupBy("query").count(), ["query"], "left")
-    return counted.select("query", "vector", (n + F.coalesce("count", F.lit(0))).alias("wanted"))
-
-
-def _first_rows(rows: DataFrame, order: list, limit: int) -> pa.Table:
-    return rows.coalesce(_PARTIAL_LISTS).orderBy(*order).limit(limit).toArrow().combine_chunks()
+    part = hash_slot(_SAMPLE_STEPS[-1], "query")
+    sampled = []
+    for first, stop in zip(_SAMPLE_STEPS, _SAMPLE_STEPS[1:]):
+        sample = queries.where(part.between(first, stop - 1))
+        sampled.append(materialize(top_matches(sample, targets, size, n)))
+        shortlist = reduce(DataFrame.union, sampled).groupBy("target").count()
+        n_single, n_entries = shortlist.selectExpr("count_if(count = 1)", "sum(count)").first()
+        if (n_entries or 0) >= _MIN_SAMPLED_ENTRIES and 1 - n_single / n_entries >= min_recall:
+            break
+    shortlisted = lookup(targets, shortlist, ["target"], "left_semi")
+    others = top_matches(queries.where(part >= stop), shortlisted, size, n)
+    return reduce(DataFrame.union, sampled, others)
 
 
 def _match_schema(queries: DataFrame, targets: DataFrame) -> str:
     query, target = dict(queries.dtypes)["query"], dict(targets.dtypes)["target"]
-    return f"query {query}, target {target}, score double, rank int, wanted long"
+    return f"query {query}, target {target}, score double, rank int"
+
 
+def _with_banned(
+    queries: DataFrame, targets: DataFrame, exclude: DataFrame | None, *per: str
+) -> DataFrame:
+    """Add each query's ``banned`` targets within the head or within a cone, which bounds them."""
+    if exclude is None:
+        return queries
+    placed = exclude.join(targets.select("target", *per), "target")
+    banned = placed.groupBy("query", *per).agg(F.collect_list("target").alias("banned"))
+    return queries.join(banned, ["query", *per], "left")
 
-def _match_head(queries: DataFrame, targets: DataFrame, head: pa.Table) -> DataFrame:
+
+def _match_head(
+    queries: DataFrame, targets: DataFrame, head: pa.Table, n: int, exclude: DataFrame | None
+) -> DataFrame:
     spark = queries.sparkSession
     shared = spark.sparkContext.broadcast(head)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(pa.table(batch), shared.value).to_batches()
+            yield from best_matches(pa.table(batch), shared.value, n).to_batches()
 
-    spread = queries.repartition(task_count(spark), "query")
+    spread = queries.repartition(task_count(spark, queries.count() / QUERIES_PER_TASK), "query")
+    asking = _with_banned(spread, targets, exclude)
     # Unwritten, the matches would pass for as small as the queries and might get broadcast.
-    return materialize(spread.mapInArrow(match, _match_schema(queries, targets)))
+    return materialize(asking.mapInArrow(match, _match_schema(queries, targets)))
 
 
 def _match_tail(
-    head_matches: DataFrame, queries: DataFrame, tail: DataFrame, reach: float
+    head_matches: DataFrame,
+    queries: DataFrame,
+    tail: DataFrame,
+    reach: float,
+    n: int,
+    exclude: DataFrame | None,
 ) -> list[DataFrame]:
     """The matches in a tail of vectors no longer than ``reach`` that could displace the head's."""
     is_hopeful = F.col("length") * reach > F.col("floor") + _TOLERANCE
-    waiting = materialize(_raise_floors(queries, head_matches).where(is_hopeful))
+    waiting = materialize(_raise_floors(queries, head_matches, n).where(is_hopeful))
     if waiting.isEmpty():
         return []
-    members, cones = _group_into_cones(tail)
-    in_own = _match_in_cones(_route(waiting, cones, own_cone=True), members)
-    elsewhere = _route(_raise_floors(waiting, in_own), cones, own_cone=False)
-    return [in_own, _match_in_cones(elsewhere, members)]
+    members, levels = group_into_cones(tail)
 
+    def match(visitors: pa.Table, targets: pa.Table) -> pa.Table:
+        return best_matches(visitors, targets, n)
 
-def _raise_floors(queries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Lift each query's ``floor`` to the last score of any full list that it has found."""
-    last = matches.where(F.col("rank") == F.col("wanted")).groupBy("query").agg(F.max("score"))
-    raised = queries.join(last.toDF("query", "last"), "query", "left")
-    return raised.withColumn("floor", F.greatest("floor", "last")).drop("last")
+    def search(asking: DataFrame, own_cone: bool) -> DataFrame:
+        visits = _route(asking, levels, own_cone)
+        if exclude is not None:
+            visits = materialize(_with_banned(visits, members, exclude, "cone"))
+        return _per_cone(visits, members, match, _match_schema(queries, tail))
 
+    in_own = search(waiting, own_cone=True)
+    return [in_own, search(_raise_floors(waiting, in_own, n), own_cone=False)]
 
-def _group_into_cones(tail: DataFrame) -> tuple[DataFrame, _Cones]:
-    """Put each target into the ``cone`` around the nearest of a bounded sample of directions."""
-    n_cones = min(MAX_CONES, math.ceil(tail.count() / TARGETS_PER_CONE))
-    directions, _ = _polar(_matrix(_first_rows(tail, [F.xxhash64("target")], n_cones)))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slabs(batches):
-            angles = _angles(_polar(_matrix(rows))[0], directions)
-            rows = rows.append_column("cone", pa.array(angles.argmin(axis=1)))
-            yield rows.append_column("angle", pa.array(angles.min(axis=1)))
+def _raise_floors(queries: DataFrame, matches: DataFrame, n: int) -> DataFrame:
+    """Lift each query's ``floor`` to the last score of any full list that it has found."""
+    last = matches.where(F.col("rank") == n).groupBy("query").agg(F.max("score"))
+    raised = queries.join(last.toDF("query", "last"), "query", "left")
+    return raised.withColumn("floor", F.greatest("floor", "last")).drop("last")
 
-    spread = tail.repartition(task_count(tail.sparkSession), "target")
-    schema = f"{tail.schema.toDDL()}, cone long, angle double"
-    members = materialize(spread.mapInArrow(assign, schema))
-    summary = members.groupBy("cone").agg(F.max("angle"), F.max("length")).toArrow()
-    ids, half_angles, lengths = (column.to_numpy() for column in summary.sort_by("cone").columns)
-    return members, _Cones(ids, directions[ids], half_angles, lengths)
 
+def group_into_cones(targets: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The targets with their innermost ``cone``, and per level each cone's ``inner`` ones.
 
-def _route(queries: DataFrame, cones: _Cones, own_cone: bool) -> DataFrame:
+    A cone is split around the directions of some of its members. No level is ever collected.
+    """
+    members, levels = targets.withColumn("cone", F.lit(0).cast("long")), []
+    schema = f"{members.schema.toDDL()}, lot long, inner long, angle double"
+    largest = math.inf
+    while largest > _MAX_OVERSIZE * TARGETS_PER_CONE:
+        drawn = members.withColumn("lot", F.xxhash64("target", F.lit(len(levels))))
+        centers = materialize(
+            first_n(drawn, ["cone"], ["lot"], CONES_PER_SPLIT)
+            .join(members.groupBy("cone").count(), "cone")
+            .where(F.col("rank") <= F.ceil(F.col("count") / TARGETS_PER_CONE))
+            .select("cone", F.xxhash64("cone", "rank").alias("inner"), "vector")
+        )
+        placed = _per_cone(drawn, centers, _join_nearest, schema)
+        bounds = placed.groupBy("inner").agg(
+            F.max("angle").alias("angle"), F.max("length").alias("length"), F.count("*").alias("n")
+        )
+        levels.append(materialize(centers.join(bounds, "inner")))
+        members = placed.select(*targets.columns, F.col("inner").alias("cone"))
+        largest = levels[-1].agg(F.max("n")).first()[0]
+    return members, levels
+
+
+def _join_nearest(members: pa.Table, centers: pa.Table) -> pa.Table:
+    """Equally near centers share their members by lot, so even copies of one vector are split."""
+    centers = centers.sort_by("inner")
+    lots = members["lot"].to_numpy().view(np.uint64)
+    picks, angles_to_picks = [], []
+    for rows, angles in _angles(members, centers):
+        n_tied = np.cumsum(angles <= angles.min(axis=1, keepdims=True) + _TOLERANCE, axis=1)
+        place = lots[rows] % n_tied[:, -1].astype(np.uint64)
+        picks.append(np.argmax(n_tied > place[:, None], axis=1))
+        angles_to_picks.append(angles[np.arange(len(rows)), picks[-1]])
+    placed = members.append_column("inner", centers["inner"].take(np.concatenate(picks)))
+    return placed.append_column("angle", pa.array(np.concatenate(angles_to_picks)))
+
+
+def _route(queries: DataFrame, levels: list[DataFrame], own_cone: bool) -> DataFrame:
     """Copy each query to its own ``cone``, or to the others, where it could beat its floor."""
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slabs(batches):
-            directions, lengths = _polar(_matrix(rows))
-            floors = rows["floor"].to_numpy() + _TOLERANCE
-            hopeful = np.flatnonzero(lengths * cones.lengths.max() > floors)
-            angles = _angles(directions[hopeful], cones.directions)
-            closest = np.cos(np.clip(angles - cones.half_angles, 0, math.pi / 2))
-            bounds = lengths[hopeful, None] * cones.lengths * closest
-            nearest = angles.round(6).argmin(axis=1)
-            is_own = np.arange(len(cones.ids)) == nearest[:, None]
-            query, cone = np.nonzero((bounds > floors[hopeful, None]) & (is_own == own_cone))
-            yield rows.take(hopeful[query]).append_column("cone", pa.array(cones.ids[cone]))
-
-    spread = queries.repartition(task_count(queries.sparkSession), "query")
-    return spread.mapInArrow(route, f"{queries.schema.toDDL()}, cone long")
-
-
-def _match_in_cones(visits: DataFrame, members: DataFrame) -> DataFrame:
-    tiling = tile(materialize(visits), members, ["cone"], TILE_SIDE)
-    tasks = task_count(visits.sparkSession, tiling.n_rows_in_and_out / TILE_SIDE**2)
-    left, right = (
+    def descend(visits: pa.Table, cones: pa.Table) -> pa.Table:
+        cones = cones.sort_by("inner")
+        lengths, floors, at_home = (visits[name].to_numpy() for name in ("length", "floor", "home"))
+        onward = [visits.slice(0, 0)]
+        for rows, angles in _angles(visits, cones):
+            closest = np.cos(np.clip(angles - cones["angle"].to_numpy(), 0, math.pi / 2))
+            bounds = lengths[rows, None] * cones["length"].to_numpy() * closest
+            nearest = angles.round(6).argmin(axis=1, keepdims=True)
+            is_home = at_home[rows, None] & (np.arange(len(cones)) == nearest)
+            is_hopeful = bounds > floors[rows, None] + _TOLERANCE
+            row, cone = np.nonzero(is_hopeful & is_home if own_cone else is_hopeful)
+            moved = visits.drop_columns(["cone", "home"]).take(rows[row])
+            moved = moved.append_column("cone", cones["inner"].take(cone))
+            onward.append(moved.append_column("home", pa.array(is_home[row, cone])))
+        return pa.concat_tables(onward, promote_options="default")
+
+    visits = queries.withColumns({"cone": F.lit(0).cast("long"), "home": F.lit(True)})
+    for cones in levels:
+        visits = _per_cone(visits, cones, descend, visits.schema.toDDL())
+    return visits.where(F.col("home") == own_cone)
+
+
+def _per_cone(left: DataFrame, right: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Apply a function to both sides' rows of each ``cone``, in tiles, and write its results."""
+    tiling = tile(left, right, ["cone"], TILE_SIDE)
+    tasks = task_count(left.sparkSession, tiling.n_rows_in_and_out / TILE_SIDE**2)
+    ours, theirs = (
         side.repartition(tasks, *tiling.keys).groupBy(*tiling.keys)
         for side in (tiling.left, tiling.right)
     )
-    matches = left.cogroup(right).applyInArrow(_best_matches, _match_schema(visits, members))
-    return materialize(matches)
+    columns = left.columns
+
+    def on_tile(rows: pa.Table, others: pa.Table) -> pa.Table:
+        return function(rows.select(columns), others)
 
+    return materialize(ours.cogroup(theirs).applyInArrow(on_tile, schema))
 
-def _best_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
-    """For each query, up to ``wanted`` of these targets that beat its ``floor``, best first."""
-    wanted, floors = queries["wanted"].to_numpy(), queries["floor"].to_numpy()
+
+def best_matches(queries: pa.Table, targets: pa.Table, n: int) -> pa.Table:
+    """For each query, up to ``n`` targets that beat its ``floor`` and aren't ``banned``."""
     targets = targets.sort_by([("length", "descending")])
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, int))]
     if len(queries) and len(targets):
-        left, right = _matrix(queries), _matrix(targets)
-        depths = np.minimum(wanted, len(targets))
-        for depth in np.unique(depths):
-            alike = np.flatnonzero(depths == depth)
-            for rows in np.array_split(alike, math.ceil(len(alike) / _SLAB)):
-                scores, picks = _scan(left[rows], floors[rows], right, depth)
-                row, place = np.nonzero(picks >= 0)
-                found.append((rows[row], picks[row, place], scores[row, place], place + 1))
+        left, right, floors = _matrix(queries), _matrix(targets), queries["floor"].to_numpy()
+        banned = _banned_places(queries, targets)
+        for start in range(0, len(queries), _SLAB):
+            rows = slice(start, start + _SLAB)
+            own = banned[:, slice(*np.searchsorted(banned[0], [start, rows.stop]))] - [[start], [0]]
+            scores, picks = _scan(left[rows], floors[rows], right, own, n)
+            row, place = np.nonzero(picks >= 0)
+            found.append((start + row, picks[row, place], scores[row, place], place + 1))
     query, target, score, rank = map(np.concatenate, zip(*found))
     return pa.table(
         {
@@ -222,13 +265,21 @@ def _best_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
             "target": targets["target"].take(target),
             "score": score,
             "rank": rank.astype(np.int32),
-            "wanted": wanted[query],
         }
     )
 
 
+def _banned_places(queries: pa.Table, targets: pa.Table) -> np.ndarray:
+    """The row numbers of queries, ascending, above those of the targets that they ban."""
+    if "banned" not in queries.column_names:
+        return np.empty((2, 0), int)
+    lists = queries["banned"].combine_chunks()
+    target = pc.index_in(lists.flatten(), targets["target"]).fill_null(-1).to_numpy()
+    return np.stack([lists.value_parent_indices().to_numpy(), target])[:, target >= 0]
+
+
 def _scan(
-    queries: np.ndarray, floors: np.ndarray, targets: np.ndarray, depth: int
+    queries: np.ndarray, floors: np.ndarray, targets: np.ndarray, banned: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``depth`` best scores of each query and their targets; -1 where none beat the floor.
 
@@ -240,10 +291,13 @@ def _scan(
     picks = np.full(best.shape, -1)
     for start in range(0, len(targets), _SLAB):
         slab, worst = targets[start : start + _SLAB], best.min(axis=1)
-        rows = np.flatnonzero(lengths * np.linalg.norm(slab[0]) > worst)
+        is_open = lengths * np.linalg.norm(slab[0]) > worst
+        rows = np.flatnonzero(is_open)
         if len(rows) == 0:
             break
         scores = queries[rows] @ slab.T
+        query, target = banned[:, (banned[1] // _SLAB == start // _SLAB) & is_open[banned[0]]]
+        scores[np.searchsorted(rows, query), target - start] = -np.inf
         improves = scores.max(axis=1) > worst[rows]
         rows = rows[improves]
         pool = np.hstack([best[rows], scores[improves]])
@@ -251,27 +305,27 @@ def _scan(
         earlier = np.take_along_axis(picks[rows], np.minimum(kept, depth - 1), axis=1)
         picks[rows] = np.where(kept < depth, earlier, start + kept - depth)
         best[rows] = np.take_along_axis(pool, kept, axis=1)
+    picks[best <= floors[:, None]] = -1
     order = np.argsort(-best, axis=1)
     return np.take_along_axis(best, order, axis=1), np.take_along_axis(picks, order, axis=1)
 
 
-def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _SLAB):
-            yield batch.slice(start, _SLAB)
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    numbers = pa.table(rows)["vector"].combine_chunks().flatten().to_numpy()
+def _matrix(rows: pa.Table) -> np.ndarray:
+    numbers = rows["vector"].combine_chunks().flatten().to_numpy()
     return numbers.astype(np.float64).reshape(len(rows), -1)
 
 
-def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Directions and lengths. A zero vector scores 0 whatever its direction, so any will do."""
+def _directions(rows: pa.Table) -> np.ndarray:
+    """Unit vectors. A zero vector scores 0 whatever its direction, so any will do."""
+    vectors = _matrix(rows)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     diagonal = np.full(vectors.shape, vectors.shape[1] ** -0.5)
-    return np.divide(vectors, lengths, out=diagonal, where=lengths > 0), lengths[:, 0]
+    return np.divide(vectors, lengths, out=diagonal, where=lengths > 0)
 
 
-def _angles(directions: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(directions @ others.T, -1, 1))
+def _angles(rows: pa.Table, centers: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slab by slab, the numbers of some rows and their angles to all centers."""
+    axes = _directions(centers).T
+    for start in range(0, len(rows), _SLAB):
+        cosines = _directions(rows.slice(start, _SLAB)) @ axes
+        yield start + np.arange(len(cosines)), np.arccos(np.clip(cosines, -1, 1))

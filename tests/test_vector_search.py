@@ -1,7 +1,9 @@
 """The pruned dot-product search against a full matrix product."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import vector_search
 from shelfwise.operators.vector_search import near_top_matches, top_matches
@@ -41,6 +43,7 @@ def lists_of(matches):
 def test_the_search_is_exact(spark, monkeypatch, shape, head_size):
     monkeypatch.setattr(vector_search, "HEAD_SIZE", head_size)
     monkeypatch.setattr(vector_search, "TARGETS_PER_CONE", 25)
+    monkeypatch.setattr(vector_search, "CONES_PER_SPLIT", 4)
     monkeypatch.setattr(vector_search, "TILE_SIDE", 80)
     queries, targets = vectors(150, 1, shape), vectors(900, 2, shape)
     scores = queries.astype(float) @ targets.astype(float).T
@@ -60,11 +63,28 @@ def test_the_search_is_exact(spark, monkeypatch, shape, head_size):
         assert [row[match.target] for match in found] == pytest.approx(best, abs=1e-5)
 
 
+def test_cones_stay_small_even_around_copies_of_one_vector(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TARGETS_PER_CONE", 10)
+    monkeypatch.setattr(vector_search, "CONES_PER_SPLIT", 8)
+    targets = table(spark, vectors(3_000, 2, "unit"), "target").withColumn("length", F.lit(1.0))
+    members, levels = vector_search.group_into_cones(targets)
+    sizes = [row["count"] for row in members.groupBy("cone").count().collect()]
+    assert len(levels) > 1 and sum(sizes) == 3_000 and max(sizes) <= 80
+
+
+def test_a_long_list_of_banned_targets_adds_no_rows():
+    numbers = np.arange(50_000, dtype=float)
+    targets = pa.table({"target": numbers, "vector": numbers[:, None].tolist(), "length": numbers})
+    query = {"query": [1], "vector": [[1.0]], "floor": [-np.inf], "banned": [numbers[10_000:]]}
+    matches = vector_search.best_matches(pa.table(query), targets, 10)
+    assert matches["target"].to_pylist() == list(range(9_999, 9_989, -1))
+
+
 @pytest.mark.parametrize("shape", ["spread", "unit"])
-def test_the_shortlist_is_used_only_where_it_finds_nearly_everything(spark, shape):
+def test_the_shortlist_grows_until_it_finds_nearly_everything(spark, shape):
     queries, targets = vectors(2_000, 1, shape), vectors(3_000, 2, shape)
     sides = table(spark, queries, "query"), table(spark, targets, "target")
-    matches = near_top_matches(*sides, SIZE, 10, sample_size=200).collect()
+    matches = near_top_matches(*sides, SIZE, 10).collect()
     tenth = np.sort(queries @ targets.T, axis=1)[:, -10]
     assert len(matches) == 10 * len(queries)
     assert np.mean([match.score >= tenth[match.query] - 1e-3 for match in matches]) > 0.95
