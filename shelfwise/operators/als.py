@@ -1,11 +1,9 @@
 """Training and assessing factorizations by alternating least squares."""
 
-import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,42 +12,21 @@ from shelfwise.functions.numeric import sum_or_zero
 from shelfwise.functions.vectors import dot
 from shelfwise.operators.evaluation import error_measures, with_all_labels
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
-from shelfwise.operators.ids import dense_dictionary, encode
 from shelfwise.operators.least_squares import alternate, refit
-from shelfwise.operators.matrix import CELL, ITEMS, TEST, TRAIN, USERS, stack_axes, to_cells
-from shelfwise.storage.scratch import enable_checkpoints, materialize
+from shelfwise.operators.matrix import CELL, ITEMS, TEST, TRAIN, USERS, to_cells
+from shelfwise.storage.scratch import materialize
 
-MAX_RATINGS_PER_BLOCK = 5_000_000
-MIN_RATINGS_PER_BLOCK = 25_000
-MIN_BLOCKS = 4
 
+def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+    """Train a model on the cells of the ratings.
 
-def fit(
-    ratings: DataFrame, settings: AlsSettings = AlsSettings(), dictionary: DataFrame | None = None
-) -> FactorModel:
-    """Train a model on ratings, which are read several times and should be cheap to scan.
-
-    Ids are encoded by the given dictionary, which must have ``n_ratings``, or by a new dense one.
-    ``pyspark.ml`` does the training unless one id has more ratings than a block may hold, or the
-    keys exceed 32 bits. Then the same loss is minimized over cells, which has neither limit.
+    The starting vectors follow from the ids and the seed, so the same ratings and settings give
+    the same model, up to rounding, on any cluster and under any partitioning.
     """
     if settings.implicit:
-        ratings = materialize(ratings.select(*CELL).distinct()).withColumn("rating", F.lit(1.0))
-    if dictionary is None:
-        dictionary = dense_dictionary(ratings)
-    sizes = dictionary.selectExpr("max(n_ratings)", "max(id_key)", "sum(n_ratings) div 2")
-    heaviest, last_key, n_ratings = sizes.first()
-    if ratings.isEmpty():
-        factors = dictionary.limit(0).withColumn("vector", F.lit(None).cast("array<float>"))
-    elif heaviest > MAX_RATINGS_PER_BLOCK or last_key >= 2**31:
-        *_, model = alternate(materialize(to_cells(ratings)), settings)
-        factors = dictionary.join(model.factors(), ["axis", "id"])
-    else:
-        encoded = encode(ratings.select(*CELL, "rating"), dictionary)
-        factors = dictionary.join(_fit_keys(encoded, n_ratings, settings), ["axis", "id_key"])
-    return FactorModel.from_factors(
-        materialize(factors.select("axis", "id", "id_key", "vector")), settings
-    )
+        ratings = ratings.select(*CELL).distinct().withColumn("rating", F.lit(1.0))
+    [model] = alternate(materialize(to_cells(ratings)), settings)
+    return model
 
 
 def fold_in_users(model: FactorModel, cells: DataFrame) -> FactorModel:
@@ -69,12 +46,10 @@ def split_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
 def learning_curve(cells: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """The loss and both errors after each ``iteration`` of training on split cells."""
     size, is_train = settings.n_factors, F.col("split") == TRAIN
+    stages = enumerate(alternate(cells.where(is_train), settings, keep_history=True), start=1)
     history = reduce(
         DataFrame.unionByName,
-        [
-            model.factors().withColumn("iteration", F.lit(iteration))
-            for iteration, model in enumerate(alternate(cells.where(is_train), settings), start=1)
-        ],
+        [model.factors().withColumn("iteration", F.lit(iteration)) for iteration, model in stages],
     )
     models = FactorModel.from_factors(history, settings)
     fitted = (
@@ -102,13 +77,12 @@ def tune(
 ) -> tuple[FactorModel, DataFrame]:
     """Train with each setting; return the model with the lowest validation error and a report."""
     spark = fit_rows.sparkSession
-    dictionary = dense_dictionary(fit_rows)
     both = fit_rows.withColumn("is_fit", F.lit(True)).unionByName(
         validation_rows.withColumn("is_fit", F.lit(False))
     )
 
     def trial(settings: AlsSettings) -> tuple[FactorModel, dict]:
-        model = fit(fit_rows, settings, dictionary)
+        model = fit(fit_rows, settings)
         measured = model.predict(both).selectExpr(
             "count_if(is_fit) AS n_fit",
             "count_if(NOT is_fit) AS n_validation",
@@ -127,24 +101,3 @@ def tune(
         " fit_rmse double, validation_rmse double, is_best boolean",
     )
     return best, report
-
-
-def _fit_keys(encoded: DataFrame, n_ratings: int, settings: AlsSettings) -> DataFrame:
-    """Train with ``pyspark.ml``; returns ``axis``, ``id_key`` and ``vector``."""
-    spark = encoded.sparkSession
-    enable_checkpoints(spark)
-    worth_using = min(spark.sparkContext.defaultParallelism, n_ratings // MIN_RATINGS_PER_BLOCK)
-    blocks = max(MIN_BLOCKS, worth_using, math.ceil(n_ratings / MAX_RATINGS_PER_BLOCK))
-    model = ALS(
-        userCol="user_key",
-        itemCol="item_key",
-        rank=settings.n_factors,
-        maxIter=settings.iterations,
-        regParam=settings.penalty,
-        implicitPrefs=settings.implicit,
-        alpha=settings.confidence,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(encoded)
-    return stack_axes(model.userFactors, model.itemFactors).toDF("axis", "id_key", "vector")

@@ -17,7 +17,7 @@ def taste_clusters(model: FactorModel, n_clusters: int, max_drift: float = 0.04)
 
     A vector's length mostly reflects how generously someone rates, so it is ignored. K-means
     stops early, and is run for longer only if that leaves a center more than ``max_drift`` away
-    from the mean of its members.
+    from the mean of its members. Clusters that never settle raise an error.
     """
     size = model.settings.n_factors
     tastes = model.users.select("user_id", unit("vector", size).cast("array<float>").alias("taste"))
@@ -26,9 +26,9 @@ def taste_clusters(model: FactorModel, n_clusters: int, max_drift: float = 0.04)
         return tastes.withColumns({"cluster": F.lit(0), "center": F.col("taste")})
     for tolerance in _TOLERANCES:
         clusters = _k_means(tastes, n_clusters, tolerance, model.settings.seed)
-        if _largest_drift(clusters, size) <= max_drift:
-            break
-    return clusters
+        if (drift := _largest_drift(clusters, size)) <= max_drift:
+            return clusters
+    raise RuntimeError(f"a center is still {drift:.3f} off after {_MAX_ITERATIONS} iterations")
 
 
 def _k_means(tastes: DataFrame, k: int, tolerance: float, seed: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot, unit
 from shelfwise.operators.matrix import CELL, ITEMS, USERS, Axis, one_axis, stack_axes
+from shelfwise.operators.numbering import number_sorted
 from shelfwise.operators.vector_search import near_top_matches, top_matches
 from shelfwise.storage.outputs import OutputFolder
 
@@ -35,17 +36,14 @@ class AlsSettings:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A ``vector`` for each user and each book. Their dot product is the predicted rating.
-
-    A model from ``als.fit`` also holds each id's ``id_key``, so it carries its own dictionaries.
-    """
+    """A ``vector`` for each user and each book. Their dot product is the predicted rating."""
 
     users: DataFrame
     items: DataFrame
     settings: AlsSettings
 
     def save(self, output: OutputFolder, name: str = "model") -> None:
-        """Write the model. Vectors and dictionaries form one table, so they can't come apart."""
+        """Write the model. Vectors, ids and keys form one table, so they can't come apart."""
         spark = self.users.sparkSession
         values = [F.lit(value).alias(key) for key, value in asdict(self.settings).items()]
         output.ensure(f"{name}/settings", lambda: spark.range(1, numPartitions=1).select(*values))
@@ -76,6 +74,12 @@ class FactorModel:
         """Users and books in one table, keyed by ``axis`` and ``id``."""
         return stack_axes(self.users, self.items)
 
+    def with_keys(self) -> "FactorModel":
+        """The model with a dense ``id_key`` for each id, for systems that index its vectors."""
+        numbered = number_sorted(self.factors(), ["id"], per=["axis"])
+        keyed = numbered.selectExpr("axis", "id", "number AS id_key", "vector")
+        return FactorModel.from_factors(keyed, self.settings)
+
     def vectors(self, axis: Axis) -> DataFrame:
         """The id and the ``vector`` of every user, or of every book."""
         return (self.users if axis == USERS else self.items).select(axis.id, "vector")

@@ -50,11 +50,6 @@ def dense_dictionary(ratings: DataFrame) -> DataFrame:
     return materialize(numbered.selectExpr("axis", "id", "number AS id_key", "n_ratings"))
 
 
-def identity_dictionary(ratings: DataFrame) -> DataFrame:
-    """A dictionary with ``n_ratings`` for ratings whose ids are integer keys already."""
-    return materialize(count_ids(ratings).withColumn("id_key", F.col("id")))
-
-
 def new_entries(dictionary: DataFrame, ratings: DataFrame) -> DataFrame:
     """Entries for the ids that a dense dictionary lacks, numbered on from its last keys."""
     unknown = count_ids(ratings).join(dictionary, ["axis", "id"], "left_anti")

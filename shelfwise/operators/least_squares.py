@@ -1,23 +1,22 @@
 """Refitting one side of a factorization against the other, as a join and an aggregation.
 
-``pyspark.ml`` trains from scratch, shows only the final vectors, and keeps all ratings of an id in
-one task. This step serves the jobs that need more: new users, warm starts, a view of every
-iteration, and ids with more ratings than a task can hold. An id's normal equations are sums over
-its cells, so they are aggregated before the shuffle like any other sum.
+An id's normal equations are sums over its cells, so they are aggregated before the shuffle like any
+other sum. ``pyspark.ml`` would keep all ratings of an id in one task, repeats included, take its
+start from the number of blocks, and offer neither warm starts nor a view of every iteration.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import seeded_vector
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
 from shelfwise.operators.matrix import CELL, ITEMS, USERS, Axis, on_both_axes, stack_axes
-from shelfwise.operators.skew import repeated_lookup, restrict
-from shelfwise.storage.scratch import materialize
+from shelfwise.operators.skew import repeated_lookup
+from shelfwise.storage.scratch import LoopState, materialize
+
+_ITERATIONS_PER_PLAN = 2
 
 
 def refit(cells: DataFrame, fixed: DataFrame, axis: Axis, settings: AlsSettings) -> DataFrame:
@@ -35,32 +34,51 @@ def starting_vectors(cells: DataFrame, axis: Axis, settings: AlsSettings) -> Dat
     return cells.select(axis.id).distinct().withColumn("vector", vector)
 
 
-def alternate(cells: DataFrame, settings: AlsSettings) -> Iterator[FactorModel]:
-    """Train by refitting books and users in turn, and yield the model after every iteration."""
+def alternate(
+    cells: DataFrame, settings: AlsSettings, keep_history: bool = False
+) -> Iterator[FactorModel]:
+    """Train by refitting books and users in turn. Yields the last model, or all of the history.
+
+    Vectors that nobody else reads are written only to keep the plan short, and soon removed.
+    """
     cells = cells.select(*CELL, "n", "total")
-    users = starting_vectors(cells, USERS, settings)
+    users, state = starting_vectors(cells, USERS, settings), LoopState()
     with (
         repeated_lookup(cells, "user_id") as with_users,
         repeated_lookup(cells, "item_id") as with_items,
     ):
-        for _ in range(settings.iterations):
-            items = materialize(_solve(with_users(users), users, ITEMS, settings))
-            users = materialize(_solve(with_items(items), items, USERS, settings))
-            yield FactorModel(users, items, settings)
+        for iteration in range(1, settings.iterations + 1):
+            is_kept = keep_history or iteration == settings.iterations
+            write = materialize if is_kept else state.advance
+            # An implicit step reads the other side's vectors twice.
+            is_reread = is_kept or settings.implicit
+            items = _solve(with_users(users), users, ITEMS, settings)
+            if is_reread:
+                items = write(items)
+            users = _solve(with_items(items), items, USERS, settings)
+            if is_reread or iteration % _ITERATIONS_PER_PLAN == 0:
+                users = write(users)
+            if is_kept:
+                yield FactorModel(users, items, settings)
 
 
 def refit_changed(
-    model: FactorModel, cells: DataFrame, changed: DataFrame, sweeps: int = 2
+    model_for: Callable[[DataFrame], FactorModel],
+    cells: Mapping[Axis, DataFrame],
+    changed: DataFrame,
+    sweeps: int = 2,
 ) -> DataFrame:
-    """Continue from ``model`` for the users and books of the ``changed`` cells; the rest stay.
+    """Continue from a saved model for the users and books of the ``changed`` cells; the rest stay.
 
-    ``cells`` are all current ratings. Returns ``axis``, ``id`` and the new ``vector``, which is
-    null for an id without any rating left. A new book starts from a random vector.
+    ``cells`` holds all current ratings of these users, and of these books. ``model_for`` gives the
+    part of the model that covers each ``id`` of a table. Returns ``axis``, ``id`` and the new
+    ``vector``, which is null for an id without any rating left. A new book starts at random.
     """
+    own = {axis: materialize(cells[axis]) for axis in (USERS, ITEMS)}
+    model = model_for(on_both_axes(own[USERS].unionByName(own[ITEMS])).distinct())
     settings = model.settings
     if settings.implicit or sweeps < 1:
         raise ValueError("refitting takes an explicit model and at least one sweep")
-    own = {axis: materialize(restrict(cells, changed, axis.id)) for axis in (USERS, ITEMS)}
     unknown = own[ITEMS].join(model.items, "item_id", "left_anti")
     known = {
         USERS: model.vectors(USERS),
@@ -75,38 +93,39 @@ def refit_changed(
 
 
 def _solve(rows: DataFrame, fixed: DataFrame, axis: Axis, settings: AlsSettings) -> DataFrame:
-    """Sum and solve the normal equations of cells that carry the other side's ``vector``."""
+    """Sum and solve the normal equations of cells that carry the other side's ``vector``.
+
+    Each entry of the symmetric system's upper triangle is a column ``a<row>_<column>``, and the
+    right-hand side is its last column. The system is positive definite and needs no pivoting, so
+    each step of the elimination is a projection, and all of it runs in generated code.
+    """
     size = settings.n_factors
-    upper = np.triu_indices(size)
-    background = np.zeros(len(upper[0]))
-    weight, target = "n", "total"
+    upper = [(i, j) for i in range(size) for j in range(i, size)]
+    products = [f"double(vector[{i}]) * vector[{j}]" for i, j in upper]
+    weight, target, background = "n", "total", [0.0] * len(upper)
     if settings.implicit:
         # The empty cells add the same matrix for every id (Hu, Koren and Volinsky, ICDM 2008).
-        background += [value or 0.0 for value in fixed.agg(_outer_sums("1", size)).first()[0]]
+        background = fixed.selectExpr(*(f"coalesce(sum({term}), 0d)" for term in products)).first()
         weight, target = f"{settings.confidence}d * n", f"{1 + settings.confidence}d * n"
-
-    @F.arrow_udf("array<float>")
-    def solution(outer: pa.Array, moments: pa.Array, ridge: pa.Array) -> pa.Array:
-        systems = np.empty((len(ridge), size, size))
-        halves = outer.flatten().to_numpy().reshape(-1, len(background)) + background
-        systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = halves
-        systems += ridge.to_numpy()[:, None, None] * np.eye(size)
-        vectors = np.linalg.solve(systems, moments.flatten().to_numpy().reshape(-1, size, 1))
-        offsets = np.arange(0, vectors.size + 1, size)
-        return pa.ListArray.from_arrays(offsets, vectors.ravel().astype(np.float32))
-
-    moments = ", ".join(f"sum({target} * vector[{i}])" for i in range(size))
-    vector = solution(
-        _outer_sums(weight, size), F.expr(f"array({moments})"), F.sum("n") * settings.penalty
-    )
-    return rows.groupBy(axis.id).agg(vector.alias("vector"))
-
-
-def _outer_sums(weight: str, size: int) -> Column:
-    """Aggregates the upper triangle of the weighted outer products of ``vector``, row by row."""
-    sums = (
-        f"sum({weight} * double(vector[{i}]) * vector[{j}])"
-        for i in range(size)
-        for j in range(i, size)
-    )
-    return F.expr(f"array({', '.join(sums)})")
+    sums = {(i, size): f"sum({target} * vector[{i}])" for i in range(size)}
+    for (i, j), product, constant in zip(upper, products, background):
+        ridge = f" + {settings.penalty}d * sum(n)" if i == j else ""
+        sums[i, j] = f"sum({weight} * {product}){ridge}" + (f" + {constant}d" if constant else "")
+
+    def entry(i: int, j: int) -> str:
+        return f"a{min(i, j)}_{max(i, j)}"
+
+    def eliminated(i: int, j: int, pivot: int) -> str:
+        if i == pivot or j <= pivot:
+            return entry(i, j)
+        step = f"{entry(i, pivot)} * {entry(pivot, j)} / {entry(pivot, pivot)}"
+        return f"{entry(i, j)} - {step} AS {entry(i, j)}"
+
+    aggregates = ", ".join(f"{total} AS {entry(*at)}" for at, total in sums.items())
+    system = f"SELECT {axis.id}, {aggregates} FROM {{rows}} GROUP BY {axis.id}"
+    for pivot in range(size):
+        entries = ", ".join(eliminated(*at, pivot) for at in sums)
+        system = f"SELECT {axis.id}, {entries} FROM ({system})"
+    solution = ", ".join(f"float({entry(i, size)} / {entry(i, i)})" for i in range(size))
+    statement = f"SELECT {axis.id}, array({solution}) AS vector FROM ({system})"
+    return rows.sparkSession.sql(statement, rows=rows)

@@ -75,12 +75,6 @@ class LoopState:
         return state
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that Spark's own iterative algorithms have a folder in which to cut lineage."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{_application_folder(spark)}/checkpoints")
-
-
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     # Dictionary pages can hide a hundred million rows in a file small enough to be broadcast.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)

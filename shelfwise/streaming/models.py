@@ -1,15 +1,18 @@
 """Models kept current by a stream instead of being rebuilt in a batch."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.concurrency import side_by_side
 from shelfwise.jobs.maintenance import CurrentRatings
 from shelfwise.jobs.publishing import LISTS_SCHEMA, ranked_lists
 from shelfwise.operators import als
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
 from shelfwise.operators.least_squares import refit_changed
-from shelfwise.operators.matrix import CELL, ITEMS, clean, merge_cells, to_cells
-from shelfwise.operators.ranking import flatten_lists
+from shelfwise.operators.matrix import CELL, ITEMS, USERS, clean, merge_cells, one_axis, to_cells
+from shelfwise.operators.ranking import best_n, flatten_lists
 from shelfwise.operators.similarity import (
     PAIR,
     co_ratings,
@@ -19,7 +22,6 @@ from shelfwise.operators.similarity import (
     sum_terms,
     with_axis_names,
 )
-from shelfwise.operators.skew import restrict
 from shelfwise.storage.scratch import materialize, scratch_scope
 from shelfwise.storage.versioned import KeyedTable
 from shelfwise.streaming.base import StreamJob
@@ -46,11 +48,11 @@ class RunningSimilarity(StreamJob):
         return super().land(to_cells(clean(batch)), batch_id)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = materialize(restrict(self.cells.read(batch_id - 1), batch, "user_id"))
+        earlier = materialize(self.cells.read_matching(batch, "user_id", batch_id - 1))
         with_earlier = in_id_order(co_ratings_between(batch, earlier, ITEMS))
         terms = cosine_terms(co_ratings(batch, ITEMS).unionByName(with_earlier)).drop("overlap")
         added = materialize(sum_terms(terms))
-        stored = self.pairs.read(batch_id - 1).join(added, PAIR, "left_semi")
+        stored = self.pairs.read_matching(added, "id_a", batch_id - 1).join(added, PAIR, "semi")
         self.pairs.upsert(sum_terms(stored.unionByName(added)), batch_id)
         repeated = earlier.join(batch, CELL, "left_semi")
         self.cells.upsert(merge_cells(repeated.unionByName(batch)), batch_id)
@@ -99,12 +101,42 @@ class FactorRefresh(StreamJob):
 
     def _follow_ratings(self) -> None:
         old, new = self.factors.version(), self.ratings.version()
-        cells = self.ratings.cells(new)
         if old < 0:
-            self.factors.replace(als.fit(cells, self.settings).factors(), new)
+            self.factors.replace(als.fit(self.ratings.cells(new), self.settings).factors(), new)
         elif old < new:
-            refitted = refit_changed(self.model(), cells, self.ratings.changed_cells(old, new))
+            changed = self.ratings.changed_cells(old, new)
+            cells = {axis: self.ratings.cells_of(changed, axis.id, new) for axis in (USERS, ITEMS)}
+            refitted = refit_changed(self._model_for, cells, changed)
             self.factors.upsert(refitted, new, remove=F.isnull("vector"))
-        if self.lists.version() < new:
-            # A book's new vector can move it into anybody's list.
+        if (listed := self.lists.version()) < 0:
             self.lists.replace(ranked_lists(self.model().top_books(self.n)), new)
+        elif listed < new:
+            updated = self._updated_lists(materialize(self.factors.keys_written(listed, new)))
+            self.lists.upsert(updated, new, remove=F.size("recommendations") == 0)
+
+    def _model_for(self, ids: DataFrame) -> FactorModel:
+        factors = materialize(self.factors.read_matching(ids, "id"))
+        return FactorModel.from_factors(factors, self.settings)
+
+    def _updated_lists(self, changed: DataFrame) -> DataFrame:
+        """The lists that the ``changed`` vectors can have altered.
+
+        All books are searched only for a changed user, or one whose list holds a changed book. Any
+        other list still has its user's best unchanged books, and only a changed one can enter it.
+        """
+        model, stored = self.model(), flatten_lists(self.lists.read())
+        books = one_axis(changed, ITEMS)
+        holders = stored.join(books, "item_id", "semi").select("user_id")
+        stale = materialize(one_axis(changed, USERS).union(holders).distinct())
+        others = replace(model, users=model.users.join(stale, "user_id", "anti"))
+        searched, offers = side_by_side(
+            self.spark,
+            lambda: model.restrict(USERS, stale).top_books(self.n),
+            lambda: others.restrict(ITEMS, books).top_books(self.n),
+        )
+        floors = stored.where(F.col("rank") == self.n).selectExpr("user_id", "score AS floor")
+        better = offers.join(floors, "user_id", "left").where("floor IS NULL OR score > floor")
+        entrants = materialize(better.drop("floor"))
+        contenders = stored.join(entrants, "user_id", "semi").unionByName(entrants)
+        merged = best_n(contenders, ["user_id"], "score", "item_id", self.n)
+        return ranked_lists(searched.unionByName(merged), everyone=stale)

@@ -1,16 +1,17 @@
 """Per-book figures kept current as ratings arrive.
 
 A resent or late rating must be recognized at any distance, so these streams have no watermark.
-Their state grows with the distinct ratings; keep it in RocksDB, as ``build_session`` does.
+What they remember grows with the distinct ratings. Keep Spark's part of it in RocksDB, as
+``build_session`` does.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_day, utc_midnight
 from shelfwise.operators.matrix import CELL, clean
 from shelfwise.operators.ranking import best_n
-from shelfwise.operators.skew import thin_copies
+from shelfwise.storage.scratch import materialize
 from shelfwise.storage.versioned import KeyedTable
 from shelfwise.streaming.base import StreamJob
 
@@ -33,7 +34,7 @@ class BookStats(StreamJob):
         # one per rater and book survives the removal of duplicates.
         twins = "inline(array(struct(rating, rated_at), struct(null AS rating, null AS rated_at)))"
         return (
-            thin_copies(clean(stream).select(*CELL, "rating", "rated_at"))
+            clean(stream)
             .selectExpr(*CELL, twins)
             .dropDuplicates()
             .groupBy("item_id")
@@ -53,40 +54,56 @@ class BookStats(StreamJob):
 
 
 class TrendingBooks(StreamJob):
-    """The ``n`` books with most distinct raters in every window of ``days`` UTC days."""
+    """The ``n`` books with most distinct raters in every window of ``days`` UTC days.
 
-    output_mode = "update"
+    It remembers the days on which a user rated a book. A new day adds a rater to those of its
+    windows that none of the known days lies in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, n: int = 10):
         super().__init__(spark, folder)
         self.days = days
         self.n = n
-        schema = "window_start timestamp, item_id string, n_raters long, rank int"
-        self.table = KeyedTable(spark, f"{folder}/trending", schema, ["window_start", "rank"])
+        seen = "user_id string, item_id string, days array<date>"
+        counts = "window_start timestamp, item_id string, n_raters long"
+        self.seen = KeyedTable(spark, f"{folder}/rating_days", seen, CELL)
+        self.counts = KeyedTable(spark, f"{folder}/raters", counts, ["window_start", "item_id"])
+        leaders = f"{counts}, rank int"
+        self.table = KeyedTable(spark, f"{folder}/trending", leaders, ["window_start", "rank"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        start = utc_midnight(F.date_sub("day", "age"))
-        return (
-            thin_copies(stream.select(*CELL, utc_day(F.col("rated_at")).alias("day")).dropna())
-            .withColumn("age", F.explode(F.lit(list(range(self.days)))))
-            .select(start.alias("window_start"), *CELL)
-            .dropDuplicates()
-            .groupBy("window_start", "item_id")
-            .agg(F.count("*").alias("n_raters"))
-        )
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        dated = batch.select(*CELL, utc_day(F.col("rated_at")).alias("day")).dropna()
+        return super().land(dated.groupBy(*CELL).agg(F.collect_set("day").alias("new")), batch_id)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Counts only grow, so a window's leaders are among its old ones and the updated books."""
+        known = self.seen.read_matching(batch, "user_id", batch_id - 1)
+        cells = batch.join(known, CELL, "left").withColumn("days", F.coalesce("days", F.array()))
+        entered = F.explode(F.array_except(self._windows("new"), self._windows("days")))
+        gains = cells.select(entered.alias("window_start"), "item_id").groupBy(self.counts.key)
+        earlier = self.counts.read_matching(batch, "item_id", batch_id - 1)
+        counts = materialize(
+            gains.count()
+            .join(earlier, self.counts.key, "left")
+            .selectExpr(*self.counts.key, "coalesce(n_raters, 0) + count AS n_raters")
+        )
         contenders = (
-            self._leaders(batch)
+            self._leaders(counts)
             .unionByName(self.table.read(batch_id - 1))
             .groupBy("window_start", "item_id")
             .agg(F.max("n_raters").alias("n_raters"))
         )
+        self.seen.upsert(cells.withColumn("days", F.array_union("days", "new")), batch_id)
+        self.counts.upsert(counts, batch_id)
         self.table.replace(self._leaders(contenders), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _windows(self, days: str) -> Column:
+        """The starts of all windows that hold any of the days in a column."""
+        starts = F.transform(days, lambda day: F.sequence(F.date_sub(day, self.days - 1), day))
+        return F.transform(F.flatten(starts), lambda start: utc_midnight(start))
+
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return best_n(counts, ["window_start"], "n_raters", "item_id", self.n)

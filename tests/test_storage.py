@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.storage import scratch, versioned
 from shelfwise.storage.outputs import OutputFolder, job_output
 from shelfwise.storage.scratch import LoopState, materialize, scratch_path, scratch_scope
 from shelfwise.storage.versioned import AppendTable, KeyedTable
@@ -36,6 +37,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(cluster, "table")
 
 
+def test_a_folder_set_in_code_wins_over_the_temporary_one():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: "hdfs:///chosen")
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch._shared_folder(session) == "hdfs:///chosen"
+
+
 def test_scopes_and_loops_remove_their_own_tables_only(spark):
     lasting = file_of(materialize(spark.range(3)))
     with scratch_scope(spark):
@@ -94,6 +101,29 @@ def test_a_replayed_append_adds_nothing(spark, tmp_path):
     assert_rows(table.read(0), [("a", 0)])
 
 
+def test_appends_are_merged_in_tiers_and_old_versions_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_FOLDER", 4)
+    table = AppendTable(spark, str(tmp_path), SCHEMA, compact_after=3)
+    n_folders = []
+    for version in range(10):
+        table.append(frame(spark, [("a", version)], SCHEMA))
+        n_folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    for version in (1, 4, 7, 9):
+        assert_rows(table.read(version), [("a", earlier) for earlier in range(version + 1)])
+
+
+@pytest.mark.parametrize("max_looked_up", [0, 200])
+def test_lookups_see_upserts_and_removals(spark, tmp_path, monkeypatch, max_looked_up):
+    monkeypatch.setattr(versioned, "MAX_LOOKED_UP", max_looked_up)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(frame(spark, [(key, 1) for key in "abcd"], SCHEMA))
+    table.upsert(frame(spark, [("a", 2), ("b", None), ("e", 2)], SCHEMA), remove=F.isnull("value"))
+    wanted = frame(spark, [(key,) for key in [*"aabcez", None]], "key string")
+    assert_rows(table.read_matching(wanted, "key"), [("a", 2), ("c", 1), ("e", 2)])
+    assert_rows(table.read_matching(wanted, "key", 0), [("a", 1), ("b", 1), ("c", 1)])
+
+
 def test_upserts_and_removals_hold_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
     steps = [{"a": 1, "b": 1, "z": None}, {"a": 2, "c": 2}, {"a": None}, {"a": 4}, {"b": None}]
