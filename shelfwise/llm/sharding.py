@@ -5,7 +5,8 @@ form a matrix with a multivariate hypergeometric law (Gustedt, "Efficient sampli
 permutations", 2008). Every sender draws its row of that matrix, permutes its own rows and deals
 them out in those numbers. Every receiver then permutes what it got.
 
-A receiver is a segment of a shard, so a task's share is bounded however large the shards are.
+A sender is a fixed range of the stored rows, since Spark's own splits can shift when executors come
+and go. A receiver is a segment of a shard, so its task is bounded however large the shards are.
 """
 
 import math
@@ -17,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.documents import lookup_table
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import materialize
 
-ROWS_PER_RECEIVER = 250_000
-
-# monotonically_increasing_id keeps the partition above this many bits, and the row number below.
-_ROW_BITS = 33
+ROWS_PER_SENDER = 50_000
+ROWS_PER_RECEIVER = 100_000
 
 ship_with_tasks(__name__)
 
@@ -56,37 +56,31 @@ def shuffle_into_shards(
 
     Rows are told apart by their place, not their content, so nulls, ties and repeats are rows like
     any other. With fewer rows than shards the last shards stay empty. Columns named ``shard`` or
-    ``slot`` are replaced. The same files, splits and ``seed`` give the same result.
+    ``slot`` are replaced. The same rows in the same order and ``seed`` give the same result.
 
-    The rows are counted first and must then come in the same order, also in a retried task, so
-    they are written once. ``is_stored`` spares that for rows read straight from files.
+    A retried task must find its rows in the same places, so they are written once. ``is_stored``
+    spares that for rows that are read straight from Parquet files, without a filter.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
     rows = rows.drop("shard", "slot")
-    if not is_stored:
-        rows = materialize(rows)
-    sent_before = _rows_before_partitions(rows)
-    n_rows = int(sent_before[-1])
+    placed, n_rows = _placed(rows if is_stored else materialize(rows))
     layout = Layout(n_rows, n_shards, max(1, math.ceil(n_rows / n_shards / ROWS_PER_RECEIVER)))
 
     @F.arrow_udf("int")
     def receiver_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sender, receivers = None, None
-        for batch in batches:
-            partitions, numbers = np.divmod(batch.to_numpy(), 1 << _ROW_BITS)
-            if sender != partitions[0]:
-                sender = int(partitions[0])
-                counts = matrix_row(sender, sent_before, layout.capacities(), seed)
-                receivers = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-                np.random.default_rng([seed, sender, sender + 1]).shuffle(receivers)
-            yield pa.array(receivers[numbers])
-
-    exchanged = (
-        rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
-        .withColumn("receiver", receiver_of("place"))
-        .repartitionById(n_shards * layout.n_segments, "receiver")
-    )
+        dealt = {}
+        for places in batches:
+            senders, numbers = np.divmod(places.to_numpy(), ROWS_PER_SENDER)
+            receivers = np.empty(len(places), np.int32)
+            for sender in np.unique(senders).tolist():
+                if sender not in dealt:
+                    dealt = {sender: _deal(sender, layout, seed)}
+                receivers[senders == sender] = dealt[sender][numbers[senders == sender]]
+            yield pa.array(receivers)
+
+    addressed = placed.withColumn("receiver", receiver_of("place"))
+    exchanged = addressed.repartitionById(n_shards * layout.n_segments, "receiver")
     permuted = Window.partitionBy("receiver").orderBy(F.xxhash64(F.lit(seed), "place"), "place")
     shard, first_slot = layout.shard_and_first_slot("receiver")
     slot = first_slot + F.row_number().over(permuted) - 1
@@ -127,10 +121,29 @@ def draw_hypergeometric(random: np.random.Generator, urn: np.ndarray, n: int) ->
     return drawn
 
 
-def _rows_before_partitions(rows: DataFrame) -> np.ndarray:
-    """Running row counts, ending in the total. The driver gets one number per partition."""
-    counts = rows.groupBy(F.spark_partition_id().alias("partition")).count().toArrow()
-    partitions = counts["partition"].to_numpy()
-    sizes = np.zeros(partitions.max(initial=0) + 2, np.int64)
-    sizes[partitions + 1] = counts["count"].to_numpy()
-    return np.cumsum(sizes)
+def _deal(sender: int, layout: Layout, seed: int) -> np.ndarray:
+    """The receiver of each of a sender's rows: its row of the matrix, in random order."""
+    sent_before = np.append(np.arange(0, layout.n_rows, ROWS_PER_SENDER), layout.n_rows)
+    counts = matrix_row(sender, sent_before, layout.capacities(), seed)
+    random = np.random.default_rng([seed, sender, sender + 1])
+    return random.permutation(np.repeat(np.arange(len(counts)), counts))
+
+
+def _placed(stored: DataFrame) -> tuple[DataFrame, int]:
+    """Each whole ``row`` with its ``place`` over all files, and the number of rows.
+
+    The driver gets one count per file, which is less than Spark keeps there to read them.
+    """
+    origin = stored.metadataColumn("_metadata")
+    located = stored.select(
+        F.struct("*").alias("row"), origin.file_path.alias("file"), origin.row_index.alias("index")
+    )
+    files = located.groupBy("file").agg(F.count("*"), F.max("index") + 1).toArrow().sort_by("file")
+    sizes, ends = (column.to_numpy() for column in files.columns[1:])
+    if (sizes != ends).any():
+        raise ValueError("is_stored needs all rows of the files")
+    starts = stored.sparkSession.createDataFrame(
+        pa.table({"file": files["file"], "start": np.cumsum(sizes) - sizes})
+    )
+    placed = located.join(lookup_table(starts), "file").selectExpr("row", "start + index AS place")
+    return placed, int(sizes.sum())

@@ -30,12 +30,13 @@ def test_every_row_gets_its_own_slot(spark, monkeypatch, n_shards):
 
 def test_the_report_describes_the_sharded_texts_and_repeats(spark, sample_dir):
     placed = shard_placements(spark, sample_dir)
-    texts = [(i, text.encode()) for i, text in stored_rows(sample_dir, "documents", "doc_id", "text")]
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    texts = [(i, text.encode()) for i, text in rows]
     expected = [(i, len(text) + 16, zlib.crc32(text), "rows", None) for i, text in texts]
     assert_rows(placed.drop("shard", "slot"), expected)
     assert_rows(placed["shard", "slot"], all_places(len(texts), 40))
     assert records(placed) == records(shard_placements(spark, sample_dir))
-    assert executed_plan(placed).partition("Initial Plan")[0].count("Exchange") == 1
+    assert executed_plan(placed).partition("Initial Plan")[0].count(" Exchange") == 1
 
 
 def test_neighbors_and_places_are_independent(spark):
