@@ -62,10 +62,10 @@ def merge_capture_index(records: DataFrame) -> DataFrame:
     runs = materialize(in_runs.withColumn("run_place", F.monotonically_increasing_id()))
     n_ranges = task_count(records.sparkSession, runs.count() / CAPTURES_PER_RANGE)
     slices = runs.repartitionByRange(n_ranges, *_ORDER).sortWithinPartitions("run_place")
-    merged = slices.mapInArrow(_merge_range, runs.schema).withColumn("range", F.spark_partition_id())
-    index = number_rows(merged.drop("tie", "run_place"), ["range"])
-    histories = index.groupBy("url_key").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    return index.join(lookup_table(histories.where("n > 1")), "url_key", "left").select(
+    merged = slices.mapInArrow(_merge_range, runs.schema).drop("tie", "run_place")
+    index = number_rows(merged.withColumn("range", F.spark_partition_id()), ["range"])
+    firsts = index.groupBy("url_key").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    return index.join(lookup_table(firsts.where("n > 1")), "url_key", "left").select(
         F.col("number").alias("position"),
         F.coalesce(F.col("number") - F.col("first"), F.lit(0)).alias("capture_number"),
         *captures.drop("tie").columns,

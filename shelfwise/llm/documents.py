@@ -45,7 +45,7 @@ def key_of(docs: DataFrame) -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Each row's ``key`` and non-null ``text``, and the whole ``row`` out of the way of new names."""
+    """Each row's ``key`` and non-null ``text``, and the whole ``row``, safe from new names."""
     whole = F.struct("*").alias("row")
     return docs.select(key_of(docs).alias("key"), text_of(docs).alias("text"), whole)
 

@@ -34,6 +34,10 @@ def _is_card(match: str) -> bool:
     return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
+def _is_phone(match: str) -> bool:
+    return 10 <= len(_digits(match)) <= 15
+
+
 # A pattern and a test for each kind. The first two never start over inside a run of characters
 # that has failed, which would take quadratic time: one consumes such a run, the other looks behind.
 _RECOGNIZERS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
@@ -43,7 +47,7 @@ _RECOGNIZERS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     ),
     "ip": (re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 10 <= len(_digits(match)) <= 15),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 KINDS = tuple(_RECOGNIZERS)
 

@@ -211,7 +211,8 @@ def _run_starts(runs: DataFrame, queues: Sequence[Queue]) -> DataFrame:
     """
 
     def tokens_before(order: str, *within: str) -> Column:
-        return F.sum("n_tokens").over(Window.partitionBy(*within).orderBy(order)) - F.col("n_tokens")
+        so_far = Window.partitionBy(*within).orderBy(order)
+        return F.sum("n_tokens").over(so_far) - F.col("n_tokens")
 
     sources = [queue.source for queue in queues]
     named = F.array_position(F.lit(sources).cast("array<string>"), F.col("source")) - 1

@@ -76,7 +76,7 @@ def redact_personal_data(
 
 
 def discover(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Each ``value`` that is no seed but fills a trusted pattern, with ``kind`` and ``confidence``."""
+    """Each new ``value`` that fills a trusted pattern, with its ``kind`` and ``confidence``."""
     contexts = mentions.select("value", F.inline("patterns"))
     edges = materialize(contexts.groupBy("value", *_PATTERN).count())
     patterns = materialize(_pattern_counts(texts, edges, settings.min_known))

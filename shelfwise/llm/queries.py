@@ -133,9 +133,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_report(pieces: DataFrame) -> DataFrame:
     """The pieces of ``pack_documents``, with a checksum of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids"
-    )
+    in_document = ("doc_id", "start", "length", checksum, "doc_tokens")
+    return pieces.select(*in_document, "sequence_id", "offset", "source", "ids")
 
 
 def _span_report(found: DataFrame, kinds: Sequence[str], counted: Column) -> DataFrame:

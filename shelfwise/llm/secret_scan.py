@@ -83,7 +83,7 @@ def redact_secrets(
 
 
 def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """A posting of the document's ``key`` for each distinct ``trigram`` of its lower-cased bytes."""
+    """A document's ``key``, posted under each distinct ``trigram`` of its lower-cased bytes."""
 
     def overlapping_blocks(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(data) + 1, F.lit(_BLOCK_BYTES))
@@ -103,7 +103,7 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
 
 
 def find_candidates(index: DataFrame, queries: dict[int, TrigramQuery]) -> DataFrame:
-    """Each ``key`` whose postings satisfy a query, with the numbers of all that they have ``passed``."""
+    """Each ``key`` whose postings satisfy a query, with the numbers of all that it ``passed``."""
 
     def passes(query: TrigramQuery) -> Column:
         alternatives = F.lit(sorted(map(sorted, query)))

@@ -56,7 +56,8 @@ def test_generated_and_odd_rows_match_brute_force(spark, sample_dir):
     ]
     expected = brute_force(rows, items)
     assert {row[0] for row in expected if row[2]} >= {903, 904, 906, 1002, 1003}
-    assert_rows(find_contamination(documents(spark, rows), frame(spark, items, BENCHMARK)), expected)
+    found = find_contamination(documents(spark, rows), frame(spark, items, BENCHMARK))
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("width", [2, 6])

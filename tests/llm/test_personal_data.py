@@ -50,7 +50,8 @@ def discovered(spark, texts: list[str], settings: Bootstrap = Bootstrap()) -> se
 
 def test_the_linear_patterns_find_what_the_plain_ones_do():
     chance = random.Random(1)
-    parts = [*"a@.+- (é", "b.c", "x@y.z", "1.2", "0255", "256", "4111 1111 1111 1111", "+1 555 0100"]
+    parts = [*"a@.+- (é", "b.c", "x@y.z", "1.2", "0255", "256"]
+    parts += ["4111 1111 1111 1111", "+1 555 0100"]
     for _ in range(20_000):
         text = "".join(chance.choices(parts, k=chance.randrange(12)))
         assert {mention for mention in find_mentions(text) if mention.kind} == set(seeds(text))

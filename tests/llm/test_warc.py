@@ -77,10 +77,11 @@ def test_the_index_orders_all_archives_and_points_at_their_records(spark, tmp_pa
     seen = Counter()
     in_order = sorted(rows, key=lambda row: (row[1], row[3], row[0]))
     for position, (entry, (page_id, url, html, day)) in enumerate(zip(index.collect(), in_order)):
-        assert (entry.position, entry.page_id, entry.capture_number) == (position, page_id, seen[url])
-        assert entry.date == f"{day:%Y-%m-%dT%H:%M:%SZ}"
+        assert (entry.position, entry.capture_number) == (position, seen[url])
+        assert (entry.page_id, entry.date) == (page_id, f"{day:%Y-%m-%dT%H:%M:%SZ}")
         assert (entry.record_type == "response") == (len(html) < 2 or page_id < 9)
-        member = (tmp_path / "archives" / entry.archive).read_bytes()[entry.offset :][: entry.length]
+        archive = (tmp_path / "archives" / entry.archive).read_bytes()
+        member = archive[entry.offset : entry.offset + entry.length]
         assert warc.parse_record(gzip.decompress(member))["page_id"] == page_id
         seen[url] += 1
     assert seen.total() == 400
