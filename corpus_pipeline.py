@@ -18,7 +18,7 @@ from shelfwise.storage.scratch import LoopState
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that are too short, repetitive or left with too little."""
+    """Remove bad lines, and the documents that are short, repetitive or lose too much."""
     return keep_clean(docs)
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, passing each result on as Parquet."""
     rows, written = read_spread(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
         rows = written.advance(stage(spark, rows, sf_dir))
