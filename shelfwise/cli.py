@@ -4,14 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfwise.jobs.comparison import run_comparison
 from shelfwise.jobs.factorization import run_als
 from shelfwise.jobs.ingest import run_catalog_ingest, run_rating_ingest
 from shelfwise.jobs.maintenance import run_refresh
 from shelfwise.jobs.neighborhood import PAIR_MODES, run_item_cf, run_user_cf
+from shelfwise.jobs.serving import run_recommend
 from shelfwise.operators.factor_model import AlsSettings
 from shelfwise.plans import (
     accuracy,
@@ -24,6 +26,7 @@ from shelfwise.plans import (
     streams,
     updates,
 )
+from shelfwise.plans.running import Query, queries_of, write_result
 from shelfwise.session import build_session
 from shelfwise.storage.outputs import OutputFolder
 from shelfwise.streaming.launch import STREAMS, start_stream
@@ -41,14 +44,9 @@ _TOPICS = (
 )
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Query]:
     """The ready-made queries by name."""
-    return {
-        name: function
-        for topic in _TOPICS
-        for name, function in inspect.getmembers(topic, inspect.isfunction)
-        if function.__module__ == topic.__name__ and not name.startswith("_")
-    }
+    return {name: query for topic in _TOPICS for name, query in queries_of(topic).items()}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -94,6 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     als.add_argument("--penalty", type=float, help="ridge penalty per rating (0.01)")
     als.add_argument("--seed", type=int, help="seed of the starting vectors (11)")
 
+    recommend = add("recommend", _run_recommend, "model_dir", "output_dir")
+    recommend.add_argument("--users", nargs="+", metavar="ID", help="users to find books for")
+    recommend.add_argument("--books", nargs="+", metavar="ID", help="books to find users for")
+    recommend.add_argument("--requests", help="a Parquet table with user_id, item_id or both")
+    recommend.add_argument("--top-books", dest="n_books", type=_positive, help="per user (20)")
+    recommend.add_argument("--top-users", dest="n_users", type=_positive, help="per book (10)")
+
     add("compare", run_comparison, "ratings_path", "output_dir")
     add("ingest-ratings", run_rating_ingest, "ratings_path", "output_dir")
     add("ingest-catalog", run_catalog_ingest, "books_path", "output_dir")
@@ -122,6 +127,21 @@ def _run_als(spark: SparkSession, **options) -> None:
     run_als(spark, settings=AlsSettings(**chosen), **options)
 
 
+def _run_recommend(
+    spark: SparkSession,
+    users: Sequence[str] = (),
+    books: Sequence[str] = (),
+    requests: str | None = None,
+    **options,
+) -> None:
+    """Answer for given users and books from a saved model, without retraining."""
+    schema = "user_id string, item_id string"
+    asked = spark.createDataFrame(list(zip_longest(users, books)), schema)
+    if requests is not None:
+        asked = asked.union(spark.read.schema(schema).parquet(requests))
+    run_recommend(spark, requests=asked, **options)
+
+
 def _export(spark: SparkSession, output_dir: str, table: str, target: str) -> None:
     """Copy a table of a job's output, such as its recommendations, to JSON lines."""
     OutputFolder(spark, output_dir).read(table).write.json(target)
@@ -133,8 +153,8 @@ def _run_stream(spark: SparkSession, **options) -> None:
 
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
-    """Write the result of a ready-made query as Parquet."""
-    all_queries()[name](spark, data_dir).write.parquet(output_dir)
+    """Write the ``result`` of a ready-made query, beside the tables and models that it saves."""
+    write_result(spark, all_queries()[name], data_dir, output_dir)
 
 
 def _summary(function: Callable) -> str:

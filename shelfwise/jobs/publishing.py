@@ -19,11 +19,9 @@ PUBLISHED_SCHEMA = (
 FORMATS = ("parquet", "json")
 
 
-def ranked_lists(
-    rows: DataFrame, everyone: DataFrame | None = None, part_size: int | None = None
-) -> DataFrame:
+def ranked_lists(rows: DataFrame, everyone: DataFrame | None = None) -> DataFrame:
     """``nest_lists`` with the entries that all jobs write: ``score``, ``item_id`` and ``rank``."""
-    return nest_lists(rows, ("score", "item_id", "rank"), everyone, part_size)
+    return nest_lists(rows, ("score", "item_id", "rank"), everyone)
 
 
 def publish_lists(

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_month
-from shelfwise.functions.numeric import power_of_two_floor, sum_or_zero
-from shelfwise.operators.matrix import CELL, ITEMS, USERS
+from shelfwise.functions.numeric import sum_or_zero
+from shelfwise.operators.matrix import CELL, ITEMS, USERS, as_single_cells
 from shelfwise.operators.similarity import PAIR, SIDES, co_ratings, co_ratings_of
-from shelfwise.operators.skew import lookup, tiled_join
+from shelfwise.operators.skew import lookup, pairs_within, tiled_join
 from shelfwise.storage.scratch import materialize
 
 MAX_SEARCHED_COPIES = 16
 
+# Users are ordered by bands of activity, so that a bestseller is ranked in a few dozen rows.
+_BANDS_PER_DOUBLING = 4
 # Aggregates a set of books to 128 bits that don't depend on their order.
 _FINGERPRINT = "array(bit_xor(xxhash64(1, item_id)), bit_xor(xxhash64(2, item_id)))"
 # A sketch keeps 2**14 hashes: it is exact below that, with a standard error of 0.8% above.
@@ -60,38 +62,61 @@ def similar_shelves(
 
 
 def full_cosines(ratings: DataFrame, min_similarity: float, max_error: float) -> DataFrame:
-    """Pairs of books with a high cosine over *all* users, each off by less than ``max_error``.
+    """Pairs of books with a cosine over *all* users of about ``min_similarity`` or more.
+
+    No value is off by ``max_error``, and no pair is missed that is this much above the minimum.
+    Only the ``cosine_prefixes`` are paired up. Where what they leave out could matter, the pair's
+    exact cosine is looked up. ``ratings`` holds one rating per user and book.
+    """
+    certain = min_similarity + max_error
+    units = materialize(cosine_prefixes(ratings, certain))
+    slack = (
+        F.max(f"omitted{own}") * F.sqrt(F.expr(f"greatest(1 - sum(pow(rating{other}, 2)), 0d)"))
+        for own, other in (SIDES, SIDES[::-1])
+    )
+    is_close = F.col("slack") < max_error
+    candidates = materialize(
+        co_ratings(units.where("in_prefix"), ITEMS, ["rating", "omitted"])
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(rating_a * rating_b) AS similarity"), F.greatest(*slack).alias("slack"))
+        .where(F.expr("similarity + slack") >= F.when(is_close, min_similarity).otherwise(certain))
+    )
+    verified = (
+        co_ratings_of(candidates.where(~is_close), as_single_cells(units), ITEMS)
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(total_a * total_b) AS similarity"))
+    )
+    estimates = candidates.where(is_close).drop("slack").union(verified)
+    return estimates.where(F.col("similarity") >= min_similarity)
 
-    The most active users cause most of the pairs but say little about a widely rated book. Each
-    book's unit vector leaves out its most active raters as long as the part left out is shorter
-    than ``max_error``. All books use the same order of users, so what a pair loses lies within
-    one book's omitted part, and Cauchy-Schwarz bounds it by that part's length (Bayardo, Ma and
-    Srikant, WWW 2007). With ``max_error`` 0 the result is exact.
 
-    ``ratings`` holds one rating per user and book.
+def cosine_prefixes(ratings: DataFrame, threshold: float) -> DataFrame:
+    """Each book's ratings scaled to length 1, and marked where they are ``in_prefix``.
+
+    The most active users cause most of the pairs but say little about a widely rated book. Its
+    prefix leaves out its most active raters, as long as the ``omitted`` part is shorter than the
+    threshold. All books use the same order of users, so what a pair loses lies within one book's
+    omitted part. Two books whose prefixes don't meet thus stay below the threshold (Bayardo, Ma and
+    Srikant, WWW 2007).
     """
-    activity = ratings.groupBy("user_id").agg(power_of_two_floor(F.count("*")).alias("band"))
-    banded = lookup(ratings, activity, ["user_id"])
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.count("*")))
+    banded = lookup(ratings, ratings.groupBy("user_id").agg(band.alias("band")), ["user_id"])
     book = Window.partitionBy("item_id")
     cuts = (
         banded.groupBy("item_id", "band")
         .agg(F.expr("sum(rating * rating)").alias("mass"))
         .withColumn("whole", F.sum("mass").over(book))
         .withColumn("from_top", F.sum("mass").over(book.orderBy(F.desc("band"))))
-        .where(F.col("from_top") >= max_error**2 * F.col("whole"))
+        .where((F.col("whole") > 0) & (F.col("from_top") >= threshold**2 * F.col("whole")))
         .groupBy("item_id")
-        .agg(F.max("band").alias("last_band"), F.sqrt(F.max("whole")).alias("length"))
-    )
-    kept = materialize(
-        lookup(banded, cuts, ["item_id"])
-        .where(F.col("band") <= F.col("last_band"))
-        .selectExpr(*CELL, "try_divide(rating, length) AS weight")
+        .agg(
+            F.max("band").alias("last_band"),
+            F.sqrt(F.max("whole")).alias("length"),
+            F.expr("sqrt(min((from_top - mass) / whole)) AS omitted"),
+        )
     )
-    return (
-        co_ratings(kept, ITEMS, ["weight"])
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(weight_a * weight_b)").alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+    return lookup(banded, cuts, ["item_id"]).selectExpr(
+        *CELL, "rating / length AS rating", "omitted", "band <= last_band AS in_prefix"
     )
 
 
@@ -133,7 +158,7 @@ def _search_shelves(shelves: DataFrame, cells: DataFrame, min_jaccard: float) ->
     """Pair up the shelves that share a bucket, and count their common books."""
     filed = shelves.select("id", "size", F.explode("buckets").alias("bucket"))
     candidates = (
-        tiled_join(filed, filed, ["bucket"], suffixes=SIDES)
+        pairs_within(filed, "bucket", SIDES)
         .where(F.col("id_a") < F.col("id_b"))
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
         .select(*PAIR, F.expr("size_a + size_b AS sizes"))

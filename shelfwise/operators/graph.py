@@ -26,24 +26,19 @@ ship_with_tasks(__name__)
 def dense_core(ratings: DataFrame, min_degree: int) -> DataFrame:
     """The largest set of cells in which every user and every book has ``min_degree`` of them.
 
-    Thin users and books are peeled off until none is left. A step rewrites only the degrees, and
-    shuffles only the cells of the ids that it removes. The cells come back with their
-    ``user_degree`` and ``item_degree`` in the core.
+    Thin users and books are peeled off until none is left. A step reads only the cells that have
+    survived, and writes only those that survive it. The cells come back with their ``user_degree``
+    and ``item_degree`` in the core.
     """
-    cells = materialize(ratings.select(*CELL).distinct())
-    remaining, peeled = LoopState(), LoopState()
-    degrees = remaining.advance(count_ids(cells).toDF("axis", "id", "degree"))
-    is_thin = F.col("degree") < min_degree
-    while not (thin := peeled.advance(degrees.where(is_thin))).isEmpty():
-        losers = [
-            cells.join(one_axis(thin, axis), axis.id, "left_semi").select(axis.across)
-            for axis in (ITEMS, USERS)
-        ]
-        losses = stack_axes(*losers).groupBy("axis", "id").count()
-        lowered = degrees.where(~is_thin).join(losses, ["axis", "id"], "left")
-        degrees = remaining.advance(
-            lowered.selectExpr("axis", "id", "degree - coalesce(count, 0) AS degree")
-        )
+    state = LoopState()
+    cells = state.advance(ratings.select(*CELL).distinct())
+    n_cells = None
+    while n_cells != (n_cells := cells.count()):
+        thin = count_ids(cells).where(F.col("n_ratings") < min_degree)
+        for axis in (USERS, ITEMS):
+            cells = cells.join(one_axis(thin, axis), axis.id, "left_anti")
+        cells = state.advance(cells)
+    degrees = materialize(count_ids(cells).toDF("axis", "id", "degree"))
     for axis in (USERS, ITEMS):
         degree = F.col("degree").alias(f"{axis.name}_degree")
         cells = cells.join(one_axis(degrees, axis, degree), axis.id)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import split_bucket
 from shelfwise.functions.ratings import clean_rating, repair_kind
-from shelfwise.operators.skew import group_in_parts, lookup
+from shelfwise.operators.skew import lookup
 
 CELL = ["user_id", "item_id"]
 CELL_SUMS = ("n", "total", "squares")
@@ -135,16 +135,17 @@ def with_min_history(ratings: DataFrame, min_rows: int) -> DataFrame:
     return kept.select(*ratings.columns, "user_rows", "item_rows")
 
 
-def histories(ratings: DataFrame, axis: Axis, part_size: int | None = None) -> DataFrame:
+def histories(ratings: DataFrame, axis: Axis) -> DataFrame:
     """A whole row or column of the matrix per record, as a sorted list of ``entries``.
 
-    Repeats are counted before anything is collected. With ``part_size``, a longer list is spread
-    over several records; use it where a single list could outgrow a task's memory.
+    Repeats are counted before anything is collected. Where a single list could outgrow a task's
+    memory, use the flat rows of ``tally``.
     """
     entries = F.sort_array(F.collect_list(F.struct(axis.across, "rating", "times")))
     distinct = F.size(F.array_distinct(F.col("entries")[axis.across])).cast("long")
     return (
-        group_in_parts(tally(ratings), axis.id, axis.across, part_size)
+        tally(ratings)
+        .groupBy(axis.id)
         .agg(F.sum("times").alias("n_ratings"), entries.alias("entries"))
         .withColumn(axis.count_name, distinct)
     )

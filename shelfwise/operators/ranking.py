@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.skew import group_in_parts
-
 
 def first_n(
     rows: DataFrame, per: Sequence[str], order: Sequence[Column | str], n: int, name: str = "rank"
@@ -31,20 +29,17 @@ def nest_lists(
     scored: DataFrame,
     fields: Sequence[str] = ("score", "item_id"),
     everyone: DataFrame | None = None,
-    part_size: int | None = None,
 ) -> DataFrame:
     """Regroup scored rows into ``recommendations`` per user, sorted by ``fields`` descending.
 
-    Users of ``everyone`` who have no scored row get an empty list. With ``part_size``, a longer
-    list is spread over several records that ``part`` tells apart.
+    Users of ``everyone`` who have no scored row get an empty list.
     """
     entries = scored.select("user_id", F.struct(*fields).alias("entry"))
     if everyone is not None:
         placeholders = everyone.select("user_id").distinct()
         entries = entries.unionByName(placeholders, allowMissingColumns=True)
     ordered = F.sort_array(F.collect_list("entry"), asc=False)
-    groups = group_in_parts(entries, "user_id", "entry", part_size)
-    return groups.agg(ordered.alias("recommendations"))
+    return entries.groupBy("user_id").agg(ordered.alias("recommendations"))
 
 
 def flatten_lists(lists: DataFrame) -> DataFrame:

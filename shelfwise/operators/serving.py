@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numeric import rounded
 from shelfwise.operators.matrix import CELL, ITEMS
-from shelfwise.operators.ranking import first_n
-from shelfwise.operators.similarity import both_ways, cosine_similarity, keep_neighbors, nearest
+from shelfwise.operators.ranking import best_n, first_n
+from shelfwise.operators.similarity import both_ways, keep_neighbors, nearest, supported_similarity
+from shelfwise.operators.skew import lookup, restrict
 from shelfwise.storage.scratch import materialize
 
 N_POPULAR = 50
@@ -31,10 +33,26 @@ def most_rated(cells: DataFrame, n: int = N_POPULAR) -> DataFrame:
 
 def most_similar(cells: DataFrame, n: int = N_SIMILAR) -> DataFrame:
     """Ranked edges from each book to its ``n`` nearest, ignoring what rests on a single reader."""
-    supported = keep_neighbors(cosine_similarity(cells, ITEMS), min_overlap=2)
+    supported = keep_neighbors(supported_similarity(cells, ITEMS, min_overlap=2))
     return nearest(both_ways(supported), n)
 
 
+def audiences_by_author(cells: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
+    """For each unrated book of the catalog, the ``n`` users who rate its author's books highest.
+
+    Users are ranked once per author, and only for the authors of such books.
+    """
+    books = catalog.select("item_id", "author").dropna()
+    new = materialize(books.join(cells.select("item_id").distinct(), "item_id", "left_anti"))
+    scored = (
+        lookup(cells, restrict(books, new, "author"), ["item_id"])
+        .groupBy("author", "user_id")
+        .agg(rounded(F.expr("sum(total) / sum(n)")).alias("score"), F.count("*").alias("n_books"))
+    )
+    audiences = lookup(new, best_n(scored, ["author"], "score", "user_id", n), ["author"])
+    return audiences.select("item_id", "user_id", "author", "score", "n_books", "rank")
+
+
 def popular_ids(cells: DataFrame, n: int = N_POPULAR) -> list[str]:
     """The ids of ``most_rated`` in rank order."""
     return [item_id for _, item_id in sorted(most_rated(cells, n)["rank", "item_id"].collect())]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import ratio_or_zero, rounded
 from shelfwise.operators.matrix import CELL_SUMS, Axis, as_single_cells
 from shelfwise.operators.ranking import best_n, first_n
-from shelfwise.operators.skew import group_in_parts, lookup, restrict, tiled_join
+from shelfwise.operators.skew import lookup, pairs_within, restrict, tiled_join
 from shelfwise.storage.scratch import materialize
 
 PAIR = ["id_a", "id_b"]
@@ -31,8 +31,7 @@ def co_ratings(cells: DataFrame, axis: Axis, values: Sequence[str] = CELL_SUMS)
     terms of the sparse product that an exact similarity is; a long history is cut into tiles, so
     no task pairs up more than a bounded piece of it.
     """
-    members = _members(cells, axis, values)
-    pairs = tiled_join(members, members, [axis.across], suffixes=SIDES)
+    pairs = pairs_within(_members(cells, axis, values), axis.across, SIDES)
     return pairs.where(F.col("id_a") < F.col("id_b"))
 
 
@@ -125,6 +124,12 @@ def cosine_similarity(cells: DataFrame, axis: Axis) -> DataFrame:
     return sum_terms(cosine_terms(co_ratings(cells, axis)))
 
 
+def supported_similarity(cells: DataFrame, axis: Axis, min_overlap: int) -> DataFrame:
+    """The rows of ``cosine_similarity`` that rest on ``min_overlap`` common raters, or books."""
+    table = cosine_similarity(_with_enough_cells(cells, axis, min_overlap), axis)
+    return table.where(F.col("overlap") >= min_overlap)
+
+
 def first_pair_similarity(ratings: DataFrame, axis: Axis, order: str) -> DataFrame:
     """A cheap similarity table from ``first_pairs``. The two orders of a pair stay apart."""
     pairs = first_pairs(ratings, axis, order).where(F.col("id_a") != F.col("id_b"))
@@ -138,7 +143,8 @@ def adjusted_cosine(ratings: DataFrame, axis: Axis, min_overlap: int) -> DataFra
     """
     means = ratings.groupBy(axis.across).agg(F.avg("rating").alias("mean"))
     centered = lookup(ratings, means, [axis.across]).withColumn("rating", F.expr("rating - mean"))
-    table = sum_terms(_single_terms(co_ratings(centered, axis, ["rating"])))
+    pairs = co_ratings(_with_enough_cells(centered, axis, min_overlap), axis, ["rating"])
+    table = sum_terms(_single_terms(pairs))
     varies = F.least("squares_a", "squares_b") >= _MIN_VARIATION
     return table.where(F.col("overlap") >= min_overlap).withColumn(
         "similarity", F.when(varies, rounded(F.col("similarity")))
@@ -160,7 +166,7 @@ def pearson(ratings: DataFrame, axis: Axis, min_overlap: int) -> DataFrame:
     varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     correlation = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
     return (
-        co_ratings(ratings, axis, ["rating"])
+        co_ratings(_with_enough_cells(ratings, axis, min_overlap), axis, ["rating"])
         .groupBy(*PAIR)
         .agg(F.when(varies, correlation).alias("similarity"), F.count("*").alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
@@ -202,11 +208,8 @@ def nearest(edges: DataFrame, k: int) -> DataFrame:
     return best_n(edges, ["source"], rounded(F.col("similarity")), "target", k)
 
 
-def neighbor_lists(edges: DataFrame, axis: Axis, part_size: int | None = None) -> DataFrame:
-    """All ``neighbors`` of each id in one record, the most similar first.
-
-    With ``part_size``, a longer list is spread over several records.
-    """
+def neighbor_lists(edges: DataFrame, axis: Axis) -> DataFrame:
+    """All ``neighbors`` of each id in one record, the most similar first."""
     entries = edges.select(
         F.col("source").alias(axis.id),
         F.struct(
@@ -215,7 +218,7 @@ def neighbor_lists(edges: DataFrame, axis: Axis, part_size: int | None = None) -
             "support",
         ).alias("entry"),
     )
-    return group_in_parts(entries, axis.id, "entry", part_size).agg(
+    return entries.groupBy(axis.id).agg(
         F.count("*").cast("int").alias("n_neighbors"),
         F.sort_array(F.collect_list("entry"), asc=False).alias("neighbors"),
     )
@@ -227,6 +230,12 @@ def with_axis_names(table: DataFrame, axis: Axis) -> DataFrame:
     return table.withColumnsRenamed(names)
 
 
+def _with_enough_cells(cells: DataFrame, axis: Axis, min_overlap: int) -> DataFrame:
+    """Spare the pairing those ids that have too few cells ever to reach an overlap."""
+    able = cells.groupBy(axis.id).count().where(F.col("count") >= min_overlap)
+    return lookup(cells, able.select(axis.id), [axis.id], "left_semi")
+
+
 def _members(rows: DataFrame, axis: Axis, values: Sequence[str]) -> DataFrame:
     return rows.select(axis.across, F.col(axis.id).alias("id"), *values)
 

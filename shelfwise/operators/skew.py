@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hash_slot
@@ -93,6 +93,52 @@ def tiled_join(
     return spread(tiling.left, suffixes[0]).join(partner, tiling.keys).drop("_row", "_column")
 
 
+def pairs_within(rows: DataFrame, key: str, suffixes: tuple[str, str]) -> DataFrame:
+    """Every two rows of a key, once, with the lower ``id`` first and ``suffixes`` on their columns.
+
+    A self-join would match the whole square and discard half. Here a hot key is cut into blocks,
+    and only the tiles on and above the diagonal are built, each from at most two blocks.
+    """
+    sizes = rows.groupBy(key).count()
+    in_and_out = sum_or_zero(F.expr("double(count) * (count + 1) / 2"))
+    n_hot, n_rows = sizes.agg(F.count_if(F.col("count") > TILE_SIDE), in_and_out).first()
+    log.info("pairs within %s: %d rows in and out, %d hot keys", key, n_rows, n_hot)
+    values = rows.drop(key).columns
+    sized = rows.withColumn("_parts", F.lit(1))
+    if n_hot:
+        sized = lookup(rows, _oversized(rows, key, TILE_SIDE), [key], "left")
+    placed = sized.select(
+        key,
+        F.struct(*values).alias("member"),
+        hash_slot(_or_one("_parts"), *_exact_columns(rows)).alias("block"),
+        F.explode(F.sequence(F.lit(0), _or_one("_parts") - 1)).alias("partner"),
+    ).withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    tasks = task_count(rows.sparkSession, n_rows / ROWS_PER_TASK)
+    tiles = (
+        placed.repartition(tasks, key, "low", "high")
+        .groupBy(key, "low", "high")
+        .agg(
+            F.expr("collect_list(member) FILTER (WHERE block = low) AS ones"),
+            F.expr("collect_list(member) FILTER (WHERE block > low) AS others"),
+        )
+        .withColumn("others", F.expr("if(low = high, ones, others)"))
+    )
+    pairs = (
+        tiles.select("*", F.posexplode("ones").alias("place", "one"))
+        .withColumn("first", F.expr("if(low = high, place + 1, 0)"))
+        .where("first < size(others)")
+        .select("*", F.expr("explode(sequence(first, size(others) - 1)) AS index"))
+        .selectExpr(key, "one", "others[index] AS other")
+    )
+    sides = zip(suffixes, (("one", "other"), ("other", "one")))
+    columns = [
+        f"if(one.id <= other.id, {lower}.{name}, {higher}.{name}) AS {name}{suffix}"
+        for suffix, (lower, higher) in sides
+        for name in values
+    ]
+    return pairs.selectExpr(key, *columns)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, such as an aggregate.
 
@@ -139,17 +185,6 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         cached.unpersist()
 
 
-def group_in_parts(rows: DataFrame, key: str, member: str, part_size: int | None) -> GroupedData:
-    """Group by ``key`` and, given a ``part_size``, by a ``part`` of about that many rows.
-
-    Keys with fewer rows have the single part 0. Rows of one ``member`` share their part.
-    """
-    if part_size is None:
-        return rows.groupBy(key)
-    sized = lookup(rows, _oversized(rows, key, part_size), [key], "left")
-    return sized.groupBy(key, hash_slot(_or_one("_parts"), member).alias("part"))
-
-
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies of a row that lie close to it, without a shuffle.
 

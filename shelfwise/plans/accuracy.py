@@ -23,8 +23,8 @@ from shelfwise.operators.prediction import predict_cells, with_predictions
 from shelfwise.plans.inputs import (
     catalog,
     clean_log,
-    new_folder,
-    new_output,
+    output_folder,
+    output_path,
     rating_files,
     split_cells,
     spread_log,
@@ -34,26 +34,33 @@ from shelfwise.sources.tables import read_table
 LIKED_FROM = 7
 
 
-def item_cf_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cf_mae(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the error of the item-based lists on held-out lines, for all and for first pairs."""
-    output = run_holdout_errors(spark, rating_files(data_dir), new_folder(spark), ITEMS)
+    folder = output_path(spark, output_dir)
+    output = run_holdout_errors(spark, rating_files(data_dir), folder, ITEMS)
     return output.read("errors")
 
 
-def user_cf_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_cf_mae(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the error of the user-based lists on held-out lines, for all and for first pairs."""
-    output = run_holdout_errors(spark, rating_files(data_dir), new_folder(spark), USERS)
+    folder = output_path(spark, output_dir)
+    output = run_holdout_errors(spark, rating_files(data_dir), folder, USERS)
     return output.read("errors")
 
 
-def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_recommenders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run all three recommenders on one split of the rating files and compare their lists."""
-    return run_comparison(spark, rating_files(data_dir), new_folder(spark)).read("comparison")
+    folder = output_path(spark, output_dir)
+    return run_comparison(spark, rating_files(data_dir), folder).read("comparison")
 
 
-def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_coverage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How much of the catalog the two neighborhood jobs ever recommend, and how unevenly."""
-    train = train_side(store_ratings(new_output(spark), rating_files(data_dir)))
+    train = train_side(store_ratings(output_folder(spark, output_dir), rating_files(data_dir)))
 
     def rows_of(axis: Axis) -> DataFrame:
         return recommend(train, axis, "all").withColumn("method", F.lit(f"{axis.name}_cf"))
@@ -136,13 +143,13 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("month", "n_train", "n_test", "n_predicted", "mae")
 
 
-def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the train and test errors of plain averages, which any recommender should beat."""
     ratings = split(spread_log(spark, data_dir))
     predicted = baselines.predict_by_means(ratings, train_side(split_cells(spark, data_dir)))
     labels = {"predictor": baselines.MEAN_PREDICTORS, "split": [TRAIN, TEST]}
     report = evaluation.with_all_labels(evaluation.errors_by(predicted, list(labels)), **labels)
-    output = new_output(spark)
+    output = output_folder(spark, output_dir)
     report = output.write("error_report", report)
     output.write("errors", evaluation.as_metric_rows(report, list(labels), ["mae", "mse", "rmse"]))
     return report
@@ -166,10 +173,12 @@ def bias_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by(bias_predictions(spark, data_dir), ["split"]).drop("mae")
 
 
-def publish_bias_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_bias_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``bias_errors`` as labelled metric rows and read them back."""
     metrics = evaluation.as_metric_rows(bias_errors(spark, data_dir), ["split"], ["mse", "rmse"])
-    return new_output(spark).write("errors", metrics)
+    return output_folder(spark, output_dir).write("errors", metrics)
 
 
 def _test(spark: SparkSession, data_dir: str) -> DataFrame:

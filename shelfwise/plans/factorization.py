@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.concurrency import side_by_side
 from shelfwise.jobs.factorization import run_als, run_als_errors
+from shelfwise.jobs.serving import run_recommend
 from shelfwise.operators import als, changes
 from shelfwise.operators.clustering import taste_clusters
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
@@ -17,8 +18,8 @@ from shelfwise.operators.ranking import flatten_lists
 from shelfwise.operators.stacking import stacked_predictions
 from shelfwise.plans.inputs import (
     catalog,
-    new_folder,
-    new_output,
+    output_folder,
+    output_path,
     rating_files,
     split_cells,
     split_log,
@@ -33,39 +34,57 @@ TUNING_GRID = [
 FIRST_VALIDATION_BUCKET = 60
 
 
-def als_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_cf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the factorization job on the rating files: each train user's ten best books."""
-    return _job_rows(run_als(spark, None, rating_files(data_dir), new_folder(spark)))
+    return _job_rows(run_als(spark, None, rating_files(data_dir), output_path(spark, output_dir)))
 
 
-def als_cf_hashed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_cf_hashed_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the factorization job on hashed ids: colliding ids merge, and the lists stay encoded."""
-    output = run_als(spark, None, rating_files(data_dir), new_folder(spark), hashed_ids=True)
+    folder = output_path(spark, output_dir)
+    output = run_als(spark, None, rating_files(data_dir), folder, hashed_ids=True)
     return _job_rows(output).withColumnsRenamed({"user_id": "user_key", "item_id": "item_key"})
 
 
-def als_cf_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_cf_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the factorization job's mean squared error and its root, on train and on test lines."""
-    output = run_als_errors(spark, rating_files(data_dir), new_folder(spark))
+    output = run_als_errors(spark, rating_files(data_dir), output_path(spark, output_dir))
     return output.read("error_report").drop("mae")
 
 
-def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the factorization job, then answer all requests from its saved model alone."""
+    folder = output_path(spark, output_dir)
+    training = run_als(spark, None, rating_files(data_dir), f"{folder}/training")
+    requests = read_table(spark, data_dir, "rec_requests")
+    return run_recommend(spark, training.root.path, requests, f"{folder}/serving").read("answers")
+
+
+def als_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the model; return the user and book vectors as read back."""
-    return _saved_factors(train_side(split_log(spark, data_dir)), AlsSettings(), "n_train")
+    train = train_side(split_log(spark, data_dir))
+    return _saved_factors(output_folder(spark, output_dir), train, AlsSettings(), "n_train")
 
 
-def als_implicit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_implicit_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a model of who shelved what, in which an unscored book counts as interest."""
     cells = train_side(split_cells(spark, data_dir))
-    return _saved_factors(cells, AlsSettings(implicit=True), "n_cells")
+    settings = AlsSettings(implicit=True)
+    return _saved_factors(output_folder(spark, output_dir), cells, settings, "n_cells")
 
 
-def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the model, load it again, and predict every rating whose user and book it knows."""
     ratings = split_log(spark, data_dir).select("seq", *CELL, "split", "rating")
-    loaded = FactorModel.ensure(new_output(spark), lambda: als.fit(train_side(ratings)))
-    predicted = loaded.predict(ratings)
+    output = output_folder(spark, output_dir)
+    als.fit(train_side(ratings)).save(output)
+    predicted = FactorModel.load(output).predict(ratings)
     return predicted.select(*ratings.columns, "prediction", "user_vector", "item_vector")
 
 
@@ -94,7 +113,9 @@ def als_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.with_vectors(askers.top_books(20))
 
 
-def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_unseen_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the lists for live use: each user's ten best catalog books that they haven't rated."""
     ratings = split_log(spark, data_dir)
     model, books, rated = side_by_side(
@@ -104,7 +125,7 @@ def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(ratings.select(*CELL).distinct()),
     )
     lists = model.restrict(ITEMS, books).top_books(10, exclude=rated)
-    return new_output(spark).write("recommendations", model.with_vectors(lists))
+    return output_folder(spark, output_dir).write("recommendations", model.with_vectors(lists))
 
 
 def als_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +148,12 @@ def als_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.learning_curve(split_cells(spark, data_dir))
 
 
-def als_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare sizes and penalties on validation ratings, and save the best model."""
     train = train_side(split_log(spark, data_dir))
     is_fit = F.col("bucket") < FIRST_VALIDATION_BUCKET
     best, report = als.tune(train.where(is_fit), train.where(~is_fit), TUNING_GRID)
-    best.save(new_output(spark))
+    best.save(output_folder(spark, output_dir))
     return report
 
 
@@ -161,7 +182,10 @@ def _job_rows(output: OutputFolder) -> DataFrame:
     return FactorModel.load(output).with_vectors(rows.select("user_id", "rank", "item_id", "score"))
 
 
-def _saved_factors(train: DataFrame, settings: AlsSettings, count_name: str) -> DataFrame:
-    loaded = FactorModel.ensure(new_output(train.sparkSession), lambda: als.fit(train, settings))
+def _saved_factors(
+    output: OutputFolder, train: DataFrame, settings: AlsSettings, count_name: str
+) -> DataFrame:
+    als.fit(train, settings).with_keys().save(output)
+    loaded = FactorModel.load(output)
     factors = loaded.factors().join(count_ids(train), ["axis", "id"])
     return factors.selectExpr("axis", "id", f"n_ratings AS {count_name}", "vector")

@@ -11,7 +11,7 @@ from shelfwise.jobs.maintenance import StoredDictionary
 from shelfwise.operators import ids
 from shelfwise.operators.changes import feed_events
 from shelfwise.operators.matrix import ITEMS, USERS, Axis
-from shelfwise.plans.inputs import clean_log, new_folder, new_output, spread_log
+from shelfwise.plans.inputs import clean_log, output_folder, output_path, spread_log
 from shelfwise.sources.tables import read_table
 from shelfwise.storage.outputs import OutputFolder
 
@@ -37,21 +37,27 @@ def item_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.hashed_dictionary(clean_log(spark, data_dir), ITEMS)
 
 
-def id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write both hashed dictionaries and read them back."""
     ratings = clean_log(spark, data_dir)
-    return _write_both(new_output(spark), lambda axis: ids.hashed_dictionary(ratings, axis))
+    output = output_folder(spark, output_dir)
+    return _write_both(output, lambda axis: ids.hashed_dictionary(ratings, axis))
 
 
-def dense_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_id_dictionaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write dictionaries without gaps or collisions, and read them back."""
     entries = ids.with_32_bit_keys(ids.dense_dictionary(clean_log(spark, data_dir)))
-    return _write_both(new_output(spark), lambda axis: entries.where(F.col("axis") == axis.name))
+    output = output_folder(spark, output_dir)
+    return _write_both(output, lambda axis: entries.where(F.col("axis") == axis.name))
 
 
-def extend_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_id_dictionaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the log's dense dictionaries, then add the feed's new ids without renumbering any."""
-    stored = StoredDictionary(spark, new_folder(spark))
+    stored = StoredDictionary(spark, output_path(spark, output_dir))
     stored.add(clean_log(spark, data_dir))
     before = ids.with_32_bit_keys(stored.table.read()).withColumnRenamed("id_key", "old_key")
     stored.add(feed_events(read_table(spark, data_dir, "rating_changes")).where(~F.col("deleted")))

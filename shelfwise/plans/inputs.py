@@ -47,11 +47,11 @@ def rating_files(data_dir: str) -> str:
     return table_path(data_dir, "rating_lines")
 
 
-def new_folder(spark: SparkSession) -> str:
-    """An empty folder for the outputs of one query."""
-    return scratch_path(spark, "output")
+def output_path(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a query saves its tables: the caller's folder, or else one that lasts for this run."""
+    return output_dir or scratch_path(spark, "output")
 
 
-def new_output(spark: SparkSession) -> OutputFolder:
-    """A ``new_folder``, ready to write tables to."""
-    return OutputFolder(spark, new_folder(spark))
+def output_folder(spark: SparkSession, output_dir: str | None) -> OutputFolder:
+    """The ``output_path``, ready to write tables to."""
+    return OutputFolder(spark, output_path(spark, output_dir))

@@ -8,8 +8,8 @@ from shelfwise.operators.matrix import CELL, ITEMS, USERS
 from shelfwise.plans.inputs import (
     catalog,
     clean_log,
-    new_folder,
-    new_output,
+    output_folder,
+    output_path,
     rating_files,
     spread_log,
 )
@@ -18,9 +18,9 @@ from shelfwise.sources.rating_files import audit_files, classify_rating_lines
 from shelfwise.sources.tables import read_table, table_path
 
 
-def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed, cleaned rating of every well-formed line; the other lines are quarantined."""
-    output = ingest.run_rating_ingest(spark, rating_files(data_dir), new_folder(spark))
+    output = ingest.run_rating_ingest(spark, rating_files(data_dir), output_path(spark, output_dir))
     return output.read("ratings")
 
 
@@ -29,15 +29,17 @@ def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_lines(spark, rating_files(data_dir), classify_rating_lines))
 
 
-def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Title and author of every book from its latest catalog line; bad lines are quarantined."""
-    output = ingest.run_catalog_ingest(spark, table_path(data_dir, "book_lines"), new_folder(spark))
+    folder = output_path(spark, output_dir)
+    output = ingest.run_catalog_ingest(spark, table_path(data_dir, "book_lines"), folder)
     return output.read("catalog")
 
 
-def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The log with repaired ratings and the kind of repair; rows without ids are quarantined."""
-    return ingest.store_clean_log(new_output(spark), read_table(spark, data_dir, "ratings"))
+    log = read_table(spark, data_dir, "ratings")
+    return ingest.store_clean_log(output_folder(spark, output_dir), log)
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

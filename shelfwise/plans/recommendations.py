@@ -12,8 +12,8 @@ from shelfwise.plans.inputs import (
     catalog,
     clean_log,
     log_cells,
-    new_folder,
-    new_output,
+    output_folder,
+    output_path,
     rating_files,
 )
 from shelfwise.sources.tables import read_table
@@ -21,33 +21,41 @@ from shelfwise.storage.outputs import OutputFolder
 from shelfwise.storage.scratch import materialize
 
 
-def item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the item-based job on the rating files: each train user's fifty best books."""
-    output = neighborhood.run_item_cf(spark, rating_files(data_dir), new_folder(spark))
+    output = neighborhood.run_item_cf(spark, rating_files(data_dir), output_path(spark, output_dir))
     return _job_rows(output)
 
 
-def item_cf_first_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cf_first_pair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the item-based job with similarities from each user's first two ratings only."""
-    output = neighborhood.run_item_cf(spark, rating_files(data_dir), new_folder(spark), "first")
+    folder = output_path(spark, output_dir)
+    output = neighborhood.run_item_cf(spark, rating_files(data_dir), folder, "first")
     return _job_rows(output)
 
 
-def user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_cf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the user-based job on the rating files: each book's fifty best users."""
-    output = neighborhood.run_user_cf(spark, rating_files(data_dir), new_folder(spark))
+    output = neighborhood.run_user_cf(spark, rating_files(data_dir), output_path(spark, output_dir))
     return _job_rows(output)
 
 
-def user_cf_first_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_cf_first_pair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the user-based job with similarities from each book's first two ratings only."""
-    output = neighborhood.run_user_cf(spark, rating_files(data_dir), new_folder(spark), "first")
+    folder = output_path(spark, output_dir)
+    output = neighborhood.run_user_cf(spark, rating_files(data_dir), folder, "first")
     return _job_rows(output)
 
 
-def publish_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_recommendation_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish both first-pair recommenders' lists as Parquet and JSON lines, and read them back."""
-    output = new_output(spark)
+    output = output_folder(spark, output_dir)
     train = train_side(ingest.store_ratings(output, rating_files(data_dir)))
     by_items, by_users = side_by_side(
         spark,
@@ -59,47 +67,44 @@ def publish_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def item_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way from a rated book to a neighbor in the first-pair model of the whole log."""
-    return scoring.candidates(*_first_pair_model(spark, data_dir, ITEMS), ITEMS)
+    """Every way from a rated book to a neighbor of it, over the whole log and all pairs."""
+    return scoring.candidates(*_whole_model(spark, data_dir, ITEMS), ITEMS)
 
 
 def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way from a book's rater to a neighbor in the first-pair model of the whole log."""
-    return scoring.candidates(*_first_pair_model(spark, data_dir, USERS), USERS)
+    """Every way from a book's rater to a neighbor of theirs, over the whole log and all pairs."""
+    return scoring.candidates(*_whole_model(spark, data_dir, USERS), USERS)
 
 
 def item_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores that ``item_candidates`` add up to, before any list is cut."""
-    return scoring.scores(*_first_pair_model(spark, data_dir, ITEMS), ITEMS)
+    return scoring.scores(*_whole_model(spark, data_dir, ITEMS), ITEMS)
 
 
 def user_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores that ``user_candidates`` add up to, before any list is cut."""
-    return scoring.scores(*_first_pair_model(spark, data_dir, USERS), USERS)
+    return scoring.scores(*_whole_model(spark, data_dir, USERS), USERS)
 
 
 def top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's fifty best books, rated ones included, from the whole log and all pairs."""
-    cells = log_cells(spark, data_dir)
-    return scoring.top_scores(cells, scoring.neighbor_edges(cells, ITEMS), ITEMS, n=50)
+    return scoring.top_scores(*_whole_model(spark, data_dir, ITEMS), ITEMS, n=50)
 
 
 def top_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's fifty best users, its raters included, from the whole log and all pairs."""
-    cells = log_cells(spark, data_dir)
-    return scoring.top_scores(cells, scoring.neighbor_edges(cells, USERS), USERS, n=50)
+    return scoring.top_scores(*_whole_model(spark, data_dir, USERS), USERS, n=50)
 
 
 def regroup_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audiences of ``top_users_per_item``, turned into an uncapped list of books per user."""
-    audiences = materialize(top_users_per_item(spark, data_dir))
-    return nest_lists(audiences, part_size=neighborhood.MAX_BOOKS_PER_RECORD)
+    return nest_lists(top_users_per_item(spark, data_dir))
 
 
-def item_cf_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cf_unseen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the lists for live use: each user's fifty best books among those they haven't rated."""
     lists = scoring.unseen_top_books(log_cells(spark, data_dir), n=50)
-    return new_output(spark).write("recommendations", lists)
+    return output_folder(spark, output_dir).write("recommendations", lists)
 
 
 def item_cf_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +124,14 @@ def featured_book_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.join(featured, "item_id").select("item_id", "user_id", "campaign", "score", "rank")
 
 
+def new_book_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each catalog book that nobody has rated, the fifty users who like its author best."""
+    cells, books = side_by_side(
+        spark, lambda: log_cells(spark, data_dir), lambda: catalog(spark, data_dir)
+    )
+    return serving.audiences_by_author(cells, books, n=50)
+
+
 def item_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated books per user from a compact model of ten neighbors per book."""
     cells = log_cells(spark, data_dir)
@@ -157,12 +170,14 @@ def popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.most_rated(to_cells(clean_log(spark, data_dir)))
 
 
-def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendations_with_fallback(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ten books for every registered reader, filling short lists with popular books."""
     cells, readers = log_cells(spark, data_dir), read_table(spark, data_dir, "readers")
     lists = serving.personal_or_popular(readers, scoring.unseen_top_books(cells, 10), cells, n=10)
     shown = lists.select("user_id", "position", "item_id", "source", "score")
-    return new_output(spark).write("recommendations", shown)
+    return output_folder(spark, output_dir).write("recommendations", shown)
 
 
 def recommendations_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +195,6 @@ def _job_rows(output: OutputFolder) -> DataFrame:
     return flatten_lists(output.read("recommendations")).select(*CELL, "score", "rank")
 
 
-def _first_pair_model(
-    spark: SparkSession, data_dir: str, axis: Axis
-) -> tuple[DataFrame, DataFrame]:
-    edges = scoring.first_pair_edges(clean_log(spark, data_dir), axis, "seq")
-    return log_cells(spark, data_dir), edges
+def _whole_model(spark: SparkSession, data_dir: str, axis: Axis) -> tuple[DataFrame, DataFrame]:
+    cells = log_cells(spark, data_dir)
+    return cells, scoring.neighbor_edges(cells, axis)

@@ -27,13 +27,13 @@ def _candidates(axis: Axis) -> str:
             SELECT c.{axis.across}, target AS {axis.id}, source, similarity, n, total
             FROM (
                 SELECT user_id, item_id, count(*) AS n, sum(rating) AS total FROM {LOG} GROUP BY ALL
-            ) c JOIN {first_pair_edges(LOG, axis, "seq")} e ON c.{axis.id} = e.source
+            ) c JOIN {edges(LOG, axis)} e ON c.{axis.id} = e.source
         )
     """
 
 
-def _first_pair_scores(axis: Axis) -> str:
-    scored = scores(LOG, first_pair_edges(LOG, axis, "seq"), axis)
+def _all_scores(axis: Axis) -> str:
+    scored = scores(LOG, edges(LOG, axis), axis)
     return f"SELECT user_id, item_id, score FROM {scored}"
 
 
@@ -72,16 +72,16 @@ ITEM_CANDIDATES = _candidates(ITEMS)
 
 USER_CANDIDATES = _candidates(USERS)
 
-ITEM_BASED_SCORES = _first_pair_scores(ITEMS)
+ITEM_BASED_SCORES = _all_scores(ITEMS)
 
-USER_BASED_SCORES = _first_pair_scores(USERS)
+USER_BASED_SCORES = _all_scores(USERS)
 
 TOP_ITEMS_PER_USER = _top_fifty(LOG, edges(LOG, ITEMS), ITEMS)
 
 TOP_USERS_PER_ITEM = _top_fifty(LOG, edges(LOG, USERS), USERS)
 
 REGROUP_BY_USER = f"""
-    SELECT user_id, 0 AS part, {_NESTED} AS recommendations
+    SELECT user_id, {_NESTED} AS recommendations
     FROM ({TOP_USERS_PER_ITEM}) GROUP BY user_id
 """
 
@@ -98,6 +98,17 @@ FEATURED_BOOK_AUDIENCES = f"""
     FROM {top(_unrated_scores(USERS), USERS, 50)} l JOIN featured_books USING (item_id)
 """
 
+NEW_BOOK_AUDIENCES = f"""
+    WITH books AS {CATALOG}, r AS {LOG}, scored AS (
+        SELECT unrated.item_id, user_id, author, round(avg(rating), 9) AS score,
+               count(DISTINCT r.item_id) AS n_books
+        FROM (FROM books ANTI JOIN r USING (item_id)) unrated
+        JOIN books rated USING (author) JOIN r ON r.item_id = rated.item_id
+        GROUP BY 1, 2, 3
+    )
+    SELECT * FROM {top("scored", USERS, 50, "*")}
+"""
+
 ITEM_KNN_RECOMMENDATIONS = _nearest_neighbor_lists(
     where(edges(LOG, ITEMS), "overlap >= 2"), ITEMS, 10
 )

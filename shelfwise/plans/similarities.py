@@ -116,7 +116,7 @@ def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     cells = log_cells(spark, data_dir)
 
     def quantiles(axis: Axis) -> DataFrame:
-        supported = similarity.cosine_similarity(cells, axis).where(F.col("overlap") >= 2)
+        supported = similarity.supported_similarity(cells, axis, min_overlap=2)
         values = supported.select(rounded(F.col("similarity")).alias("similarity"))
         return approximate.percentiles(values, "similarity", PERCENTILES).selectExpr(
             f"'{axis.name}' AS axis", "percentile", "n_values AS n_pairs", "similarity"

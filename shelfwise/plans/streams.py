@@ -2,50 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.inputs import new_folder
+from shelfwise.plans.inputs import output_path
 from shelfwise.streaming.launch import open_stream
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every arrived rating line with its status and, if accepted, its rating and split."""
-    return _caught_up(spark, "rating-lines", data_dir)
+    return _caught_up(spark, "rating-lines", data_dir, output_dir)
 
 
-def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The latest state of every rating that the feed mentions, withdrawals included."""
-    return _caught_up(spark, "current-ratings", data_dir)
+    return _caught_up(spark, "current-ratings", data_dir, output_dir)
 
 
-def stream_book_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_book_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each book's rating count and average, with resent ratings counted once."""
-    return _caught_up(spark, "book-stats", data_dir)
+    return _caught_up(spark, "book-stats", data_dir, output_dir)
 
 
-def stream_trending_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_books(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ten books with most raters in each seven-day window."""
-    return _caught_up(spark, "trending", data_dir)
+    return _caught_up(spark, "trending", data_dir, output_dir)
 
 
-def stream_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_similarity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Book similarities accumulated batch by batch."""
-    return _caught_up(spark, "similarity", data_dir)
+    return _caught_up(spark, "similarity", data_dir, output_dir)
 
 
-def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serve_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Five books for every request: those like the book on the screen, then popular ones."""
-    return _caught_up(spark, "requests", data_dir)
+    return _caught_up(spark, "requests", data_dir, output_dir)
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The item-based model's daily error on the ratings that arrive after it was built."""
-    return _caught_up(spark, "errors", data_dir)
+    return _caught_up(spark, "errors", data_dir, output_dir)
 
 
-def stream_als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_als_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each user's ten best books from a model trained on the log and carried along by the feed."""
-    return _caught_up(spark, "als", data_dir)
+    return _caught_up(spark, "als", data_dir, output_dir)
 
 
-def _caught_up(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    job, stream = open_stream(spark, name, data_dir, new_folder(spark))
+def _caught_up(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
+    job, stream = open_stream(spark, name, data_dir, output_path(spark, output_dir))
     return job.catch_up(stream)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfwise.operators.numbering import number_rows
 from shelfwise.operators.skew import fill_cores
 from shelfwise.sources.tables import LINES_SCHEMA
-from shelfwise.storage.scratch import materialize
 
 ACCEPTED = "accepted"
 HEADER = "header"
@@ -20,15 +19,16 @@ _SPLIT = ["file_path", "split_start"]
 def read_lines(
     spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
 ) -> DataFrame:
-    """Read a text file, a folder of them or a pattern, compressed or not, into a scratch table.
+    """Read and parse a text file, a folder of them or a pattern, compressed or not.
 
-    ``parse`` must work row by row and keep the columns that it doesn't know. It runs before the
-    table is written, so that the raw text needn't be. A path that ends in ``.parquet`` is taken
-    as a table of lines that are already numbered.
+    ``parse`` must work row by row and keep the columns that it doesn't know. Text has to be written
+    once to be numbered, and is parsed before that. A path that ends in ``.parquet`` is taken as a
+    table of lines that are already numbered, and is parsed as it is scanned.
     """
     if str(path).rstrip("/").endswith(".parquet"):
         lines = spark.read.schema(LINES_SCHEMA).parquet(str(path))
-        return materialize(parse(fill_cores(lines, "line_no")))
+        # A filter can't pass this generator, and so can't have each line parsed anew for itself.
+        return parse(fill_cores(lines, "line_no")).selectExpr("inline(array(struct(*)))")
     return number_lines(parse(_with_origin(spark.read.text(str(path)))))
 
 

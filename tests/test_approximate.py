@@ -7,6 +7,7 @@ import pytest
 
 from shelfwise.operators import approximate
 from shelfwise.operators.matrix import ITEMS, USERS, latest_ratings, to_cells
+from shelfwise.operators.similarity import co_ratings
 from shelfwise.plans import preparation, similarities
 from shelfwise.plans.inputs import clean_log
 from shelfwise.plans.inputs_sql import LATEST, LOG, cosines
@@ -78,12 +79,11 @@ def test_all_clearly_high_cosines_are_found(spark, data_dir):
     assert all(value >= 0.5 and abs(value - exact[pair]) < 0.1 for pair, value in found.items())
 
 
-def test_leaving_out_active_raters_saves_pairs_within_the_error_bound(spark, sample_dir):
-    exact = by_pair(run_sql(sample_dir, ALL_FULL_COSINES))
-    ratings = latest_ratings(clean_log(spark, sample_dir))
-    found = by_pair(approximate.full_cosines(ratings, min_similarity=-1, max_error=0.4))
-    assert len(found) < 0.8 * len(exact)
-    assert all(abs(found.get(pair, 0) - cosine) < 0.4 for pair, cosine in exact.items())
+def test_prefixes_form_well_under_half_of_the_pairs(spark, larger_dir):
+    ratings = latest_ratings(clean_log(spark, larger_dir))
+    prefixes = approximate.cosine_prefixes(ratings, 0.595).where("in_prefix")
+    n_formed, n_all = (co_ratings(rows, ITEMS, []).count() for rows in (prefixes, ratings))
+    assert n_formed < 0.4 * n_all
 
 
 def test_small_distinct_counts_are_exact(spark, data_dir):

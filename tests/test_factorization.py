@@ -1,5 +1,7 @@
 """The factorization queries, against NumPy and against held-out ratings."""
 
+import hashlib
+import inspect
 from functools import partial
 
 import numpy as np
@@ -7,12 +9,15 @@ import pytest
 
 from shelfwise.cli import all_queries
 from shelfwise.concurrency import side_by_side
-from shelfwise.operators import als
+from shelfwise.operators import als, clustering
 from shelfwise.operators.clustering import taste_clusters
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
 from shelfwise.plans import factorization, inputs_sql, streams_sql
+from shelfwise.plans.inputs import clean_log
+from shelfwise.storage.outputs import OutputFolder
+from shelfwise.storage.scratch import scratch_scope
 from tests import small_site
-from tests.comparing import assert_rows, frame, run_sql, table_of
+from tests.comparing import assert_rows, frame, run_sql, settings, table_of
 from tests.factor_checks import (
     assert_best_lists,
     best_vector,
@@ -24,19 +29,36 @@ from tests.factor_checks import (
 )
 
 
-def run_all(spark, data_dir):
-    """The result of every factorization query by name."""
+def run_all(spark, data_dir, saved):
+    """The result of every factorization query by name. No scratch table outlives its query."""
 
     def run(name):
-        return table_of(getattr(factorization, name)(spark, data_dir))
+        query = getattr(factorization, name)
+        folder = [str(saved / name)] if "output_dir" in inspect.signature(query).parameters else []
+        with scratch_scope(spark):
+            return table_of(query(spark, data_dir, *folder))
 
     names = [name for name in all_queries() if hasattr(factorization, name)]
     return dict(zip(names, side_by_side(spark, *[partial(run, name) for name in names])))
 
 
 @pytest.fixture(scope="module")
-def on_odd_site(spark, odd_dir):
-    return run_all(spark, odd_dir)
+def saved(tmp_path_factory):
+    """The folder in which each query on the odd site keeps its tables."""
+    return tmp_path_factory.mktemp("saved")
+
+
+@pytest.fixture(scope="module")
+def on_odd_site(spark, odd_dir, saved):
+    return run_all(spark, odd_dir, saved)
+
+
+def saved_model(spark, folder):
+    return FactorModel.load(OutputFolder(spark, str(folder)))
+
+
+def vectors_of(trained):
+    return both_sides(table_of(trained.factors()))
 
 
 @pytest.fixture(scope="module")
@@ -45,18 +67,11 @@ def model(on_odd_site):
     return both_sides(on_odd_site["als_factors"])
 
 
-@pytest.fixture(params=["balanced", "hot id"])
-def either_solver(request, monkeypatch):
-    if request.param == "hot id":
-        monkeypatch.setattr(als, "MAX_RATINGS_PER_BLOCK", 50)
-
-
 def assert_carries_vectors(rows, users, books):
     assert np.allclose(np.stack(rows.user_vector), stacked(users, rows.user_id))
     assert np.allclose(np.stack(rows.item_vector), stacked(books, rows.item_id))
 
 
-@pytest.mark.usefixtures("either_solver")
 def test_factors_fit_the_train_ratings(spark, sample_dir):
     factors = table_of(factorization.als_factors(spark, sample_dir))
     users, books = both_sides(factors)
@@ -69,7 +84,6 @@ def test_factors_fit_the_train_ratings(spark, sample_dir):
         assert users[user] == pytest.approx(optimal, abs=1e-3)
 
 
-@pytest.mark.usefixtures("either_solver")
 def test_implicit_factors_rank_shelved_books_high(spark, sample_dir):
     users, books = both_sides(table_of(factorization.als_implicit_factors(spark, sample_dir)))
     cells = sql_rows(sample_dir, inputs_sql.TRAIN_LOG).drop_duplicates(["user_id", "item_id"])
@@ -142,13 +156,81 @@ def test_new_users_get_the_least_squares_vector(on_odd_site, odd_dir, model):
 
 
 @pytest.mark.parametrize(("name", "suffix"), [("als_cf", "id"), ("als_cf_hashed_ids", "key")])
-def test_the_whole_job_lists_every_train_user(on_odd_site, odd_dir, name, suffix):
-    rows = on_odd_site[name]
-    user, book = f"user_{suffix}", f"item_{suffix}"
-    users, books = vectors_in(rows, user, "user_vector"), vectors_in(rows, book, "item_vector")
-    assert_best_lists(rows, user, book, users, books, 10)
-    collisions = {"id": 0, "key": 1}[suffix]
-    assert len(users) == sql_rows(odd_dir, inputs_sql.TRAIN_LINES).user_id.nunique() - collisions
+def test_the_whole_job_ranks_all_train_books(spark, on_odd_site, odd_dir, saved, name, suffix):
+    def key(text, modulus):
+        return int(hashlib.sha1(text.encode()).hexdigest(), 16) % modulus
+
+    train = sql_rows(odd_dir, inputs_sql.TRAIN_LINES)
+    if suffix == "key":
+        n_users = train.user_id.nunique()
+        train["user_id"] = [key(user, 10**6) for user in train.user_id]
+        train["item_id"] = [key(f'"{book}"', 10**8) for book in train.item_id]
+        assert train.user_id.nunique() == n_users - 1
+    users, books = vectors_of(saved_model(spark, saved / name))
+    assert (set(users), set(books)) == (set(train.user_id), set(train.item_id))
+    assert_best_lists(on_odd_site[name], f"user_{suffix}", f"item_{suffix}", users, books, 10)
+    errors = table_of(OutputFolder(spark, str(saved / name)).read("errors"))
+    written = errors.set_index(["split", "metric"]).value["train", "rmse"]
+    assert written == pytest.approx(rmse(train, users, books))
+
+
+def test_the_hashed_job_fits_its_train_ratings(spark, sample_dir, tmp_path):
+    factorization.als_cf_hashed_ids(spark, sample_dir, str(tmp_path))
+    report = OutputFolder(spark, str(tmp_path)).read("error_report").where("split = 'train'")
+    assert report.first().rmse < sql_rows(sample_dir, inputs_sql.TRAIN_LINES).rating.std() / 2
+
+
+def test_the_error_query_describes_the_model_of_the_job(spark, on_odd_site, odd_dir, saved):
+    users, books = vectors_of(saved_model(spark, saved / "als_cf"))
+    test = sql_rows(odd_dir, inputs_sql.TEST_LINES)
+    known = test[test.user_id.isin(users) & test.item_id.isin(books)]
+    report = on_odd_site["als_cf_errors"].set_index("split")
+    assert report.rmse["test"] == pytest.approx(rmse(known, users, books), abs=1e-4)
+
+
+def test_the_partitioning_does_not_change_the_model(spark, odd_dir):
+    models = []
+    for n in (1, 5):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n)}):
+            models.append(vectors_of(als.fit(clean_log(spark, odd_dir).repartition(n))))
+    for one, other in zip(*models):
+        assert stacked(one, one) == pytest.approx(stacked(other, one), abs=1e-4)
+
+
+def test_saved_models_outlive_their_queries(spark, on_odd_site, saved):
+    best = on_odd_site["als_tuning"].query("is_best").iloc[0]
+    chosen = saved_model(spark, saved / "als_tuning").settings
+    assert (chosen.n_factors, chosen.penalty) == (best.n_factors, best.penalty)
+    for name in ("als_factors", "als_implicit_factors"):
+        for _, side in table_of(saved_model(spark, saved / name).factors()).groupby("axis"):
+            assert sorted(side.id_key) == list(range(len(side)))
+
+
+def test_requests_are_answered_from_the_saved_model(spark, on_odd_site, odd_dir, saved):
+    name = "recommend_from_saved_model"
+    users, books = vectors_of(saved_model(spark, saved / name / "training"))
+    requests = sql_rows(odd_dir, "rec_requests")
+    for axis, own, other, n in (("user", users, books, 20), ("item", books, users, 10)):
+        rows = on_odd_site[name][on_odd_site[name]["axis"] == axis]
+        assert sorted(rows.id) == sorted(requests[f"{axis}_id"].dropna().unique())
+        assert list(rows.known) == list(rows.id.isin(own)) and not rows.known.all()
+        assert list(rows.n_answers) == list(rows.known * n) == list(map(len, rows.answers))
+        assert list(rows.vector.notna()) == list(rows.known)
+        for row in rows[rows.known].itertuples():
+            best = np.sort(stacked(other, other) @ row.vector)[::-1][:n]
+            assert [answer["score"] for answer in row.answers] == pytest.approx(best, abs=1e-5)
+            for answer in row.answers:
+                assert (answer["vector"] == other[answer["id"]]).all()
+                assert answer["score"] == pytest.approx(own[row.id] @ answer["vector"], abs=1e-5)
+
+
+def test_the_learning_curve_ends_at_the_trained_model(on_odd_site, odd_dir, model):
+    users, books = model
+    test = sql_rows(odd_dir, inputs_sql.TEST_LOG)
+    known = test[test.user_id.isin(users) & test.item_id.isin(books)]
+    curve = on_odd_site["als_convergence"].set_index("iteration")
+    assert set(curve.n_test) == {len(known)}
+    assert curve.test_rmse[10] == pytest.approx(rmse(known, users, books), abs=1e-4)
 
 
 def test_errors_leave_out_unknown_users_and_books(spark, sample_dir):
@@ -199,6 +281,13 @@ def test_users_of_one_taste_form_one_cluster(spark):
     assert_rows(clusters, [(user, [0.0, 1.0], 0, [0.0, 1.0]) for user in "ab"])
 
 
+def test_unsettled_clusters_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_ITERATIONS", 1)
+    users = spark.range(300).selectExpr("id AS user_id", "array(sin(id), cos(id)) AS vector")
+    with pytest.raises(RuntimeError, match="still"):
+        taste_clusters(FactorModel(users, users.limit(0), AlsSettings(n_factors=2)), 7, 1e-4)
+
+
 def test_the_stacked_model_beats_the_mean_on_held_out_ratings(spark, larger_dir):
     rows = table_of(factorization.stacked_rating_model(spark, larger_dir))
     assert sorted(rows.seq) == sorted(sql_rows(larger_dir, inputs_sql.TEST_LOG).seq)
@@ -218,7 +307,7 @@ def test_the_stacked_model_never_looks_at_test_ratings(spark, odd_dir, on_odd_si
     assert list(after.prediction) == pytest.approx(list(before), abs=1e-3)
 
 
-def test_no_ratings_give_empty_or_blank_results(spark, empty_dir):
-    counts = {name: len(rows) for name, rows in run_all(spark, empty_dir).items()}
+def test_no_ratings_give_empty_or_blank_results(spark, empty_dir, tmp_path):
+    counts = {name: len(rows) for name, rows in run_all(spark, empty_dir, tmp_path).items()}
     reports = {"als_cf_errors": 2, "als_convergence": 10, "als_tuning": 6}
     assert counts == dict.fromkeys(counts, 0) | reports

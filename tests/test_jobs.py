@@ -7,6 +7,7 @@ from shelfwise.jobs import comparison, publishing
 from shelfwise.operators.ranking import flatten_lists, nest_lists
 from shelfwise.plans import accuracy_sql, inputs_sql, preparation_sql, recommendations_sql
 from shelfwise.storage.outputs import OutputFolder
+from shelfwise.storage.scratch import scratch_scope
 from tests import small_site
 from tests.comparing import assert_matches_sql, assert_rows, frame, records, run_sql
 
@@ -74,6 +75,11 @@ def test_the_factorization_job_writes_all_its_outputs(spark, odd_dir, files, tmp
     books = column(odd_dir, "DISTINCT item_id, title", described)
     assert_rows(output.read("item_ids").select("item_id", "title"), books)
 
+    answers = tmp_path / "served"
+    main(["recommend", str(tmp_path), str(answers), "--users", "77", "nobody", "--top-books", "2"])
+    found = OutputFolder(spark, str(answers)).read("answers")["axis", "id", "known", "n_answers"]
+    assert_rows(found, [("user", "77", True, 2), ("user", "nobody", False, 0)])
+
 
 def test_rejected_lines_are_quarantined_with_their_place(spark, odd_dir, files, tmp_path):
     main(["ingest-ratings", files["rating_lines"], str(tmp_path)])
@@ -118,7 +124,16 @@ def test_a_stopped_comparison_makes_only_what_is_missing(spark, odd_dir, files,
         [error] = column(odd_dir, "n_matched, mae", f"({errors}) WHERE pair_mode = 'all'")
         assert_rows(report.where(report.method == method), [(method, *sizes, *error)])
     [(n_users,)] = column(odd_dir, "count(DISTINCT user_id)", inputs_sql.TRAIN_LINES)
-    assert report.where("method = 'als_cf'").first()[1:3] == (10 * n_users, n_users)
+    listed = f"""(
+        SELECT user_id, unnest(recommendations, max_depth := 2) FROM '{tmp_path}/als_cf/*.parquet'
+    )"""
+    [(n_books,)] = column(odd_dir, "count(DISTINCT item_id)", listed)
+    matches = f"""{listed} l JOIN {inputs_sql.TEST_LINES} t ON l.user_id = t.user_id
+        AND regexp_replace(l.item_id, '[^[:ascii:]]', '', 'g')
+            = regexp_replace(t.item_id, '[^[:ascii:]]', '', 'g')"""
+    [error] = column(odd_dir, "count(*), avg(abs(score - rating))", matches)
+    expected = [("als_cf", 10 * n_users, n_users, n_books, *error)]
+    assert_rows(report.where("method = 'als_cf'"), expected)
 
 
 def test_both_published_formats_keep_odd_ids_and_empty_lists(spark, tmp_path):
@@ -138,6 +153,25 @@ def test_both_published_formats_keep_odd_ids_and_empty_lists(spark, tmp_path):
 def test_queries_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     main(["queries"])
     assert "repeated_ratings" in capsys.readouterr().out
-    main(["query", "repeated_ratings", odd_dir, str(tmp_path / "result")])
+    main(["query", "repeated_ratings", odd_dir, str(tmp_path)])
     result = spark.read.parquet(str(tmp_path / "result"))
     assert_matches_sql(result, odd_dir, preparation_sql.REPEATED_RATINGS)
+
+
+def test_a_query_keeps_its_quarantine_beside_its_result(spark, odd_dir, tmp_path):
+    with scratch_scope(spark):
+        main(["query", "clean_ratings", odd_dir, str(tmp_path)])
+    rejected = spark.read.parquet(str(tmp_path / "rejected_rows"))
+    assert not rejected.isEmpty()
+    assert_matches_sql(rejected, odd_dir, "FROM ratings WHERE user_id IS NULL OR item_id IS NULL")
+
+
+def test_a_user_in_every_audience_gets_one_sorted_list(spark, tmp_path):
+    cells = [(f"u{i % 40}", f"b{i}", str(1 + i % 10)) for i in range(1_500)]
+    cells += [("all", book, "5") for _, book, _ in cells]
+    (tmp_path / "r.csv").write_text("".join(f"{small_site.as_line(c, False)}\n" for c in cells))
+    main(["user-cf", str(tmp_path / "r.csv"), str(tmp_path / "out")])
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    [(_, entries)] = records(output.read("recommendations").where("user_id = 'all'"))
+    flat = output.read("audiences").where("user_id = 'all'")["score", "item_id", "rank"]
+    assert len(entries) > 1_000 and list(entries) == sorted(records(flat), reverse=True)

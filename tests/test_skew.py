@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import block_scoring, matrix, packed_lists, scoring, similarity, skew
+from shelfwise.operators import block_scoring, matrix, packed_lists, similarity, skew
 from shelfwise.operators.matrix import ITEMS, USERS
-from shelfwise.operators.ranking import best_n, flatten_lists, nest_lists
+from shelfwise.operators.ranking import best_n
 from shelfwise.plans import (
     accuracy,
     accuracy_sql,
@@ -19,8 +19,14 @@ from shelfwise.plans import (
     updates,
     updates_sql,
 )
-from shelfwise.plans.inputs import clean_log, log_cells
-from tests.comparing import assert_matches_sql, assert_rows, executed_plan, records, settings
+from tests.comparing import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    logged_events,
+    records,
+    settings,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -56,11 +62,17 @@ def test_tiles_salts_and_shards_change_no_result(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
-def test_blocks_agree_with_the_plain_join(spark, sample_dir):
-    cells = log_cells(spark, sample_dir)
-    edges = scoring.neighbor_edges(cells, ITEMS)
-    plain = best_n(scoring.scores(cells, edges, ITEMS), ["user_id"], "score", "item_id", 7)
-    assert_rows(scoring.top_scores(cells, edges, ITEMS, 7), records(plain))
+@pytest.mark.parametrize(
+    ("axis", "all_scores", "top_scores"),
+    [
+        (ITEMS, recommendations.item_based_scores, recommendations.top_items_per_user),
+        (USERS, recommendations.user_based_scores, recommendations.top_users_per_item),
+    ],
+    ids=["items", "users"],
+)
+def test_top_lists_are_the_best_of_all_scores(spark, sample_dir, axis, all_scores, top_scores):
+    best = best_n(all_scores(spark, sample_dir), [axis.across], "score", axis.id, 50)
+    assert_rows(top_scores(spark, sample_dir), records(best))
 
 
 def test_the_matches_of_one_hot_key_are_spread_over_the_tasks(spark):
@@ -90,17 +102,13 @@ def test_a_million_repeats_cost_no_more_than_their_cells(spark):
     assert_rows(table.select("similarity", "support"), [(1.0, 500_000**2)])
 
 
-def test_long_lists_can_come_in_parts_that_lose_nothing(spark, odd_dir):
-    log = clean_log(spark, odd_dir)
-    scored = log.selectExpr("user_id", "string(seq) AS item_id", "rating AS score")
-    lists = nest_lists(scored, part_size=20)
-    assert lists.agg(F.max(F.size("recommendations"))).first()[0] < 40
-    assert_rows(flatten_lists(lists).select(*scored.columns), records(scored))
-
-    parts, whole = (matrix.histories(log, USERS, size) for size in (20, None))
-    assert parts.count() > whole.count()
-    entries = ["user_id", F.inline("entries")]
-    assert_rows(parts.select(*entries), records(whole.select(*entries)))
+def test_the_pairs_of_one_hot_key_are_formed_once_and_spread(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_SIDE", 16)
+    rows = spark.range(1_800).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    pairs = skew.pairs_within(rows, "key", ("_a", "_b"))
+    loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == pairs.where("id_a < id_b").distinct().count() == 600 * 599 // 2
+    assert max(loads) < 1.5 * sum(loads) / 8
 
 
 @pytest.mark.parametrize(
@@ -112,10 +120,13 @@ def test_long_lists_can_come_in_parts_that_lose_nothing(spark, odd_dir):
         recommendations.top_items_per_user,
     ],
 )
-def test_plans_have_no_cross_join_and_no_row_wise_python(spark, sample_dir, query):
-    plan = executed_plan(query(spark, sample_dir))
-    for operator in ("Cartesian", "NestedLoop", "BatchEvalPython", "SinglePartition"):
-        assert operator not in plan
+def test_plans_have_no_cross_join_and_no_row_wise_python(spark, sample_dir, tmp_path, query):
+    with logged_events(spark, tmp_path) as events:
+        assert "SinglePartition" not in executed_plan(query(spark, sample_dir))
+    plans = [event.get("physicalPlanDescription", "") for event in events]
+    assert any(sample_dir in plan for plan in plans)
+    for operator in ("Cartesian", "NestedLoop", "BatchEvalPython"):
+        assert not any(operator in plan for plan in plans)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
