@@ -1,6 +1,7 @@
 """Token ids of whole documents, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -11,10 +12,12 @@ from shelfwise.llm.words import Words
 from shelfwise.shipping import ship_with_tasks
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 1_200_000
 
 _BLANKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
-_PROBE = "It's  one\ttest,\r\nof 12 Wörter\v-\f!"
+_MARKS = (b". ", b", ")
+_PROBE = "It's  One\tTEST,\r\nof 12 Wörter. Unheardof\v-\f!"
+_BATCH_SIZE = 1_000
 
 ship_with_tasks(__name__)
 
@@ -22,8 +25,9 @@ ship_with_tasks(__name__)
 class Encoder:
     """A tokenizer that travels to the executors as text, so only the driver needs its file.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and a worker encodes
-    each distinct word only once. Any other tokenizer gets whole texts.
+    Some tokenizers ignore case and white space, and cut a closing period or comma off a word. A
+    text's ids are then those of its words, and a worker encodes each distinct word only once. Any
+    tokenizer that fails a probe of this gets whole texts.
     """
 
     def __init__(self, path: str | None, end_id: int):
@@ -36,41 +40,62 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         is_narrow = max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
         self.id_type = np.dtype("<u2" if is_narrow else "<u4")
-        self._drops_blanks = self._ids([_PROBE]) == [b"".join(self._ids(_PROBE.split()))]
+        by_words = self._ids_of_words([word + b" " for word in _PROBE.encode().split()])
+        self._goes_by_words = [b"".join(by_words)] == self._ids(self._tokenizer, [_PROBE])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, each closed by the end id, and how many each text has."""
-        if self._drops_blanks:
+        if self._goes_by_words:
             words = Words(texts, _BLANKS_TO_SPACES)
             distinct, indices = words.encoded()
-            parts, bounds = self._ids_of_words(distinct).take(indices), words.bounds
+            parts = pa.array(self._ids_of_words(distinct), pa.large_binary()).take(indices)
+            bounds = words.bounds
         else:
-            parts = pa.array(self._ids(texts.to_pylist()), pa.large_binary())
+            parts = pa.array(self._ids(self._tokenizer, texts.to_pylist()), pa.large_binary())
             bounds = np.arange(len(texts) + 1)
         _, offsets, data = parts.buffers()
         starts = np.frombuffer(offsets, np.int64)[bounds] // self.id_type.itemsize
         ids = np.frombuffer(data or b"", self.id_type, starts[-1])
         return np.insert(ids, starts[1:], self._end_id), np.diff(starts) + 1
 
-    def _ids_of_words(self, words: np.ndarray) -> pa.Array:
+    def _ids_of_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """The ids of words that each end in a space."""
         if len(self._known) > MAX_CACHED_WORDS:
             self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._ids([word.decode() for word in new])))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+        ids = list(map(self._known.get, words))
+        missing = [(place, *_parts(words[place])) for place, found in enumerate(ids) if not found]
+        self._learn({*_MARKS, *(stem for _, stem, _ in missing if stem not in self._known)})
+        for place, stem, mark in missing:
+            ids[place] = self._known[stem] + self._known.get(mark, b"")
+        return ids
 
-    def _ids(self, texts: list[str], batch_size: int = 1000) -> list[bytes]:
+    def _learn(self, words: set[bytes]) -> None:
+        # Words of a-z are normalized and split already, which is half of a tokenizer's work.
+        plain = {word for word in words if word[:-1].isalpha()}
+        bare_model = Tokenizer(self._tokenizer.model)
+        for tokenizer, group in ((bare_model, plain), (self._tokenizer, words - plain)):
+            texts = [word[:-1].decode() for word in group]
+            self._known.update(zip(group, self._ids(tokenizer, texts)))
+
+    def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        batches = (texts[at : at + _BATCH_SIZE] for at in range(0, len(texts), _BATCH_SIZE))
         return [
             np.array(encoding.ids, self.id_type).tobytes()
-            for start in range(0, len(texts), batch_size)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + batch_size], add_special_tokens=False
-            )
+            for batch in batches
+            for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         ]
 
 
+def _parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word without its closing mark, lower-cased if it is all ASCII letters, and that mark."""
+    mark = b""
+    if word.endswith(_MARKS) and word[-3:-2].isalpha():
+        word, mark = word[:-2] + b" ", word[-2:]
+    return word.lower() if word[:-1].isalpha() else word, mark
+
+
 def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of ids with the given lengths, as the values of a binary column."""
     offsets = np.append(0, np.cumsum(lengths) * ids.itemsize).astype(np.int32)
