@@ -1,11 +1,12 @@
 """Turn raw files and logs into typed tables. Bad input is set aside and never stops a job."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfwise.concurrency import side_by_side
 from shelfwise.operators.matrix import clean, names_a_cell, split
 from shelfwise.sources.catalog_files import CATALOG_SCHEMA, classify_catalog_lines, latest_books
 from shelfwise.sources.lines import REJECTED, lines_with_status, read_lines
@@ -16,6 +17,8 @@ from shelfwise.sources.rating_files import (
 )
 from shelfwise.storage.outputs import OutputFolder, job_output
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def run_rating_ingest(spark: SparkSession, ratings_path: str, output_dir: str) -> OutputFolder:
     """Load rating text files. Writes ``ratings`` and ``rejected_rating_lines``."""
@@ -33,20 +36,23 @@ def run_catalog_ingest(spark: SparkSession, books_path: str, output_dir: str) ->
 
 def store_ratings(output: OutputFolder, ratings_path: str, with_split: bool = True) -> DataFrame:
     """The first step of every recommender job: validate, quarantine, and split once for all."""
-    lines = _validated(output, ratings_path, classify_rating_lines, "rejected_rating_lines")
 
-    def ratings() -> DataFrame:
-        accepted = accepted_ratings(lines()).to(StructType.fromDDL(RATINGS_SCHEMA))
+    def ratings(lines: DataFrame) -> DataFrame:
+        accepted = accepted_ratings(lines).to(StructType.fromDDL(RATINGS_SCHEMA))
         return split(accepted) if with_split else accepted
 
-    return output.ensure("ratings", ratings)
+    tables = {"ratings": ratings, "rejected_rating_lines": _rejected}
+    return _store_lines(output, ratings_path, classify_rating_lines, tables)
 
 
 def store_catalog(output: OutputFolder, books_path: str) -> DataFrame:
     """Validate catalog files, quarantine their bad lines and store one row per book."""
-    lines = _validated(output, books_path, classify_catalog_lines, "rejected_book_lines")
     schema = StructType.fromDDL(CATALOG_SCHEMA)
-    return output.ensure("catalog", lambda: latest_books(lines()).to(schema))
+    tables = {
+        "catalog": lambda lines: latest_books(lines).to(schema),
+        "rejected_book_lines": _rejected,
+    }
+    return _store_lines(output, books_path, classify_catalog_lines, tables)
 
 
 def store_clean_log(output: OutputFolder, log: DataFrame) -> DataFrame:
@@ -55,10 +61,14 @@ def store_clean_log(output: OutputFolder, log: DataFrame) -> DataFrame:
     return output.ensure("ratings", lambda: clean(log))
 
 
-def _validated(
-    output: OutputFolder, path: str, classify: Callable[[DataFrame], DataFrame], quarantine: str
-) -> Callable[[], DataFrame]:
-    """Quarantine the bad lines. The files are parsed once, and only if an output needs them."""
-    lines = cache(lambda: read_lines(output.spark, path, classify))
-    output.ensure(quarantine, lambda: lines_with_status(lines(), REJECTED))
-    return lines
+def _store_lines(
+    output: OutputFolder, path: str, classify: _Step, tables: dict[str, _Step]
+) -> DataFrame:
+    """Derive tables from classified lines, which are read only if needed. Returns the first."""
+    lines = None if all(map(output.has, tables)) else read_lines(output.spark, path, classify)
+    steps = (partial(output.ensure, name, partial(tables[name], lines)) for name in tables)
+    return side_by_side(output.spark, *steps)[0]
+
+
+def _rejected(lines: DataFrame) -> DataFrame:
+    return lines_with_status(lines, REJECTED)

@@ -161,8 +161,9 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     The rows are salted where a key is hot, shuffled once and cached, so each call moves only the
     table. Partitions lost with an executor are rebuilt from ``rows``.
     """
-    hot = materialize(_oversized(rows, key, ROWS_PER_SALT))
-    is_salted = not hot.isEmpty()
+    largest, n_rows = rows.groupBy(key).count().agg(F.max("count"), sum_or_zero("count")).first()
+    is_salted = (largest or 0) > ROWS_PER_SALT
+    hot = materialize(_oversized(rows, key, ROWS_PER_SALT)) if is_salted else None
     keys = [key, "_salt"] if is_salted else [key]
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -175,11 +176,11 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         return cached.join(copies.hint("shuffle_hash"), keys).drop("_salt")
 
     cached = salted(rows, hash_slot(_or_one("_parts"), *_exact_columns(rows)))
-    tasks = task_count(rows.sparkSession, rows.count() / ROWS_PER_TASK)
+    tasks = task_count(rows.sparkSession, n_rows / ROWS_PER_TASK)
     cached = cached.repartition(tasks, *keys).persist()
     try:
         # Spark only learns how a cache is partitioned once it is filled.
-        cached.count()
+        cached.select(key).write.format("noop").mode("append").save()
         yield join
     finally:
         cached.unpersist()

@@ -8,6 +8,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort, join and aggregate of a task zeroes a page first, by default one of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Loops and stream batches repeat the same stages, which can then share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
