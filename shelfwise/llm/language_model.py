@@ -6,7 +6,8 @@ pruned, collected or broadcast.
 
 A row per n-gram would shuffle ten times the corpus, and send each frequent n-gram to one task.
 Documents therefore travel in blocks: a block sends each of its distinct n-grams once, and all those
-of one partition as one compressed column.
+of one partition as one compressed column. Where there are so many partitions that these columns
+would get short, they pass through relays, which merge many blocks and divide them more finely.
 """
 
 import math
@@ -16,9 +17,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfwise.functions.hashing import hash_slot
 from shelfwise.llm.documents import text_of
 from shelfwise.llm.words import AT_PUNCTUATION, Words, chunks, gram_hashes, words_left
 from shelfwise.operators.skew import task_count
@@ -30,10 +33,16 @@ BACKOFF = 0.4
 # What a task holds at once: a block of documents, or one partition of one count table.
 BLOCK_WORDS = 1 << 22
 PARTITION_GRAMS = 1 << 21
+# A block or a relay divides its n-grams into at most this many columns.
+MAX_FAN_OUT = 1 << 14
 
+# A block's number has the partition that it came from above this many bits.
+_BLOCK_BITS = 33
 _BLOCKS = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, words binary"
-_GRAMS = "n long, part long, block long, grams binary, counts binary"
-_COUNTS = "n long, part long, block long, counts binary"
+_GRAMS = pa.schema(
+    {"n": "int64", "part": "int32", "block": "int64", "grams": "binary", "counts": "binary"}
+)
+_COUNTS = "n long, part int, block long, counts binary"
 _SCORES = "doc_id long, n_words long, log10_score double, n_matched array<long>"
 
 ship_with_tasks(__name__)
@@ -64,20 +73,27 @@ def score_documents(
     counted = scored if leaves_out else _blocks(reference)
     n_counted = _n_words(counted)
     n_words = n_counted if leaves_out else n_counted + _n_words(scored)
-    n_tasks = task_count(docs.sparkSession, n_words / BLOCK_WORDS)
-    n_parts = max(n_tasks, math.ceil(n_words / PARTITION_GRAMS))
+    n_needed = max(task_count(docs.sparkSession), math.ceil(n_words / PARTITION_GRAMS))
+    n_parts = min(n_needed, MAX_FAN_OUT)
 
     grams = _exploded(scored, order, n_parts)
     if not leaves_out:
         evidence = _exploded(counted, order, n_parts).withColumn("block", F.lit(None))
         grams = grams.withColumn("counts", F.lit(None)).union(evidence)
-    by_hash = grams.repartition(n_tasks, "n", "part").groupBy("n", "part")
-    counts = by_hash.applyInArrow(_count_and_join, _COUNTS)
+    counts = _joined_counts(grams, n_parts, n_needed)
 
     def score(block: pa.Table, joined: pa.Table) -> pa.Table:
         return _score_block(block.to_pylist()[0], joined, n_counted, leaves_out, order, backoff)
 
-    blocks, counts = (side.repartition(n_tasks, "block").groupBy("block") for side in (scored, counts))
+    # The counts return to as many tasks as have read the documents, and in the same portions.
+    origin = F.shiftright("block", _BLOCK_BITS).cast("int")
+    n_origins = 1 + (scored.agg(F.max(origin)).first()[0] or 0)
+    blocks, counts = (
+        side.withColumn("origin", origin)
+        .repartitionById(n_origins, "origin")
+        .groupBy("origin", "block")
+        for side in (scored, counts)
+    )
     perplexity = F.pow(10, -F.try_divide("log10_score", "n_words"))
     return blocks.cogroup(counts).applyInArrow(score, _SCORES).withColumn("perplexity", perplexity)
 
@@ -101,7 +117,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _block(doc_ids: tuple[list], lengths: tuple[np.ndarray], hashes: tuple[np.ndarray]):
+def _block(doc_ids: tuple, lengths: tuple, hashes: tuple) -> pa.RecordBatch:
     """Words are stored as ranks in the block's vocabulary, since small numbers compress well."""
     coded = pa.array(np.concatenate(hashes)).dictionary_encode()
     codes = coded.indices.to_numpy()
@@ -124,36 +140,82 @@ def _exploded(blocks: DataFrame, order: int, n_parts: int) -> DataFrame:
         for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             for n in range(1, order + 1):
                 grams, counts = np.unique(_grams_of(block, n)[1], return_counts=True)
-                parts = ((grams >> np.uint64(33)).view(np.int64) * n_parts) >> 31
-                rows = [
-                    {
-                        "n": n,
-                        "part": parts[start],
-                        "block": block["block"],
-                        "grams": _packed(np.diff(grams[start:stop], prepend=np.uint64(0))),
-                        "counts": _packed(counts[start:stop]),
-                    }
-                    for start, stop in pairwise([*np.flatnonzero(_is_new(parts)), len(parts)])
-                ]
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
-
-    return blocks.drop("doc_ids").mapInArrow(explode, _GRAMS)
+                yield from _columns(n, block["block"], grams, counts, n_parts).to_batches()
+
+    return blocks.drop("doc_ids").mapInArrow(explode, from_arrow_schema(_GRAMS))
+
+
+def _columns(n: int, block: int, grams: np.ndarray, counts: np.ndarray, n_parts: int) -> pa.Table:
+    """Sorted, distinct n-grams and their counts as one row per ``part`` of all hashes."""
+    parts = (grams >> np.uint64(33)).view(np.int64) * n_parts >> 31
+    rows = [
+        {
+            "n": n,
+            "part": parts[start],
+            "block": block,
+            "grams": _packed(np.diff(grams[start:stop], prepend=np.uint64(0))),
+            "counts": _packed(counts[start:stop]),
+        }
+        for start, stop in pairwise([*np.flatnonzero(_is_new(parts)), len(parts)])
+    ]
+    return pa.Table.from_pylist(rows, _GRAMS)
+
+
+def _joined_counts(sent: DataFrame, n_parts: int, n_needed: int) -> DataFrame:
+    """For each row that names a ``block``, the counts of its n-grams over all rows."""
+    n_tasks = min(n_needed, task_count(sent.sparkSession, n_needed))
+    if n_parts >= n_needed:
+        by_hash = sent.repartitionById(n_tasks, "part").groupBy("part", "n")
+        return by_hash.applyInArrow(_count_and_join, _COUNTS)
+    n_relays = math.ceil(n_needed / n_parts)
+    fan_out = min(n_relays, MAX_FAN_OUT)
+
+    def by_relay(rows: DataFrame) -> GroupedData:
+        return rows.repartition(n_tasks, "n", "part", "relay").groupBy("n", "part", "relay")
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        grams, counts, _ = _count_table(rows)
+        n, relay = rows["n"][0].as_py(), rows["relay"][0].as_py()
+        return _columns(n, relay, grams, counts, n_parts * fan_out)
+
+    def hand_back(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        return _looked_up(rows, _concatenated(totals.sort_by("piece")), _count_table(rows)[2])
+
+    relays = by_relay(sent.withColumn("relay", hash_slot(n_relays, "block", "grams").cast("long")))
+    merged = relays.applyInArrow(pass_on, from_arrow_schema(_GRAMS))
+    totals = _joined_counts(merged, n_parts * fan_out, n_needed).selectExpr(
+        "n", f"int(part DIV {fan_out}) AS part", "block AS relay", "part AS piece", "counts"
+    )
+    return relays.cogroup(by_relay(totals)).applyInArrow(hand_back, _COUNTS)
 
 
 def _count_and_join(sent: pa.Table) -> pa.Table:
     """Build one partition of a count table, and look up the n-grams of every block in it."""
+    _, counts, places = _count_table(sent)
+    return _looked_up(sent, counts, places)
+
+
+def _count_table(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams of some rows, their summed counts, and the places of each row's own."""
     grams = [np.cumsum(_unpacked(column.as_py())) for column in sent["grams"]]
-    distinct, rows = np.unique(np.concatenate(grams), return_inverse=True)
-    rows = np.split(rows, np.cumsum([len(column) for column in grams[:-1]], dtype=int))
-    table = np.zeros(len(distinct), np.uint64)
-    for own_rows, counts in zip(rows, sent["counts"].to_pylist()):
+    distinct, places = np.unique(np.concatenate(grams), return_inverse=True)
+    places = np.split(places, np.cumsum([len(column) for column in grams[:-1]], dtype=int))
+    totals = np.zeros(len(distinct), np.uint64)
+    for own, counts in zip(places, sent["counts"].to_pylist()):
         if counts is not None:
-            table[own_rows] += _unpacked(counts)
-    joined = pa.array([_packed(table[own_rows]) for own_rows in rows])
+            totals[own] += _unpacked(counts)
+    return distinct, totals, places
+
+
+def _looked_up(sent: pa.Table, counts: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    joined = pa.array([_packed(counts[own]) for own in places])
     return sent.select(["n", "part", "block"]).append_column("counts", joined).drop_null()
 
 
+def _concatenated(joined: pa.Table) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *map(_unpacked, joined["counts"].to_pylist())])
+
+
 def _score_block(
     block: dict, joined: pa.Table, n_counted: int, leaves_out: bool, order: int, backoff: float
 ) -> pa.Table:
@@ -162,14 +224,13 @@ def _score_block(
     joined = joined.sort_by("part")
 
     def counts_of(n: int) -> np.ndarray:
-        """For each word, the count of the n-gram that ends in it; -1 if it has too few before it."""
+        """For each word, the count of the n-gram that ends in it; -1 if there is none."""
         first, grams = _grams_of(block, n)
         first = first[np.argsort(grams, kind="stable")]
         grams.sort()
         is_new = _is_new(grams)
         del grams
-        columns = joined["counts"].filter(joined["n"].to_numpy() == n).to_pylist()
-        counts = np.concatenate([np.empty(0, np.uint64), *map(_unpacked, columns)]).view(np.int64)
+        counts = _concatenated(joined.filter(joined["n"].to_numpy() == n)).view(np.int64)
         counts = np.repeat(counts, _run_lengths(is_new))
         if leaves_out:
             own = _run_lengths(is_new | _is_new(owner[first]))

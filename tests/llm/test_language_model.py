@@ -9,7 +9,7 @@ import pytest
 
 from shelfwise.llm import language_model, words
 from shelfwise.llm.language_model import score_documents
-from tests.comparing import assert_rows, records
+from tests.comparing import assert_rows, executed_plan, records
 from tests.llm.corpora import documents, odd_rows, prose
 
 
@@ -43,7 +43,8 @@ def brute_force(rows: list[tuple], reference: list[tuple] | None, order: int) ->
         scores = [score(doc[max(0, i + 1 - order) : i + 1], own) for i in range(len(doc))]
         summed = math.fsum(math.log10(value) for value, _ in scores)
         matched = [sum(n == length for _, n in scores) for length in range(order + 1)]
-        results.append((doc_id, len(doc), summed, matched, 10 ** (-summed / len(doc)) if doc else None))
+        perplexity = 10 ** (-summed / len(doc)) if doc else None
+        results.append((doc_id, len(doc), summed, matched, perplexity))
     return results
 
 
@@ -55,8 +56,9 @@ def test_a_worked_example(spark):
     assert scored.n_matched == [1, 2, 2, 1]
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_leaving_each_document_out_matches_brute_force(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 3), (2, 6), (3, 100), (5, 100)])
+def test_leaving_each_document_out_matches_brute_force(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(language_model, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(words, "CHUNK_BYTES", 3000)
     monkeypatch.setattr(language_model, "BLOCK_WORDS", 2500)
     monkeypatch.setattr(language_model, "PARTITION_GRAMS", 1500)
@@ -65,8 +67,9 @@ def test_leaving_each_document_out_matches_brute_force(spark, monkeypatch, order
     assert_rows(scores, brute_force(rows, None, order))
 
 
-@pytest.mark.parametrize("n_reference", [0, 30])
-def test_a_separate_reference_matches_brute_force(spark, n_reference):
+@pytest.mark.parametrize(("n_reference", "fan_out"), [(0, 100), (30, 100), (30, 3)])
+def test_a_separate_reference_matches_brute_force(spark, monkeypatch, n_reference, fan_out):
+    monkeypatch.setattr(language_model, "MAX_FAN_OUT", fan_out)
     reference = [(i, prose(900 + i, 200)) for i in range(n_reference)]
     scores = score_documents(documents(spark, odd_rows()), documents(spark, reference))
     assert_rows(scores, brute_force(odd_rows(), reference, 3))
@@ -81,6 +84,11 @@ def test_held_out_text_beats_its_own_words_in_random_order(spark):
     assert perplexity.pop(50) > 10 * max(perplexity.values())
 
 
+def test_grams_counts_and_blocks_are_each_shuffled_once(spark):
+    plan = executed_plan(score_documents(documents(spark, odd_rows())))
+    assert plan.partition("Initial Plan")[0].count(" Exchange") == 3
+
+
 def test_no_words_and_no_documents(spark):
     assert_rows(score_documents(documents(spark, [(1, None)])), [(1, 0, 0.0, [0] * 4, None)])
     assert score_documents(documents(spark, [])).isEmpty()
