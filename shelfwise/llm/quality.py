@@ -3,6 +3,7 @@
 Everything is a column expression on one row, so there is no shuffle and no Python on executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +34,12 @@ NOTICES = (
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
-_NOISE = rf"{_SYMBOL}|[!?]{{2}}"
-_MENU_SEPARATOR = r"[|•·›]|\x20[>»]\x20"
+# A symbol, or a mark right after another. Starting with one class makes the search much faster.
+_NOISE = r"[#*$%&|<>!?](?<![^!?][!?])"
+_MENU_SEPARATOR = r"[|>·•›]"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(\s|$)|[。！？।؟]"""
 _WINDOW_WORDS = 3
+_PLACES = 2**31
 
 
 @dataclass(frozen=True)
@@ -151,20 +154,24 @@ def _marked_lines(text: Column) -> Column:
             ),
         )
 
-    return F.sort_array(bind(_sorted_with_places(F.split(text, "\n")), mark))
+    lines = F.transform(
+        F.split(text, "\n"), lambda line, i: F.struct(line.alias("value"), i.alias("place"))
+    )
+    return F.sort_array(bind(F.sort_array(lines), mark))
 
 
 def _n_repeat_words(words: Column) -> Column:
-    def window(word: Column, i: Column) -> Column:
-        following = (F.get(words, i + step) for step in range(1, _WINDOW_WORDS))
-        return F.concat(word, *(part for other in following for part in (F.lit(" "), other)))
+    """Windows are first sorted as numbers, a hash above a place. Only ties are compared as text."""
 
-    def places_of_twins(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            neighbors = (F.get(ordered, i + step)["value"] for step in (-1, 1))
-            return entry["value"].isin(*neighbors)
+    def window(place: Column) -> list[Column]:
+        return [F.get(words, place + step) for step in range(_WINDOW_WORDS)]
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
+    def as_number(_: Column, place: Column) -> Column:
+        return F.xxhash64(*window(place)).bitwiseAND(-_PLACES) + place
+
+    def as_text(number: Column) -> Column:
+        place = number.bitwiseAND(_PLACES - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("text"), place.alias("place"))
 
     def n_covered(places: Column) -> Column:
         def newly_covered(place: Column, i: Column) -> Column:
@@ -172,14 +179,22 @@ def _n_repeat_words(words: Column) -> Column:
 
         return total(F.transform(places, newly_covered))
 
-    return bind(bind(_sorted_with_places(F.transform(words, window)), places_of_twins), n_covered)
+    suspects = _twins(F.transform(words, as_number), lambda number: number.bitwiseAND(-_PLACES))
+    repeated = _twins(F.transform(suspects, as_text), lambda entry: entry["text"])
+    return bind(F.sort_array(repeated["place"]), n_covered)
 
 
-def _sorted_with_places(values: Column) -> Column:
-    """Equal values side by side, so that finding repeats needs no search per element."""
-    return F.sort_array(
-        F.transform(values, lambda value, i: F.struct(value.alias("value"), i.alias("place")))
-    )
+def _twins(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The entries that share their leading part with another, found side by side once sorted."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, i + step)) for step in (-1, 1))
+            return (leading_part(entry) == before) | (leading_part(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(entries), among)
 
 
 def _n_lines_breaking(rule: str) -> Column:
