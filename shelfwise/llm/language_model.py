@@ -23,8 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwise.functions.hashing import hash_slot
 from shelfwise.llm.documents import text_of
-from shelfwise.llm.words import AT_PUNCTUATION, Words, chunks, gram_hashes, words_left
-from shelfwise.operators.skew import task_count
+from shelfwise.llm.words import AT_PUNCTUATION, Words, chunks, gram_hashes
+from shelfwise.operators.skew import MAX_TASKS, task_count
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import materialize
 
@@ -38,6 +38,9 @@ MAX_FAN_OUT = 1 << 14
 
 # A block's number has the partition that it came from above this many bits.
 _BLOCK_BITS = 33
+# To save memory, a block is hashed in short steps and sorted in slices of whole partitions.
+_STEP_WORDS = 1 << 16
+_SLICES = 8
 _BLOCKS = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, words binary"
 _GRAMS = pa.schema(
     {"n": "int64", "part": "int32", "block": "int64", "grams": "binary", "counts": "binary"}
@@ -74,7 +77,7 @@ def score_documents(
     n_counted = _n_words(counted)
     n_words = n_counted if leaves_out else n_counted + _n_words(scored)
     n_needed = max(task_count(docs.sparkSession), math.ceil(n_words / PARTITION_GRAMS))
-    n_parts = min(n_needed, MAX_FAN_OUT)
+    n_parts = _SLICES * math.ceil(min(n_needed, MAX_FAN_OUT) / _SLICES)
 
     grams = _exploded(scored, order, n_parts)
     if not leaves_out:
@@ -83,6 +86,7 @@ def score_documents(
     counts = _joined_counts(grams, n_parts, n_needed)
 
     def score(block: pa.Table, joined: pa.Table) -> pa.Table:
+        joined = joined.append_column("slice", [joined["part"].to_numpy() * _SLICES // n_parts])
         return _score_block(block.to_pylist()[0], joined, n_counted, leaves_out, order, backoff)
 
     # The counts return to as many tasks as have read the documents, and in the same portions.
@@ -128,7 +132,7 @@ def _block(doc_ids: tuple, lengths: tuple, hashes: tuple) -> pa.RecordBatch:
             "lengths": [np.concatenate(lengths)],
             "n_words": [len(codes)],
             "vocabulary": [_packed(coded.dictionary.to_numpy()[by_frequency])],
-            "words": [_packed(np.argsort(by_frequency)[codes])],
+            "words": [_packed(np.argsort(by_frequency).astype(np.int32)[codes])],
         }
     )
 
@@ -139,15 +143,16 @@ def _exploded(blocks: DataFrame, order: int, n_parts: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             for n in range(1, order + 1):
-                grams, counts = np.unique(_grams_of(block, n)[1], return_counts=True)
-                yield from _columns(n, block["block"], grams, counts, n_parts).to_batches()
+                for _, grams in _grams_of(block, n):
+                    counted = np.unique(grams, return_counts=True)
+                    yield from _columns(n, block["block"], *counted, n_parts).to_batches()
 
     return blocks.drop("doc_ids").mapInArrow(explode, from_arrow_schema(_GRAMS))
 
 
 def _columns(n: int, block: int, grams: np.ndarray, counts: np.ndarray, n_parts: int) -> pa.Table:
     """Sorted, distinct n-grams and their counts as one row per ``part`` of all hashes."""
-    parts = (grams >> np.uint64(33)).view(np.int64) * n_parts >> 31
+    parts = _part_of(grams, n_parts)
     rows = [
         {
             "n": n,
@@ -163,7 +168,7 @@ def _columns(n: int, block: int, grams: np.ndarray, counts: np.ndarray, n_parts:
 
 def _joined_counts(sent: DataFrame, n_parts: int, n_needed: int) -> DataFrame:
     """For each row that names a ``block``, the counts of its n-grams over all rows."""
-    n_tasks = min(n_needed, task_count(sent.sparkSession, n_needed))
+    n_tasks = min(max(n_parts, n_needed), MAX_TASKS)
     if n_parts >= n_needed:
         by_hash = sent.repartitionById(n_tasks, "part").groupBy("part", "n")
         return by_hash.applyInArrow(_count_and_join, _COUNTS)
@@ -222,29 +227,30 @@ def _score_block(
     lengths = np.array(block["lengths"])
     owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     joined = joined.sort_by("part")
+    ns, slices = joined["n"].to_numpy(), joined["slice"].to_numpy()
 
     def counts_of(n: int) -> np.ndarray:
         """For each word, the count of the n-gram that ends in it; -1 if there is none."""
-        first, grams = _grams_of(block, n)
-        first = first[np.argsort(grams, kind="stable")]
-        grams.sort()
-        is_new = _is_new(grams)
-        del grams
-        counts = _concatenated(joined.filter(joined["n"].to_numpy() == n)).view(np.int64)
-        counts = np.repeat(counts, _run_lengths(is_new))
-        if leaves_out:
-            own = _run_lengths(is_new | _is_new(owner[first]))
-            counts -= np.repeat(own, own)
         at_words = np.full(len(owner), -1)
-        at_words[n - 1 :][first] = counts
+        for number, (first, grams) in enumerate(_grams_of(block, n)):
+            by_hash = np.argsort(grams, kind="stable")
+            first, is_new = first[by_hash], _is_new(grams[by_hash])
+            columns = joined.filter((ns == n) & (slices == number))
+            counts = np.repeat(_concatenated(columns).view(np.int64), _run_lengths(is_new))
+            if leaves_out:
+                own = _run_lengths(is_new | _is_new(owner[first]))
+                counts -= np.repeat(own, own)
+            at_words[first + n - 1] = counts
         return at_words
 
     counts = counts_of(1)
-    scores = np.maximum(counts, backoff) / np.maximum(n_counted - leaves_out * lengths, 1)[owner]
+    scores = np.maximum(counts, backoff, dtype=float)
+    scores /= np.repeat(np.maximum(n_counted - leaves_out * lengths, 1), lengths)
     matched = (counts > 0).astype(np.int8)
     for n in range(2, order + 1):
-        contexts, counts = counts[:-1], counts_of(n)
-        scores[counts == 0] *= backoff
+        contexts = counts[:-1]
+        counts = counts_of(n)
+        np.multiply(scores, backoff, out=scores, where=counts == 0)
         np.divide(counts[1:], contexts, out=scores[1:], where=counts[1:] > 0)
         matched[counts > 0] = n
     n_matched = [np.bincount(owner[matched == n], None, len(lengths)) for n in range(order + 1)]
@@ -252,17 +258,30 @@ def _score_block(
         {
             "doc_id": pa.array(block["doc_ids"], pa.int64()),
             "n_words": lengths,
-            "log10_score": np.bincount(owner, np.log10(scores), len(lengths)).astype(float),
+            "log10_score": np.bincount(owner, np.log10(scores, scores), len(lengths)).astype(float),
             "n_matched": np.transpose(n_matched).tolist(),
         }
     )
 
 
-def _grams_of(block: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of each n-gram of a block that lies within one document."""
-    first = np.flatnonzero(words_left(np.array(block["lengths"])) >= n).astype(np.int32)
-    word_hashes = _unpacked(block["vocabulary"])[_unpacked(block["words"]).view(np.int64)]
-    return first, gram_hashes(word_hashes, n)[first]
+def _grams_of(block: dict, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice of hashes, the first word and the hash of the n-grams within documents."""
+    vocabulary, words = _unpacked(block["vocabulary"]), _unpacked(block["words"], np.int32)
+    grams, slices = np.empty(len(words), np.uint64), np.empty(len(words), np.int8)
+    for start in range(0, len(words), _STEP_WORDS):
+        step = slice(start, start + _STEP_WORDS)
+        grams[step] = gram_hashes(vocabulary[words[start : step.stop + n]], n)[:_STEP_WORDS]
+        slices[step] = _part_of(grams[step], _SLICES)
+    lengths = np.array(block["lengths"])
+    for n_left in range(1, n):
+        slices[(np.cumsum(lengths) - n_left)[lengths >= n_left]] = -1
+    for number in range(_SLICES):
+        first = np.flatnonzero(slices == number)
+        yield first, grams[first]
+
+
+def _part_of(grams: np.ndarray, n_parts: int) -> np.ndarray:
+    return (grams >> np.uint64(33)).view(np.int64) * n_parts >> 31
 
 
 def _n_words(blocks: DataFrame) -> int:
@@ -278,10 +297,10 @@ def _run_lengths(is_new: np.ndarray) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, compressed with their bytes of equal significance side by side."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Numbers, compressed with their bytes of equal significance side by side."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return planes.reshape(8, len(planes) // 8).T.flatten().view(np.uint64)
+def _unpacked(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    planes, width = np.frombuffer(zstandard.decompress(data), np.uint8), np.dtype(kind).itemsize
+    return planes.reshape(width, len(planes) // width).T.flatten().view(kind)

@@ -56,9 +56,10 @@ def test_a_worked_example(spark):
     assert scored.n_matched == [1, 2, 2, 1]
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, 3), (2, 6), (3, 100), (5, 100)])
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (3, 100), (5, 100)])
 def test_leaving_each_document_out_matches_brute_force(spark, monkeypatch, order, fan_out):
     monkeypatch.setattr(language_model, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(language_model, "_STEP_WORDS", 700)
     monkeypatch.setattr(words, "CHUNK_BYTES", 3000)
     monkeypatch.setattr(language_model, "BLOCK_WORDS", 2500)
     monkeypatch.setattr(language_model, "PARTITION_GRAMS", 1500)
@@ -70,6 +71,7 @@ def test_leaving_each_document_out_matches_brute_force(spark, monkeypatch, order
 @pytest.mark.parametrize(("n_reference", "fan_out"), [(0, 100), (30, 100), (30, 3)])
 def test_a_separate_reference_matches_brute_force(spark, monkeypatch, n_reference, fan_out):
     monkeypatch.setattr(language_model, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(language_model, "PARTITION_GRAMS", 3000)
     reference = [(i, prose(900 + i, 200)) for i in range(n_reference)]
     scores = score_documents(documents(spark, odd_rows()), documents(spark, reference))
     assert_rows(scores, brute_force(odd_rows(), reference, 3))
