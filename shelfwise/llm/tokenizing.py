@@ -1,7 +1,8 @@
 """Token ids of whole documents, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Sequence
+from array import array
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,10 @@ from shelfwise.llm.words import Words
 from shelfwise.shipping import ship_with_tasks
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MAX_CACHED_WORDS = 1_200_000
+MAX_CACHED_WORDS = 650_000
 
 _BLANKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
-_MARKS = (b". ", b", ")
-_PROBE = "It's  One\tTEST,\r\nof 12 Wörter. Unheardof\v-\f!"
+_PROBE = "It's  One\tTEST,\r\nof 12 Wörter. Unheardof e.g.,\v-\f!"
 _BATCH_SIZE = 1_000
 
 ship_with_tasks(__name__)
@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 class Encoder:
     """A tokenizer that travels to the executors as text, so only the driver needs its file.
 
-    Some tokenizers ignore case and white space, and cut a closing period or comma off a word. A
+    Some tokenizers ignore case and white space, and cut a period or comma off a word. A
     text's ids are then those of its words, and a worker encodes each distinct word only once. Any
     tokenizer that fails a probe of this gets whole texts.
     """
@@ -39,17 +39,16 @@ class Encoder:
         self._end_id = end_id
         self._known: dict[bytes, bytes] = {}
         is_narrow = max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
-        self.id_type = np.dtype("<u2" if is_narrow else "<u4")
-        by_words = self._ids_of_words([word + b" " for word in _PROBE.encode().split()])
-        self._goes_by_words = [b"".join(by_words)] == self._ids(self._tokenizer, [_PROBE])
+        self.id_type = np.dtype(np.uint16 if is_narrow else np.uint32)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added)])
+        by_words = b"".join(self._encode_words(pa.array([probe]))[0].to_pylist())
+        self._goes_by_words = [by_words] == self._ids(self._tokenizer, [probe])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, each closed by the end id, and how many each text has."""
         if self._goes_by_words:
-            words = Words(texts, _BLANKS_TO_SPACES)
-            distinct, indices = words.encoded()
-            parts = pa.array(self._ids_of_words(distinct), pa.large_binary()).take(indices)
-            bounds = words.bounds
+            parts, bounds = self._encode_words(texts)
         else:
             parts = pa.array(self._ids(self._tokenizer, texts.to_pylist()), pa.large_binary())
             bounds = np.arange(len(texts) + 1)
@@ -58,20 +57,21 @@ class Encoder:
         ids = np.frombuffer(data or b"", self.id_type, starts[-1])
         return np.insert(ids, starts[1:], self._end_id), np.diff(starts) + 1
 
-    def _ids_of_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """The ids of words that each end in a space."""
+    def _encode_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The ids of each word, and where each text's words begin."""
         if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        ids = list(map(self._known.get, words))
-        missing = [(place, *_parts(words[place])) for place, found in enumerate(ids) if not found]
-        self._learn({*_MARKS, *(stem for _, stem, _ in missing if stem not in self._known)})
-        for place, stem, mark in missing:
-            ids[place] = self._known[stem] + self._known.get(mark, b"")
-        return ids
+            # The newest words go, since the frequent ones were among the first.
+            for _ in range(len(self._known) - MAX_CACHED_WORDS * 3 // 4):
+                self._known.popitem()
+        words = Words(_with_fewer_forms(texts), _BLANKS_TO_SPACES)
+        distinct, indices = words.encoded()
+        self._learn(set(filterfalse(self._known.__contains__, distinct)))
+        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        return ids.take(indices), words.bounds
 
     def _learn(self, words: set[bytes]) -> None:
         # Words of a-z are normalized and split already, which is half of a tokenizer's work.
-        plain = {word for word in words if word[:-1].isalpha()}
+        plain = {word for word in words if word.islower() and word[:-1].isalpha()}
         bare_model = Tokenizer(self._tokenizer.model)
         for tokenizer, group in ((bare_model, plain), (self._tokenizer, words - plain)):
             texts = [word[:-1].decode() for word in group]
@@ -82,18 +82,25 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         batches = (texts[at : at + _BATCH_SIZE] for at in range(0, len(texts), _BATCH_SIZE))
         return [
-            np.array(encoding.ids, self.id_type).tobytes()
+            array(self.id_type.char, encoding.ids).tobytes()
             for batch in batches
             for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         ]
 
 
-def _parts(word: bytes) -> tuple[bytes, bytes]:
-    """A word without its closing mark, lower-cased if it is all ASCII letters, and that mark."""
-    mark = b""
-    if word.endswith(_MARKS) and word[-3:-2].isalpha():
-        word, mark = word[:-2] + b" ", word[-2:]
-    return word.lower() if word[:-1].isalpha() else word, mark
+def _with_fewer_forms(texts: pa.Array) -> pa.Array:
+    """The texts with initials in lower case, and a space between a letter and a period or comma."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data = np.frombuffer(bytearray().join(encoded), np.uint8)
+    before, middle, after = data[:-2], data[1:-1], data[2:]
+    # A capital before a combining accent might compose differently in lower case.
+    is_initial = (before <= ord(" ")) & (middle >= ord("A")) & (middle <= ord("Z")) & (after < 128)
+    middle[np.flatnonzero(is_initial)] += ord("a") - ord("A")
+    is_mark = (middle == ord(".")) | (middle == ord(","))
+    marks = 1 + np.flatnonzero(is_mark & (before >= ord("a")) & (before <= ord("z")))
+    bounds = np.cumsum([0, *map(len, encoded)])
+    lengths = np.diff(bounds + np.searchsorted(marks, bounds))
+    return as_binary(np.insert(data, marks, ord(" ")), lengths)
 
 
 def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from shelfwise.llm import documents as document_tools
 from shelfwise.llm.packing import DeficitRoundRobin, Queue, assemble_sequences, pack_documents
 from shelfwise.llm.queries import packed_pieces
-from shelfwise.llm.tokenizing import DEFAULT_VOCABULARY
+from shelfwise.llm.tokenizing import DEFAULT_VOCABULARY, Encoder
 from tests.comparing import settings, table_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 
@@ -63,6 +64,14 @@ def test_a_document_anywhere_is_cut_as_in_a_sequential_run():
         assert places == np.flatnonzero(turns == turn)[first:stop].tolist()
 
 
+def test_encoding_by_words_equals_encoding_whole_texts():
+    chance = random.Random(1)
+    parts = [*" \n\t.,!'sJΣé1\u030c\u00a0\x1c", "'ll", "The", "word", "<|endoftext|>", "<|End"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    ids, lengths = Encoder(None, end_id=2).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == token_ids(texts)
+
+
 def test_the_report_covers_each_id_once(spark, sample_dir):
     doc_ids, texts = zip(*stored_rows(sample_dir, "documents", "doc_id", "text"))
     ids = dict(zip(doc_ids, token_ids(texts)))
