@@ -12,7 +12,7 @@ from shelfwise.functions.numeric import sum_or_zero
 from shelfwise.functions.vectors import dot
 from shelfwise.operators.evaluation import error_measures, with_all_labels
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
-from shelfwise.operators.least_squares import alternate, refit
+from shelfwise.operators.least_squares import alternate, refit, starting_vectors
 from shelfwise.operators.matrix import CELL, ITEMS, TEST, TRAIN, USERS, to_cells
 from shelfwise.storage.scratch import materialize
 
@@ -25,7 +25,11 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
     """
     if settings.implicit:
         ratings = ratings.select(*CELL).distinct().withColumn("rating", F.lit(1.0))
-    [model] = alternate(materialize(to_cells(ratings)), settings)
+    cells = materialize(to_cells(ratings))
+    if cells.isEmpty():
+        users, items = (starting_vectors(cells, axis, settings) for axis in (USERS, ITEMS))
+        return FactorModel(users, items, settings)
+    [model] = alternate(cells, settings)
     return model
 
 

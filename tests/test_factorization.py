@@ -29,6 +29,13 @@ from tests.factor_checks import (
 )
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_partitions(spark):
+    """These tests train dozens of tiny models, whose time goes into starting tasks."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def run_all(spark, data_dir, saved):
     """The result of every factorization query by name. No scratch table outlives its query."""
 
