@@ -99,6 +99,22 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+# The header that the GNU licences ask for, and its optional last paragraph.
+_GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for
+more details.
+"""
+_GNU_COPY = "\nYou should have received a copy of the {name} along with this {work}. If not, "
+_GNU_ADDRESSES = (
+    "see <https://www.gnu.org/licenses/>.",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA"
+    " 02110-1301 USA.",
+)
 FULL_TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC,
@@ -115,12 +131,24 @@ def known_texts() -> Iterator[tuple[str, str]]:
     for license_id, text in FULL_TEXTS.items():
         for title, claim in product(("", f"{license_id} License"), ("", "All rights reserved.")):
             yield license_id, f"{title}\n{claim}\n{text}"
+    yield from _gnu_headers()
     for license_id, names in _names():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for subject, verb, name in product(_SUBJECTS, _VERBS, names):
             yield license_id, f"{subject}{verb} under {name}."
 
 
+def _gnu_headers() -> Iterator[tuple[str, str]]:
+    endings = ["", *(_GNU_COPY + address for address in _GNU_ADDRESSES)]
+    for family in ("GPL", "LGPL", "AGPL"):
+        titles, versions = _FAMILIES[family]
+        for version, work, ending in product(versions, ("program", "library"), endings):
+            header = (_GNU_HEADER + ending).format(
+                work=work, name=f"{titles[-1]} License", version=version.removesuffix(".0")
+            )
+            yield f"{family}-{version}-or-later", header
+
+
 def _names() -> Iterator[tuple[str, list[str]]]:
     families = dict(_FAMILIES)
     for terms in _COMMONS:

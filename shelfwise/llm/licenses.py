@@ -1,7 +1,8 @@
 """Licences in documents, by looking up digests of canonical text. No Python runs on executors.
 
 A document is looked up in its entirety, and so is each of its paragraphs and lines, which finds a
-header or a notice inside a longer text. A unit matches only if all of it is a known licence.
+header or a notice inside a longer text. A unit matches only if all of it is a known licence, or if
+it is one of consecutive paragraphs that are all the paragraphs of one, in their order.
 """
 
 import pyarrow as pa
@@ -34,7 +35,8 @@ EQUIVALENT_SPELLINGS = {
 _CLAIM = r"(?:copyright[\x20:]*(?:\(c\)|©|[0-9<\[])|\(c\)\x20*[0-9]{4}|©)[^\n]*"
 _LINE_START = rf"(?md)^[\x20\t#*/;%!<>-]*+(?:{_CLAIM}|\(?[0-9]{{1,2}}[.)]\x20)"
 _PUNCTUATION = r"[^a-z\n&\p{L}\p{N}]+"
-_BLANK_LINE = r"\n[\x20\t\r]*\n"
+# Inside a comment, a blank line still has its comment marks.
+_BLANK_LINE = r"\n[\x20\t\r#*/;%!<>-]*+\n"
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
@@ -47,23 +49,18 @@ def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """Per row of ``docs``, its ``doc_id``, its sorted ``licenses`` and their widest ``scope``.
 
     Case, white space, punctuation, list numbers, copyright lines and ``EQUIVALENT_SPELLINGS`` make
-    no difference. The scope is "text", "paragraph" or "line". If the entire text is a licence, its
-    parts are not reported. A text that the ``catalog`` lists under several ids has them all.
+    no difference. The scope is "text", "paragraph" (one or several in a row) or "line". If the
+    entire text is a licence, its parts are not reported. A text that the ``catalog`` lists under
+    several ids has them all.
 
     Null and empty texts, like all without a match, have no licences and a null scope. Repeated rows
     and null ids are returned as they come. Other columns are ignored.
     """
     if catalog is None:
         catalog = builtin_catalog(docs.sparkSession)
-    stated = with_computed(
-        catalog.select("license_id", text_of(catalog).alias("text")),
-        unit=_one_line(_bare(F.col("text"))),
-    )
-    known = lookup_table(_with_digests(stated).select("digest", "license_id").distinct())
     texts = keyed_texts(docs)
     found = (
-        _with_digests(_units(texts))
-        .join(known, "digest")
+        _matches(_with_digests(_units(texts)), lookup_table(_known_parts(catalog)))
         .groupBy("key")
         .agg(
             F.collect_set(F.when(F.col("scope") == "text", F.col("license_id"))).alias("entire"),
@@ -78,26 +75,55 @@ def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     )
 
 
+def _matches(units: DataFrame, known: DataFrame) -> DataFrame:
+    """Where units hold all parts of a known wording. Parts in a row agree on where it starts."""
+    start = (F.col("place") - F.col("part")).alias("start")
+    return (
+        units.join(known, "digest")
+        .where((F.col("n_parts") == 1) | (F.col("scope") == "paragraph"))
+        .groupBy("key", "scope", "license_id", "wording", "n_parts", start)
+        .agg(F.size(F.collect_set("part")).alias("n_found"))
+        .where(F.col("n_found") == F.col("n_parts"))
+    )
+
+
+def _known_parts(catalog: DataFrame) -> DataFrame:
+    """The digests of each licence in two wordings: as one part, and with a part per paragraph."""
+    stated = _with_paragraphs(catalog.select("license_id", text_of(catalog).alias("text")))
+    entire = F.array(F.array_join("paragraphs", ""))
+    wordings = stated.select("license_id", F.explode(F.array(entire, "paragraphs")).alias("parts"))
+    parts = wordings.select(
+        "license_id",
+        F.xxhash64("parts").alias("wording"),
+        F.size("parts").alias("n_parts"),
+        F.posexplode("parts").alias("part", "unit"),
+    )
+    return _with_digests(parts).drop("unit").distinct()
+
+
 def _units(texts: DataFrame) -> DataFrame:
-    """The distinct bare forms of a text, its paragraphs and its lines, each in its widest scope."""
+    """The bare forms of a text, its paragraphs and its distinct lines, each in its widest scope."""
 
     def scoped(scope: str, units: Column) -> Column:
         label = F.lit(scope).alias("scope")
-        return F.transform(units, lambda unit: F.struct(label, unit.alias("unit")))
+        return F.transform(
+            units, lambda unit, place: F.struct(label, place.alias("place"), unit.alias("unit"))
+        )
 
-    parsed = with_computed(texts, bare=F.transform(F.split("text", _BLANK_LINE), _bare))
-    parts = with_computed(
-        parsed,
-        paragraphs=F.transform("bare", _one_line),
-        lines=F.flatten(F.transform("bare", lambda paragraph: F.split(paragraph, "\n"))),
-    )
-    entire = F.array(F.array_join("paragraphs", ""))
+    lines = F.flatten(F.transform("bare", lambda paragraph: F.split(paragraph, "\n")))
+    several = F.when(F.size("paragraphs") > 1, F.col("paragraphs")).otherwise(F.array())
     units = F.concat(
-        scoped("text", entire),
-        scoped("paragraph", F.array_except("paragraphs", entire)),
-        scoped("line", F.array_except("lines", "paragraphs")),
+        scoped("text", F.array(F.array_join("paragraphs", ""))),
+        scoped("paragraph", several),
+        scoped("line", F.array_except(lines, "paragraphs")),
     )
-    return parts.select("key", F.inline(units))
+    return _with_paragraphs(texts).select("key", F.inline(units))
+
+
+def _with_paragraphs(texts: DataFrame) -> DataFrame:
+    """Add the ``bare`` paragraphs of ``text``, and as ``paragraphs`` the filled ones, unwrapped."""
+    parsed = with_computed(texts, bare=F.transform(F.split("text", _BLANK_LINE), _bare))
+    return with_computed(parsed, paragraphs=F.array_remove(F.transform("bare", _one_line), ""))
 
 
 def _with_digests(units: DataFrame) -> DataFrame:

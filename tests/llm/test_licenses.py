@@ -41,6 +41,27 @@ def test_variants_match_and_changed_terms_do_not(spark):
     assert_rows(find_licenses(documents(spark, rows)), expected)
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
+    # The surroundings are made up, and the last five wordings are deliberately broken.
+    grant, condition, disclaimer = FULL_TEXTS["MIT"].strip().split("\n\n")
+    gnu = dict(known_texts())["LGPL-2.1-or-later"]
+    cases = [
+        ([grant, condition, disclaimer], ["MIT"]),
+        ([grant, grant, "Copyright 2020 Ann", condition, "* * *", disclaimer], ["MIT"]),
+        ([FULL_TEXTS["BSD-3-Clause"], FULL_TEXTS["ISC"]], ["BSD-3-Clause", "ISC"]),
+        ([textwrap.indent(f"A small tool.\n{gnu}", "# ", bool)], ["LGPL-2.1-or-later"]),
+        ([f"{grant} {condition} {disclaimer}"], ["MIT"]),
+        ([grant, disclaimer], []),
+        ([condition, grant, disclaimer], []),
+        ([grant, condition, "It shall be used for good, not evil.", disclaimer], []),
+        ([grant] * 3, []),
+        ([grant, condition, condition], []),
+    ]
+    texts = ["\n\n".join([prose(1, 70), *paragraphs, prose(2, 9)]) for paragraphs, _ in cases]
+    expected = [(i, ids, "paragraph" if ids else None) for i, (_, ids) in enumerate(cases)]
+    assert_rows(find_licenses(documents(spark, list(enumerate(texts)) * 3)), expected * 3)
+
+
 def test_every_known_text_has_only_its_own_licence(spark):
     known = list(enumerate(known_texts()))
     found = find_licenses(documents(spark, [(i, text) for i, (_, text) in known]))
