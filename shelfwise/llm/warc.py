@@ -7,11 +7,13 @@ folder's ``manifest`` table count, so what a lost executor leaves behind is neve
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,6 +26,7 @@ from shelfwise.llm.documents import lookup_table
 from shelfwise.llm.words import CHUNK_BYTES, chunks
 from shelfwise.operators.skew import task_count
 from shelfwise.shipping import ship_with_tasks
+from shelfwise.storage.files import Location
 from shelfwise.storage.outputs import OutputFolder
 
 # An archive is closed once it has reached this size.
@@ -49,6 +52,9 @@ RECORDS = pa.schema(
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
+_END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})", re.IGNORECASE)
 _GZIP = 31
 _GZIP_LEVEL = 4
 _READ_BYTES = 1 << 16
@@ -110,13 +116,97 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     revisit, whose own ``payload`` is null. A damaged or truncated archive fails the job.
     """
     output = OutputFolder(spark, folder)
-    directory = (output.root / "archives").uri()
+    return _read_listed(output.read("manifest"), (output.root / "archives").uri(), payloads)
+
+
+def read_crawl(spark: SparkSession, directory: str, payloads: bool = True) -> DataFrame:
+    """Like ``read_archives``, for the ``*.warc.gz`` files that any crawler has left in a directory.
+
+    They may be WARC 1.0 or 1.1, with a gzip member per record. What a record doesn't state is null:
+    the page ids, and the size or SHA-1 of a revisit's payload. Dates are cut to whole seconds.
+    """
+    files = spark.read.format("binaryFile").load(directory, pathGlobFilter="*.warc.gz")
+    listing = files.selectExpr("substring_index(path, '/', -1) AS archive", "length AS n_bytes")
+    return _read_listed(listing, Location(spark, directory).uri(), payloads)
+
+
+def fetch_payloads(captures: DataFrame, index: DataFrame, directory: str) -> DataFrame:
+    """Add the ``payload`` to chosen rows of a capture ``index``, reading only the records needed.
+
+    ``directory`` holds the archive files. A revisit gets the payload of a response in the index
+    with its digest, or null if there is none. Repeated rows are repeated, and other columns stay.
+    """
+    responses = (
+        index.where(F.col("record_type") == "response")
+        .join(lookup_table(captures.select("payload_digest").distinct()), "payload_digest")
+        .groupBy("payload_digest")
+        .agg(F.min(F.struct("archive", "offset", "length")).alias("place"))
+    )
+    wanted = captures.drop("payload").select("payload_digest", F.struct("*").alias("capture"))
+    placed = wanted.join(lookup_table(responses), "payload_digest", "left")
+    uri = Location(captures.sparkSession, directory).uri()
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, held, n_bytes = 0, [], 0
+            for payload in _payloads_at(uri, batch.drop_columns("capture").to_pylist()):
+                held.append(payload)
+                n_bytes += len(payload or b"")
+                if n_bytes >= CHUNK_BYTES or start + len(held) == len(batch):
+                    rows = batch.select(["capture"]).slice(start, len(held))
+                    yield rows.append_column("payload", pa.array(held, pa.binary()))
+                    start, held, n_bytes = start + len(held), [], 0
+
+    in_order = placed.select("capture", "place.*").sortWithinPartitions("archive", "offset")
+    schema = wanted.select("capture", F.lit(None).cast("binary").alias("payload")).schema
+    return in_order.mapInArrow(fetch, schema).select("capture.*", "payload")
+
+
+def parse_record(content: bytes) -> dict | None:
+    """The fields of an uncompressed response or revisit record; None for any other type."""
+    headers, rest = _split_headers(content)
+    record_id, record_type = headers["warc-record-id"], headers["warc-type"]
+    n_bytes = int(headers["content-length"])
+    if len(rest) < n_bytes or rest[n_bytes:].strip():
+        raise ValueError(f"{record_id} does not fill exactly one gzip member")
+    if record_type not in ("response", "revisit"):
+        return None
+    block = rest[:n_bytes]
+    http_headers, payload = _split_headers(block) if block.startswith(b"HTTP/") else ({}, block)
+    stated = _BASE32_SHA1.fullmatch(headers.get("warc-payload-digest", ""))
+    digest = stated and stated[1].upper()
+    if record_type == "response":
+        computed = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        # Crawlers differ on what they hash of a body that came in chunks or was cut off.
+        is_plain = "transfer-encoding" not in http_headers and "warc-truncated" not in headers
+        if is_plain and digest not in (None, computed):
+            raise ValueError(f"the payload of {record_id} does not match its digest")
+        digest, payload_bytes = digest or computed, len(payload)
+    else:
+        length = http_headers.get("content-length", "")
+        payload, payload_bytes = None, int(length) if length.isdecimal() else None
+    url = headers["warc-target-uri"]
+    page_id, refers_to = (headers.get(f"warc-{name}page-id") for name in ("", "refers-to-"))
+    return {
+        "page_id": page_id and int(page_id),
+        "url": url.strip("<>") if content.startswith(b"WARC/1.0") else url,
+        "date": re.sub(r"\.[0-9]+Z$", "Z", headers["warc-date"]),
+        "record_type": record_type,
+        "refers_to": refers_to and int(refers_to),
+        "payload_digest": digest,
+        "payload_bytes": payload_bytes,
+        "payload": payload,
+    }
+
+
+def _read_listed(listing: DataFrame, directory: str, payloads: bool) -> DataFrame:
+    """The records of each ``archive`` of a listing, which must end after its ``n_bytes``."""
     schema = RECORDS if payloads else RECORDS.remove(RECORDS.get_field_index("payload"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             records, n_bytes, end = [], 0, 0
-            for offset, end, content in _members(f"{directory}/{listed['archive']}"):
+            for offset, end, content in _members(directory, listed["archive"]):
                 if record := parse_record(content):
                     place = {"archive": listed["archive"], "offset": offset, "length": end - offset}
                     records.append(record | place)
@@ -127,33 +217,22 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 raise ValueError(f"{listed['archive']} ends after {end} of its bytes")
             yield pa.RecordBatch.from_pylist(records, schema)
 
-    manifest = output.read("manifest")
-    n_tasks = task_count(spark, (manifest.agg(F.sum("n_bytes")).first()[0] or 0) / ARCHIVE_BYTES)
-    return manifest.repartition(n_tasks).mapInArrow(read, from_arrow_schema(schema))
+    n_bytes = listing.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = task_count(listing.sparkSession, n_bytes / ARCHIVE_BYTES)
+    return listing.repartition(n_tasks).mapInArrow(read, from_arrow_schema(schema))
 
 
-def parse_record(content: bytes) -> dict | None:
-    """The fields of an uncompressed response or revisit record; None for any other type."""
-    headers, rest = _split_headers(content)
-    record_type = headers["WARC-Type"]
-    if record_type not in ("response", "revisit"):
-        return None
-    http_headers, payload = _split_headers(rest[: int(headers["Content-Length"])])
-    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_response = record_type == "response"
-    if is_response and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-        raise ValueError(f"the payload of {headers['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (headers.get(f"WARC-{name}Page-ID") for name in ("", "Refers-To-"))
-    return {
-        "page_id": page_id and int(page_id),
-        "url": headers["WARC-Target-URI"],
-        "date": headers["WARC-Date"],
-        "record_type": record_type,
-        "refers_to": refers_to and int(refers_to),
-        "payload_digest": digest,
-        "payload_bytes": len(payload) if is_response else int(http_headers["Content-Length"]),
-        "payload": payload if is_response else None,
-    }
+def _payloads_at(directory: str, places: Iterable[dict]) -> Iterator[bytes | None]:
+    """The payload at each of some sorted places. A record is read once for all that ask for it."""
+    system, path = _file_system(directory)
+    for name, in_archive in groupby(places, itemgetter("archive")):
+        if name is None:
+            yield from (None for _ in in_archive)
+            continue
+        with system.open_input_file(f"{path}/{name}") as archive:
+            for (length, offset), asking in groupby(in_archive, itemgetter("length", "offset")):
+                record = parse_record(zlib.decompress(archive.read_at(length, offset), _GZIP))
+                yield from (record["payload"] for _ in asking)
 
 
 def _capture_record(capture: dict, payload: bytes, digest: bytes, original: dict | None) -> bytes:
@@ -202,10 +281,10 @@ def _write_archive(directory: str, members: Iterable[bytes]) -> dict:
     return {"archive": name, "n_records": n_records, "n_bytes": n_bytes}
 
 
-def _members(uri: str) -> Iterator[tuple[int, int, bytes]]:
+def _members(directory: str, name: str) -> Iterator[tuple[int, int, bytes]]:
     """Where each complete gzip member of a file starts and ends, and its content."""
-    system, path = _file_system(uri)
-    with system.open_input_stream(path, None, CHUNK_BYTES) as stream:
+    system, path = _file_system(directory)
+    with system.open_input_stream(f"{path}/{name}", None, CHUNK_BYTES) as stream:
         start, n_read, parts, inflater = 0, 0, [], zlib.decompressobj(_GZIP)
         while data := stream.read(_READ_BYTES):
             n_read += len(data)
@@ -228,8 +307,11 @@ def _join_headers(first_line: str, headers: dict) -> bytes:
 
 
 def _split_headers(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    """Headers by lower-case name, and the body. Servers fold lines, drop CRs and send any bytes."""
+    head, *body = _END_OF_HEADERS.split(message, maxsplit=1)
+    lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")[1:]
+    fields = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip() for name, _, value in fields}, b"".join(body)
 
 
 def _record_id(*identity: object) -> str:

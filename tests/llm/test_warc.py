@@ -24,6 +24,15 @@ def digest(html: str | None) -> str:
     return base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
 
 
+def crawled(kind: str, url: str, second: str, block: bytes, more: str = "") -> bytes:
+    """A made-up record in the style of another crawler."""
+    head = (
+        f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:test>\r\nWARC-Target-URI:\r\n <{url}>"
+        f"\r\nWARC-Date: 2024-03-01T00:00:{second}Z\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+    )
+    return head.encode() + block + b"\r\n\r\n"
+
+
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     # A made-up page that poses as the end of one record and the start of another.
     posing, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", prose(1, 400_000)
@@ -97,6 +106,58 @@ def test_stray_archives_are_ignored_and_cut_ones_refused(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).count()
 
 
+def test_chosen_captures_get_their_payloads_through_the_index(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 3000)
+    monkeypatch.setattr(warc, "CHUNK_BYTES", 100)
+    rows = [(i, f"http://a.example/{i % 7}", "é" * (i % 5 * 20) or None) for i in range(60)]
+    warc.write_archives(frame(spark, rows, PAGES), str(tmp_path))
+    index = merge_capture_index(warc.read_archives(spark, str(tmp_path), payloads=False))
+    chosen = index.where("page_id >= 3").withColumns({"place": F.lit(1), "capture": F.lit(2)})
+    directory = str(tmp_path / "archives")
+    fetched = warc.fetch_payloads(chosen, index.where("page_id != 1"), directory)
+    assert fetched.columns == [*chosen.columns, "payload"]
+    expected = [(i, None if i % 5 == 1 else (html or "").encode()) for i, _, html in rows[3:]]
+    assert_rows(fetched["page_id", "payload"], expected)
+    assert warc.fetch_payloads(chosen.limit(0), index, directory).isEmpty()
+
+
+def test_the_archives_of_other_crawlers_merge_into_one_history(spark, tmp_path):
+    url, stated = "http://a.example/", f"WARC-Payload-Digest: sha1:{digest('hi')}\r\n"
+    in_chunks = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhi\r\n0\r\n\r\n"
+    files = {
+        "first 100%.warc.gz": [
+            crawled("request", url, "01", b"GET / HTTP/1.1\r\n\r\n"),
+            crawled("response", url, "01.250", b"HTTP/1.0 200 OK\nServer: caf\xe9\nodd\n\nhi"),
+            crawled("response", url, "03", in_chunks, stated),
+        ],
+        "second.warc.gz": [
+            crawled("revisit", url, "02", b"", stated),
+            crawled("response", "ftp://b.example/", "00", b"a\n\nb"),
+        ],
+        "unfinished.warc.gz.open": [crawled("response", url, "04", b"")],
+    }
+    for name, members in files.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, members)))
+    index = merge_capture_index(warc.read_crawl(spark, str(tmp_path)))
+    expected = [
+        (0, 0, url, "2024-03-01T00:00:01Z", digest("hi"), 2),
+        (1, 1, url, "2024-03-01T00:00:02Z", digest("hi"), None),
+        (2, 2, url, "2024-03-01T00:00:03Z", digest("hi"), 12),
+        (3, 0, "ftp://b.example/", "2024-03-01T00:00:00Z", digest("a\n\nb"), 4),
+    ]
+    columns = "position capture_number url date payload_digest payload_bytes".split()
+    assert_rows(index.select(columns), expected)
+
+
+def test_damaged_records_are_refused():
+    # These records are deliberately corrupted.
+    stated = f"WARC-Payload-Digest: sha1:{digest('a page')}\r\n"
+    record = crawled("response", "http://a.example/", "00", b"a page", stated)
+    for damaged in (record * 2, record[:-6], record.replace(b"a page", b"a cage")):
+        with pytest.raises(ValueError):
+            warc.parse_record(damaged)
+
+
 def test_the_report_covers_every_page(spark, sample_dir):
     pages = stored_rows(sample_dir, "pages", "page_id", "html")
     report = archived_captures(spark, sample_dir)
