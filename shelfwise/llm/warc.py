@@ -133,7 +133,7 @@ def read_crawl(spark: SparkSession, directory: str, payloads: bool = True) -> Da
 def fetch_payloads(captures: DataFrame, index: DataFrame, directory: str) -> DataFrame:
     """Add the ``payload`` to chosen rows of a capture ``index``, reading only the records needed.
 
-    ``directory`` holds the archive files. A revisit gets the payload of a response in the index
+    ``directory`` holds the archive files. Each row gets the payload of a response in the index
     with its digest, or null if there is none. Repeated rows are repeated, and other columns stay.
     """
     responses = (

@@ -27,8 +27,9 @@ def digest(html: str | None) -> str:
 def crawled(kind: str, url: str, second: str, block: bytes, more: str = "") -> bytes:
     """A made-up record in the style of another crawler."""
     head = (
-        f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:test>\r\nWARC-Target-URI:\r\n <{url}>"
-        f"\r\nWARC-Date: 2024-03-01T00:00:{second}Z\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+        f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:test>\r\n"
+        f"WARC-Target-URI:\r\n <{url}>\r\nWARC-Date: 2024-03-01T00:00:{second}Z\r\n"
+        f"{more}Content-Length: {len(block)}\r\n\r\n"
     )
     return head.encode() + block + b"\r\n\r\n"
 
