@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import lookup_table
+from shelfwise.llm.documents import skewed_lookup
 from shelfwise.operators.numbering import number_rows
 from shelfwise.operators.skew import task_count
 from shelfwise.shipping import ship_with_tasks
@@ -65,7 +65,7 @@ def merge_capture_index(records: DataFrame) -> DataFrame:
     merged = slices.mapInArrow(_merge_range, runs.schema).drop("tie", "run_place")
     index = number_rows(merged.withColumn("range", F.spark_partition_id()), ["range"])
     firsts = index.groupBy("url_key").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    return index.join(lookup_table(firsts.where("n > 1")), "url_key", "left").select(
+    return skewed_lookup(index, firsts.where("n > 1"), ["url_key"], "number", "left").select(
         F.col("number").alias("position"),
         F.coalesce(F.col("number") - F.col("first"), F.lit(0)).alias("capture_number"),
         *captures.drop("tie").columns,

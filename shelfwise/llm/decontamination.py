@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import KEY_TYPE, keyed_texts, lookup_table, text_of, without
+from shelfwise.llm.documents import (
+    KEY_TYPE,
+    keyed_texts,
+    lookup_table,
+    skewed_lookup,
+    text_of,
+    without,
+)
 from shelfwise.llm.words import (
     AT_PUNCTUATION,
     GramSieve,
@@ -49,10 +56,10 @@ def find_contamination(
     """
     windows = materialize(_windows(benchmark, window_words))
     lengths, occurrences = _search(keyed_texts(docs), windows, window_words)
-    items = lookup_table(windows.select("window", "item_id").distinct())
+    items = windows.select("window", "item_id").distinct()
     covered = F.sequence("start", F.col("start") + F.col("window_words") - 1)
     hits = (
-        occurrences.join(items, "window")
+        skewed_lookup(occurrences, items, ["window"], "key")
         .groupBy("key")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words"),
@@ -74,7 +81,7 @@ def drop_contaminated(
 
 def _search(texts: DataFrame, windows: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
     """Each row's ``n_words``, and the ``start`` of every occurrence of a ``window``."""
-    prefixes = lookup_table(_prefixes(texts, windows))
+    prefixes = materialize(_prefixes(texts, windows))
     reach = window_words - 1
     postings = materialize(_postings(texts, GramSieve(prefixes), reach))
     start, size = F.col("position") - F.col("offset"), F.col("window_words")
@@ -82,7 +89,7 @@ def _search(texts: DataFrame, windows: DataFrame, window_words: int) -> tuple[Da
     found = F.array_join(F.slice(F.split("context", " "), start - context_start + 1, size), " ")
     in_bounds = (size <= F.col("n_words")) & start.between(0, F.col("n_words") - size)
     occurrences = (
-        postings.join(prefixes, "gram")
+        skewed_lookup(postings.where(F.col("gram").isNotNull()), prefixes, ["gram"], "key")
         .where(F.when(in_bounds, found) == F.col("window"))
         .select("key", "window", "window_words", start.alias("start"))
     )

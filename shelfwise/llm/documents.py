@@ -4,16 +4,22 @@ A table of documents has an integer ``doc_id`` and a ``text``. Neither needs to
 so findings are tied to a ``key`` made of both, which only repeated rows share.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.hashing import hash_slot
 from shelfwise.sources.tables import table_path
 from shelfwise.storage.files import Location
 from shelfwise.storage.scratch import materialize
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 MAX_BROADCAST_BYTES = 32 << 20
+# In a shuffled join, a key with more rows than this is hot.
+ROWS_PER_SALT = 50_000
 
+_MAX_HOT_KEYS = 500_000
 _BYTES_PER_BROADCAST_ROW = 64
 _MAX_SPREAD_BYTES = 128 << 20
 
@@ -66,15 +72,55 @@ def rewritten(texts: DataFrame, new_text: str) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Write the smaller side of a join, and have it broadcast if its measured size allows.
 
-    A larger one is joined by a shuffle, in which adaptive execution can split hot keys.
+    A larger one is joined by a shuffle. Where many rows may share a key, use ``skewed_lookup``.
     """
     table = materialize(rows)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_BROADCAST_ROW
-    n_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def skewed_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of ``rows``, any share of which may have one key, to a ``table``.
+
+    A table that is too large to broadcast is joined by key and salt. The rows of a hot key are
+    dealt out by a hash of their column ``spread_by``, and only that key's entries are copied.
+    ``rows`` is then read once more, unless ``counts`` has the ``count`` of every repeated key.
+    """
+    table = materialize(table)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    hot = F.broadcast(_hot_keys(rows.groupBy(*on).count() if counts is None else counts, on))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("hot_key", F.xxhash64(*on)).join(hot, "hot_key", "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    dealt = salted(rows, hash_slot(n_salts, spread_by))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*on, "salt"], how).drop("salt")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not a ``key`` of ``unwanted``, with all their columns."""
     keys = lookup_table(unwanted.select("key").distinct())
     return docs.join(keys, key_of(docs) == keys["key"], "left_anti")
+
+
+def _is_small(table: DataFrame) -> bool:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_BROADCAST_ROW
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each hot key's hash and ``n_salts``. Salts grow so that ``_MAX_HOT_KEYS`` are enough."""
+    frequent = materialize(counts.where(F.col("count") > ROWS_PER_SALT).select(*on, "count"))
+    n_rows = frequent.agg(F.sum("count")).first()[0] or 0
+    n_salts = F.ceil(F.col("count") / max(ROWS_PER_SALT, n_rows / _MAX_HOT_KEYS)).cast("int")
+    return frequent.select(F.xxhash64(*on), n_salts).toDF("hot_key", "n_salts").where("n_salts > 1")

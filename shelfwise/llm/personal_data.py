@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwise.llm.documents import KEY_TYPE, keyed_texts, lookup_table, rewritten
+from shelfwise.llm.documents import KEY_TYPE, keyed_texts, lookup_table, rewritten, skewed_lookup
 from shelfwise.llm.expressions import with_computed
 from shelfwise.llm.identifiers import KINDS, find_mentions
 from shelfwise.llm.spans import in_order, masked
@@ -90,7 +90,7 @@ def discover(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> Data
     state, found, n_found = LoopState(), seeds.limit(0), 0
     for _ in range(settings.rounds):
         trusted = (
-            edges.join(seeds.union(found), "value")
+            skewed_lookup(edges, seeds.union(found), ["value"], "phrase")
             .groupBy(*_PATTERN)
             .agg(
                 F.count("*").alias("n_known"),
@@ -103,7 +103,7 @@ def discover(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> Data
             .where(F.col("confidence") >= settings.min_confidence)
         )
         found = state.advance(
-            edges.join(lookup_table(trusted.select(*_PATTERN, "kind", "confidence")), _PATTERN)
+            skewed_lookup(edges, trusted.select(*_PATTERN, "kind", "confidence"), _PATTERN, "value")
             .groupBy("value")
             .agg(F.min(F.struct(-F.col("confidence"), "kind"))["kind"], F.max("confidence"))
             .toDF(*seeds.columns)
@@ -117,13 +117,13 @@ def discover(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> Data
 def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     texts = keyed_texts(docs)
     mentions = materialize(_mentions(texts))
-    found = lookup_table(discover(texts, mentions, settings))
+    found = discover(texts, mentions, settings)
     seeds = mentions.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
-    discovered = mentions.drop("kind").join(found, "value").withColumn("is_seed", F.lit(False))
+    discovered = skewed_lookup(mentions.drop("kind"), found, ["value"], "key")
     span = F.struct("kind", "start", "end", "confidence", "is_seed")
     spans = (
         seeds.withColumn("is_seed", F.lit(True))
-        .unionByName(discovered)
+        .unionByName(discovered.withColumn("is_seed", F.lit(False)))
         .groupBy("key")
         .agg(in_order(F.collect_set(span), KINDS).alias("spans"))
     )

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hash_slot
-from shelfwise.llm.documents import KEY_TYPE, key_of, keyed_texts, lookup_table, without
+from shelfwise.llm.documents import (
+    KEY_TYPE,
+    key_of,
+    keyed_texts,
+    lookup_table,
+    skewed_lookup,
+    without,
+)
 from shelfwise.llm.words import AT_BLANKS, Words, chunks, words_left
 from shelfwise.operators.graph import connected_components
 from shelfwise.shipping import ship_with_tasks
@@ -137,9 +144,10 @@ def _labelled(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
         .where("n_rows > 1 OR component IS NOT NULL")
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     )
-    firsts = lookup_table(grouped.groupBy("component").agg(F.min("first").alias("first")))
-    labels = lookup_table(grouped.drop("first").join(firsts, "component").drop("component"))
-    return prints.join(labels, "fingerprint", "left").withColumn("first", F.coalesce("first", own))
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    labels = skewed_lookup(grouped.drop("first"), firsts, ["component"], "fingerprint")
+    labelled = skewed_lookup(prints, labels.drop("component"), ["fingerprint"], "key", "left")
+    return labelled.withColumn("first", F.coalesce("first", own))
 
 
 def _simhashes(words: Words, shingle_words: int) -> np.ndarray:
@@ -173,7 +181,8 @@ def _tiled(postings: DataFrame) -> DataFrame:
     """The postings in tiles of bounded size, such that any two of a list share a ``tile``."""
     sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("n_blocks"))
     n_blocks = F.coalesce("n_blocks", F.lit(1)).cast("int")
-    placed = postings.join(lookup_table(sizes.where("n_blocks > 1")), "list", "left").select(
+    sized = skewed_lookup(postings, sizes.where("n_blocks > 1"), ["list"], "fingerprint", "left")
+    placed = sized.select(
         "*",
         hash_slot(n_blocks, "fingerprint").alias("block"),
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),

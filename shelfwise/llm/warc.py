@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfwise.llm.documents import lookup_table
+from shelfwise.llm.documents import skewed_lookup
 from shelfwise.llm.words import CHUNK_BYTES, chunks
 from shelfwise.operators.skew import task_count
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.files import Location
 from shelfwise.storage.outputs import OutputFolder
+from shelfwise.storage.scratch import materialize
 
 # An archive is closed once it has reached this size.
 ARCHIVE_BYTES = 256 << 20
@@ -50,6 +51,7 @@ RECORDS = pa.schema(
     }
 )
 
+_PLACE = ("archive", "offset", "length")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
@@ -91,11 +93,11 @@ def write_archives(
     captures = pages.select(
         capture.alias("capture"), payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest")
     )
-    originals = (
+    repeated = materialize(
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min("capture").alias("original"), F.count("*").alias("n_captures"))
-        .where("n_captures > 1")
+        .agg(F.min("capture").alias("original"), F.count("*").alias("count"))
+        .where("count > 1")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +106,8 @@ def write_archives(
         for first in members:
             yield pa.RecordBatch.from_pylist([_write_archive(directory, chain([first], members))])
 
-    marked = captures.join(lookup_table(originals.drop("n_captures")), "digest", "left")
+    originals = repeated.drop("count")
+    marked = skewed_lookup(captures, originals, ["digest"], "capture", "left", counts=repeated)
     manifest = marked.mapInArrow(write, "archive string, n_records long, n_bytes long")
     return output.write("manifest", manifest)
 
@@ -136,14 +139,16 @@ def fetch_payloads(captures: DataFrame, index: DataFrame, directory: str) -> Dat
     ``directory`` holds the archive files. Each row gets the payload of a response in the index
     with its digest, or null if there is none. Repeated rows are repeated, and other columns stay.
     """
+    digest = ["payload_digest"]
+    stored = index.where(F.col("record_type") == "response").select(*digest, *_PLACE)
     responses = (
-        index.where(F.col("record_type") == "response")
-        .join(lookup_table(captures.select("payload_digest").distinct()), "payload_digest")
-        .groupBy("payload_digest")
-        .agg(F.min(F.struct("archive", "offset", "length")).alias("place"))
+        skewed_lookup(stored, captures.select(*digest).distinct(), digest, "archive")
+        .groupBy(*digest)
+        .agg(F.min(F.struct(*_PLACE)).alias("place"))
     )
-    wanted = captures.drop("payload").select("payload_digest", F.struct("*").alias("capture"))
-    placed = wanted.join(lookup_table(responses), "payload_digest", "left")
+    wanted = captures.drop("payload").select(*digest, F.struct("*").alias("capture"))
+    described = wanted.withColumn("description", F.col("capture").cast("string"))
+    placed = skewed_lookup(described, responses, digest, "description", "left")
     uri = Location(captures.sparkSession, directory).uri()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
