@@ -27,7 +27,7 @@ def refit(cells: DataFrame, fixed: DataFrame, axis: Axis, settings: AlsSettings)
     Cells whose other id has no vector are ignored.
     """
     fixed = fixed.select(axis.across, "vector")
-    return _solve(cells.join(fixed, axis.across), fixed, axis, settings)
+    return _solver(settings)(cells.join(fixed, axis.across), fixed, axis)
 
 
 def starting_vectors(cells: DataFrame, axis: Axis, settings: AlsSettings) -> DataFrame:
@@ -44,7 +44,7 @@ def alternate(
     Vectors that nobody else reads are written only to keep the plan short, and soon removed.
     """
     cells = cells.select(*CELL, "n", "total")
-    users, state = starting_vectors(cells, USERS, settings), LoopState()
+    users, state, solve = starting_vectors(cells, USERS, settings), LoopState(), _solver(settings)
     with (
         repeated_lookup(cells, "user_id") as with_users,
         repeated_lookup(cells, "item_id") as with_items,
@@ -54,10 +54,10 @@ def alternate(
             write = materialize if is_kept else state.advance
             # An implicit step reads the other side's vectors twice.
             is_reread = is_kept or settings.implicit
-            items = _solve(with_users(users), users, ITEMS, settings)
+            items = solve(with_users(users), users, ITEMS)
             if is_reread:
                 items = write(items)
-            users = _solve(with_items(items), items, USERS, settings)
+            users = solve(with_items(items), items, USERS)
             if is_reread or iteration % _ITERATIONS_PER_PLAN == 0:
                 users = write(users)
             if is_kept:
@@ -94,39 +94,55 @@ def refit_changed(
     return ids.join(stack_axes(fresh[USERS], fresh[ITEMS]), ["axis", "id"], "left")
 
 
-def _solve(rows: DataFrame, fixed: DataFrame, axis: Axis, settings: AlsSettings) -> DataFrame:
-    """Sum and solve the normal equations of cells that carry the other side's ``vector``."""
+def _solver(settings: AlsSettings) -> Callable[[DataFrame, DataFrame, Axis], DataFrame]:
+    """A function that sums and solves the normal equations of cells joined to fixed vectors.
+
+    Its expressions are built once, for all steps of a loop.
+    """
     size = settings.n_factors
-    upper = np.triu_indices(size)
-    background = np.zeros(len(upper[0]))
     weight, target = "n", "total"
     if settings.implicit:
-        # The empty cells add the same matrix for every id (Hu, Koren and Volinsky, ICDM 2008).
-        background += [value or 0.0 for value in fixed.agg(_outer_sums("1", size)).first()[0]]
         weight, target = f"{settings.confidence}d * n", f"{1 + settings.confidence}d * n"
+    upper = list(zip(*np.triu_indices(size)))
+    # Nothing here is ever null, and saying so spares the generated code a test for every term.
+    factors = [f"coalesce(double(vector[{i}]), 0d) AS v{i}" for i in range(size)]
+    weights = [f"coalesce(double({weight}), 0d) AS weight", f"coalesce({target}, 0d) AS target"]
+    sums = _sums(
+        *(f"weight * v{i} * v{j}" for i, j in upper), *(f"target * v{i}" for i in range(size)), "n"
+    )
+    explicit = _solution(sums, 0.0, settings)
+
+    def solve(rows: DataFrame, fixed: DataFrame, axis: Axis) -> DataFrame:
+        vector = explicit
+        if settings.implicit:
+            # Empty cells add the same matrix for every id (Hu, Koren and Volinsky, ICDM 2008).
+            gram = fixed.selectExpr(*factors).agg(_sums(*(f"v{i} * v{j}" for i, j in upper)))
+            vector = _solution(sums, [value or 0.0 for value in gram.first()[0]], settings)
+        return rows.selectExpr(axis.id, "n", *weights, *factors).groupBy(axis.id).agg(vector)
+
+    return solve
+
+
+def _solution(sums: Column, background: float | list[float], settings: AlsSettings) -> Column:
+    """The ``vector`` for an array of a matrix's upper triangle, its right-hand side and a count."""
+    size, penalty = settings.n_factors, settings.penalty
+    rows, columns = np.triu_indices(size)
 
     @F.arrow_udf("array<float>")
-    def solution(outer: pa.Array, moments: pa.Array, ridge: pa.Array) -> pa.Array:
-        systems = np.empty((len(ridge), size, size))
-        halves = outer.flatten().to_numpy().reshape(-1, len(background)) + background
-        systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = halves
-        systems += ridge.to_numpy()[:, None, None] * np.eye(size)
-        vectors = np.linalg.solve(systems, moments.flatten().to_numpy().reshape(-1, size, 1))
+    def solution(equations: pa.Array) -> pa.Array:
+        values = equations.flatten().to_numpy().reshape(-1, len(rows) + size + 1)
+        halves, moments, n = np.split(values, [len(rows), -1], axis=1)
+        systems = np.empty((len(values), size, size))
+        systems[:, rows, columns] = systems[:, columns, rows] = halves + background
+        systems += penalty * n[:, :, None] * np.eye(size)
+        vectors = np.linalg.solve(systems, moments[:, :, None])
         offsets = np.arange(0, vectors.size + 1, size)
         return pa.ListArray.from_arrays(offsets, vectors.ravel().astype(np.float32))
 
-    moments = ", ".join(f"sum({target} * vector[{i}])" for i in range(size))
-    vector = solution(
-        _outer_sums(weight, size), F.expr(f"array({moments})"), F.sum("n") * settings.penalty
-    )
-    return rows.groupBy(axis.id).agg(vector.alias("vector"))
+    return solution(sums).alias("vector")
 
 
-def _outer_sums(weight: str, size: int) -> Column:
-    """Aggregates the upper triangle of the weighted outer products of ``vector``, row by row."""
-    sums = (
-        f"sum({weight} * double(vector[{i}]) * vector[{j}])"
-        for i in range(size)
-        for j in range(i, size)
-    )
-    return F.expr(f"array({', '.join(sums)})")
+def _sums(*terms: str) -> Column:
+    """Aggregates each term to its sum, all in one array."""
+    sums = ", ".join(f"sum({term})" for term in terms)
+    return F.expr(f"array({sums})")
