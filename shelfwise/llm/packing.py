@@ -3,6 +3,10 @@
 Each source is a queue of tokens, and windows are filled by deficit round-robin over the queues.
 The deficits before any window can be worked out directly, so every partition takes up the one
 global schedule exactly where its documents stand. Token ids are cut where they lie.
+
+Small sources take one turn together, and divide it by further round-robins of two groups each, down
+to the single source. A document carries only the splits above its own source, so any number of
+sources keep their proportions and no process holds them all.
 """
 
 from collections import Counter
@@ -16,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import lookup_table, text_of
+from shelfwise.functions.hashing import hash_slot
+from shelfwise.llm.documents import lookup_table, skewed_lookup, text_of
 from shelfwise.llm.tokenizing import Encoder, as_binary
 from shelfwise.llm.words import chunks
 from shelfwise.shipping import broadcast_with_code, ship_with_tasks
@@ -24,9 +29,10 @@ from shelfwise.storage.scratch import materialize
 
 WINDOW_TOKENS = 4096
 END_ID = 2
-# Smaller sources share one queue. That bounds the queues, and keeps their turns from being tiny.
+# Smaller sources take their turns inside a pool. That bounds the queues that every task holds.
 MIN_OWN_QUEUE_SHARE = 1 / 64
 
+_SUM_BUCKETS = 4096
 _TOKENS = "doc_id long, source string, run int, run_offset long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long,"
@@ -88,6 +94,33 @@ class DeficitRoundRobin:
             if (start := start + length) == n_tokens:
                 return
 
+    def cut_pooled(
+        self, turn: int, position: int, n_tokens: int, splits: Sequence[Sequence[int]]
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """Like ``cut``, at a place in a source that ``splits`` lead to from the queue of the pool.
+
+        A split has the tokens of the source's group, those of both groups, and 1 if the group goes
+        second. Both start with half a token of credit, so neither strays further from its share.
+        """
+        steps = [(own, both, (both - second) // 2, second) for own, both, second in splits]
+        start = 0
+        while start < n_tokens:
+            needed = position + start + 1
+            for own, both, credit, _ in reversed(steps):
+                needed = -((credit - needed * both) // own)
+            window = self._window_of(turn, needed - 1)
+            served, deficits = [0] * (turn + 1), [0] * (turn + 1)
+            self.serve(window * self.window_tokens, served, deficits)
+            room, taken = self.serve(self.window_tokens, served, deficits)
+            first, stop, offset = served[turn] - taken, served[turn], self.window_tokens - room
+            for own, both, credit, second in steps:
+                room = stop - first
+                first, stop = (first * own + credit) // both, (stop * own + credit) // both
+                offset += second * (room - (stop - first))
+            length = min(stop - position, n_tokens) - start
+            yield start, length, window, offset + position + start - first
+            start += length
+
     def _window_of(self, turn: int, position: int) -> int:
         """The window of a queue's token, from the least room in all that gets it served."""
         room = -(-(position + 1) * self._rivals[turn] // self.queues[turn].weight)
@@ -108,7 +141,7 @@ def pack_documents(
 
     ``shares`` are the target proportions of some values of ``source``; the other sources divide
     what is left by their size. No token is dropped or repeated: when a source runs dry, the others
-    take its room. A queue keeps the order of its rows in ``docs``, so shuffle these beforehand.
+    take its room. A source keeps the order of its rows in ``docs``, so shuffle these beforehand.
 
     A piece has its ``doc_id``, ``source`` and ``doc_tokens``, its ``start`` and ``length`` in the
     document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned
@@ -128,7 +161,11 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "ids"):
             places = zip(*(chunk[name].to_pylist() for name in ("turn", "position", "doc_tokens")))
-            pieces = [(row, *piece) for row, at in enumerate(places) for piece in schedule.cut(*at)]
+            pieces = [
+                (row, *piece)
+                for row, (at, splits) in enumerate(zip(places, chunk["splits"].to_pylist()))
+                for piece in (schedule.cut_pooled(*at, splits) if splits else schedule.cut(*at))
+            ]
             rows, *numbers = np.array(pieces).T
             ids = np.frombuffer(b"".join(chunk["ids"].to_pylist()), id_type).astype("<u4")
             result = chunk.select(["doc_id", "source", "doc_tokens"]).take(rows)
@@ -204,25 +241,61 @@ def _queues(runs: DataFrame, shares: dict[str, float]) -> list[Queue]:
 
 
 def _run_starts(runs: DataFrame, queues: Sequence[Queue]) -> DataFrame:
-    """The ``turn`` of each run's queue, and the ``run_start`` in it.
+    """Each run's ``run_start`` in its source, the ``turn`` of its queue, and any ``splits``."""
+    sources = [queue.source for queue in queues]
+    named = F.array_position(F.lit(sources).cast("array<string>"), F.col("source")) - 1
+    shared_turn = sources.index(None) if None in sources else None
+    starts = runs.select(
+        "source",
+        "run",
+        F.when(named >= 0, named).otherwise(shared_turn).alias("turn"),
+        _tokens_before("run", "source").alias("run_start"),
+    )
+    if shared_turn is None:
+        return starts.withColumn("splits", F.lit(None).cast("array<array<long>>"))
+    pooled = runs.where(named < 0).groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
+    return starts.join(_splits(pooled, queues[shared_turn].n_tokens), "source", "left")
 
-    The sums run first over the sources of a partition and then over the partitions, so no window
-    holds all runs, even where every document has a source of its own.
+
+def _splits(pooled: DataFrame, n_pooled: int) -> DataFrame:
+    """The ``splits`` from the pool down to each of its sources, unless it has only one.
+
+    The sources are laid end to end, and divided by the bits of their middle token's place. That
+    about halves the tokens at each split, so the deficits above a source fade instead of adding up.
     """
+    bits = F.explode(F.sequence(F.lit(0), F.lit(n_pooled.bit_length() - 1))).alias("bit")
+    members = (
+        materialize(_middles(pooled))
+        .select("*", bits)
+        # A source is alone in any group that spans at most half of its tokens.
+        .where("shiftright(n_tokens, bit + 2) = 0")
+        .withColumn("group", F.expr("shiftright(middle, bit + 1)"))
+        .withColumn("second", F.expr("shiftright(middle, bit) & 1"))
+    )
+    groups = (
+        members.groupBy("bit", "group")
+        .agg(F.expr("sum(n_tokens) AS n_both"), F.expr("sum(n_tokens * second) AS n_second"))
+        .where("0 < n_second AND n_second < n_both")
+    )
+    split = F.expr("array(if(second = 1, n_second, n_both - n_second), n_both, second)")
+    top_down = F.sort_array(F.collect_list(F.struct("bit", split.alias("split"))), asc=False)
+    divided = skewed_lookup(members, groups, ["bit", "group"], "source")
+    return divided.groupBy("source").agg(top_down["split"].alias("splits"))
 
-    def tokens_before(order: str, *within: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy(order)
-        return F.sum("n_tokens").over(so_far) - F.col("n_tokens")
 
-    sources = [queue.source for queue in queues]
-    named = F.array_position(F.lit(sources).cast("array<string>"), F.col("source")) - 1
-    shared_turn = sources.index(None) if None in sources else None
-    runs = runs.withColumn("turn", F.when(named >= 0, named).otherwise(shared_turn))
-    partitions = (
-        runs.groupBy("turn", "run")
+def _middles(sizes: DataFrame) -> DataFrame:
+    """Each source's ``middle`` among all their tokens. Sums run by bucket, so no task holds all."""
+    bucketed = sizes.withColumn("bucket", hash_slot(_SUM_BUCKETS, "source"))
+    buckets = (
+        bucketed.groupBy("bucket")
         .agg(F.sum("n_tokens").alias("n_tokens"))
-        .select("turn", "run", tokens_before("run", "turn").alias("before"))
+        .select("bucket", _tokens_before("bucket").alias("before"))
     )
-    start = F.col("before") + tokens_before("source", "turn", "run")
-    placed = runs.join(partitions, ["turn", "run"])
-    return placed.select("source", "run", "turn", start.alias("run_start"))
+    middle = F.col("before") + _tokens_before("source", "bucket") + F.shiftright("n_tokens", 1)
+    placed = bucketed.join(F.broadcast(buckets), "bucket")
+    return placed.select("source", "n_tokens", middle.alias("middle"))
+
+
+def _tokens_before(order: str, *within: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(order)
+    return F.sum("n_tokens").over(so_far) - F.col("n_tokens")

@@ -115,6 +115,28 @@ def test_every_window_keeps_the_target_mix_across_partitions(spark, monkeypatch)
     assert mix.web[dry + 1] == pytest.approx(100 * 0.3 / 0.445, abs=1)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "max_broadcast_bytes"),
+    [([150] + [3] * 100, 1 << 20), ([2] * 70, 1 << 20), ([90, 40] + [1, 1, 1, 2, 9] * 40, 0)],
+    ids=["hot_and_small", "all_small", "uneven_and_shuffled"],
+)
+def test_every_small_source_keeps_its_share(spark, monkeypatch, sizes, max_broadcast_bytes):
+    monkeypatch.setattr(document_tools, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    sources = [f"site{i}" for i, n_documents in enumerate(sizes) for _ in range(n_documents)]
+    rows = [(i, prose(i, 30), source) for i, source in enumerate(sources)]
+    pieces = table_of(pack_documents(documents(spark, rows, ", source string"), window_tokens=300))
+    assert_full_windows(pieces, 300)
+    served = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum()
+    owed = np.outer(served.sum(axis=1), served.iloc[-1] / pieces.length.sum())
+    worst = float((served - owed).abs().max(axis=None))
+    assert worst < 2
+    rebuilt = defaultdict(list)
+    for piece in pieces.sort_values(["sequence_id", "offset"]).itertuples():
+        assert piece.start == len(rebuilt[piece.doc_id])
+        rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert rebuilt == dict(enumerate(token_ids([text for _, text, _ in rows])))
+
+
 @pytest.mark.parametrize(("n_words", "last_size"), [(10, 8), (11, 4)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, n_words, last_size):
     pieces = pack_documents(documents(spark, [(1, "a " * n_words)]), window_tokens=8)
