@@ -1,6 +1,8 @@
 """The built-in catalog of licence texts and one-line notices, by SPDX identifier."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -123,6 +125,8 @@ FULL_TEXTS = {
     "Apache-2.0": _APACHE_HEADER,
     "MPL-2.0": _MOZILLA_HEADER,
 }
+# Where copies of a long licence may stop: what follows is advice, and no part of the terms.
+_TERMS_END = re.compile(r"END OF TERMS AND CONDITIONS|(?=For more information, please refer to)")
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
@@ -131,6 +135,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
     for license_id, text in FULL_TEXTS.items():
         for title, claim in product(("", f"{license_id} License"), ("", "All rights reserved.")):
             yield license_id, f"{title}\n{claim}\n{text}"
+    yield from _long_texts()
     yield from _gnu_headers()
     for license_id, names in _names():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
@@ -138,6 +143,15 @@ def known_texts() -> Iterator[tuple[str, str]]:
             yield license_id, f"{subject}{verb} under {name}."
 
 
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The licences in ``license_texts``, each with and without what follows its terms."""
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=str):
+        text = file.read_text(encoding="utf-8")
+        ends = {end for match in _TERMS_END.finditer(text) for end in match.span()}
+        for end in sorted({*ends, len(text)}):
+            yield file.name.removesuffix(".txt"), text[:end]
+
+
 def _gnu_headers() -> Iterator[tuple[str, str]]:
     endings = ["", *(_GNU_COPY + address for address in _GNU_ADDRESSES)]
     for family in ("GPL", "LGPL", "AGPL"):

@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from importlib.resources import files
 
 from shelfwise.llm.known_licenses import FULL_TEXTS, RESERVED, known_texts
 from shelfwise.llm.licenses import find_licenses
@@ -62,6 +63,24 @@ def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
     assert_rows(find_licenses(documents(spark, list(enumerate(texts)) * 3)), expected * 3)
 
 
+def test_long_licences_are_found_by_their_entire_text(spark):
+    def text_of(license_id: str) -> str:
+        return (files("shelfwise.llm") / "license_texts" / f"{license_id}.txt").read_text("utf-8")
+
+    names = "Apache-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 Unlicense".split()
+    names += ["CC0-1.0", "CC-BY-3.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"]
+    cases = [(text_of(name), [name], "text") for name in names]
+    # The surroundings are made up, and the last wording is deliberately altered.
+    cases += [
+        (text_of("Apache-2.0").partition("APPENDIX")[0], ["Apache-2.0"], "text"),
+        (text_of("CC0-1.0").upper().replace("\n", "\r\n"), ["CC0-1.0"], "text"),
+        (f"{prose(1, 70)}\n\n{text_of('LGPL-3.0')}\n\n{prose(2, 9)}", ["LGPL-3.0"], "paragraph"),
+        (text_of("LGPL-3.0").replace("You may convey", "You may not convey"), [], None),
+    ]
+    docs = documents(spark, [(i, text) for i, (text, _, _) in enumerate(cases)])
+    assert_rows(find_licenses(docs), [(i, *outcome) for i, (_, *outcome) in enumerate(cases)])
+
+
 def test_every_known_text_has_only_its_own_licence(spark):
     known = list(enumerate(known_texts()))
     found = find_licenses(documents(spark, [(i, text) for i, (_, text) in known]))
