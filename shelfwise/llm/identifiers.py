@@ -81,3 +81,17 @@ def find_mentions(text: str) -> list[Mention]:
         and _MARK.search(match[0])
         and taken.find(1, *match.span()) < 0
     ]
+
+
+def find_plain_tokens(text: str) -> list[Mention]:
+    """The words and short numbers outside all of ``find_mentions``, whose shape tells nothing."""
+    taken = bytearray(len(text))
+    for _, start, end in find_mentions(text):
+        taken[start:end] = b"\1" * (end - start)
+    spans = map(re.Match.span, _CANDIDATE.finditer(text))
+    return [Mention(None, *span) for span in spans if taken.find(1, *span) < 0]
+
+
+def token_values(text: str) -> set[str]:
+    """The distinct tokens of any shape, in lower case."""
+    return set(map(str.lower, _CANDIDATE.findall(text)))

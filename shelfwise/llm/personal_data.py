@@ -5,13 +5,18 @@ mention are its patterns, and patterns and distinct identifiers form a graph. In
 pattern is scored by the known identifiers that it leads to, and the trusted patterns pass their
 confidence on to the unknown ones, which may in turn vouch for new patterns (Agichtein and Gravano,
 "Snowball", 2000).
+
+Patterns are also applied to the text itself. Whatever fills their slot joins the graph, unless its
+counts in the corpus show it to be an ordinary word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,14 +24,15 @@ from pyspark.sql.types import StructType
 
 from shelfwise.llm.documents import KEY_TYPE, keyed_texts, lookup_table, rewritten, skewed_lookup
 from shelfwise.llm.expressions import with_computed
-from shelfwise.llm.identifiers import KINDS, find_mentions
+from shelfwise.llm.identifiers import KINDS, Mention, find_mentions, find_plain_tokens, token_values
 from shelfwise.llm.spans import in_order, masked
-from shelfwise.llm.words import AT_PUNCTUATION, Words, chunks, count_grams, gram_hashes
-from shelfwise.shipping import ship_with_tasks
+from shelfwise.llm.words import AT_PUNCTUATION, GramSieve, Words, chunks, count_grams, gram_hashes
+from shelfwise.shipping import broadcast_with_code, ship_with_tasks
 from shelfwise.storage.scratch import LoopState, materialize
 
 PATTERN_WORDS = 3
 
+_BATCH_ROWS = 10_000
 _CONTEXT_CHARS = 100
 _MENTIONS = (
     f"key {KEY_TYPE}, kind string, start int, end int, value string,"
@@ -45,12 +51,17 @@ class Bootstrap:
     in the corpus: these identifiers, every ordinary word, the unknown candidates at
     ``unknown_weight`` each, and one more as a prior. An identifier counts once however often it is
     copied. ``rounds`` bounds the steps from a seed, against drifting off to other things.
+
+    A plain word or short number is a candidate if ``min_slot_share`` of its occurrences fill
+    promising patterns: those that would be trusted if ordinary words weighed ``unknown_weight``.
+    Only patterns of emails count for a word without digits, since the other kinds are numbers.
     """
 
     min_known: int = 3
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
     rounds: int = 4
+    min_slot_share: float = 0.25
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -75,33 +86,32 @@ def redact_personal_data(
     return rewritten(redacted, "redacted")
 
 
-def discover(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Each new ``value`` that fills a trusted pattern, with its ``kind`` and ``confidence``."""
-    contexts = mentions.select("value", F.inline("patterns"))
-    edges = materialize(contexts.groupBy("value", *_PATTERN).count())
-    patterns = materialize(_pattern_counts(texts, edges, settings.min_known))
+def discover(
+    texts: DataFrame, shaped: DataFrame, settings: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
+    """Each new ``value`` that fills a trusted pattern, with its ``kind`` and ``confidence``.
+
+    The second table has the ``shaped`` mentions and those that the patterns have added.
+    """
     seeds = materialize(
-        mentions.where(F.col("kind").isNotNull())
+        shaped.where(F.col("kind").isNotNull())
         .groupBy("value")
         .agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
     )
-    n_unknown = F.col("n_values") - F.col("n_known")
-    n_fillers = F.col("n_known") + settings.unknown_weight * n_unknown + F.col("n_ordinary") + 1
-    state, found, n_found = LoopState(), seeds.limit(0), 0
+    edges, patterns = _graph(texts, shaped, settings)
+    mentions, applied = shaped, None
+    state, found, n_found, n_applied = LoopState(), seeds.limit(0), 0, 0
     for _ in range(settings.rounds):
-        trusted = (
-            skewed_lookup(edges, seeds.union(found), ["value"], "phrase")
-            .groupBy(*_PATTERN)
-            .agg(
-                F.count("*").alias("n_known"),
-                F.sum("confidence").alias("support"),
-                F.mode("kind", deterministic=True).alias("kind"),
-            )
-            .join(patterns, _PATTERN)
-            .withColumn("confidence", F.round(F.col("support") / n_fillers, 6))
-            .where(F.col("n_known") >= settings.min_known)
-            .where(F.col("confidence") >= settings.min_confidence)
-        )
+        scored = materialize(_scored(edges, patterns, seeds.union(found), settings))
+        promising = scored.select(*_PATTERN, "kind")
+        applied = promising if applied is None else applied.union(promising).distinct()
+        if n_applied < (n_applied := applied.count()):
+            plain = _plain_candidates(texts, applied, settings.min_slot_share)
+            if not plain.isEmpty():
+                mentions = shaped.unionByName(materialize(_occurrences(texts, plain)))
+                edges, patterns = _graph(texts, mentions, settings)
+                scored = _scored(edges, patterns, seeds.union(found), settings)
+        trusted = scored.where(F.col("confidence") >= settings.min_confidence)
         found = state.advance(
             skewed_lookup(edges, trusted.select(*_PATTERN, "kind", "confidence"), _PATTERN, "value")
             .groupBy("value")
@@ -111,13 +121,98 @@ def discover(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> Data
         )
         if n_found == (n_found := found.count()):
             break
-    return found
+    return found, mentions
+
+
+def _graph(
+    texts: DataFrame, mentions: DataFrame, settings: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
+    """The edges between values and patterns, and the counts of the patterns."""
+    contexts = mentions.select("value", F.inline("patterns"))
+    edges = materialize(contexts.groupBy("value", *_PATTERN).count())
+    return edges, materialize(_pattern_counts(texts, edges, settings.min_known))
+
+
+def _scored(
+    edges: DataFrame, patterns: DataFrame, known: DataFrame, settings: Bootstrap
+) -> DataFrame:
+    """The ``kind`` and ``confidence`` of the promising patterns, which include all trusted ones."""
+    n_unknown = F.col("n_values") - F.col("n_known")
+    n_fillers = F.col("n_known") + settings.unknown_weight * n_unknown
+    confidence, at_best = (
+        F.round(F.col("support") / (n_fillers + weight * F.col("n_ordinary") + 1), 6)
+        for weight in (1, min(1, settings.unknown_weight))
+    )
+    return (
+        skewed_lookup(edges, known, ["value"], "phrase")
+        .groupBy(*_PATTERN)
+        .agg(
+            F.count("*").alias("n_known"),
+            F.sum("confidence").alias("support"),
+            F.mode("kind", deterministic=True).alias("kind"),
+        )
+        .join(patterns, _PATTERN)
+        .where((F.col("n_known") >= settings.min_known) & (at_best >= settings.min_confidence))
+        .select(*_PATTERN, "kind", confidence.alias("confidence"))
+    )
+
+
+def _plain_candidates(texts: DataFrame, patterns: DataFrame, min_share: float) -> DataFrame:
+    """Each plain ``value`` with ``min_share`` of its occurrences in slots of the patterns."""
+    fillers = materialize(_fillers(texts, patterns))
+    if fillers.isEmpty():
+        return fillers.select("value")
+    counts = _occurrences(texts, fillers, with_patterns=False).groupBy("value").count()
+    is_bound = F.col("n_slots") >= min_share * F.col("count")
+    return materialize(fillers.join(counts, "value").where(is_bound).select("value"))
+
+
+def _fillers(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each plain ``value`` beside one of the patterns, and the ``n_slots`` that it fills."""
+    sieve = broadcast_with_code(texts.sparkSession, GramSieve(_with_grams(patterns)))
+
+    def near_patterns(chunk: pa.Array) -> Iterator[list[Mention]]:
+        words, has_phrase = Words(chunk, AT_PUNCTUATION), np.zeros(len(chunk), bool)
+        for first, _ in sieve.value.sift(words):
+            has_phrase[np.searchsorted(words.bounds, first, "right") - 1] = True
+        for text, is_hit in zip(chunk, has_phrase):
+            yield find_plain_tokens(text.as_py()) if is_hit else []
+
+    # The number tells apart the mentions of repeated rows, which all count.
+    tokens = _scan(texts, near_patterns).withColumn("mention", F.monotonically_increasing_id())
+    contexts = tokens.select("mention", "value", F.inline("patterns"))
+    return (
+        skewed_lookup(contexts, patterns, _PATTERN, "mention")
+        .where((F.col("kind") == "email") | F.col("value").rlike(r"\p{Nd}"))
+        .groupBy("value")
+        .agg(F.count_distinct("mention").alias("n_slots"))
+    )
+
+
+def _occurrences(texts: DataFrame, values: DataFrame, with_patterns: bool = True) -> DataFrame:
+    """The mentions of some plain values anywhere in the corpus."""
+    gram = F.arrow_udf(_value_hashes, "long")("value").alias("gram")
+    wanted = GramSieve(values.select(gram, F.lit(1).alias("gram_words")))
+    sieve = broadcast_with_code(texts.sparkSession, wanted)
+
+    def sifted(chunk: pa.Array) -> Iterator[list[Mention]]:
+        strings = chunk.to_pylist()
+        tokens = list(map(token_values, strings))
+        distinct = list(set().union(*tokens))
+        hashes = _value_hashes(pa.array(distinct, pa.string())).to_numpy()
+        likely = set(compress(distinct, sieve.value.may_hold(hashes)))
+        for text, own in zip(strings, tokens):
+            plain = [] if likely.isdisjoint(own) else find_plain_tokens(text)
+            yield [token for token in plain if text[token.start : token.end].lower() in likely]
+
+    mentions = _scan(texts, sifted, with_patterns)
+    return skewed_lookup(mentions, values.select("value"), ["value"], "key")
 
 
 def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     texts = keyed_texts(docs)
-    mentions = materialize(_mentions(texts))
-    found = discover(texts, mentions, settings)
+    shaped = materialize(_scan(texts, lambda chunk: map(find_mentions, chunk.to_pylist())))
+    found, mentions = discover(texts, shaped, settings)
     seeds = mentions.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
     discovered = skewed_lookup(mentions.drop("kind"), found, ["value"], "key")
     span = F.struct("kind", "start", "end", "confidence", "is_seed")
@@ -131,18 +226,25 @@ def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """Every seed and candidate, with its lower-cased ``value`` and its ``patterns``."""
+def _scan(
+    texts: DataFrame,
+    find: Callable[[pa.Array], Iterable[list[Mention]]],
+    with_patterns: bool = True,
+) -> DataFrame:
+    """What ``find`` gives for each text, with its lower-cased ``value`` and its ``patterns``."""
     schema = to_arrow_schema(StructType.fromDDL(_MENTIONS))
+    patterns = _patterns if with_patterns else lambda *_: []
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            rows = [
-                (key, kind, start, end, text[start:end].lower(), _patterns(text, start, end))
-                for key, text in zip(chunk["key"].to_pylist(), chunk["text"].to_pylist())
-                for kind, start, end in find_mentions(text)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+            keys, strings = chunk["key"].to_pylist(), chunk["text"].to_pylist()
+            rows = (
+                (key, kind, start, end, text[start:end].lower(), patterns(text, start, end))
+                for key, text, mentions in zip(keys, strings, find(chunk["text"]))
+                for kind, start, end in mentions
+            )
+            while part := list(islice(rows, _BATCH_ROWS)):
+                yield pa.RecordBatch.from_struct_array(pa.array(part, pa.struct(schema)))
 
     return texts.select("key", "text").mapInArrow(scan, _MENTIONS)
 
@@ -163,14 +265,23 @@ def _pattern_counts(texts: DataFrame, edges: DataFrame, min_values: int) -> Data
         edges.groupBy(*_PATTERN)
         .agg(F.count("*").alias("n_values"), F.sum("count").alias("n_mentions"))
         .where(F.col("n_values") >= min_values)
-        .withColumn("gram_words", F.size(F.split("phrase", " ")))
     )
-    hashed = materialize(frequent.withColumn("gram", F.arrow_udf(_phrase_hashes, "long")("phrase")))
+    hashed = _with_grams(frequent)
     n_ordinary = F.greatest(F.col("n_occurrences") - F.col("n_mentions"), F.lit(0))
     counted = hashed.join(count_grams(texts, hashed), "gram", "left")
     return counted.select(*_PATTERN, "n_values", n_ordinary.alias("n_ordinary"))
 
 
+def _with_grams(patterns: DataFrame) -> DataFrame:
+    sized = patterns.withColumn("gram_words", F.size(F.split("phrase", " ")))
+    return materialize(sized.withColumn("gram", F.arrow_udf(_phrase_hashes, "long")("phrase")))
+
+
+def _value_hashes(values: pa.Array) -> pa.Array:
+    hashes = map(xxhash.xxh3_64_intdigest, values.cast(pa.large_binary()).to_pylist())
+    return pa.array(np.fromiter(hashes, np.uint64).view(np.int64))
+
+
 def _phrase_hashes(phrases: pa.Array) -> pa.Array:
     words = Words(phrases, AT_PUNCTUATION)
     word_hashes = words.hashes()

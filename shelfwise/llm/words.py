@@ -119,6 +119,10 @@ class GramSieve:
             first = first[self._has(grams[first] >> 32)]
             yield first, grams[first]
 
+    def may_hold(self, grams: np.ndarray) -> np.ndarray:
+        """Which of some signed hashes may be wanted."""
+        return self._has(grams) & self._has(grams >> 32)
+
     def _has(self, halves: np.ndarray) -> np.ndarray:
         return (self._slots[(halves >> 6) & (len(self._slots) - 1)] >> (halves & 63)) & 1 == 1
 

@@ -84,6 +84,17 @@ def test_patterns_and_identifiers_teach_each_other(spark):
     assert discovered(spark, texts) == first_round | {("phone", "(0113) 496-0000")}
 
 
+def test_slots_are_filled_by_any_shape_but_not_by_ordinary_words(spark):
+    handles = [f"jane{letter}doe" for letter in "abcdefghijklmnö"]
+    texts = [f"write to user{i}@mail.example.org" for i in range(30)]
+    texts += [f"call me on +44 20 7946 {i:04}" for i in range(20)]
+    texts += [f"{phrase} {handle}" for handle in handles for phrase in ("write to", "ping")]
+    texts += ["call me on 81234", "ping bob", "met “JANEÖDOE”", "room 54321", "write to them"]
+    texts += ["tell them"] * 9
+    first_round = {("email", handle) for handle in [*handles, "JANEÖDOE"]} | {("phone", "81234")}
+    assert discovered(spark, texts) == first_round | {("email", "bob")}
+
+
 def test_common_words_and_copies_earn_no_trust(spark):
     texts = [f"the user{i}@mail.example.org" for i in range(20)] + ["the cat, the dog"] * 30
     texts += ["write to one@mail.example.org"] * 50 + ["the ISO-9001", "write to PO-12345"]
