@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import side_by_side
-from shelfwise.functions.numeric import sum_or_zero
-from shelfwise.functions.vectors import dot
 from shelfwise.operators.evaluation import error_measures, with_all_labels
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
-from shelfwise.operators.least_squares import alternate, refit, starting_vectors
+from shelfwise.operators.least_squares import alternate, refit, starting_vectors, trace
 from shelfwise.operators.matrix import CELL, ITEMS, TEST, TRAIN, USERS, to_cells
+from shelfwise.operators.skew import restrict
 from shelfwise.storage.scratch import materialize
 
 
@@ -29,8 +29,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
     if cells.isEmpty():
         users, items = (starting_vectors(cells, axis, settings) for axis in (USERS, ITEMS))
         return FactorModel(users, items, settings)
-    [model] = alternate(cells, settings)
-    return model
+    return alternate(cells, settings)
 
 
 def fold_in_users(model: FactorModel, cells: DataFrame) -> FactorModel:
@@ -49,29 +48,30 @@ def split_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
 def learning_curve(cells: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """The loss and both errors after each ``iteration`` of training on split cells."""
-    size, is_train = settings.n_factors, F.col("split") == TRAIN
-    stages = enumerate(alternate(cells.where(is_train), settings, keep_history=True), start=1)
+    penalty, is_train = settings.penalty, F.col("split") == TRAIN
+
+    def measure(some: dict[str, np.ndarray], u: np.ndarray, v: np.ndarray) -> np.ndarray:
+        n, guess = some["count"], (u * v).sum(axis=1)
+        error = np.maximum(some["squares"] - guess * (2 * some["total"] - n * guess), 0.0)
+        ridge = penalty * n * (u * u + v * v).sum(axis=1)
+        train, test = some["is_train"], ~some["is_train"]
+        terms = n[train], n[test], error[train], error[test], ridge[train]
+        return np.array([values.sum() for values in terms], float)
+
+    train, test = cells.where(is_train), cells.where(~is_train)
+    for axis in (USERS, ITEMS):
+        test = restrict(test, train, axis.id)
+    stages = trace(train.unionByName(materialize(test)), is_train, settings, measure)
     history = reduce(
         DataFrame.unionByName,
-        [model.factors().withColumn("iteration", F.lit(iteration)) for iteration, model in stages],
+        [sums.withColumn("iteration", F.lit(number)) for number, sums in enumerate(stages, 1)],
     )
-    models = FactorModel.from_factors(history, settings)
-    fitted = (
-        cells.join(models.users.withColumnRenamed("vector", "u"), "user_id")
-        .join(models.items.withColumnRenamed("vector", "v"), ["item_id", "iteration"])
-        .withColumn("guess", dot("u", "v", size))
-        .withColumn("error", F.expr("greatest(squares - guess * (2 * total - n * guess), 0d)"))
-    )
-    ridge = settings.penalty * F.col("n") * (dot("u", "u", size) + dot("v", "v", size))
-    sides = {TRAIN: is_train, TEST: ~is_train}
-    rows = {name: F.sum(F.when(side, F.col("n"))) for name, side in sides.items()}
-    curve = fitted.groupBy("iteration").agg(
-        *[rows[name].alias(f"n_{name}") for name in sides],
-        sum_or_zero(F.when(is_train, F.col("error") + ridge)).alias("loss"),
-        *[
-            F.sqrt(F.sum(F.when(side, F.col("error"))) / rows[name]).alias(f"{name}_rmse")
-            for name, side in sides.items()
-        ],
+    curve = history.groupBy("iteration").agg(
+        F.expr("bigint(sum(sums[0])) AS n_train"),
+        F.expr("bigint(sum(sums[1])) AS n_test"),
+        F.expr("sum(sums[2] + sums[4]) AS loss"),
+        F.expr("sqrt(try_divide(sum(sums[2]), sum(sums[0]))) AS train_rmse"),
+        F.expr("sqrt(try_divide(sum(sums[3]), sum(sums[1]))) AS test_rmse"),
     )
     return with_all_labels(curve, iteration=range(1, settings.iterations + 1)).fillna(0.0, ["loss"])
 

@@ -1,8 +1,9 @@
-"""Refitting one side of a factorization against the other, as a join and an aggregation.
+"""Refitting one side of a factorization against the other.
 
-An id's normal equations are sums over its cells, so they are aggregated before the shuffle like any
-other sum. ``pyspark.ml`` would keep all ratings of an id in one task, repeats included, take its
-start from the number of blocks, and offer neither warm starts nor a view of every iteration.
+An id's normal equations are sums over its cells. A single step is a join and an aggregation; a
+whole training first groups the cells into blocks, so that its steps shuffle only vectors.
+``pyspark.ml`` would keep all ratings of an id in one task, repeats included, take its start from
+the number of blocks, and offer neither warm starts nor a view of every iteration.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import seeded_vector
+from shelfwise.operators.factor_blocks import Blocks, Measure, Solve, in_blocks
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
 from shelfwise.operators.matrix import CELL, ITEMS, USERS, Axis, on_both_axes, stack_axes
-from shelfwise.operators.skew import repeated_lookup
 from shelfwise.storage.scratch import LoopState, materialize
 
 _ITERATIONS_PER_PLAN = 2
@@ -27,7 +28,12 @@ def refit(cells: DataFrame, fixed: DataFrame, axis: Axis, settings: AlsSettings)
     Cells whose other id has no vector are ignored.
     """
     fixed = fixed.select(axis.across, "vector")
-    return _solver(settings)(cells.join(fixed, axis.across), fixed, axis)
+    size = settings.n_factors
+    upper = (f"weight * v{i} * v{j}" for i, j in zip(*np.triu_indices(size)))
+    sums = _sums(*upper, *(f"target * v{i}" for i in range(size)), "n")
+    solve = _solver(settings, _gram(fixed, size) if settings.implicit else 0.0)
+    rows = _weighted(cells, settings).join(fixed, axis.across).selectExpr("*", *_factors(size))
+    return rows.groupBy(axis.id).agg(_solution(sums, solve, size))
 
 
 def starting_vectors(cells: DataFrame, axis: Axis, settings: AlsSettings) -> DataFrame:
@@ -36,32 +42,53 @@ def starting_vectors(cells: DataFrame, axis: Axis, settings: AlsSettings) -> Dat
     return cells.select(axis.id).distinct().withColumn("vector", vector)
 
 
-def alternate(
-    cells: DataFrame, settings: AlsSettings, keep_history: bool = False
-) -> Iterator[FactorModel]:
-    """Train by refitting books and users in turn. Yields the last model, or all of the history.
+def alternate(cells: DataFrame, settings: AlsSettings) -> FactorModel:
+    """Train by refitting books and users in turn.
 
     Vectors that nobody else reads are written only to keep the plan short, and soon removed.
     """
-    cells = cells.select(*CELL, "n", "total")
-    users, state, solve = starting_vectors(cells, USERS, settings), LoopState(), _solver(settings)
-    with (
-        repeated_lookup(cells, "user_id") as with_users,
-        repeated_lookup(cells, "item_id") as with_items,
-    ):
+    state = LoopState()
+    with in_blocks(_weighted(cells, settings), settings.n_factors) as (users, items):
+        start, last = users.seeded(settings.seed), {}
+        messages, solve = users.send(start), _solver_against(users, start, settings)
         for iteration in range(1, settings.iterations + 1):
-            is_kept = keep_history or iteration == settings.iterations
-            write = materialize if is_kept else state.advance
-            # An implicit step reads the other side's vectors twice.
-            is_reread = is_kept or settings.implicit
-            items = solve(with_users(users), users, ITEMS)
-            if is_reread:
-                items = write(items)
-            users = solve(with_items(items), items, USERS)
-            if is_reread or iteration % _ITERATIONS_PER_PLAN == 0:
-                users = write(users)
-            if is_kept:
-                yield FactorModel(users, items, settings)
+            is_last = iteration == settings.iterations
+            ends_plan = iteration % _ITERATIONS_PER_PLAN == 0
+            for side in (items, users):
+                # An implicit step reads the other side's vectors twice.
+                if is_last or settings.implicit or (ends_plan and side is users):
+                    solved = state.advance(side.refit(messages, solve))
+                    messages, solve = side.send(solved), _solver_against(side, solved, settings)
+                    if is_last:
+                        last[side.axis] = materialize(side.vectors(solved))
+                else:
+                    messages = side.refit_and_send(messages, solve)
+    return FactorModel(last[USERS], last[ITEMS], settings)
+
+
+def trace(
+    cells: DataFrame, is_train: Column, settings: AlsSettings, measure: Measure
+) -> Iterator[DataFrame]:
+    """Train on some cells; after each iteration, yield partial ``sums`` of a measure over all.
+
+    Every id needs a train cell. ``measure`` gets ``is_train``, ``count``, ``total`` and ``squares``
+    of some cells, the vectors of their users, and those of their books.
+    """
+    details = is_train.alias("is_train"), F.col("n").alias("count"), "total", "squares"
+    silent = {name: F.expr(f"if(is_train, {name}, 0)") for name in ("n", "weight", "target")}
+    weighted, state = _weighted(cells, settings, *details).withColumns(silent), LoopState()
+    with in_blocks(weighted, settings.n_factors) as (users, items):
+        solved = users.seeded(settings.seed)
+        for _ in range(settings.iterations):
+            messages, solve = users.send(solved), _solver_against(users, solved, settings)
+            if settings.implicit:
+                solved = state.advance(items.refit(messages, solve))
+                messages, solve = items.send(solved), _solver_against(items, solved, settings)
+            else:
+                messages = items.refit_and_send(messages, solve)
+            written = state.advance(users.refit_and_sum(messages, solve, measure))
+            solved = written.where(F.isnull("sums")).drop("sums")
+            yield materialize(written.select("sums").dropna())
 
 
 def refit_changed(
@@ -94,50 +121,55 @@ def refit_changed(
     return ids.join(stack_axes(fresh[USERS], fresh[ITEMS]), ["axis", "id"], "left")
 
 
-def _solver(settings: AlsSettings) -> Callable[[DataFrame, DataFrame, Axis], DataFrame]:
-    """A function that sums and solves the normal equations of cells joined to fixed vectors.
-
-    Its expressions are built once, for all steps of a loop.
-    """
-    size = settings.n_factors
+def _weighted(cells: DataFrame, settings: AlsSettings, *details: Column | str) -> DataFrame:
+    """The cells with their ``n``, and the ``weight`` and ``target`` of their equations."""
     weight, target = "n", "total"
     if settings.implicit:
         weight, target = f"{settings.confidence}d * n", f"{1 + settings.confidence}d * n"
-    upper = list(zip(*np.triu_indices(size)))
+    terms = f"coalesce({weight}, 0) AS weight", f"coalesce({target}, 0d) AS target"
+    return cells.select(*CELL, "n", *map(F.expr, terms), *details)
+
+
+def _factors(size: int) -> list[str]:
     # Nothing here is ever null, and saying so spares the generated code a test for every term.
-    factors = [f"coalesce(double(vector[{i}]), 0d) AS v{i}" for i in range(size)]
-    weights = [f"coalesce(double({weight}), 0d) AS weight", f"coalesce({target}, 0d) AS target"]
-    sums = _sums(
-        *(f"weight * v{i} * v{j}" for i, j in upper), *(f"target * v{i}" for i in range(size)), "n"
-    )
-    explicit = _solution(sums, 0.0, settings)
-
-    def solve(rows: DataFrame, fixed: DataFrame, axis: Axis) -> DataFrame:
-        vector = explicit
-        if settings.implicit:
-            # Empty cells add the same matrix for every id (Hu, Koren and Volinsky, ICDM 2008).
-            gram = fixed.selectExpr(*factors).agg(_sums(*(f"v{i} * v{j}" for i, j in upper)))
-            vector = _solution(sums, [value or 0.0 for value in gram.first()[0]], settings)
-        return rows.selectExpr(axis.id, "n", *weights, *factors).groupBy(axis.id).agg(vector)
+    return [f"coalesce(double(vector[{i}]), 0d) AS v{i}" for i in range(size)]
 
-    return solve
+
+def _gram(fixed: DataFrame, size: int) -> list[float]:
+    """The matrix that empty cells add for every id (Hu, Koren and Volinsky, ICDM 2008)."""
+    sums = _sums(*(f"v{i} * v{j}" for i, j in zip(*np.triu_indices(size))))
+    return [value or 0.0 for value in fixed.selectExpr(*_factors(size)).agg(sums).first()[0]]
 
 
-def _solution(sums: Column, background: float | list[float], settings: AlsSettings) -> Column:
-    """The ``vector`` for an array of a matrix's upper triangle, its right-hand side and a count."""
+def _solver_against(side: Blocks, solved: DataFrame, settings: AlsSettings) -> Solve:
+    """The solver for the other axis, given the packed vectors of one."""
+    if not settings.implicit:
+        return _solver(settings)
+    return _solver(settings, _gram(side.vectors(solved), settings.n_factors))
+
+
+def _solver(settings: AlsSettings, background: float | list[float] = 0.0) -> Solve:
+    """A function that solves rows of a matrix's upper triangle, its right-hand side and a count."""
     size, penalty = settings.n_factors, settings.penalty
     rows, columns = np.triu_indices(size)
 
+    def solve(equations: np.ndarray) -> np.ndarray:
+        halves, moments, n = np.split(equations, [len(rows), -1], axis=1)
+        systems = np.empty((len(equations), size, size))
+        systems[:, rows, columns] = systems[:, columns, rows] = halves + background
+        systems += penalty * np.maximum(n, 1)[:, :, None] * np.eye(size)
+        return np.linalg.solve(systems, moments[:, :, None])[:, :, 0].astype(np.float32)
+
+    return solve
+
+
+def _solution(sums: Column, solve: Solve, size: int) -> Column:
+    """The ``vector`` that solves an array of summed equations."""
+
     @F.arrow_udf("array<float>")
     def solution(equations: pa.Array) -> pa.Array:
-        values = equations.flatten().to_numpy().reshape(-1, len(rows) + size + 1)
-        halves, moments, n = np.split(values, [len(rows), -1], axis=1)
-        systems = np.empty((len(values), size, size))
-        systems[:, rows, columns] = systems[:, columns, rows] = halves + background
-        systems += penalty * n[:, :, None] * np.eye(size)
-        vectors = np.linalg.solve(systems, moments[:, :, None])
-        offsets = np.arange(0, vectors.size + 1, size)
-        return pa.ListArray.from_arrays(offsets, vectors.ravel().astype(np.float32))
+        vectors = solve(equations.flatten().to_numpy().reshape(-1, (size + 1) * (size + 2) // 2))
+        return pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, size), vectors.ravel())
 
     return solution(sums).alias("vector")
 

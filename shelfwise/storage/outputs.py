@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwise.storage.files import Location
-from shelfwise.storage.scratch import scratch_scope
+from shelfwise.storage.scratch import releasing_shuffles, scratch_scope
 
 _FINISHED = "_FINISHED"
 _ATTEMPTS = "_attempts"
@@ -51,7 +51,8 @@ class OutputFolder:
         if target.exists():
             raise FileExistsError(f"{target.path} is in the way and will not be overwritten")
         attempt = self.root / f"{self._attempts}/{uuid.uuid4().hex}"
-        rows.write.save(attempt.path, file_format)
+        with releasing_shuffles(rows.sparkSession):
+            rows.write.save(attempt.path, file_format)
         (attempt / _file_count_marker(attempt.names())).touch()
         attempt.move_to(target)
         log.info("wrote %s", target.path)

@@ -1,11 +1,14 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts the lineage, survives the loss of any executor, and tells Spark its true
-size, so that joins against it are broadcast only when it really is small.
+size, so that joins against it are broadcast only when it really is small. The shuffle files
+behind it are released as soon as it is written.
 """
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class _OwnFolder(Location):
@@ -33,6 +37,8 @@ class _OwnFolder(Location):
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -58,6 +64,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write inside the block when that write ends.
+
+    Otherwise they pile up until the driver happens to collect garbage. A session that has made
+    its own choice keeps it.
+    """
+    with _writers_lock:
+        is_ours = spark in _writers or spark.conf.get(CLEANUP_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(CLEANUP_SETTING, "true")
+            _writers[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _writers_lock:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(CLEANUP_SETTING)
+
+
 class LoopState:
     """Materializes the successive states of an iteration and keeps only the newest on disk."""
 
@@ -77,7 +106,9 @@ class LoopState:
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     # Dictionary pages can hide a hundred million rows in a file small enough to be broadcast.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    writer = rows.write.option("parquet.enable.dictionary", "false")
+    with releasing_shuffles(rows.sparkSession):
+        writer.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
