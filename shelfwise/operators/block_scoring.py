@@ -5,12 +5,13 @@ hundred times more paths than ratings, and nearly all end up outside the top lis
 joining them out, grouping them and sorting them, this module
 
 1. counts each owner's paths,
-2. hashes the owners into blocks with a bounded number of paths, first dividing the candidates of
-   an owner who has too many among several *shards*,
+2. hashes the owners into blocks with a bounded number of paths, keeping those together who share
+   their longest list, and dividing the candidates of an owner who has too many among *shards*,
 3. sends each block the neighbor lists it needs, every list once however many owners use it, and
 4. sums and ranks inside the block, which emits only the top rows.
 
-Rows, blocks and tasks all stay bounded whatever the skew.
+Rows, blocks and tasks all stay bounded whatever the skew. So do the copies of lists on disk,
+because the blocks are scored in waves, and a wave's copies are gone before the next are made.
 """
 
 import math
@@ -26,22 +27,30 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hash_slot
-from shelfwise.functions.numeric import DECIMALS, power_of_two_floor
-from shelfwise.operators.packed_lists import pack, unpack
+from shelfwise.functions.numeric import DECIMALS, power_of_two_floor, sum_or_zero
+from shelfwise.operators.ordered_keys import OrderedKeys
+from shelfwise.operators.packed_lists import cut, pack, unpack
 from shelfwise.operators.ranking import best_n
-from shelfwise.operators.skew import lookup, task_count, tiled_join
+from shelfwise.operators.skew import in_passes, task_count, tiled_join
 from shelfwise.shipping import ship_with_tasks
-from shelfwise.storage.scratch import materialize
+from shelfwise.storage.scratch import materialize, releasing_shuffles
 
-# A block takes up to about 150 bytes of worker memory per path.
+# Worker memory: about 100 bytes per path of the shard being summed, and 30 per path of a block.
 PATHS_PER_SHARD = 1_000_000
 PATHS_PER_BLOCK = 3_000_000
+BLOCKS_PER_WAVE = 512
 # One task copies a list to at most about this many blocks.
 COPIES_PER_TILE = 128
 
 # A block's owners are scored a few at a time, so that their paths fit a processor's cache.
 _PATHS_AT_A_TIME = 30_000
 _PACKED_ROWS_PER_TASK = 20_000
+_BLOCKS_PER_TASK = 4
+# A step, a ban or a result takes as much room in a block as this many paths.
+_PATHS_PER_ROW = 4
+# Candidates are counted down from here, so that the ones that win ties come first.
+_HIGHEST = 2**31 - 1
+_LIST = ["via", "model", "piece"]
 
 ship_with_tasks(__name__)
 
@@ -64,163 +73,222 @@ def top_weighted_means(
 
     Returns ``owner``, ``candidate``, one score per model under the model's name (null if it has
     no path), their mean as ``score``, ``n_paths`` and ``rank``. Ties go to the bytewise higher
-    candidate.
+    candidate. Candidates are strings or, which saves a join of the second steps, ``OrderedKeys``.
     """
-    steps = _stack([paths.first for paths in models.values()], "owner")
-    steps = steps.withColumn("banned", F.lit(None).cast("string"))
+    seconds = [_numbers(paths.second, "candidate") for paths in models.values()]
+    keys = None
+    if dict(seconds[0].dtypes)["candidate"] != "int":
+        keys = OrderedKeys(reduce(DataFrame.union, [rows.select("candidate") for rows in seconds]))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return _count_down(keys.encode(rows, "candidate") if keys else rows)
+
+    def packed(entries: DataFrame) -> DataFrame:
+        with releasing_shuffles(entries.sparkSession):
+            n_entries = entries.count()
+        return in_passes(entries, "via", n_entries, lambda rows, tasks: pack(numbered(rows), tasks))
+
+    lists = _stack([packed(entries) for entries in seconds])
+    steps = _stack([_numbers(paths.first, "owner") for paths in models.values()])
+    steps = steps.withColumn("banned", F.lit(None).cast("int"))
     if exclude is not None:
-        bans = exclude.selectExpr("owner", "candidate AS banned")
+        bans = materialize(keys.encode(exclude, "candidate")) if keys else exclude
+        bans = _count_down(bans).selectExpr("owner", "candidate AS banned")
         steps = steps.unionByName(bans, allowMissingColumns=True)
-    entries = _stack([paths.second for paths in models.values()], "candidate")
-    lists = materialize(pack(entries))
-    owners = _count_paths(steps, lists)
-    paths_by_shards = dict(owners.groupBy("shards").sum("paths").collect())
-    unsharded = {1: paths_by_shards.pop(1, 0)}
-    if not paths_by_shards:
-        return _score_blocks(steps, lists, unsharded, list(models), n)
-
-    heavy = materialize(owners.where(F.col("shards") > 1).select("owner", "shards"))
-    light = _score_blocks(steps.join(heavy, "owner", "anti"), lists, unsharded, list(models), n)
-    pieces = _cut_into_shards(materialize(steps.join(heavy, "owner")), entries)
-    by_shard = _score_blocks(*pieces, paths_by_shards, list(models), n)
-    return light.unionByName(best_n(by_shard, ["owner"], "score", "candidate", n))
-
-
-def _stack(steps: Sequence[DataFrame], end: str) -> DataFrame:
-    """The steps of all models in one table. A prefix keeps several models' ``via`` values apart."""
+
+    owners = materialize(_count_paths(steps, lists, n))
+    light, heavy = owners.where(F.col("shards") == 1), owners.where(F.col("shards") > 1)
+    top = _score_waves(*_group_owners(steps, light), lists, list(models), n)
+    if room_by_shards := dict(heavy.groupBy("shards").sum("room").collect()):
+        own = materialize(steps.join(materialize(heavy.select("owner", "shards")), "owner"))
+        own, pieces = _cut_into_shards(own.drop("piece"), lists.drop("piece"))
+        by_shard = _score_waves(*_spread_shards(own, room_by_shards), pieces, list(models), n)
+        top = top.unionByName(best_n(by_shard, ["owner"], "score", "candidate", n))
+    return keys.decode(top, "candidate") if keys else top
+
+
+def _numbers(step: DataFrame, end: str) -> DataFrame:
+    return step.selectExpr(end, "via", "double(total) AS total", "double(weight) AS weight")
+
+
+def _count_down(rows: DataFrame) -> DataFrame:
+    """Reverse the order of the candidates. Doing so twice restores them."""
+    return rows.withColumn("candidate", _HIGHEST - F.col("candidate"))
+
+
+def _stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """The steps or lists of all models in one table. An uncut list is the ``piece`` 1."""
     labelled = [
-        step.selectExpr(
-            end,
-            f"concat('{model}:', via) AS via" if len(steps) > 1 else "via",
-            f"{model} AS model",
-            "double(total) AS total",
-            "double(weight) AS weight",
-        )
-        for model, step in enumerate(steps)
+        table.withColumns({"model": F.lit(model), "piece": F.lit(1)})
+        for model, table in enumerate(tables)
     ]
     return reduce(DataFrame.unionByName, labelled)
 
 
-def _count_paths(steps: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each owner's ``paths`` and ``shards``.
+def _count_paths(steps: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """For each owner with a path, their ``longest`` list, ``shards`` and ``room`` in blocks.
 
-    Each step or ban takes room in a block too, and counts as one path. The numbers of shards
-    are powers of two, so there are at most 31 of them and few ways in which a list has to be cut.
+    A list is named by its size in the upper 32 bits and a hash below. The numbers of shards are
+    powers of two, so there are at most 31 of them and few ways in which a list has to be cut.
     """
-    onward = steps.join(lists, "via").select("owner", "size")
-    loads = onward.union(steps.select("owner", F.lit(1)))
-    owners = loads.groupBy("owner").agg(F.sum("size").alias("paths"))
-    needed = F.ceil(F.col("paths") / PATHS_PER_SHARD)
-    return owners.withColumn("shards", power_of_two_floor(2 * needed - 1).cast("int"))
+    sizes = materialize(lists.groupBy("via", "model").agg(F.sum("size").alias("size")))
+    name = f"shiftleft(least(size, {_HIGHEST}), 32) + pmod(xxhash64(via, model), {2**32})"
+    needed = F.ceil((F.col("paths") + F.col("rows")) / PATHS_PER_SHARD)
+    rows = f"least(rows * shards, rows + paths) + least({n} * bigint(shards), paths)"
+    return (
+        steps.join(sizes, ["via", "model"])
+        .selectExpr("owner", "size", f"{name} AS list")
+        .unionByName(steps.select("owner"), allowMissingColumns=True)
+        .groupBy("owner")
+        .agg(
+            F.sum("size").alias("paths"),
+            F.max("list").alias("longest"),
+            F.count_if(F.isnull("list")).alias("rows"),
+        )
+        .where(F.col("paths") > 0)
+        .withColumn("shards", power_of_two_floor(2 * needed - 1).cast("int"))
+        .selectExpr("owner", "longest", "shards", f"paths + {_PATHS_PER_ROW} * ({rows}) AS room")
+    )
 
 
-def _cut_into_shards(steps: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut the lists that the steps lead to by ``shard``, and make one step for each piece.
+def _group_owners(steps: DataFrame, owners: DataFrame) -> tuple[DataFrame, int]:
+    """Give the steps of unsharded owners their ``block``, and count the blocks.
 
-    A piece is a list of its own, named ``<shard>/<shards>/<via>``.
+    Owners with the same longest list share one copy of it, in groups that fill part of a block.
     """
-    needed = lookup(entries, steps.select("via", "shards").distinct(), ["via"])
-    name = F.concat_ws("/", hash_slot(F.col("shards"), "candidate"), "shards", "via")
-    lists = materialize(pack(needed.withColumn("via", name)))
-    pieces = (
-        lists.selectExpr("via AS piece", "split(via, '/', 3) AS parts")
-        .selectExpr("piece", "int(parts[0]) AS shard", "int(parts[1]) AS shards", "parts[2] AS via")
-        .distinct()
-    )
-    onward = steps.where(F.isnull("banned")).join(materialize(pieces), ["via", "shards"])
-    bans = steps.where(F.isnotnull("banned"))
-    bans = bans.withColumn("shard", hash_slot(F.col("shards"), "banned"))
-    return onward.withColumn("via", F.col("piece")).drop("piece").unionByName(bans), lists
+    size = F.shiftright("longest", 32)
+    parts = F.ceil(F.col("rest") / F.greatest(size, F.lit(PATHS_PER_BLOCK / 8)))
+    groups = owners.groupBy("longest").agg(F.sum(F.col("room") - size).alias("rest"))
+    groups = materialize(groups.withColumn("parts", parts))
+    [room] = groups.agg(sum_or_zero(F.col("rest") + F.col("parts") * size)).first()
+    n_blocks = _block_count(steps, room)
+    block = hash_slot(n_blocks, "longest", hash_slot(F.col("parts"), "owner"))
+    placed = owners.join(groups, "longest").select("owner", block.alias("block"))
+    return steps.join(placed, "owner"), n_blocks
+
+
+def _cut_into_shards(steps: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the lists that the steps lead to by ``shard``, and make one step for each piece."""
+    wanted = materialize(steps.select("via", "model", "shards").dropna().distinct())
+    lists = materialize(cut(_copy(lists, wanted, ["via", "model"])))
+    shards = power_of_two_floor(F.col("piece")).cast("int").alias("shards")
+    pieces = materialize(lists.select(*_LIST).distinct().select("*", shards))
+    onward = steps.join(pieces, ["via", "model", "shards"])
+    onward = onward.withColumn("shard", F.expr("piece - shards"))
+    bans = steps.where(F.isnotnull("banned")).withColumn("shard", F.expr("banned % shards"))
+    return onward.unionByName(bans, allowMissingColumns=True), lists
+
+
+def _spread_shards(steps: DataFrame, room_by_shards: Mapping[int, int]) -> tuple[DataFrame, int]:
+    """Give each step its ``block``, and count the blocks. An owner's shards never share one."""
+    all_room = sum(room_by_shards.values())
+    wanted, block, n_blocks = _block_count(steps, all_room), F.lit(None), 0
+    for shards, room in room_by_shards.items():
+        slots = math.ceil(wanted * room / all_room / shards)
+        own = n_blocks + hash_slot(slots, "owner") * shards + F.col("shard")
+        block = F.when(F.col("shards") == shards, own).otherwise(block)
+        n_blocks += slots * shards
+    return steps.withColumn("block", block).drop("shards", "shard"), n_blocks
+
+
+def _block_count(steps: DataFrame, room: int) -> int:
+    wanted = math.ceil(room / PATHS_PER_BLOCK)
+    return max(wanted, task_count(steps.sparkSession, wanted))
+
+
+def _copy(lists: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return tiled_join(requests, lists, keys, COPIES_PER_TILE, _PACKED_ROWS_PER_TASK)
+
+
+def _score_waves(
+    steps: DataFrame, n_blocks: int, lists: DataFrame, models: Sequence[str], n: int
+) -> DataFrame:
+    """The best candidates of each owner in each of their shards, written wave by wave."""
+    steps, waves = materialize(steps), []
+    width = math.ceil(n_blocks / math.ceil(n_blocks / BLOCKS_PER_WAVE))
+    for first in range(0, n_blocks, width):
+        own = steps.withColumn("block", F.col("block") - first)
+        own = own.where(F.col("block").between(0, width - 1))
+        waves.append(materialize(_score_blocks(own, width, lists, models, n)))
+    return _count_down(reduce(DataFrame.union, waves))
 
 
 def _score_blocks(
-    steps: DataFrame,
-    lists: DataFrame,
-    paths_by_shards: Mapping[int, int],
-    models: Sequence[str],
-    n: int,
+    steps: DataFrame, n_blocks: int, lists: DataFrame, models: Sequence[str], n: int
 ) -> DataFrame:
-    """The best candidates of each owner in each of their shards."""
-    steps, n_blocks = _assign_blocks(steps, paths_by_shards)
-    tasks = task_count(steps.sparkSession, n_blocks)
-    requests = steps.selectExpr("via", "block AS asked_by").dropna().distinct()
+    tasks = task_count(steps.sparkSession, n_blocks / _BLOCKS_PER_TASK)
+    requests = steps.selectExpr(*_LIST, "block AS asked_by").dropna().distinct()
     if n_blocks > COPIES_PER_TILE:
-        copies = tiled_join(
-            materialize(requests), lists, ["via"], COPIES_PER_TILE, _PACKED_ROWS_PER_TASK
-        )
+        copies = _copy(lists, materialize(requests), _LIST)
     else:
-        spread = lists.repartition(task_count(steps.sparkSession), "via")
-        copies = spread.join(requests.hint("shuffle_hash"), "via")
+        spread = lists.repartition(tasks, *_LIST)
+        copies = spread.join(requests.hint("shuffle_hash"), _LIST)
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(tasks, "block").groupBy("block")
 
-    scores = "".join(f"{name} double, " for name in models)
+    owner, scores = dict(steps.dtypes)["owner"], "".join(f"{name} double, " for name in models)
     return (
         by_block(steps)
         .cogroup(by_block(copies.withColumnRenamed("asked_by", "block")))
         .applyInArrow(
-            lambda own, shared: _Block(own, shared, models).best(n),
-            f"owner string, candidate string, {scores}score double, n_paths int, rank int",
+            lambda own, shared: _Block(own, shared, models, n).best(),
+            f"owner {owner}, candidate int, {scores}score double, n_paths int, rank int",
         )
     )
 
 
-def _assign_blocks(steps: DataFrame, paths_by_shards: Mapping[int, int]) -> tuple[DataFrame, int]:
-    """Give each step its ``block``, and count the blocks. An owner's shards never share one."""
-    all_paths = max(1, sum(paths_by_shards.values()))
-    wanted = math.ceil(all_paths / PATHS_PER_BLOCK)
-    wanted = max(wanted, task_count(steps.sparkSession, wanted))
-    if 1 in paths_by_shards:
-        return steps.withColumn("block", hash_slot(wanted, "owner")), wanted
-    block, n_blocks = F.lit(None), 0
-    for shards, paths in paths_by_shards.items():
-        slots = math.ceil(wanted * paths / all_paths / shards)
-        own = n_blocks + hash_slot(slots, "owner") * shards + F.col("shard")
-        block = F.when(F.col("shards") == shards, own).otherwise(block)
-        n_blocks += slots * shards
-    return steps.withColumn("block", block).drop("shards", "shard"), n_blocks
-
-
 class _Block:
-    """The steps and lists of one block, with owners and candidates numbered from the highest id.
+    """The steps and lists of one block, with its owners numbered.
 
-    A pair of owner and candidate is the integer ``owner * width + candidate``, so sorting pairs
+    A pair of owner and candidate is the integer ``owner << 32 | candidate``, so sorting pairs
     groups them by owner and puts each owner's candidates in tie-break order.
     """
 
-    def __init__(self, steps: pa.Table, lists: pa.Table, models: Sequence[str]):
-        self.models = models
-        lists = lists.sort_by("via")
-        ids, self.entries = unpack(lists)
-        self.candidates, self.candidate_of_entry = _descending_codes(ids)
-        self.width = max(1, len(self.candidates))
-
-        bans = steps.filter(steps["banned"].is_valid())
-        steps = steps.filter(pc.is_in(steps["via"], lists["via"]))
-        steps = steps.sort_by([("owner", "descending")])
-        self.owners, self.owner_of_step = _descending_codes(steps["owner"].combine_chunks())
-        self.steps = {name: steps[name].to_numpy() for name in ("model", "total", "weight")}
-        banned = _positions(bans["banned"], self.candidates)
-        banned_pairs = _positions(bans["owner"], self.owners) * self.width + banned
-        self.banned = np.sort(banned_pairs[banned >= 0])
+    def __init__(self, steps: pa.Table, lists: pa.Table, models: Sequence[str], n: int):
+        self.models, self.n = models, n
+        vias = lists["via"].unique()
 
-        # The rows of one list are adjacent now, and so are its entries.
-        sizes, first_row = lists["size"].to_numpy(), _positions(steps["via"], lists["via"])
-        self.first_entry = (np.cumsum(sizes) - sizes)[first_row]
-        whole_sizes = np.bincount(_positions(lists["via"], lists["via"]), sizes)
-        self.fan_out = whole_sizes[first_row].astype(np.int64)
+        def names(rows: pa.Table) -> np.ndarray:
+            model, piece = (rows[name].fill_null(0).to_numpy() for name in ("model", "piece"))
+            return (_positions(rows["via"], vias) * len(models) + model) << 32 | piece
+
+        lists = lists.take(np.lexsort([lists["first"].to_numpy(), names(lists)]))
+        self.candidate, self.place, self.numbers = unpack(lists)
 
-    def best(self, n: int) -> pa.Table:
+        self.owners = steps["owner"].unique()
+        owner, banned = _positions(steps["owner"], self.owners), steps["banned"].fill_null(-1)
+        is_ban = banned.to_numpy() >= 0
+        self.banned = np.sort((owner << 32 | banned.to_numpy())[is_ban])
+        self.n_banned = np.bincount(owner[is_ban], minlength=len(self.owners))
+
+        # The rows of one list are adjacent now, and so are its entries.
+        ends = np.append(0, np.cumsum(lists["size"].to_numpy()))
+        offered, asked = names(lists), names(steps)
+        start, stop = (ends[np.searchsorted(offered, asked, side)] for side in ("left", "right"))
+        order = np.lexsort([stop - start, owner])
+        order = order[(start < stop)[order]]
+        self.owner_of_step, self.first_entry = owner[order], start[order]
+        self.fan_out = (stop - start)[order]
+        steps = steps.select(["model", "total", "weight"]).take(order)
+        self.steps = {name: steps[name].to_numpy() for name in steps.column_names}
+
+        total, weight = self.numbers["total"], self.numbers["weight"]
+        is_plain = (total == weight) & (weight > 1e-9) & (weight < 1e9)
+        self.special = np.flatnonzero(~is_plain[self.place])
+        self.is_probed = self._worth_probing()
+
+    def best(self) -> pa.Table:
         """The ``n`` best candidates of every owner."""
-        paths_so_far = np.cumsum(np.bincount(self.owner_of_step, self.fan_out))
+        walked = np.where(self.is_probed, self.n + self._in_list(self.special), self.fan_out)
+        paths_so_far = np.cumsum(np.bincount(self.owner_of_step, walked))
         batches = _runs(paths_so_far[self.owner_of_step] // _PATHS_AT_A_TIME)
-        found = [self._best_of(np.arange(start, stop), n) for start, stop in batches]
+        found = [self._best_of(np.arange(start, stop)) for start, stop in batches]
         pairs, means, n_paths, score, rank = (np.concatenate(part, -1) for part in zip(*found))
         return pa.table(
             {
-                "owner": self.owners.take(pairs // self.width),
-                "candidate": self.candidates.take(pairs % self.width),
+                "owner": self.owners.take(pairs >> 32),
+                "candidate": (pairs & _HIGHEST).astype(np.int32),
                 **{
                     name: pa.array(_rounded(means[index]), mask=n_paths[index] == 0)
                     for index, name in enumerate(self.models)
@@ -231,13 +299,60 @@ class _Block:
             }
         )
 
-    def _best_of(self, steps: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
-        """Walk all paths of some owners' steps, sum them by pair, and keep the best pairs."""
-        fan_out = self.fan_out[steps]
-        step = np.repeat(steps, fan_out)
-        entry = np.repeat(self.first_entry[steps] - np.cumsum(fan_out) + fan_out, fan_out)
+    def _in_list(self, entries: np.ndarray, skip: int = 0) -> np.ndarray:
+        """How many of some sorted entries lie in each step's list, past its first ``skip``."""
+        start, stop = self.first_entry + skip, self.first_entry + self.fan_out
+        return np.searchsorted(entries, stop) - np.searchsorted(entries, start)
+
+    def _worth_probing(self) -> np.ndarray:
+        """Whether each step's list is longer than all that ``_probe`` would take from it.
+
+        That can hold for only one step of an owner. The list must not repeat a candidate, and the
+        step's mean must round to the same score whatever its last bits are.
+        """
+        paths = np.bincount(self.owner_of_step, self.fan_out, len(self.owners))
+        others = (paths + self.n_banned)[self.owner_of_step] - self.fan_out
+        is_long = self.fan_out > 2 * (others + self.n + self._in_list(self.special))
+        is_distinct = self._in_list(np.flatnonzero(np.diff(self.candidate) <= 0) + 1, 1) == 0
+        with np.errstate(all="ignore"):
+            digits = self.steps["total"] / self.steps["weight"] * 10.0**DECIMALS
+            is_steady = (np.abs(digits) < 1e12) & (np.abs(digits - np.rint(digits)) < 0.49)
+        return is_long & is_distinct & is_steady
+
+    def _probe(self, step: int, met: np.ndarray) -> np.ndarray:
+        """The entries of a step's list that matter, given the candidates ``met`` on other steps.
+
+        A plain entry, whose total is its weight, scores the step's own mean unless another path
+        meets it. All of these tie, so only the first ``n`` that aren't banned can make the top.
+        """
+        start, size = self.first_entry[step], self.fan_out[step]
+        listed = self.candidate[start : start + size]
+        places = np.searchsorted(listed[:-1], met)
+        special = self.special[slice(*np.searchsorted(self.special, [start, start + size]))]
+        needed = np.union1d(start + places[listed[places] == met], special)
+        stop = start + min(size, self.n + self.n_banned[self.owner_of_step[step]] + len(needed))
+        return np.append(np.arange(start, stop), needed[needed >= stop])
+
+    def _paths_of(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The step and the entry of every path that can bear on the top of some owners."""
+        walked, probed = steps[~self.is_probed[steps]], steps[self.is_probed[steps]]
+        fan_out = self.fan_out[walked]
+        step = np.repeat(walked, fan_out)
+        entry = np.repeat(self.first_entry[walked] - np.cumsum(fan_out) + fan_out, fan_out)
         entry += np.arange(len(entry))
-        pair_of_path = self.owner_of_step[step] * self.width + self.candidate_of_entry[entry]
+        if len(probed) == 0:
+            return step, entry
+        owners, asking = self.owner_of_step[step], self.owner_of_step[probed]
+        spans = zip(probed, np.searchsorted(owners, asking), np.searchsorted(owners, asking + 1))
+        more = [self._probe(one, self.candidate[entry[start:stop]]) for one, start, stop in spans]
+        step = np.append(step, np.repeat(probed, [len(entries) for entries in more]))
+        return step, np.concatenate([entry, *more])
+
+    def _best_of(self, steps: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Sum the paths of some owners' steps by pair, and keep the best pairs."""
+        step, entry = self._paths_of(steps)
+        pair_of_path = self.owner_of_step[step] << 32 | self.candidate[entry]
+        place = self.place[entry].astype(np.intp)
         pairs, slot = np.unique(pair_of_path, return_inverse=True)
         slot += self.steps["model"][step] * len(pairs)
 
@@ -246,14 +361,14 @@ class _Block:
         def summed(values: np.ndarray | None) -> np.ndarray:
             return np.bincount(slot, values, math.prod(shape)).reshape(shape)
 
-        total = summed(self.steps["total"][step] * self.entries["total"][entry])
-        weight = summed(self.steps["weight"][step] * self.entries["weight"][entry])
+        total = summed(self.steps["total"][step] * self.numbers["total"][place])
+        weight = summed(self.steps["weight"][step] * self.numbers["weight"][place])
         n_paths = summed(None)
         means = np.divide(total, weight, out=np.zeros(shape), where=weight != 0)
         score = _rounded(means.sum(axis=0) / np.count_nonzero(n_paths, axis=0))
 
         allowed = _not_in(pairs, self.banned)
-        top, rank = _top_of_runs(pairs[allowed] // self.width, score[allowed], n)
+        top, rank = _top_of_runs(pairs[allowed] >> 32, score[allowed], self.n)
         top = allowed[top]
         return pairs[top], means[:, top], n_paths[:, top], score[top], rank
 
@@ -262,14 +377,6 @@ def _rounded(values: np.ndarray) -> np.ndarray:
     return np.round(values, DECIMALS) + 0.0
 
 
-def _descending_codes(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct ids from highest to lowest, and where each of ``ids`` stands among them."""
-    encoded = ids.dictionary_encode()
-    order = pc.array_sort_indices(encoded.dictionary, order="descending").to_numpy()
-    distinct = encoded.dictionary.take(order).cast(pa.string())
-    return distinct, np.argsort(order)[encoded.indices.to_numpy()]
-
-
 def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     """Where each value first stands in ``among``, or -1."""
     return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)

@@ -1,15 +1,18 @@
 """Neighbor lists as opaque bytes, so that Spark copies them without touching their entries.
 
-A packed row has a ``via``, the ``size`` of its list, the entries' ids end to end in ``ids``, and
-their numbers in ``numbers``. A long list takes several rows.
+A packed row has a ``via``, the ``size`` of its list, and its ``first`` candidate. Candidates are
+integers in ascending order, and ``gaps`` holds the distance from each to the next. Most cosines
+rest on one common rating and are 1, so ``numbers`` holds only the totals and weights that aren't,
+and the lowest bit of a gap says which entries have some. A long list takes several rows.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,51 +20,109 @@ from shelfwise.shipping import ship_with_tasks
 
 ENTRIES_PER_ROW = 4_096
 
-_NUMBERS = np.dtype([("total", "<f8"), ("weight", "<f8"), ("id_length", "<i4")])
+_ENTRIES_AT_A_TIME = 500_000
+_NUMBERS = np.dtype([("total", "<f8"), ("weight", "<f8")])
+_PACKED = "size long, first int, gaps binary, numbers binary"
 
 ship_with_tasks(__name__)
 
 
-def pack(entries: DataFrame) -> DataFrame:
+class Entries(NamedTuple):
+    """Each entry's ``candidate``, and the ``place`` of its total and weight among ``numbers``."""
+
+    candidate: np.ndarray
+    place: np.ndarray
+    numbers: np.ndarray
+
+
+def pack(entries: DataFrame, tasks: int) -> DataFrame:
     """Pack rows of ``via``, ``candidate``, ``total`` and ``weight`` into lists per ``via``.
 
     The entries stream through batch by batch, so no list is ever held whole. Sorting them by a
     hash brings a list together as well as sorting by name would, and lets Spark use a radix sort.
     """
-    pack_batch = partial(_pack, row_size=ENTRIES_PER_ROW)
+    pack_batch = partial(_pack_batch, row_size=ENTRIES_PER_ROW)
+    schema = f"via {dict(entries.dtypes)['via']}, {_PACKED}"
     return (
         entries.select("via", "candidate", "total", "weight")
-        .repartition("via")
-        .sortWithinPartitions(F.hash("via"))
-        .mapInArrow(
-            lambda batches: map(pack_batch, batches),
-            "via string, size long, ids binary, numbers binary",
-        )
+        .repartition(tasks, "via")
+        .sortWithinPartitions(F.expr("shiftleft(bigint(hash(via)), 32) + candidate"))
+        .mapInArrow(lambda batches: map(pack_batch, batches), schema)
     )
 
 
-def unpack(lists: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The ids of all entries in row order, and their ``total`` and ``weight`` as a record array."""
-    numbers = np.frombuffer(b"".join(lists["numbers"].to_pylist()), _NUMBERS)
-    offsets = np.concatenate([[0], np.cumsum(numbers["id_length"], dtype=np.int64)])
-    text = b"".join(lists["ids"].to_pylist())
-    ids = pa.LargeStringArray.from_buffers(len(numbers), pa.py_buffer(offsets), pa.py_buffer(text))
-    return ids, numbers
+def cut(lists: DataFrame) -> DataFrame:
+    """Cut the list of each ``via`` and ``model`` into as many lists as it has ``shards``.
+
+    A candidate goes to the ``piece`` numbered ``shards + candidate % shards``.
+    """
+    row_size = ENTRIES_PER_ROW
+
+    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turns = np.cumsum(batch["size"].to_numpy()) // _ENTRIES_AT_A_TIME
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(turns)) + 1), len(batch)]):
+                yield _cut_rows(batch[start:stop], row_size)
+
+    schema = f"via {dict(lists.dtypes)['via']}, model int, piece int, {_PACKED}"
+    ordered = lists.sortWithinPartitions("via", "model", "shards", "first")
+    return ordered.mapInArrow(cut_batches, schema)
+
 
+def unpack(lists: pa.Table | pa.RecordBatch) -> Entries:
+    """The entries of all rows, in row order."""
+    gaps = np.frombuffer(b"".join(lists["gaps"].to_pylist()), "<u4")
+    numbers = b"".join([np.ones(1, _NUMBERS).tobytes(), *lists["numbers"].to_pylist()])
+    sizes = lists["size"].to_numpy()
+    # The running sum may wrap around; each row's offset wraps it back.
+    candidate = np.cumsum(gaps >> 1, dtype=np.uint32)
+    offsets = lists["first"].to_numpy().astype(np.uint32) - candidate[np.cumsum(sizes) - sizes]
+    candidate += np.repeat(offsets, sizes)
+    place = gaps & 1
+    place *= np.cumsum(place, dtype=np.uint32)
+    return Entries(candidate.view(np.int32), place, np.frombuffer(numbers, _NUMBERS))
 
-def _pack(entries: pa.RecordBatch, row_size: int) -> pa.RecordBatch:
-    codes = entries["via"].dictionary_encode().indices.to_numpy()
-    entries = entries.take(np.argsort(codes))
-    bounds = np.union1d(np.cumsum(np.bincount(codes)), np.arange(0, len(entries) + 1, row_size))
-    ids = entries["candidate"].cast(pa.binary())
+
+def _pack_batch(entries: pa.RecordBatch, row_size: int) -> pa.RecordBatch:
     numbers = np.empty(len(entries), _NUMBERS)
     numbers["total"], numbers["weight"] = entries["total"], entries["weight"]
-    numbers["id_length"] = pc.binary_length(ids)
-    return pa.record_batch(
-        {
-            "via": entries["via"].take(bounds[:-1]),
-            "size": np.diff(bounds),
-            "ids": pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b""),
-            "numbers": pa.array([numbers[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary()),
-        }
-    )
+    lists = entries["via"].dictionary_encode().indices.to_numpy()
+    heads, rows = _pack(lists, entries["candidate"].to_numpy(), numbers, row_size)
+    return pa.record_batch({"via": entries["via"].take(heads), **rows})
+
+
+def _cut_rows(lists: pa.RecordBatch, row_size: int) -> pa.RecordBatch:
+    candidate, place, numbers = unpack(lists)
+    row = np.repeat(np.arange(len(lists)), lists["size"].to_numpy())
+    shards, model = lists["shards"].to_numpy()[row], lists["model"].to_numpy()
+    piece = shards + candidate % shards
+    whole = lists["via"].dictionary_encode().indices.to_numpy() * np.int64(model.max() + 1) + model
+    heads, rows = _pack(whole[row] << 32 | piece, candidate, numbers[place], row_size)
+    names = {name: lists[name].take(row[heads]) for name in ("via", "model")}
+    return pa.record_batch({**names, "piece": piece[heads], **rows})
+
+
+def _pack(
+    lists: np.ndarray, candidate: np.ndarray, numbers: np.ndarray, row_size: int
+) -> tuple[np.ndarray, dict]:
+    """The index of each row's first entry, and the rows. Every list's candidates must ascend."""
+    order = np.argsort(lists, kind="stable")
+    candidate, numbers = candidate[order], numbers[order]
+    changes = np.flatnonzero(np.diff(lists[order])) + 1
+    starts = np.union1d(changes, np.arange(0, len(order), row_size))
+    bounds = np.append(starts, len(order))
+    gaps = np.diff(candidate, prepend=0)
+    gaps[starts] = 0
+    has_numbers = (numbers["total"] != 1) | (numbers["weight"] != 1)
+    return order[starts], {
+        "size": np.diff(bounds),
+        "first": candidate[starts],
+        "gaps": _as_bytes((2 * gaps + has_numbers).astype("<u4"), bounds),
+        "numbers": _as_bytes(numbers[has_numbers], np.append(0, np.cumsum(has_numbers))[bounds]),
+    }
+
+
+def _as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import ratio_or_zero, rounded
 from shelfwise.operators.block_scoring import Paths, top_weighted_means
 from shelfwise.operators.matrix import CELL, ITEMS, Axis
+from shelfwise.operators.ordered_keys import with_keys
 from shelfwise.operators.similarity import (
     both_ways,
     cosine_similarity,
+    count_co_ratings,
     edges_from,
     first_pair_similarity,
     neighbor_pairs,
@@ -24,7 +26,7 @@ from shelfwise.storage.scratch import materialize
 
 def neighbor_edges(cells: DataFrame, axis: Axis) -> DataFrame:
     """The whole model of an axis: an edge for every two ids whose similarity is not negative."""
-    return both_ways(neighbor_pairs(cosine_similarity(cells, axis)))
+    return both_ways(neighbor_pairs(cosine_similarity(cells, axis), count_co_ratings(cells, axis)))
 
 
 def first_pair_edges(ratings: DataFrame, axis: Axis, order: str) -> DataFrame:
@@ -64,6 +66,12 @@ def top_scores(
     return named.select(*CELL, "score", "rank")
 
 
+def whole_model_top(cells: DataFrame, axis: Axis, n: int, unseen: bool = False) -> DataFrame:
+    """The ``top_scores`` over all ``neighbor_edges``, which are built and walked as keys."""
+    cells, keys = with_keys(cells, axis.id)
+    return keys.decode(top_scores(cells, neighbor_edges(cells, axis), axis, n, unseen), axis.id)
+
+
 def unseen_top_books(cells: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` best unrated books by the whole item-based model."""
     return top_scores(cells, neighbor_edges(cells, ITEMS), ITEMS, n, unseen=True)

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import ratio_or_zero, rounded
+from shelfwise.functions.numeric import ratio_or_zero, rounded, sum_or_zero
 from shelfwise.operators.matrix import CELL_SUMS, Axis, as_single_cells
 from shelfwise.operators.ranking import best_n, first_n
-from shelfwise.operators.skew import lookup, pairs_within, restrict, tiled_join
+from shelfwise.operators.skew import in_passes, lookup, pairs_within, restrict, tiled_join
 from shelfwise.storage.scratch import materialize
 
 PAIR = ["id_a", "id_b"]
@@ -35,6 +35,12 @@ def co_ratings(cells: DataFrame, axis: Axis, values: Sequence[str] = CELL_SUMS)
     return pairs.where(F.col("id_a") < F.col("id_b"))
 
 
+def count_co_ratings(cells: DataFrame, axis: Axis) -> float:
+    """The number of rows that ``co_ratings`` would have."""
+    sizes = cells.groupBy(axis.across).count()
+    return sizes.agg(sum_or_zero(F.expr("double(count) * (count - 1) / 2"))).first()[0]
+
+
 def co_ratings_between(left: DataFrame, right: DataFrame, axis: Axis) -> DataFrame:
     """Like ``co_ratings``, with ``id_a`` from ``left`` and any other ``id_b`` from ``right``."""
     sides = [_members(cells, axis, CELL_SUMS) for cells in (left, right)]
@@ -191,9 +197,12 @@ def both_ways(table: DataFrame) -> DataFrame:
     return table.select(F.inline(F.array(*directions)), *table.drop(*PAIR).columns)
 
 
-def neighbor_pairs(table: DataFrame) -> DataFrame:
-    """The neighbors and their similarity, written once because scoring reads them repeatedly."""
-    return materialize(keep_neighbors(table).select(*PAIR, "similarity"))
+def neighbor_pairs(table: DataFrame, n_co_ratings: float = 0) -> DataFrame:
+    """The neighbors and their similarity, written once because scoring reads them repeatedly.
+
+    A table that sums up very many co-ratings is computed in passes.
+    """
+    return in_passes(keep_neighbors(table).select(*PAIR, "similarity"), "id_a", n_co_ratings)
 
 
 def edges_from(sources: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:

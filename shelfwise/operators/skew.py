@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ ROWS_PER_SALT = 100_000
 # A task should read and emit about this many rows, unless that takes more than MAX_TASKS.
 ROWS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
+# A shuffle of more rows than this is done in passes, of which only one lies on disk at a time.
+ROWS_PER_PASS = 200_000_000
 
 log = logging.getLogger(__name__)
 
@@ -186,6 +189,23 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         cached.unpersist()
 
 
+def in_passes(
+    rows: DataFrame,
+    key: str,
+    n_shuffled: float,
+    then: Callable[[DataFrame, int], DataFrame] = lambda rows, tasks: rows,
+) -> DataFrame:
+    """Write rows a share of the keys at a time, so that their shuffle never lies on disk whole.
+
+    ``n_shuffled`` is the number of rows in that shuffle. ``then`` finishes each share before it
+    is written, and is told how many tasks that takes.
+    """
+    passes = max(1, math.ceil(n_shuffled / ROWS_PER_PASS))
+    tasks = task_count(rows.sparkSession, n_shuffled / passes / ROWS_PER_TASK)
+    shares = [rows.where(hash_slot(passes, key) == number) for number in range(passes)]
+    return reduce(DataFrame.union, [materialize(then(share, tasks)) for share in shares])
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies of a row that lie close to it, without a shuffle.
 

@@ -88,7 +88,7 @@ def user_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's fifty best books, rated ones included, from the whole log and all pairs."""
-    return scoring.top_scores(*_whole_model(spark, data_dir, ITEMS), ITEMS, n=50)
+    return scoring.whole_model_top(log_cells(spark, data_dir), ITEMS, n=50)
 
 
 def top_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
