@@ -74,7 +74,7 @@ def whole_model_top(cells: DataFrame, axis: Axis, n: int, unseen: bool = False)
 
 def unseen_top_books(cells: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` best unrated books by the whole item-based model."""
-    return top_scores(cells, neighbor_edges(cells, ITEMS), ITEMS, n, unseen=True)
+    return whole_model_top(cells, ITEMS, n, unseen=True)
 
 
 def unseen_top_scores_for(owners: DataFrame, cells: DataFrame, axis: Axis, n: int) -> DataFrame:
