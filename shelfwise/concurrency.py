@@ -8,13 +8,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+def side_by_side(spark: SparkSession, *steps: Callable, at_once: int | None = None) -> list:
     """Call every step in a thread of its own and return the results in order.
 
     Model training is a chain of short stages that leaves executors idle between them; running
     several chains together fills the gaps. The threads inherit the caller's job group.
+    ``at_once`` limits how many steps, and thus how many steps' shuffles, are under way together.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

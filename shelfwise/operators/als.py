@@ -95,9 +95,9 @@ def tune(
         )
         described = {"n_factors": settings.n_factors, "penalty": float(settings.penalty)}
         name = f"{settings.n_factors}/{settings.penalty:g}"
-        return model, {"setting": name, **described, **measured.first().asDict()}
+        return model, {"setting": name, **described, **materialize(measured).first().asDict()}
 
-    trials = side_by_side(spark, *[partial(trial, settings) for settings in grid])
+    trials = side_by_side(spark, *[partial(trial, settings) for settings in grid], at_once=3)
     best, _ = min(trials, key=lambda result: result[1]["validation_rmse"] or 0.0)
     report = spark.createDataFrame(
         pa.Table.from_pylist([{**row, "is_best": model is best} for model, row in trials]),
