@@ -7,15 +7,16 @@ from shelfwise.functions.numeric import ratio_or_zero, rounded
 from shelfwise.operators.matrix import CELL, ITEMS, Axis
 from shelfwise.operators.ranking import best_n
 from shelfwise.operators.scoring import weighted_mean
-from shelfwise.operators.similarity import PAIR, cosine_similarity, keep_neighbors
-from shelfwise.operators.skew import lookup, tiled_join
+from shelfwise.operators.similarity import PAIR, cosine_similarity, count_co_ratings, keep_neighbors
+from shelfwise.operators.skew import in_passes, lookup, tiled_join
 from shelfwise.storage.scratch import materialize
 
 
 def fit_neighbors(cells: DataFrame, axis: Axis) -> DataFrame:
     """The neighbor pairs of a matrix with their ``similarity`` and ``overlap``, written once."""
     neighbors = keep_neighbors(cosine_similarity(cells, axis))
-    return materialize(neighbors.select(*PAIR, "similarity", "overlap"))
+    neighbors = neighbors.select(*PAIR, "similarity", "overlap")
+    return in_passes(neighbors, "id_a", count_co_ratings(cells, axis))
 
 
 def evidence(targets: DataFrame, cells: DataFrame, neighbors: DataFrame, axis: Axis) -> DataFrame:

@@ -162,10 +162,10 @@ def blend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user's ten best unrated books, the three own books that weigh most in the score."""
-    cells = log_cells(spark, data_dir)
+    cells, keys = with_keys(log_cells(spark, data_dir), "item_id")
     neighbors = prediction.fit_neighbors(cells, ITEMS)
     lists = scoring.top_scores(cells, similarity.both_ways(neighbors), ITEMS, n=10, unseen=True)
-    return prediction.explain(lists, cells, neighbors, n=3)
+    return keys.decode(prediction.explain(lists, cells, neighbors, n=3), "item_id", "source_id")
 
 
 def popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
