@@ -6,8 +6,9 @@ Scoring every query against every target is a cross join. This search avoids it
    products, so the head gives every query a high *floor* that any better target has to beat.
 2. The other targets, if there are any, are grouped by direction into *cones*, and these into
    narrower ones until all are small. A cone's opening angle and longest vector bound what it can
-   score for a query (Ram and Gray, KDD 2012). Queries are shuffled down to their own cone, which
-   raises their floor again, and then to the other cones whose bound still exceeds it.
+   score for a query (Ram and Gray, KDD 2012), and so does its border with the query's own cone.
+   Queries are shuffled down to their own cone, which raises their floor again, and then to the
+   other cones whose bound still exceeds it.
 """
 
 import math
@@ -19,6 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfwise.functions.hashing import hash_slot
 from shelfwise.functions.vectors import dot
@@ -210,9 +213,11 @@ def _route(queries: DataFrame, levels: list[DataFrame], own_cone: bool) -> DataF
     def descend(visits: pa.Table, cones: pa.Table) -> pa.Table:
         cones = cones.sort_by("inner")
         lengths, floors, at_home = (visits[name].to_numpy() for name in ("length", "floor", "home"))
-        onward = [visits.slice(0, 0)]
+        onward, axes = [visits.slice(0, 0)], _directions(cones)
+        apart = np.sqrt(np.maximum(2 - 2 * axes @ axes.T, 0))
         for rows, angles in _angles(visits, cones):
-            closest = np.cos(np.clip(angles - cones["angle"].to_numpy(), 0, math.pi / 2))
+            gaps = np.maximum(angles - cones["angle"].to_numpy(), _to_borders(angles, apart))
+            closest = np.cos(np.minimum(gaps, math.pi / 2))
             bounds = lengths[rows, None] * cones["length"].to_numpy() * closest
             nearest = angles.round(6).argmin(axis=1, keepdims=True)
             is_home = at_home[rows, None] & (np.arange(len(cones)) == nearest)
@@ -229,6 +234,17 @@ def _route(queries: DataFrame, levels: list[DataFrame], own_cone: bool) -> DataF
     return visits.where(F.col("home") == own_cone)
 
 
+def _to_borders(angles: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """The least angle between each query and any member of each cone.
+
+    A member chose its center over the query's nearest, so it lies beyond the plane midway between
+    the two. ``angles`` lead from the queries to the centers, which lie so far ``apart``.
+    """
+    cosines = np.cos(angles)
+    lead = cosines.max(axis=1, keepdims=True) - cosines - 2 * _TOLERANCE
+    return np.arcsin(np.clip(lead / (apart[angles.argmin(axis=1)] + _TOLERANCE), 0, 1))
+
+
 def _per_cone(left: DataFrame, right: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Apply a function to both sides' rows of each ``cone``, in tiles, and write its results."""
     tiling = tile(left, right, ["cone"], TILE_SIDE)
@@ -237,10 +253,11 @@ def _per_cone(left: DataFrame, right: DataFrame, function: Callable, schema: str
         side.repartition(tasks, *tiling.keys).groupBy(*tiling.keys)
         for side in (tiling.left, tiling.right)
     )
-    columns = left.columns
+    columns, declared = left.columns, to_arrow_schema(StructType.fromDDL(schema))
 
     def on_tile(rows: pa.Table, others: pa.Table) -> pa.Table:
-        return function(rows.select(columns), others)
+        # Computed vectors arrive with elements that can't be null, which a DDL schema can't say.
+        return function(rows.select(columns), others).select(declared.names).cast(declared)
 
     return materialize(ours.cogroup(theirs).applyInArrow(on_tile, schema))
 

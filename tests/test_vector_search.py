@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import vector_search
+from shelfwise.operators.factor_model import AlsSettings, FactorModel
 from shelfwise.operators.vector_search import near_top_matches, top_matches
 from tests.comparing import frame
 
@@ -63,6 +64,17 @@ def test_the_search_is_exact(spark, monkeypatch, shape, head_size):
         assert [row[match.target] for match in found] == pytest.approx(best, abs=1e-5)
 
 
+def test_similar_books_are_found_among_more_books_than_the_head_holds(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "HEAD_SIZE", 20)
+    values = vectors(60, 2, "unit")
+    books = table(spark, values, "item_id")
+    model = FactorModel(books.toDF("user_id", "vector"), books, AlsSettings(SIZE))
+    lists = lists_of(model.similar_books(3).withColumnRenamed("item_id", "query"))
+    for book, cosines in enumerate(values @ values.T):
+        best = np.sort(np.delete(cosines, book))[::-1][:3]
+        assert [match.similarity for match in lists[book]] == pytest.approx(best, abs=1e-5)
+
+
 def test_cones_stay_small_even_around_copies_of_one_vector(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "TARGETS_PER_CONE", 10)
     monkeypatch.setattr(vector_search, "CONES_PER_SPLIT", 8)
