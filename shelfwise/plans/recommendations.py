@@ -94,7 +94,7 @@ def top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's fifty best users, its raters included, from the whole log and all pairs."""
-    return scoring.top_scores(*_whole_model(spark, data_dir, USERS), USERS, n=50)
+    return scoring.whole_model_top(log_cells(spark, data_dir), USERS, n=50)
 
 
 def regroup_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
