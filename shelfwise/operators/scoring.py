@@ -82,8 +82,9 @@ def unseen_top_scores_for(owners: DataFrame, cells: DataFrame, axis: Axis, n: in
 
     Only the edges that leave their own cells are built, though from everybody's ratings.
     """
+    cells, keys = with_keys(cells, axis.id)
     own = materialize(restrict(cells, owners, axis.across))
-    return top_scores(own, edges_from(own, cells, axis), axis, n, unseen=True)
+    return keys.decode(top_scores(own, edges_from(own, cells, axis), axis, n, unseen=True), axis.id)
 
 
 def nearest_neighbor_lists(cells: DataFrame, nearest: DataFrame, axis: Axis, n: int) -> DataFrame:
