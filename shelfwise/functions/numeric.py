@@ -1,10 +1,15 @@
 """Arithmetic shared by similarities and scores."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwise.shipping import ship_with_tasks
+
 DECIMALS = 9
 
+ship_with_tasks(__name__)
+
 
 def rounded(value: Column) -> Column:
     """Round to nine decimals, so that the order of a sum cannot decide a ranking.
@@ -16,11 +21,22 @@ def rounded(value: Column) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def rounded_values(values: np.ndarray) -> np.ndarray:
+    """``rounded`` for the numbers inside a task."""
+    return np.round(values, DECIMALS) + 0.0
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def ratios_or_zero(numerators: np.ndarray, denominators: np.ndarray) -> np.ndarray:
+    """``ratio_or_zero`` for the numbers inside a task."""
+    zeros = np.zeros(numerators.shape)
+    return np.divide(numerators, denominators, out=zeros, where=denominators != 0)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 rather than null over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))

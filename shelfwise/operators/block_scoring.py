@@ -12,10 +12,12 @@ joining them out, grouping them and sorting them, this module
 
 Rows, blocks and tasks all stay bounded whatever the skew. So do the copies of lists on disk,
 because the blocks are scored in waves, and a wave's copies are gone before the next are made.
+
+The second steps through ``Hubs`` are in no list. A block adds them up by kind of candidate.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,7 +29,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hash_slot
-from shelfwise.functions.numeric import DECIMALS, power_of_two_floor, sum_or_zero
+from shelfwise.functions.numeric import (
+    DECIMALS,
+    power_of_two_floor,
+    ratios_or_zero,
+    rounded_values,
+    sum_or_zero,
+)
+from shelfwise.operators.hubs import UNLINKED, Hubs, Kinds, matches, path_terms
 from shelfwise.operators.ordered_keys import OrderedKeys
 from shelfwise.operators.packed_lists import cut, pack, unpack
 from shelfwise.operators.ranking import best_n
@@ -67,28 +76,21 @@ class Paths(NamedTuple):
 
 
 def top_weighted_means(
-    models: Mapping[str, Paths], n: int, exclude: DataFrame | None = None
+    models: Mapping[str, Paths], n: int, exclude: DataFrame | None = None, hubs: Hubs | None = None
 ) -> DataFrame:
     """Each owner's ``n`` best candidates, leaving out the pairs in ``exclude``.
 
     Returns ``owner``, ``candidate``, one score per model under the model's name (null if it has
     no path), their mean as ``score``, ``n_paths`` and ``rank``. Ties go to the bytewise higher
     candidate. Candidates are strings or, which saves a join of the second steps, ``OrderedKeys``.
+    ``hubs`` complete the first model, whose second steps are then the ``edges_beside`` them.
     """
     seconds = [_numbers(paths.second, "candidate") for paths in models.values()]
     keys = None
     if dict(seconds[0].dtypes)["candidate"] != "int":
         keys = OrderedKeys(reduce(DataFrame.union, [rows.select("candidate") for rows in seconds]))
 
-    def numbered(rows: DataFrame) -> DataFrame:
-        return _count_down(keys.encode(rows, "candidate") if keys else rows)
-
-    def packed(entries: DataFrame) -> DataFrame:
-        with releasing_shuffles(entries.sparkSession):
-            n_entries = entries.count()
-        return in_passes(entries, "via", n_entries, lambda rows, tasks: pack(numbered(rows), tasks))
-
-    lists = _stack([packed(entries) for entries in seconds])
+    lists = _stack([_packed(entries, keys) for entries in seconds])
     steps = _stack([_numbers(paths.first, "owner") for paths in models.values()])
     steps = steps.withColumn("banned", F.lit(None).cast("int"))
     if exclude is not None:
@@ -96,15 +98,34 @@ def top_weighted_means(
         bans = _count_down(bans).selectExpr("owner", "candidate AS banned")
         steps = steps.unionByName(bans, allowMissingColumns=True)
 
+    top, *sharded = (
+        _score_waves(*placed, list(models), n, hubs) for placed in _place(steps, lists, n, hubs)
+    )
+    for by_shard in sharded:
+        top = top.unionByName(best_n(by_shard, ["owner"], "score", "candidate", n))
+    return keys.decode(top, "candidate") if keys else top
+
+
+def _packed(entries: DataFrame, keys: OrderedKeys | None = None) -> DataFrame:
+    def numbered(rows: DataFrame) -> DataFrame:
+        return _count_down(keys.encode(rows, "candidate") if keys else rows)
+
+    with releasing_shuffles(entries.sparkSession):
+        n_entries = entries.count()
+    return in_passes(entries, "via", n_entries, lambda rows, tasks: pack(numbered(rows), tasks))
+
+
+def _place(
+    steps: DataFrame, lists: DataFrame, n: int, hubs: Hubs | None
+) -> Iterator[tuple[DataFrame, int, DataFrame]]:
+    """Steps with their ``block``, the number of blocks, and lists: of whole owners, then shards."""
     owners = materialize(_count_paths(steps, lists, n))
     light, heavy = owners.where(F.col("shards") == 1), owners.where(F.col("shards") > 1)
-    top = _score_waves(*_group_owners(steps, light), lists, list(models), n)
+    yield *_group_owners(steps, light), lists
     if room_by_shards := dict(heavy.groupBy("shards").sum("room").collect()):
         own = materialize(steps.join(materialize(heavy.select("owner", "shards")), "owner"))
-        own, pieces = _cut_into_shards(own.drop("piece"), lists.drop("piece"))
-        by_shard = _score_waves(*_spread_shards(own, room_by_shards), pieces, list(models), n)
-        top = top.unionByName(best_n(by_shard, ["owner"], "score", "candidate", n))
-    return keys.decode(top, "candidate") if keys else top
+        own, pieces = _cut_into_shards(own.drop("piece"), lists.drop("piece"), hubs)
+        yield *_spread_shards(own, room_by_shards), pieces
 
 
 def _numbers(step: DataFrame, end: str) -> DataFrame:
@@ -167,12 +188,22 @@ def _group_owners(steps: DataFrame, owners: DataFrame) -> tuple[DataFrame, int]:
     return steps.join(placed, "owner"), n_blocks
 
 
-def _cut_into_shards(steps: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut the lists that the steps lead to by ``shard``, and make one step for each piece."""
+def _cut_into_shards(
+    steps: DataFrame, lists: DataFrame, hubs: Hubs | None
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the lists that the steps lead to by ``shard``, and make one step for each piece.
+
+    A step to a member of a hub leads on into every shard, also where its list has no piece.
+    """
     wanted = materialize(steps.select("via", "model", "shards").dropna().distinct())
     lists = materialize(cut(_copy(lists, wanted, ["via", "model"])))
     shards = power_of_two_floor(F.col("piece")).cast("int").alias("shards")
-    pieces = materialize(lists.select(*_LIST).distinct().select("*", shards))
+    pieces = lists.select(*_LIST)
+    if hubs:
+        to_hubs = wanted.join(hubs.members.toDF("via"), "via", "left_semi")
+        every_piece = "explode(sequence(shards, 2 * shards - 1))"
+        pieces = pieces.union(to_hubs.selectExpr("via", "model", every_piece))
+    pieces = materialize(pieces.distinct().select("*", shards))
     onward = steps.join(pieces, ["via", "model", "shards"])
     onward = onward.withColumn("shard", F.expr("piece - shards"))
     bans = steps.where(F.isnotnull("banned")).withColumn("shard", F.expr("banned % shards"))
@@ -201,7 +232,7 @@ def _copy(lists: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _score_waves(
-    steps: DataFrame, n_blocks: int, lists: DataFrame, models: Sequence[str], n: int
+    steps: DataFrame, n_blocks: int, lists: DataFrame, models: list[str], n: int, hubs: Hubs | None
 ) -> DataFrame:
     """The best candidates of each owner in each of their shards, written wave by wave."""
     steps, waves = materialize(steps), []
@@ -209,20 +240,26 @@ def _score_waves(
     for first in range(0, n_blocks, width):
         own = steps.withColumn("block", F.col("block") - first)
         own = own.where(F.col("block").between(0, width - 1))
-        waves.append(materialize(_score_blocks(own, width, lists, models, n)))
+        waves.append(materialize(_score_blocks(own, width, lists, models, n, hubs)))
     return _count_down(reduce(DataFrame.union, waves))
 
 
-def _score_blocks(
-    steps: DataFrame, n_blocks: int, lists: DataFrame, models: Sequence[str], n: int
-) -> DataFrame:
-    tasks = task_count(steps.sparkSession, n_blocks / _BLOCKS_PER_TASK)
+def _copies_for(steps: DataFrame, n_blocks: int, lists: DataFrame, tasks: int) -> DataFrame:
+    """Each list once for every ``block`` whose steps lead to it."""
     requests = steps.selectExpr(*_LIST, "block AS asked_by").dropna().distinct()
     if n_blocks > COPIES_PER_TILE:
         copies = _copy(lists, materialize(requests), _LIST)
     else:
         spread = lists.repartition(tasks, *_LIST)
         copies = spread.join(requests.hint("shuffle_hash"), _LIST)
+    return copies.withColumnRenamed("asked_by", "block")
+
+
+def _score_blocks(
+    steps: DataFrame, n_blocks: int, lists: DataFrame, models: list[str], n: int, hubs: Hubs | None
+) -> DataFrame:
+    tasks = task_count(steps.sparkSession, n_blocks / _BLOCKS_PER_TASK)
+    kinds = hubs and hubs.kinds
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(tasks, "block").groupBy("block")
@@ -230,9 +267,9 @@ def _score_blocks(
     owner, scores = dict(steps.dtypes)["owner"], "".join(f"{name} double, " for name in models)
     return (
         by_block(steps)
-        .cogroup(by_block(copies.withColumnRenamed("asked_by", "block")))
+        .cogroup(by_block(_copies_for(steps, n_blocks, lists, tasks)))
         .applyInArrow(
-            lambda own, shared: _Block(own, shared, models, n).best(),
+            lambda own, shared: _Block(own, shared, models, n, kinds and Kinds(kinds.value)).best(),
             f"owner {owner}, candidate int, {scores}score double, n_paths int, rank int",
         )
     )
@@ -245,8 +282,10 @@ class _Block:
     groups them by owner and puts each owner's candidates in tie-break order.
     """
 
-    def __init__(self, steps: pa.Table, lists: pa.Table, models: Sequence[str], n: int):
-        self.models, self.n = models, n
+    def __init__(
+        self, steps: pa.Table, lists: pa.Table, models: Sequence[str], n: int, kinds: Kinds | None
+    ):
+        self.models, self.n, self.kinds = models, n, kinds
         vias = lists["via"].unique()
 
         def names(rows: pa.Table) -> np.ndarray:
@@ -266,31 +305,30 @@ class _Block:
         ends = np.append(0, np.cumsum(lists["size"].to_numpy()))
         offered, asked = names(lists), names(steps)
         start, stop = (ends[np.searchsorted(offered, asked, side)] for side in ("left", "right"))
-        order = np.lexsort([stop - start, owner])
-        order = order[(start < stop)[order]]
+        order, kind = np.lexsort([stop - start, owner]), self._kind_of_via(steps)
+        order = order[((start < stop) | (kind >= 0))[order]]
         self.owner_of_step, self.first_entry = owner[order], start[order]
-        self.fan_out = (stop - start)[order]
-        steps = steps.select(["model", "total", "weight"]).take(order)
+        self.fan_out, self.kind_of_step = (stop - start)[order], kind[order]
+        steps = steps.select(["model", "piece", "total", "weight"]).take(order)
         self.steps = {name: steps[name].to_numpy() for name in steps.column_names}
 
         total, weight = self.numbers["total"], self.numbers["weight"]
         is_plain = (total == weight) & (weight > 1e-9) & (weight < 1e9)
         self.special = np.flatnonzero(~is_plain[self.place])
         self.is_probed = self._worth_probing()
+        self.overruled, self.presumed = self._overruled(lists) if kinds else (None, None)
 
     def best(self) -> pa.Table:
         """The ``n`` best candidates of every owner."""
         walked = np.where(self.is_probed, self.n + self._in_list(self.special), self.fan_out)
-        paths_so_far = np.cumsum(np.bincount(self.owner_of_step, walked))
-        batches = _runs(paths_so_far[self.owner_of_step] // _PATHS_AT_A_TIME)
-        found = [self._best_of(np.arange(start, stop)) for start, stop in batches]
+        found = map(self._best_of, self._batches(walked + self.n * (self.kind_of_step >= 0)))
         pairs, means, n_paths, score, rank = (np.concatenate(part, -1) for part in zip(*found))
         return pa.table(
             {
                 "owner": self.owners.take(pairs >> 32),
                 "candidate": (pairs & _HIGHEST).astype(np.int32),
                 **{
-                    name: pa.array(_rounded(means[index]), mask=n_paths[index] == 0)
+                    name: pa.array(rounded_values(means[index]), mask=n_paths[index] == 0)
                     for index, name in enumerate(self.models)
                 },
                 "score": score,
@@ -299,6 +337,27 @@ class _Block:
             }
         )
 
+    def _batches(self, n_paths: np.ndarray) -> Iterator[np.ndarray]:
+        """The steps of a few whole owners at a time, given how many paths each step has."""
+        paths_so_far = np.cumsum(np.bincount(self.owner_of_step, n_paths))
+        for start, stop in _runs(paths_so_far[self.owner_of_step] // _PATHS_AT_A_TIME):
+            yield np.arange(start, stop)
+
+    def _kind_of_via(self, rows: pa.Table) -> np.ndarray:
+        if self.kinds is None:
+            return np.full(len(rows), -1)
+        via, model = (rows[name].fill_null(-1).to_numpy() for name in ("via", "model"))
+        return np.where(model == 0, self.kinds.of(via), -1)
+
+    def _overruled(self, lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The entries that take the place of a link through hubs, and that link's similarity."""
+        sources = np.repeat(self._kind_of_via(lists).astype(np.int32), lists["size"].to_numpy())
+        entries = np.flatnonzero(sources >= 0)
+        targets = self.kinds.of(_HIGHEST - self.candidate[entries])
+        entries, targets = entries[targets >= 0], targets[targets >= 0]
+        presumed = self.kinds.similarity(sources[entries], targets)
+        return entries[presumed != UNLINKED], presumed[presumed != UNLINKED]
+
     def _in_list(self, entries: np.ndarray, skip: int = 0) -> np.ndarray:
         """How many of some sorted entries lie in each step's list, past its first ``skip``."""
         start, stop = self.first_entry + skip, self.first_entry + self.fan_out
@@ -308,7 +367,8 @@ class _Block:
         """Whether each step's list is longer than all that ``_probe`` would take from it.
 
         That can hold for only one step of an owner. The list must not repeat a candidate, and the
-        step's mean must round to the same score whatever its last bits are.
+        step's mean must round to the same score whatever its last bits are. An owner who reaches
+        a hub can meet any candidate again, so their lists are walked.
         """
         paths = np.bincount(self.owner_of_step, self.fan_out, len(self.owners))
         others = (paths + self.n_banned)[self.owner_of_step] - self.fan_out
@@ -317,7 +377,8 @@ class _Block:
         with np.errstate(all="ignore"):
             digits = self.steps["total"] / self.steps["weight"] * 10.0**DECIMALS
             is_steady = (np.abs(digits) < 1e12) & (np.abs(digits - np.rint(digits)) < 0.49)
-        return is_long & is_distinct & is_steady
+        reaches_hub = np.isin(self.owner_of_step, self.owner_of_step[self.kind_of_step >= 0])
+        return is_long & is_distinct & is_steady & ~reaches_hub
 
     def _probe(self, step: int, met: np.ndarray) -> np.ndarray:
         """The entries of a step's list that matter, given the candidates ``met`` on other steps.
@@ -348,8 +409,8 @@ class _Block:
         step = np.append(step, np.repeat(probed, [len(entries) for entries in more]))
         return step, np.concatenate([entry, *more])
 
-    def _best_of(self, steps: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Sum the paths of some owners' steps by pair, and keep the best pairs."""
+    def _sums_of(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that some owners' steps lead to, and their total, weight and paths by model."""
         step, entry = self._paths_of(steps)
         pair_of_path = self.owner_of_step[step] << 32 | self.candidate[entry]
         place = self.place[entry].astype(np.intp)
@@ -357,15 +418,79 @@ class _Block:
         slot += self.steps["model"][step] * len(pairs)
 
         shape = (len(self.models), len(pairs))
+        if self.kinds:
+            to_hub = np.flatnonzero(self.kind_of_step[step] >= 0)
+            overruled = self._overruled_sums(step[to_hub], entry[to_hub], slot[to_hub], len(pairs))
+            is_link = self.numbers["weight"][place] != UNLINKED
+            step, place, slot = step[is_link], place[is_link], slot[is_link]
 
         def summed(values: np.ndarray | None) -> np.ndarray:
             return np.bincount(slot, values, math.prod(shape)).reshape(shape)
 
         total = summed(self.steps["total"][step] * self.numbers["total"][place])
         weight = summed(self.steps["weight"][step] * self.numbers["weight"][place])
-        n_paths = summed(None)
-        means = np.divide(total, weight, out=np.zeros(shape), where=weight != 0)
-        score = _rounded(means.sum(axis=0) / np.count_nonzero(n_paths, axis=0))
+        sums = np.array([total, weight, summed(None)], float)
+        if not self.kinds:
+            return pairs, sums
+        more_pairs, more_sums = self._add_hubs(steps, pairs, sums, overruled)
+        has_paths = sums[2].any(axis=0)
+        pairs, sums = pairs[has_paths], sums.compress(has_paths, -1)
+        return np.concatenate([pairs, *more_pairs]), np.concatenate([sums, *more_sums], -1)
+
+    def _overruled_sums(
+        self, step: np.ndarray, entry: np.ndarray, slot: np.ndarray, n_pairs: int
+    ) -> np.ndarray:
+        """By pair, the ``path_terms`` of the links through hubs that listed paths replace."""
+        paths, places = matches(entry, self.overruled)
+        total, weight = (self.steps[name][step[paths]] for name in ("total", "weight"))
+        terms = path_terms(self.presumed[places], total, weight)
+        return np.array([np.bincount(slot[paths], values, n_pairs) for values in terms], float)
+
+    def _add_hubs(
+        self, steps: np.ndarray, pairs: np.ndarray, sums: np.ndarray, overruled: np.ndarray
+    ) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Add the paths through hubs to the listed pairs' ``sums``; return other pairs and sums.
+
+        Unlisted members of one kind tie, so only the first few of them can make the top.
+        """
+        steps, more_pairs, more_sums = steps[self.kind_of_step[steps] >= 0], [], []
+        ids = (_HIGHEST - (pairs & _HIGHEST)).astype(np.int32)
+        numbers = self.kind_of_step, self.steps["total"], self.steps["weight"]
+        described = list(zip(*(values[steps].tolist() for values in numbers)))
+        for start, stop in _runs(self.owner_of_step[steps]) if len(steps) else []:
+            owner, piece = self.owner_of_step[steps[start]], int(self.steps["piece"][steps[start]])
+            own = tuple(sorted(described[start:stop]))
+            reached, by_kind = self.kinds.reach(own)
+
+            first, last = np.searchsorted(pairs, [owner << 32, (owner + 1) << 32])
+            listed, places = matches(self.kinds.of(ids[first:last]), reached)
+            listed += first
+            rest = by_kind[:, places] - overruled[:, listed]
+            # Where no path with a weight is left, the difference holds only rounding errors.
+            rest[:2] *= rest[3] > 0
+            sums[:, 0, listed] += rest[:3]
+
+            if piece == 1:
+                wanted = self.n + len(listed) + self.n_banned[owner]
+                members, places = self.kinds.best_reached(own, wanted)
+            else:
+                members, places = self.kinds.members(reached)
+            shards, candidates = 1 << piece.bit_length() - 1, _HIGHEST - members
+            is_new = candidates & (shards - 1) == piece - shards
+            is_new[matches(candidates, pairs[listed] & _HIGHEST)[0]] = False
+            more_pairs.append(owner << 32 | candidates[is_new])
+            more_sums.append(np.zeros((3, len(self.models), len(more_pairs[-1]))))
+            more_sums[-1][:, 0] = by_kind[:3].take(places[is_new], axis=1)
+        return more_pairs, more_sums
+
+    def _best_of(self, steps: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Sum the paths of some owners' steps by pair, and keep the best pairs."""
+        pairs, sums = self._sums_of(steps)
+        if self.kinds:
+            order = np.argsort(pairs, kind="stable")
+            pairs, sums = pairs[order], sums.take(order, axis=-1)
+        means, n_paths = ratios_or_zero(sums[0], sums[1]), sums[2].astype(np.int32)
+        score = rounded_values(means.sum(axis=0) / np.count_nonzero(n_paths, axis=0))
 
         allowed = _not_in(pairs, self.banned)
         top, rank = _top_of_runs(pairs[allowed] >> 32, score[allowed], self.n)
@@ -373,10 +498,6 @@ class _Block:
         return pairs[top], means[:, top], n_paths[:, top], score[top], rank
 
 
-def _rounded(values: np.ndarray) -> np.ndarray:
-    return np.round(values, DECIMALS) + 0.0
-
-
 def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     """Where each value first stands in ``among``, or -1."""
     return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)

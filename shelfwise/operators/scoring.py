@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import ratio_or_zero, rounded
 from shelfwise.operators.block_scoring import Paths, top_weighted_means
+from shelfwise.operators.hubs import Hubs, edges_beside, find_hubs
 from shelfwise.operators.matrix import CELL, ITEMS, Axis
 from shelfwise.operators.ordered_keys import with_keys
 from shelfwise.operators.similarity import (
@@ -24,8 +25,13 @@ from shelfwise.operators.skew import restrict, tiled_join
 from shelfwise.storage.scratch import materialize
 
 
-def neighbor_edges(cells: DataFrame, axis: Axis) -> DataFrame:
-    """The whole model of an axis: an edge for every two ids whose similarity is not negative."""
+def neighbor_edges(cells: DataFrame, axis: Axis, hubs: Hubs | None = None) -> DataFrame:
+    """The whole model of an axis: an edge for every two ids whose similarity is not negative.
+
+    With ``hubs``, the edges that follow from them are left to whoever scores with those hubs.
+    """
+    if hubs:
+        return edges_beside(hubs, cells, axis)
     return both_ways(neighbor_pairs(cosine_similarity(cells, axis), count_co_ratings(cells, axis)))
 
 
@@ -57,11 +63,16 @@ def scores(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
 
 
 def top_scores(
-    cells: DataFrame, edges: DataFrame, axis: Axis, n: int, unseen: bool = False
+    cells: DataFrame,
+    edges: DataFrame,
+    axis: Axis,
+    n: int,
+    unseen: bool = False,
+    hubs: Hubs | None = None,
 ) -> DataFrame:
     """The ``n`` best of ``scores`` per list, with their ``rank``; if ``unseen``, unrated only."""
     exclude = _rated(cells, axis) if unseen else None
-    top = top_weighted_means({"mean": _through_cells(cells, edges, axis)}, n, exclude)
+    top = top_weighted_means({"mean": _through_cells(cells, edges, axis)}, n, exclude, hubs)
     named = top.withColumnsRenamed({"owner": axis.across, "candidate": axis.id})
     return named.select(*CELL, "score", "rank")
 
@@ -69,7 +80,9 @@ def top_scores(
 def whole_model_top(cells: DataFrame, axis: Axis, n: int, unseen: bool = False) -> DataFrame:
     """The ``top_scores`` over all ``neighbor_edges``, which are built and walked as keys."""
     cells, keys = with_keys(cells, axis.id)
-    return keys.decode(top_scores(cells, neighbor_edges(cells, axis), axis, n, unseen), axis.id)
+    hubs = find_hubs(cells, axis)
+    top = top_scores(cells, neighbor_edges(cells, axis, hubs), axis, n, unseen, hubs)
+    return keys.decode(top, axis.id)
 
 
 def unseen_top_books(cells: DataFrame, n: int) -> DataFrame:
