@@ -13,6 +13,7 @@ SIZE = 800
 
 LISTS = [
     (accuracy.match_holdout, accuracy_sql.MATCH_HOLDOUT),
+    (accuracy.ranking_metrics, accuracy_sql.RANKING_METRICS),
 ]
 
 
