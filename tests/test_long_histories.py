@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from shelfwise.plans import accuracy, accuracy_sql
+from shelfwise.plans import accuracy, accuracy_sql, recommendations, recommendations_sql
 from tests import small_site
 from tests.comparing import assert_matches_sql, logged_events
 
@@ -14,6 +14,10 @@ SIZE = 800
 LISTS = [
     (accuracy.match_holdout, accuracy_sql.MATCH_HOLDOUT),
     (accuracy.ranking_metrics, accuracy_sql.RANKING_METRICS),
+    (
+        recommendations.recommendations_with_fallback,
+        recommendations_sql.RECOMMENDATIONS_WITH_FALLBACK,
+    ),
 ]
 
 
