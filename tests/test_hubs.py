@@ -2,8 +2,8 @@
 
 import pytest
 
-from shelfwise.operators import block_scoring, hubs, scoring
-from shelfwise.operators.matrix import CELL, ITEMS, to_cells
+from shelfwise.operators import block_scoring, hubs, ordered_keys, scoring
+from shelfwise.operators.matrix import CELL, ITEMS, USERS, to_cells
 from shelfwise.operators.ranking import best_n
 from shelfwise.storage.scratch import materialize
 from tests.comparing import assert_rows, records
@@ -37,3 +37,18 @@ def plain_top(cells, axis, n, unseen):
 def test_top_books_through_collectors_are_exact(cells, small_hubs, monkeypatch, paths_per_shard):
     monkeypatch.setattr(block_scoring, "PATHS_PER_SHARD", paths_per_shard)
     assert_rows(scoring.whole_model_top(cells, ITEMS, 5), plain_top(cells, ITEMS, 5, False))
+
+
+@pytest.mark.parametrize(
+    ("axis", "paths_per_shard", "broadcast_bytes"), [(ITEMS, 300, 10**6), (USERS, 10**6, 0)]
+)
+def test_all_scores_are_exact(
+    cells, small_hubs, monkeypatch, axis, paths_per_shard, broadcast_bytes
+):
+    expected = records(scoring.scores(cells, scoring.neighbor_edges(cells, axis), axis))
+    monkeypatch.setattr(block_scoring, "PATHS_PER_SHARD", paths_per_shard)
+    monkeypatch.setattr(ordered_keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    keyed, keys = ordered_keys.with_keys(cells, axis.id)
+    found = hubs.find_hubs(keyed, axis)
+    edges = scoring.neighbor_edges(keyed, axis, found)
+    assert_rows(scoring.scores(keyed, edges, axis, found, keys), expected)

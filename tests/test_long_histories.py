@@ -7,7 +7,7 @@ import pytest
 
 from shelfwise.plans import accuracy, accuracy_sql, recommendations, recommendations_sql
 from tests import small_site
-from tests.comparing import assert_matches_sql, logged_events
+from tests.comparing import assert_matches_sql, logged_events, run_sql
 
 SIZE = 800
 
@@ -19,6 +19,9 @@ LISTS = [
         recommendations_sql.RECOMMENDATIONS_WITH_FALLBACK,
     ),
 ]
+WHOLE = [
+    (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
+]
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +54,11 @@ def test_top_lists_shuffle_no_pairs_of_long_histories(spark, site, tmp_path, que
     with logged_events(spark, tmp_path) as events:
         assert_matches_sql(query(spark, site), site, sql)
     assert 0 < largest_shuffle(events) < 150 * SIZE
+
+
+@pytest.mark.parametrize(("query", "sql"), WHOLE, ids=[query.__name__ for query, _ in WHOLE])
+def test_uncut_results_shuffle_no_pairs_of_long_histories(spark, site, tmp_path, query, sql):
+    with logged_events(spark, tmp_path) as events:
+        found, expected = query(spark, site).toArrow(), run_sql(site, sql)
+    assert (found.column_names, len(found)) == (expected.column_names, len(expected))
+    assert 0 < largest_shuffle(events) < 150 * SIZE
