@@ -21,6 +21,7 @@ LISTS = [
 ]
 WHOLE = [
     (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
+    (recommendations.user_based_scores, recommendations_sql.USER_BASED_SCORES),
 ]
 
 
