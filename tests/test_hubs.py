@@ -52,3 +52,8 @@ def test_all_scores_are_exact(
     found = hubs.find_hubs(keyed, axis)
     edges = scoring.neighbor_edges(keyed, axis, found)
     assert_rows(scoring.scores(keyed, edges, axis, found, keys), expected)
+
+
+def test_unrated_books_through_collectors_are_exact(cells, small_hubs, monkeypatch):
+    monkeypatch.setattr(block_scoring, "PATHS_PER_SHARD", 500)
+    assert_rows(scoring.unseen_top_books(cells, 20), plain_top(cells, ITEMS, 20, True))

@@ -18,6 +18,7 @@ LISTS = [
         recommendations.recommendations_with_fallback,
         recommendations_sql.RECOMMENDATIONS_WITH_FALLBACK,
     ),
+    (recommendations.item_cf_unseen, recommendations_sql.ITEM_CF_UNSEEN),
 ]
 WHOLE = [
     (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
