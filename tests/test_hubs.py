@@ -57,3 +57,7 @@ def test_all_scores_are_exact(
 def test_unrated_books_through_collectors_are_exact(cells, small_hubs, monkeypatch):
     monkeypatch.setattr(block_scoring, "PATHS_PER_SHARD", 500)
     assert_rows(scoring.unseen_top_books(cells, 20), plain_top(cells, ITEMS, 20, True))
+
+
+def test_top_users_through_bestsellers_are_exact(cells, small_hubs):
+    assert_rows(scoring.whole_model_top(cells, USERS, 20), plain_top(cells, USERS, 20, False))

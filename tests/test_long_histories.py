@@ -19,6 +19,7 @@ LISTS = [
         recommendations_sql.RECOMMENDATIONS_WITH_FALLBACK,
     ),
     (recommendations.item_cf_unseen, recommendations_sql.ITEM_CF_UNSEEN),
+    (recommendations.regroup_by_user, recommendations_sql.REGROUP_BY_USER),
 ]
 WHOLE = [
     (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
