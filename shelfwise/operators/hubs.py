@@ -8,11 +8,13 @@ follows from their kinds. So only the other pairs become edges, and the hubs' ce
 That broadcast is bounded. A long history that doesn't fit is paired up like any other.
 """
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ MAX_HUB_CELLS = 1_000_000
 UNLINKED = -1.0
 
 _REMEMBERED_BYTES = 32 << 20
+_LINKS_AT_A_TIME = 200_000
 
 # The kind of a member, and the total and the weight of the step that leads to it.
 Step = tuple[int, float, float]
@@ -48,54 +51,99 @@ ship_with_tasks(__name__)
 
 
 class Hubs(NamedTuple):
-    """The ``ids`` of an axis' hubs, a table of their ``members``, and their broadcast ``Kinds``."""
+    """The size of each hub of an axis, a table of all ``members``, and the broadcast ``Kinds``."""
 
-    ids: list
+    sizes: dict[Hashable, int]
     members: DataFrame
     kinds: Broadcast
 
 
 def find_hubs(cells: DataFrame, axis: Axis) -> Hubs | None:
-    """The hubs that link the ids of an axis, if there are any. Those ids are ``OrderedKeys``."""
-    sizes = cells.groupBy(axis.across).count()
-    long = sizes.where(F.col("count").between(HUB_SIZE + 1, MAX_HUB_CELLS))
-    ids, room = [], MAX_HUB_CELLS
+    """The hubs that link the ids of an axis, if there are any."""
+    histories = cells.groupBy(axis.across).count()
+    long = histories.where(F.col("count").between(HUB_SIZE + 1, MAX_HUB_CELLS))
+    sizes, room = {}, MAX_HUB_CELLS
     for hub, size in long.orderBy(F.desc("count"), axis.across).limit(MAX_HUBS).collect():
         if size <= room:
-            ids.append(hub)
+            sizes[hub] = size
             room -= size
-    if not ids:
+    if not sizes:
         return None
     cell = F.struct(F.col(axis.across).alias("hub"), *CELL_SUMS)
     members = materialize(
-        cells.where(F.col(axis.across).isin(ids))
+        cells.where(F.col(axis.across).isin(*sizes))
         .groupBy(axis.id)
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     )
     highest_first = F.sort_array(F.collect_list(axis.id), asc=False).alias("ids")
     kinds = members.groupBy("cells").agg(highest_first, F.max(axis.id).alias("first")).toArrow()
     shared = cells.sparkSession.sparkContext.broadcast(kinds.sort_by("first"))
-    return Hubs(ids, members.select(axis.id), shared)
+    return Hubs(sizes, members.select(axis.id), shared)
 
 
-def edges_beside(hubs: Hubs, cells: DataFrame, axis: Axis) -> DataFrame:
+def edges_beside(hubs: Hubs, cells: DataFrame, axis: Axis, *sums: str) -> DataFrame:
     """The edges that don't follow from kinds: between ids that share more than hubs.
 
     Their similarity counts the hubs in. It is ``UNLINKED`` for ids that are no neighbors, and from
-    each member to itself.
+    each member to itself. The named ``sums`` of the similarity table come along.
     """
-    in_hub = F.col(axis.across).isin(hubs.ids)
+    in_hub = F.col(axis.across).isin(*hubs.sizes)
     others = cells.where(~in_hub)
     of_members = materialize(others.join(hubs.members, axis.id, "left_semi"))
     linked_twice = co_ratings(of_members, axis, []).select(*PAIR).distinct()
     in_hubs = materialize(cosine_terms(co_ratings_of(linked_twice, cells.where(in_hub), axis)))
     table = sum_terms(cosine_terms(co_ratings(others, axis)).unionByName(in_hubs))
     similarity = f"if(similarity >= 0 AND NOT isnan(similarity), similarity, {UNLINKED}d)"
-    pairs = table.selectExpr(*PAIR, f"{similarity} AS similarity")
-    loops = hubs.members.select(axis.id, axis.id, F.lit(UNLINKED))
+    pairs = table.selectExpr(*PAIR, f"{similarity} AS similarity", *sums)
+    loops = hubs.members.select(axis.id, axis.id, F.lit(UNLINKED), *[F.lit(0) for _ in sums])
     return both_ways(in_passes(pairs, "id_a", count_co_ratings(others, axis))).union(loops)
 
 
+def listed_members(hubs: Hubs, edges: DataFrame) -> DataFrame:
+    """Each member as a ``source``, with the members that its ``edges_beside`` have ``listed``."""
+    for end in ("source", "target"):
+        edges = edges.join(F.broadcast(hubs.members.toDF(end)), end, "left_semi")
+    return edges.groupBy("source").agg(F.collect_list("target").alias("listed"))
+
+
+def with_links(hubs: Hubs, rows: DataFrame, k: int | None = None) -> DataFrame:
+    """Replace the ids ``listed`` for each ``source`` by its other ``links``, the best first.
+
+    These are all neighbors that it has through hubs alone, or the ``k`` best of them. They are
+    spelled out where the row lies, so they should be used up before the next shuffle.
+    """
+    shared, (name, id_type) = hubs.kinds, hubs.members.dtypes[0]
+
+    def add_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_kind = shared.value["ids"].combine_chunks()
+        ids = by_kind.flatten().sort()
+
+        def keys(values: pa.Array) -> np.ndarray:
+            return pc.index_in(values, ids).fill_null(-1).to_numpy()
+
+        keyed = pa.ListArray.from_arrays(by_kind.offsets, keys(by_kind.flatten()))
+        kinds = Kinds(pa.table({"cells": shared.value["cells"], "ids": keyed}))
+        for batch in filter(len, batches):
+            sources, ends = kinds.of(keys(batch["source"])), batch["listed"].offsets.to_numpy()
+            listed = keys(batch["listed"].values)
+            sizes = np.minimum(kinds.most_neighbors[sources], k or len(ids)) * (sources >= 0)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _LINKS_AT_A_TIME)) + 1
+            for start, stop in pairwise([0, *cuts, len(batch)]):
+                found = [(np.empty(0), np.empty(0, np.int32), np.empty(0, np.int64))]
+                counts = np.zeros(stop - start + 1, np.int32)
+                for row in start + np.flatnonzero(sources[start:stop] >= 0):
+                    found.append(kinds.links(sources[row], listed[ends[row] : ends[row + 1]], k))
+                    counts[row - start + 1] = len(found[-1][0])
+                similarity, target, support = map(np.concatenate, zip(*found))
+                fields = {"similarity": similarity, name: ids.take(target), "support": support}
+                links = pa.record_batch(fields).to_struct_array()
+                links = pa.ListArray.from_arrays(np.cumsum(counts), links)
+                yield batch[start:stop].drop_columns("listed").append_column("links", links)
+
+    link = f"struct<similarity: double, {name}: {id_type}, support: long>"
+    return rows.mapInArrow(add_links, f"{rows.drop('listed').schema.toDDL()}, links array<{link}>")
+
+
 def path_terms(similarity: np.ndarray, total: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
     """What each path adds to a total, a weight, a count, and a count of paths that weigh."""
     return [similarity * total, similarity * weight, np.ones(len(similarity)), similarity > 0]
@@ -109,7 +157,7 @@ class Kinds:
         self.first_cell, self.first_id = cells.offsets.to_numpy(), ids.offsets.to_numpy()
         self.kind_of_cell = cells.value_parent_indices().to_numpy()
         hub, *sums = cells.flatten().flatten()
-        self.n, self.total, self.squares = (np.asarray(values, float) for values in sums)
+        self.n, self.total, self.squares = map(np.asarray, sums)
         self.hub = hub.dictionary_encode().indices.to_numpy()
         by_hub = np.argsort(self.hub, kind="stable")
         self.cells_of_hub = np.split(by_hub, np.cumsum(np.bincount(self.hub))[:-1])
@@ -127,10 +175,10 @@ class Kinds:
         places = np.searchsorted(self.sorted_ids[:-1], ids)
         return np.where(self.sorted_ids[places] == ids, self.sorted_kinds[places], -1)
 
-    def neighbors(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        """The kinds that hubs alone make neighbors of a kind, ascending, and their similarity."""
+    def neighbors(self, kind: int) -> tuple[np.ndarray, ...]:
+        """The kinds that hubs alone link to a kind, ascending, their similarity and support."""
 
-        def cosines() -> tuple[np.ndarray, np.ndarray]:
+        def cosines() -> tuple[np.ndarray, ...]:
             own = np.arange(*self.first_cell[kind : kind + 2])
             partners = [self.cells_of_hub[hub] for hub in self.hub[own]]
             a, b = np.repeat(own, [len(cells) for cells in partners]), np.concatenate(partners)
@@ -139,16 +187,26 @@ class Kinds:
             squares_a = np.bincount(slot, self.squares[a] * self.n[b])
             squares_b = np.bincount(slot, self.squares[b] * self.n[a])
             similarity = ratios_or_zero(dot, np.sqrt(squares_a * squares_b))
-            return kinds[similarity >= 0], similarity[similarity >= 0]
+            support = np.zeros(len(kinds), np.int64)
+            np.add.at(support, slot, self.n[a].astype(np.int64) * self.n[b])
+            return tuple(values[similarity >= 0] for values in (kinds, similarity, support))
 
         return self._remembered(kind, cosines)
 
+    def links(self, kind: int, listed: np.ndarray, k: int | None) -> tuple[np.ndarray, ...]:
+        """Similarity, id and support of all unlisted ``neighbors``, or ``k``, the best first."""
+        kinds, similarity, support = self.neighbors(int(kind))
+        n = len(self.ids) if k is None else 1 << (k + len(listed)).bit_length()
+        ids, places = self._remembered((int(kind), n), lambda: self.best(kinds, similarity, n))
+        kept = np.flatnonzero(np.isin(ids, listed[listed >= 0], invert=True))[:k]
+        return similarity[places[kept]], ids[kept], support[places[kept]]
+
     def similarity(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The similarity that hubs alone give each pair of kinds, or ``UNLINKED``."""
         found, order = np.full(len(ones), UNLINKED), np.argsort(ones)
         distinct, starts = np.unique(ones[order], return_index=True)
         for kind, pairs in zip(distinct.tolist(), np.split(order, starts[1:])):
-            kinds, similarity = self.neighbors(kind)
+            kinds, similarity, _ = self.neighbors(kind)
             linked, places = matches(others[pairs], kinds)
             found[pairs[linked]] = similarity[places]
         return found
@@ -158,7 +216,7 @@ class Kinds:
 
         def summed() -> tuple[np.ndarray, np.ndarray]:
             starts, totals, weights = zip(*steps)
-            ends, similarities = zip(*map(self.neighbors, starts))
+            ends, similarities, _ = zip(*map(self.neighbors, starts))
             numbers = np.repeat([totals, weights], [len(kinds) for kinds in ends], axis=1)
             kinds, slot = np.unique(np.concatenate(ends), return_inverse=True)
             terms = path_terms(np.concatenate(similarities), *numbers)

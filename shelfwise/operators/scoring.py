@@ -8,9 +8,17 @@ neighbors' ratings of the book, and lists are ranked per book.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.hashing import hash_slot
 from shelfwise.functions.numeric import ratio_or_zero, rounded
 from shelfwise.operators.block_scoring import Paths, all_weighted_means, top_weighted_means
-from shelfwise.operators.hubs import Hubs, edges_beside, find_hubs
+from shelfwise.operators.hubs import (
+    UNLINKED,
+    Hubs,
+    edges_beside,
+    find_hubs,
+    listed_members,
+    with_links,
+)
 from shelfwise.operators.matrix import CELL, ITEMS, Axis
 from shelfwise.operators.ordered_keys import OrderedKeys, with_keys
 from shelfwise.operators.similarity import (
@@ -21,9 +29,13 @@ from shelfwise.operators.similarity import (
     first_pair_similarity,
     neighbor_pairs,
 )
-from shelfwise.operators.skew import restrict, tiled_join
+from shelfwise.operators.skew import lookup, restrict, task_count, tiled_join
 from shelfwise.storage.scratch import materialize
 
+# About this many cells of a hub's member share one copy of its links.
+_CELLS_PER_COPY = 64
+_HUB_PATHS_PER_TASK = 50_000_000
+
 
 def neighbor_edges(cells: DataFrame, axis: Axis, hubs: Hubs | None = None) -> DataFrame:
     """The whole model of an axis: an edge for every two ids whose similarity is not negative.
@@ -45,7 +57,9 @@ def weighted_mean() -> Column:
     return ratio_or_zero(F.expr("sum(similarity * total)"), F.expr("sum(similarity * n)"))
 
 
-def candidates(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
+def candidates(
+    cells: DataFrame, edges: DataFrame, axis: Axis, hubs: Hubs | None = None
+) -> DataFrame:
     """One row for each cell and each edge that leaves it.
 
     ``user_id`` and ``item_id`` name the cell that the row speaks for; ``source`` is the neighbor
@@ -53,7 +67,11 @@ def candidates(cells: DataFrame, edges: DataFrame, axis: Axis) -> DataFrame:
     """
     known = cells.select(axis.across, F.col(axis.id).alias("source"), "n", "total")
     links = edges.select("source", F.col("target").alias(axis.id), "similarity")
-    return tiled_join(known, links, ["source"]).select(*CELL, "source", "similarity", "n", "total")
+    paths = tiled_join(known, links, ["source"])
+    if hubs:
+        paths = paths.where(F.col("similarity") != UNLINKED)
+        paths = paths.unionByName(_through_hubs(known, edges, axis, hubs))
+    return paths.select(*CELL, "source", "similarity", "n", "total")
 
 
 def scores(
@@ -72,7 +90,7 @@ def scores(
         means = all_weighted_means(_through_cells(cells, edges, axis), keys, hubs)
         return means.toDF(axis.across, axis.id, "score").select(*CELL, "score")
     score = rounded(weighted_mean()).alias("score")
-    return candidates(cells, edges, axis).groupBy(*CELL).agg(score)
+    return candidates(cells, edges, axis, hubs).groupBy(*CELL).agg(score)
 
 
 def top_scores(
@@ -134,6 +152,20 @@ def blended_lists(
     return top.withColumnsRenamed({"owner": "user_id", "candidate": "item_id"}).drop("n_paths")
 
 
+def _through_hubs(known: DataFrame, edges: DataFrame, axis: Axis, hubs: Hubs) -> DataFrame:
+    """The ``candidates`` that have no edge, spelled out after the last shuffle."""
+    own = materialize(known.join(F.broadcast(hubs.members.toDF("source")), "source", "left_semi"))
+    sized = lookup(own, own.groupBy("source").count(), ["source"])
+    copy = hash_slot(F.ceil(F.col("count") / _CELLS_PER_COPY), axis.across).alias("copy")
+    cells = F.collect_list(F.struct(axis.across, "n", "total")).alias("cells")
+    groups = sized.groupBy("source", copy).agg(cells).join(listed_members(hubs, edges), "source")
+    n_paths = own.count() * max(hubs.sizes.values())
+    tasks = task_count(own.sparkSession, n_paths / _HUB_PATHS_PER_TASK)
+    linked = with_links(hubs, groups.repartition(tasks, "source", "copy"))
+    by_cell = linked.select("source", "links", F.inline("cells"))
+    return by_cell.select(*known.columns, F.inline("links")).drop("support")
+
+
 def _through_cells(cells: DataFrame, edges: DataFrame, axis: Axis) -> Paths:
     return Paths(
         cells.selectExpr(f"{axis.across} AS owner", f"{axis.id} AS via", "total", "n AS weight"),

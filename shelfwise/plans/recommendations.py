@@ -75,7 +75,7 @@ def item_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way from a book's rater to a neighbor of theirs, over the whole log and all pairs."""
-    return scoring.candidates(*_whole_model(spark, data_dir, USERS), USERS)
+    return _all_candidates(log_cells(spark, data_dir), USERS)
 
 
 def item_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +205,11 @@ def _whole_model(spark: SparkSession, data_dir: str, axis: Axis) -> tuple[DataFr
     return cells, scoring.neighbor_edges(cells, axis)
 
 
+def _all_candidates(cells: DataFrame, axis: Axis) -> DataFrame:
+    hubs = find_hubs(cells, axis)
+    return scoring.candidates(cells, scoring.neighbor_edges(cells, axis, hubs), axis, hubs)
+
+
 def _all_scores(cells: DataFrame, axis: Axis) -> DataFrame:
     cells, keys = with_keys(cells, axis.id)
     hubs = find_hubs(cells, axis)

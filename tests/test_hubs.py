@@ -61,3 +61,10 @@ def test_unrated_books_through_collectors_are_exact(cells, small_hubs, monkeypat
 
 def test_top_users_through_bestsellers_are_exact(cells, small_hubs):
     assert_rows(scoring.whole_model_top(cells, USERS, 20), plain_top(cells, USERS, 20, False))
+
+
+def test_candidates_through_bestsellers_are_exact(cells, small_hubs):
+    expected = records(scoring.candidates(cells, scoring.neighbor_edges(cells, USERS), USERS))
+    found = hubs.find_hubs(cells, USERS)
+    edges = scoring.neighbor_edges(cells, USERS, found)
+    assert_rows(scoring.candidates(cells, edges, USERS, found), expected)

@@ -24,6 +24,7 @@ LISTS = [
 WHOLE = [
     (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
     (recommendations.user_based_scores, recommendations_sql.USER_BASED_SCORES),
+    (recommendations.user_candidates, recommendations_sql.USER_CANDIDATES),
 ]
 
 
