@@ -106,13 +106,15 @@ def listed_members(hubs: Hubs, edges: DataFrame) -> DataFrame:
     return edges.groupBy("source").agg(F.collect_list("target").alias("listed"))
 
 
-def with_links(hubs: Hubs, rows: DataFrame, k: int | None = None) -> DataFrame:
+def with_links(
+    hubs: Hubs, rows: DataFrame, k: int | None = None, rounded: bool = False
+) -> DataFrame:
     """Replace the ids ``listed`` for each ``source`` by its other ``links``, the best first.
 
     These are all neighbors that it has through hubs alone, or the ``k`` best of them. They are
     spelled out where the row lies, so they should be used up before the next shuffle.
     """
-    shared, (name, id_type) = hubs.kinds, hubs.members.dtypes[0]
+    shared, [name] = hubs.kinds, hubs.members.columns
 
     def add_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_kind = shared.value["ids"].combine_chunks()
@@ -135,13 +137,31 @@ def with_links(hubs: Hubs, rows: DataFrame, k: int | None = None) -> DataFrame:
                     found.append(kinds.links(sources[row], listed[ends[row] : ends[row + 1]], k))
                     counts[row - start + 1] = len(found[-1][0])
                 similarity, target, support = map(np.concatenate, zip(*found))
+                similarity = rounded_values(similarity) if rounded else similarity
                 fields = {"similarity": similarity, name: ids.take(target), "support": support}
                 links = pa.record_batch(fields).to_struct_array()
                 links = pa.ListArray.from_arrays(np.cumsum(counts), links)
                 yield batch[start:stop].drop_columns("listed").append_column("links", links)
 
-    link = f"struct<similarity: double, {name}: {id_type}, support: long>"
-    return rows.mapInArrow(add_links, f"{rows.drop('listed').schema.toDDL()}, links array<{link}>")
+    kept = rows.drop("listed").schema.toDDL()
+    return rows.mapInArrow(add_links, f"{kept}, links {_links_type(hubs)}")
+
+
+def complete_lists(hubs: Hubs, lists: DataFrame, axis: Axis) -> DataFrame:
+    """Turn the ``neighbor_lists`` of ``edges_beside`` into those of the whole model."""
+    rows = lists.select(
+        F.col(axis.id).alias("source"),
+        F.col("neighbors")[axis.id].alias("listed"),
+        F.filter("neighbors", lambda entry: entry["similarity"] != UNLINKED)
+        .cast(_links_type(hubs))
+        .alias("neighbors"),
+    )
+    whole = with_links(hubs, rows, rounded=True).select(
+        F.col("source").alias(axis.id),
+        (F.size("neighbors") + F.size("links")).alias("n_neighbors"),
+        F.sort_array(F.concat("neighbors", "links"), asc=False).alias("neighbors"),
+    )
+    return whole.where(F.col("n_neighbors") > 0)
 
 
 def path_terms(similarity: np.ndarray, total: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
@@ -272,5 +292,10 @@ def matches(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found, places[found]
 
 
+def _links_type(hubs: Hubs) -> str:
+    [(name, id_type)] = hubs.members.dtypes
+    return f"array<struct<similarity: double, {name}: {id_type}, support: long>>"
+
+
 def _sum_by(slot: np.ndarray, terms: list[np.ndarray] | np.ndarray) -> np.ndarray:
     return np.array([np.bincount(slot, values) for values in terms], float)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.concurrency import side_by_side
 from shelfwise.functions.numeric import rounded
 from shelfwise.operators import approximate, serving, similarity
+from shelfwise.operators.hubs import complete_lists, edges_beside, find_hubs
 from shelfwise.operators.matrix import ITEMS, USERS, Axis, latest_ratings
 from shelfwise.operators.similarity import PAIR, with_axis_names
 from shelfwise.plans.inputs import clean_log, log_cells
@@ -60,14 +61,12 @@ def symmetrize_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per book with all its neighbors, the most similar first."""
-    edges = similarity.both_ways(_neighbors(log_cells(spark, data_dir), ITEMS))
-    return similarity.neighbor_lists(edges, ITEMS)
+    return _neighbor_lists(log_cells(spark, data_dir), ITEMS)
 
 
 def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per user with all their neighbors, the most similar first."""
-    edges = similarity.both_ways(_neighbors(log_cells(spark, data_dir), USERS))
-    return similarity.neighbor_lists(edges, USERS)
+    return _neighbor_lists(log_cells(spark, data_dir), USERS)
 
 
 def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +136,13 @@ def _pairs(cells: DataFrame, axis: Axis) -> DataFrame:
     return with_axis_names(pairs, axis)
 
 
+def _neighbor_lists(cells: DataFrame, axis: Axis) -> DataFrame:
+    if hubs := find_hubs(cells, axis):
+        lists = similarity.neighbor_lists(edges_beside(hubs, cells, axis, "support"), axis)
+        return complete_lists(hubs, lists, axis)
+    return similarity.neighbor_lists(similarity.both_ways(_neighbors(cells, axis)), axis)
+
+
 def _neighbors(cells: DataFrame, axis: Axis) -> DataFrame:
     neighbors = similarity.keep_neighbors(similarity.cosine_similarity(cells, axis))
     return neighbors.select(*PAIR, "similarity", "support")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.operators import block_scoring, hubs, ordered_keys, scoring
+from shelfwise.operators import block_scoring, hubs, ordered_keys, scoring, similarity
 from shelfwise.operators.matrix import CELL, ITEMS, USERS, to_cells
 from shelfwise.operators.ranking import best_n
 from shelfwise.storage.scratch import materialize
@@ -68,3 +68,11 @@ def test_candidates_through_bestsellers_are_exact(cells, small_hubs):
     found = hubs.find_hubs(cells, USERS)
     edges = scoring.neighbor_edges(cells, USERS, found)
     assert_rows(scoring.candidates(cells, edges, USERS, found), expected)
+
+
+def test_neighbor_lists_through_bestsellers_are_exact(cells, small_hubs):
+    pairs = similarity.keep_neighbors(similarity.cosine_similarity(cells, USERS))
+    expected = records(similarity.neighbor_lists(similarity.both_ways(pairs), USERS))
+    found = hubs.find_hubs(cells, USERS)
+    lists = similarity.neighbor_lists(hubs.edges_beside(found, cells, USERS, "support"), USERS)
+    assert_rows(hubs.complete_lists(found, lists, USERS), expected)

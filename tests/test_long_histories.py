@@ -5,7 +5,14 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from shelfwise.plans import accuracy, accuracy_sql, recommendations, recommendations_sql
+from shelfwise.plans import (
+    accuracy,
+    accuracy_sql,
+    recommendations,
+    recommendations_sql,
+    similarities,
+    similarities_sql,
+)
 from tests import small_site
 from tests.comparing import assert_matches_sql, logged_events, run_sql
 
@@ -25,6 +32,7 @@ WHOLE = [
     (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
     (recommendations.user_based_scores, recommendations_sql.USER_BASED_SCORES),
     (recommendations.user_candidates, recommendations_sql.USER_CANDIDATES),
+    (similarities.user_neighbors, similarities_sql.USER_NEIGHBORS),
 ]
 
 
