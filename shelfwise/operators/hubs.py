@@ -30,7 +30,7 @@ from shelfwise.operators.similarity import (
     count_co_ratings,
     sum_terms,
 )
-from shelfwise.operators.skew import in_passes
+from shelfwise.operators.skew import in_passes, task_count
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import materialize
 
@@ -147,6 +147,16 @@ def with_links(
     return rows.mapInArrow(add_links, f"{kept}, links {_links_type(hubs)}")
 
 
+def leading_edges(hubs: Hubs | None, edges: DataFrame, k: int) -> DataFrame:
+    """Add so many links to the ``edges_beside`` hubs that each source's ``k`` nearest are there."""
+    if hubs is None:
+        return edges
+    members = listed_members(hubs, edges).repartition(task_count(edges.sparkSession), "source")
+    links = with_links(hubs, members, k).select("source", F.inline("links"))
+    linked = edges.where(F.col("similarity") != UNLINKED)
+    return linked.union(links.select("source", *hubs.members.columns, "similarity"))
+
+
 def complete_lists(hubs: Hubs, lists: DataFrame, axis: Axis) -> DataFrame:
     """Turn the ``neighbor_lists`` of ``edges_beside`` into those of the whole model."""
     rows = lists.select(

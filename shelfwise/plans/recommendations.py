@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.concurrency import side_by_side
 from shelfwise.jobs import ingest, neighborhood, publishing
 from shelfwise.operators import prediction, scoring, serving, similarity
-from shelfwise.operators.hubs import find_hubs
+from shelfwise.operators.hubs import find_hubs, leading_edges
 from shelfwise.operators.matrix import CELL, ITEMS, USERS, Axis, to_cells, train_side
 from shelfwise.operators.ordered_keys import with_keys
 from shelfwise.operators.ranking import flatten_lists, nest_lists
@@ -142,10 +142,11 @@ def item_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated books per user according to their twenty most similar users."""
-    cells = log_cells(spark, data_dir)
-    neighbors = similarity.keep_neighbors(similarity.cosine_similarity(cells, USERS))
-    nearest = similarity.nearest(similarity.both_ways(neighbors), k=20)
-    return scoring.nearest_neighbor_lists(cells, nearest, USERS, n=10)
+    cells, keys = with_keys(log_cells(spark, data_dir), "user_id")
+    hubs = find_hubs(cells, USERS)
+    edges = leading_edges(hubs, scoring.neighbor_edges(cells, USERS, hubs), k=20)
+    nearest = similarity.nearest(edges, k=20)
+    return keys.decode(scoring.nearest_neighbor_lists(cells, nearest, USERS, n=10), "user_id")
 
 
 def blend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

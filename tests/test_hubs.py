@@ -76,3 +76,10 @@ def test_neighbor_lists_through_bestsellers_are_exact(cells, small_hubs):
     found = hubs.find_hubs(cells, USERS)
     lists = similarity.neighbor_lists(hubs.edges_beside(found, cells, USERS, "support"), USERS)
     assert_rows(hubs.complete_lists(found, lists, USERS), expected)
+
+
+def test_nearest_users_through_bestsellers_are_exact(cells, small_hubs):
+    expected = records(similarity.nearest(scoring.neighbor_edges(cells, USERS), 7))
+    found = hubs.find_hubs(cells, USERS)
+    edges = hubs.leading_edges(found, scoring.neighbor_edges(cells, USERS, found), 7)
+    assert_rows(similarity.nearest(edges, 7), expected)
