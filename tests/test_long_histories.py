@@ -34,6 +34,7 @@ WHOLE = [
     (recommendations.user_based_scores, recommendations_sql.USER_BASED_SCORES),
     (recommendations.user_candidates, recommendations_sql.USER_CANDIDATES),
     (similarities.user_neighbors, similarities_sql.USER_NEIGHBORS),
+    (recommendations.item_candidates, recommendations_sql.ITEM_CANDIDATES),
 ]
 
 
