@@ -28,6 +28,7 @@ LISTS = [
     (recommendations.item_cf_unseen, recommendations_sql.ITEM_CF_UNSEEN),
     (recommendations.regroup_by_user, recommendations_sql.REGROUP_BY_USER),
     (recommendations.user_knn_recommendations, recommendations_sql.USER_KNN_RECOMMENDATIONS),
+    (accuracy.catalog_coverage, accuracy_sql.CATALOG_COVERAGE),
 ]
 WHOLE = [
     (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
