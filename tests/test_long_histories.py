@@ -29,6 +29,7 @@ LISTS = [
     (recommendations.regroup_by_user, recommendations_sql.REGROUP_BY_USER),
     (recommendations.user_knn_recommendations, recommendations_sql.USER_KNN_RECOMMENDATIONS),
     (accuracy.catalog_coverage, accuracy_sql.CATALOG_COVERAGE),
+    (accuracy.item_cf_mae, accuracy_sql.ITEM_CF_MAE),
 ]
 WHOLE = [
     (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
