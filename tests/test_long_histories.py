@@ -30,6 +30,7 @@ LISTS = [
     (recommendations.user_knn_recommendations, recommendations_sql.USER_KNN_RECOMMENDATIONS),
     (accuracy.catalog_coverage, accuracy_sql.CATALOG_COVERAGE),
     (accuracy.item_cf_mae, accuracy_sql.ITEM_CF_MAE),
+    (accuracy.user_cf_mae, accuracy_sql.USER_CF_MAE),
 ]
 WHOLE = [
     (recommendations.item_based_scores, recommendations_sql.ITEM_BASED_SCORES),
