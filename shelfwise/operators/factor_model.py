@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.vectors import dot, unit
 from shelfwise.operators.matrix import CELL, ITEMS, USERS, Axis, one_axis, stack_axes
 from shelfwise.operators.numbering import number_sorted
+from shelfwise.operators.skew import broadcast_if_few
 from shelfwise.operators.vector_search import near_top_matches, top_matches
 from shelfwise.storage.outputs import OutputFolder
 
@@ -84,11 +85,18 @@ class FactorModel:
         """The id and the ``vector`` of every user, or of every book."""
         return (self.users if axis == USERS else self.items).select(axis.id, "vector")
 
-    def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add ``user_vector`` and ``item_vector``, dropping rows of unknown users or books."""
+    def with_vectors(self, rows: DataFrame, offered: Axis | None = None) -> DataFrame:
+        """Add ``user_vector`` and ``item_vector``, dropping rows of unknown users or books.
+
+        For top lists, name the axis that they have ``offered``. A few of its ids tend to fill all
+        lists, and then their vectors go to the rows instead of the rows being shuffled to them.
+        """
         joined = rows
-        for axis in (USERS, ITEMS):
-            joined = joined.join(self.vectors(axis).toDF(axis.id, f"{axis.name}_vector"), axis.id)
+        for axis in (ITEMS, USERS) if offered == USERS else (USERS, ITEMS):
+            vectors = self.vectors(axis)
+            if axis == offered:
+                vectors = broadcast_if_few(self.restrict(axis, rows).vectors(axis))
+            joined = joined.join(vectors.toDF(axis.id, f"{axis.name}_vector"), axis.id)
         return joined.select(*rows.columns, "user_vector", "item_vector")
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ ROWS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
 # A shuffle of more rows than this is done in passes, of which only one lies on disk at a time.
 ROWS_PER_PASS = 200_000_000
+# This many narrow rows, such as an id with its vector, are few enough to broadcast.
+FEW_ROWS = 200_000
 
 log = logging.getLogger(__name__)
 
@@ -157,6 +159,12 @@ def restrict(rows: DataFrame, allowed: DataFrame, key: str) -> DataFrame:
     return lookup(rows, allowed.select(key).distinct(), [key], "left_semi").select(*rows.columns)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Write narrow rows, and have joins broadcast them if there are no more than ``FEW_ROWS``."""
+    table = materialize(rows)
+    return F.broadcast(table) if table.count() <= FEW_ROWS else table
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins ``rows`` to a table with one row per key, for use in a loop.

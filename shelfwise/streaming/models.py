@@ -97,7 +97,7 @@ class FactorRefresh(StreamJob):
     def result(self) -> DataFrame:
         """The current lists, with the vectors behind their scores."""
         rows = flatten_lists(self.lists.read()).select("user_id", "rank", "item_id", "score")
-        return self.model().with_vectors(rows)
+        return self.model().with_vectors(rows, offered=ITEMS)
 
     def _follow_ratings(self) -> None:
         old, new = self.factors.version(), self.ratings.version()
