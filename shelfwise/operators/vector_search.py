@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from shelfwise.functions.hashing import hash_slot
 from shelfwise.functions.vectors import dot
 from shelfwise.operators.ranking import best_n, first_n
-from shelfwise.operators.skew import lookup, task_count, tile
+from shelfwise.operators.skew import broadcast_if_few, lookup, task_count, tile
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import materialize
 
@@ -74,7 +74,7 @@ def top_matches(
     if reach < 0:
         return matches
     in_tail = _match_tail(matches, queries, targets.where(~in_head), reach, n, exclude)
-    return best_n(reduce(DataFrame.union, in_tail, matches), ["query"], "score", "target", n)
+    return _merge(matches, reduce(DataFrame.union, in_tail), n) if in_tail else matches
 
 
 def near_top_matches(
@@ -100,6 +100,18 @@ def near_top_matches(
     return reduce(DataFrame.union, sampled, others)
 
 
+def _merge(matches: DataFrame, challengers: DataFrame, n: int) -> DataFrame:
+    """Rank anew only the lists of those queries that have challengers."""
+    challenged = _queries_of(challengers)
+    contest = matches.join(challenged, "query", "left_semi").union(challengers)
+    settled = matches.join(challenged, "query", "left_anti")
+    return settled.union(best_n(contest, ["query"], "score", "target", n))
+
+
+def _queries_of(rows: DataFrame) -> DataFrame:
+    return broadcast_if_few(rows.select("query").distinct())
+
+
 def _match_schema(queries: DataFrame, targets: DataFrame) -> str:
     query, target = dict(queries.dtypes)["query"], dict(targets.dtypes)["target"]
     return f"query {query}, target {target}, score double, rank int"
@@ -153,7 +165,8 @@ def _match_tail(
     def search(asking: DataFrame, own_cone: bool) -> DataFrame:
         visits = _route(asking, levels, own_cone)
         if exclude is not None:
-            visits = materialize(_with_banned(visits, members, exclude, "cone"))
+            bans = exclude.join(_queries_of(visits), "query", "left_semi")
+            visits = materialize(_with_banned(visits, members, bans, "cone"))
         return _per_cone(visits, members, match, _match_schema(queries, tail))
 
     in_own = search(waiting, own_cone=True)

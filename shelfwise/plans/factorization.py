@@ -125,7 +125,8 @@ def als_unseen_recommendations(
         lambda: materialize(ratings.select(*CELL).distinct()),
     )
     lists = model.restrict(ITEMS, books).top_books(10, exclude=rated)
-    return output_folder(spark, output_dir).write("recommendations", model.with_vectors(lists))
+    lists = model.with_vectors(lists, offered=ITEMS)
+    return output_folder(spark, output_dir).write("recommendations", lists)
 
 
 def als_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:

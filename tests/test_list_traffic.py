@@ -3,7 +3,7 @@
 import pytest
 
 from shelfwise.functions.vectors import seeded_vector
-from shelfwise.operators import skew
+from shelfwise.operators import skew, vector_search
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
 from shelfwise.operators.matrix import ITEMS, USERS
 from shelfwise.storage.scratch import materialize
@@ -32,3 +32,11 @@ def test_lists_are_shuffled_once_to_get_both_vectors(spark, model, tmp_path, mon
     assert shuffled_rows(events) < 1.5 * len(expected)
     monkeypatch.setattr(skew, "FEW_ROWS", 0)
     assert_rows(model.with_vectors(lists, offered=ITEMS), expected)
+
+
+def test_lists_that_the_head_settles_are_not_shuffled(spark, model, tmp_path, monkeypatch):
+    expected = records(model.top_books(20))
+    monkeypatch.setattr(vector_search, "HEAD_SIZE", 60)
+    with settings(spark, NO_BROADCASTS), logged_events(spark, tmp_path) as events:
+        assert_rows(model.top_books(20), expected)
+    assert shuffled_rows(events) < len(expected) / 2
