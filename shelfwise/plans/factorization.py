@@ -97,7 +97,7 @@ def als_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the lists of ``als_top_books``, from a shortlist of books."""
     model = _model(spark, data_dir)
-    return model.with_vectors(model.near_top_books(10))
+    return model.with_vectors(model.near_top_books(10), offered=ITEMS)
 
 
 def als_book_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,16 @@ from shelfwise.functions.vectors import seeded_vector
 from shelfwise.operators import skew, vector_search
 from shelfwise.operators.factor_model import AlsSettings, FactorModel
 from shelfwise.operators.matrix import ITEMS, USERS
+from shelfwise.plans import factorization
 from shelfwise.storage.scratch import materialize
-from tests.comparing import assert_rows, logged_events, records, settings
+from tests.comparing import assert_rows, executed_plan, logged_events, records, settings
 from tests.test_factor_blocks import shuffled_rows
 
 N_IDS = 500
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+QUERIES = [
+    factorization.approx_als_recommendations,
+]
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +44,10 @@ def test_lists_that_the_head_settles_are_not_shuffled(spark, model, tmp_path, mo
     with settings(spark, NO_BROADCASTS), logged_events(spark, tmp_path) as events:
         assert_rows(model.top_books(20), expected)
     assert shuffled_rows(events) < len(expected) / 2
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_queries_send_the_offered_vectors_to_their_lists(spark, odd_dir, model, monkeypatch, query):
+    monkeypatch.setattr(factorization.als, "fit", lambda *_: model)
+    with settings(spark, NO_BROADCASTS):
+        assert "BroadcastHashJoin" in executed_plan(query(spark, odd_dir))
