@@ -91,7 +91,7 @@ def als_predictions(spark: SparkSession, data_dir: str, output_dir: str | None =
 def als_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best books, rated ones included."""
     model = _model(spark, data_dir)
-    return model.with_vectors(model.top_books(10))
+    return model.with_vectors(model.top_books(10), offered=ITEMS)
 
 
 def approx_als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ N_IDS = 500
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 QUERIES = [
     factorization.approx_als_recommendations,
+    factorization.als_top_books,
 ]
 
 
