@@ -103,7 +103,7 @@ def approx_als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_book_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every book, the ten users expected to rate it highest."""
     model = _model(spark, data_dir)
-    return model.with_vectors(model.top_users(10))
+    return model.with_vectors(model.top_users(10), offered=USERS)
 
 
 def als_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 QUERIES = [
     factorization.approx_als_recommendations,
     factorization.als_top_books,
+    factorization.als_book_audiences,
 ]
 
 
