@@ -53,3 +53,11 @@ def test_queries_send_the_offered_vectors_to_their_lists(spark, odd_dir, model,
     monkeypatch.setattr(factorization.als, "fit", lambda *_: model)
     with settings(spark, NO_BROADCASTS):
         assert "BroadcastHashJoin" in executed_plan(query(spark, odd_dir))
+
+
+def test_audiences_are_shuffled_once_to_get_both_vectors(spark, model, tmp_path):
+    audiences = model.top_users(20)
+    expected = records(model.with_vectors(audiences))
+    with settings(spark, NO_BROADCASTS), logged_events(spark, tmp_path) as events:
+        assert_rows(model.with_vectors(audiences, offered=USERS), expected)
+    assert shuffled_rows(events) < 1.5 * len(expected)
