@@ -123,6 +123,20 @@ class Blocks:
         rows = self._apply(lambda own, rows: _as_rows(own, rows, size), solved, schema, "ids")
         return rows.withColumnRenamed("id", self.axis.id)
 
+    def unnamed_vectors(self, solved: DataFrame) -> DataFrame:
+        """The ``vector`` column of ``vectors``, which takes no shuffle unless ids are hot."""
+        if self.has_hot:
+            return self.vectors(solved).select("vector")
+        size = self.size
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for packed in batch["numbers"]:
+                    numbers = np.frombuffer(packed.as_py(), np.float32)
+                    yield pa.record_batch({"vector": _as_lists(numbers, size)})
+
+        return solved.mapInArrow(spell_out, "vector array<float>")
+
     def _apply(self, step: Callable, rows: DataFrame, schema: str, *columns: str) -> DataFrame:
         # A plan reads the layout many times, and new aliases keep those reads apart.
         names = ("block", "routes", *columns)
@@ -265,8 +279,11 @@ def _as_rows(own: pa.Table, solved: pa.Table, size: int) -> pa.Table:
     routes, ids = _from_bytes(own["routes"]), own["ids"][0].values
     kept = np.delete(np.arange(len(ids)), routes["copies"])
     numbers = _unpack(routes, solved, size)[kept].ravel()
-    vectors = pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, size), numbers)
-    return pa.table({"id": ids.take(kept), "vector": vectors})
+    return pa.table({"id": ids.take(kept), "vector": _as_lists(numbers, size)})
+
+
+def _as_lists(numbers: np.ndarray, size: int) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, size), numbers)
 
 
 def _pack_vectors(rows: pa.Table) -> pa.Table:

@@ -145,7 +145,7 @@ def _solver_against(side: Blocks, solved: DataFrame, settings: AlsSettings) -> S
     """The solver for the other axis, given the packed vectors of one."""
     if not settings.implicit:
         return _solver(settings)
-    return _solver(settings, _gram(side.vectors(solved), settings.n_factors))
+    return _solver(settings, _gram(side.unnamed_vectors(solved), settings.n_factors))
 
 
 def _solver(settings: AlsSettings, background: float | list[float] = 0.0) -> Solve:

@@ -60,3 +60,13 @@ def test_hot_ids_leave_the_learning_curve_unchanged(ratings, monkeypatch):
     whole = records(als.learning_curve(cells, settings))
     monkeypatch.setattr(factor_blocks, "CELLS_PER_BLOCK", 300)
     np.testing.assert_allclose(records(als.learning_curve(cells, settings)), whole, rtol=1e-5)
+
+
+def test_unnamed_vectors_take_no_shuffle(spark, ratings, tmp_path):
+    cells = to_cells(ratings).selectExpr("*", "n AS weight", "total AS target")
+    with factor_blocks.in_blocks(materialize(cells), 3) as (users, _):
+        solved = materialize(users.seeded(1))
+        with logged_events(spark, tmp_path) as events:
+            found = records(users.unnamed_vectors(solved))
+        assert sorted(found) == sorted(records(users.vectors(solved).select("vector")))
+    assert shuffled_rows(events) == 0
