@@ -110,7 +110,7 @@ def als_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best books for each known user who asked."""
     model = _model(spark, data_dir)
     askers = model.restrict(USERS, read_table(spark, data_dir, "rec_requests"))
-    return model.with_vectors(askers.top_books(20))
+    return model.with_vectors(askers.top_books(20), offered=ITEMS)
 
 
 def als_unseen_recommendations(

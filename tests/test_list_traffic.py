@@ -17,6 +17,7 @@ QUERIES = [
     factorization.approx_als_recommendations,
     factorization.als_top_books,
     factorization.als_book_audiences,
+    factorization.als_for_requests,
 ]
 
 
