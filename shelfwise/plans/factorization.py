@@ -180,7 +180,8 @@ def _model(spark: SparkSession, data_dir: str) -> FactorModel:
 
 def _job_rows(output: OutputFolder) -> DataFrame:
     rows = flatten_lists(output.read("recommendations"))
-    return FactorModel.load(output).with_vectors(rows.select("user_id", "rank", "item_id", "score"))
+    rows = rows.select("user_id", "rank", "item_id", "score")
+    return FactorModel.load(output).with_vectors(rows, offered=ITEMS)
 
 
 def _saved_factors(

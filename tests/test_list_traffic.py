@@ -18,6 +18,7 @@ QUERIES = [
     factorization.als_top_books,
     factorization.als_book_audiences,
     factorization.als_for_requests,
+    factorization.als_cf,
 ]
 
 
