@@ -38,7 +38,7 @@ from shelfwise.functions.numeric import (
 )
 from shelfwise.operators.hubs import UNLINKED, Hubs, Kinds, matches, path_terms
 from shelfwise.operators.ordered_keys import OrderedKeys
-from shelfwise.operators.packed_lists import cut, pack, unpack
+from shelfwise.operators.packed_lists import HIGHEST, cut, pack, unpack
 from shelfwise.operators.ranking import best_n
 from shelfwise.operators.skew import in_passes, task_count, tiled_join
 from shelfwise.shipping import ship_with_tasks
@@ -57,8 +57,6 @@ _PACKED_ROWS_PER_TASK = 20_000
 _BLOCKS_PER_TASK = 4
 # A step, a ban or a result takes as much room in a block as this many paths.
 _PATHS_PER_ROW = 4
-# Candidates are counted down from here, so that the ones that win ties come first.
-_HIGHEST = 2**31 - 1
 _LIST = ["via", "model", "piece"]
 
 ship_with_tasks(__name__)
@@ -68,11 +66,13 @@ class Paths(NamedTuple):
     """The two steps of one model: ``owner`` to ``via``, and ``via`` to ``candidate``.
 
     Both have a ``total`` and a ``weight``, which multiply along a path. A candidate's score is the
-    sum of its paths' totals over the sum of their weights.
+    sum of its paths' totals over the sum of their weights. Second steps that lead to keys may come
+    as ``packed`` lists.
     """
 
     first: DataFrame
     second: DataFrame
+    packed: bool = False
 
 
 def top_weighted_means(
@@ -85,12 +85,12 @@ def top_weighted_means(
     candidate. Candidates are strings or, which saves a join of the second steps, ``OrderedKeys``.
     ``hubs`` complete the first model, whose second steps are then the ``edges_beside`` them.
     """
-    seconds = [_numbers(paths.second, "candidate") for paths in models.values()]
+    seconds = [paths.second for paths in models.values() if not paths.packed]
     keys = None
-    if dict(seconds[0].dtypes)["candidate"] != "int":
+    if seconds and dict(seconds[0].dtypes)["candidate"] != "int":
         keys = OrderedKeys(reduce(DataFrame.union, [rows.select("candidate") for rows in seconds]))
 
-    lists = _stack([_packed(entries, keys) for entries in seconds])
+    lists = _stack([_packed(paths, keys) for paths in models.values()])
     steps = _stack([_numbers(paths.first, "owner") for paths in models.values()])
     steps = steps.withColumn("banned", F.lit(None).cast("int"))
     if exclude is not None:
@@ -112,7 +112,7 @@ def all_weighted_means(paths: Paths, keys: OrderedKeys, hubs: Hubs | None = None
     The scores far outnumber the lists, so they stream out of the blocks and are never written.
     They are shuffled only if the ids are too many to broadcast and have to be joined.
     """
-    lists = _stack([_packed(_numbers(paths.second, "candidate"))])
+    lists = _stack([_packed(paths)])
     steps = _stack([_numbers(paths.first, "owner")]).withColumn("banned", F.lit(None).cast("int"))
     ids, kinds = keys.broadcast(), hubs and hubs.kinds
     candidate = dict(keys.table.dtypes)["_id"] if ids else "int"
@@ -121,7 +121,7 @@ def all_weighted_means(paths: Paths, keys: OrderedKeys, hubs: Hubs | None = None
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
         own, shared = rows.filter(rows["size"].is_null()), rows.filter(rows["size"].is_valid())
-        block = _Block(own, shared, ["score"], _HIGHEST, kinds and Kinds(kinds.value))
+        block = _Block(own, shared, ["score"], HIGHEST, kinds and Kinds(kinds.value))
         yield from block.scores(ids and ids.value)
 
     parts = []
@@ -135,7 +135,11 @@ def all_weighted_means(paths: Paths, keys: OrderedKeys, hubs: Hubs | None = None
     return scored if ids else keys.decode(scored, "candidate")
 
 
-def _packed(entries: DataFrame, keys: OrderedKeys | None = None) -> DataFrame:
+def _packed(paths: Paths, keys: OrderedKeys | None = None) -> DataFrame:
+    if paths.packed:
+        return paths.second
+    entries = _numbers(paths.second, "candidate")
+
     def numbered(rows: DataFrame) -> DataFrame:
         return _count_down(keys.encode(rows, "candidate") if keys else rows)
 
@@ -163,7 +167,7 @@ def _numbers(step: DataFrame, end: str) -> DataFrame:
 
 def _count_down(rows: DataFrame) -> DataFrame:
     """Reverse the order of the candidates. Doing so twice restores them."""
-    return rows.withColumn("candidate", _HIGHEST - F.col("candidate"))
+    return rows.withColumn("candidate", HIGHEST - F.col("candidate"))
 
 
 def _stack(tables: Sequence[DataFrame]) -> DataFrame:
@@ -182,7 +186,7 @@ def _count_paths(steps: DataFrame, lists: DataFrame, n: int) -> DataFrame:
     powers of two, so there are at most 31 of them and few ways in which a list has to be cut.
     """
     sizes = materialize(lists.groupBy("via", "model").agg(F.sum("size").alias("size")))
-    name = f"shiftleft(least(size, {_HIGHEST}), 32) + pmod(xxhash64(via, model), {2**32})"
+    name = f"shiftleft(least(size, {HIGHEST}), 32) + pmod(xxhash64(via, model), {2**32})"
     needed = F.ceil((F.col("paths") + F.col("rows")) / PATHS_PER_SHARD)
     rows = f"least(rows * shards, rows + paths) + least({n} * bigint(shards), paths)"
     return (
@@ -355,7 +359,7 @@ class _Block:
         return pa.table(
             {
                 "owner": self.owners.take(pairs >> 32),
-                "candidate": (pairs & _HIGHEST).astype(np.int32),
+                "candidate": (pairs & HIGHEST).astype(np.int32),
                 **{
                     name: pa.array(rounded_values(means[index]), mask=n_paths[index] == 0)
                     for index, name in enumerate(self.models)
@@ -372,7 +376,7 @@ class _Block:
         if self.kinds:
             n_paths[to_hub] += self.kinds.most_neighbors[self.kind_of_step[to_hub]]
         for pairs, sums in map(self._sums_of, self._batches(n_paths)):
-            keys = (_HIGHEST - (pairs & _HIGHEST)).astype(np.int32)
+            keys = (HIGHEST - (pairs & HIGHEST)).astype(np.int32)
             yield pa.record_batch(
                 {
                     "owner": self.owners.take(pairs >> 32),
@@ -397,7 +401,7 @@ class _Block:
         """The entries that take the place of a link through hubs, and that link's similarity."""
         sources = np.repeat(self._kind_of_via(lists).astype(np.int32), lists["size"].to_numpy())
         entries = np.flatnonzero(sources >= 0)
-        targets = self.kinds.of(_HIGHEST - self.candidate[entries])
+        targets = self.kinds.of(HIGHEST - self.candidate[entries])
         entries, targets = entries[targets >= 0], targets[targets >= 0]
         presumed = self.kinds.similarity(sources[entries], targets)
         return entries[presumed != UNLINKED], presumed[presumed != UNLINKED]
@@ -498,7 +502,7 @@ class _Block:
         Unlisted members of one kind tie, so only the first few of them can make the top.
         """
         steps, more_pairs, more_sums = steps[self.kind_of_step[steps] >= 0], [], []
-        ids = (_HIGHEST - (pairs & _HIGHEST)).astype(np.int32)
+        ids = (HIGHEST - (pairs & HIGHEST)).astype(np.int32)
         numbers = self.kind_of_step, self.steps["total"], self.steps["weight"]
         described = list(zip(*(values[steps].tolist() for values in numbers)))
         for start, stop in _runs(self.owner_of_step[steps]) if len(steps) else []:
@@ -519,9 +523,9 @@ class _Block:
                 members, places = self.kinds.best_reached(own, wanted)
             else:
                 members, places = self.kinds.members(reached)
-            shards, candidates = 1 << piece.bit_length() - 1, _HIGHEST - members
+            shards, candidates = 1 << piece.bit_length() - 1, HIGHEST - members
             is_new = candidates & (shards - 1) == piece - shards
-            is_new[matches(candidates, pairs[listed] & _HIGHEST)[0]] = False
+            is_new[matches(candidates, pairs[listed] & HIGHEST)[0]] = False
             more_pairs.append(owner << 32 | candidates[is_new])
             more_sums.append(np.zeros((3, len(self.models), len(more_pairs[-1]))))
             more_sums[-1][:, 0] = by_kind[:3].take(places[is_new], axis=1)

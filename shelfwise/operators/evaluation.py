@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import ratio_or_zero, sum_or_zero
 from shelfwise.functions.text import ascii_only
 from shelfwise.operators.matrix import CELL, tally
+from shelfwise.operators.skew import likely_matches
+from shelfwise.storage.scratch import materialize
 
 
 def error_measures() -> list[Column]:
@@ -52,8 +54,9 @@ def match_holdout(lists: DataFrame, test: DataFrame) -> DataFrame:
     Equal ratings come as one row, with their number in ``times``.
     """
     book = ascii_only(F.col("item_id")).alias("book")
-    held_out = tally(test).select("user_id", book, "rating", "times")
-    return lists.select("*", book).join(held_out, ["user_id", "book"]).drop("book")
+    keys = ["user_id", "book"]
+    held_out = materialize(tally(test).select("user_id", book, "rating", "times"))
+    return likely_matches(lists.select("*", book), held_out, keys).join(held_out, keys).drop("book")
 
 
 def holdout_error(lists: DataFrame, test: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -80,8 +83,9 @@ def ranking_quality(lists: DataFrame, relevant: DataFrame, cutoffs: Sequence[int
     """
     ideal_gains = list(accumulate(1 / math.log2(rank + 2) for rank in range(max(cutoffs))))
     is_hit = F.col("rank") <= F.col("k")
+    relevant = materialize(relevant)
     per_user = (
-        relevant.join(lists.select(*CELL, "rank"), CELL, "left")
+        relevant.join(likely_matches(lists.select(*CELL, "rank"), relevant, CELL), CELL, "left")
         .withColumn("k", F.explode(F.lit(list(cutoffs))))
         .groupBy("k", "user_id")
         .agg(

@@ -205,6 +205,23 @@ class Kinds:
         places = np.searchsorted(self.sorted_ids[:-1], ids)
         return np.where(self.sorted_ids[places] == ids, self.sorted_kinds[places], -1)
 
+    def add_terms(self, ones: np.ndarray, others: np.ndarray, sums: np.ndarray) -> None:
+        """Add what their common hubs contribute to the dots and both squares of pairs of ids."""
+        pairs = np.flatnonzero(self.of(ones) >= 0)
+        pairs = pairs[self.of(others[pairs]) >= 0]
+        own, partner = self.of(ones[pairs]), self.of(others[pairs]).astype(np.int64)
+        names = self.kind_of_cell.astype(np.int64) << 32 | self.hub
+        order = np.argsort(names)
+        names, cell, stop = names[order], self.first_cell[own], self.first_cell[own + 1]
+        while len(pairs):
+            shared, places = matches(partner << 32 | self.hub[cell], names)
+            a, b = cell[shared], order[places]
+            sums[0, pairs[shared]] += self.total[a] * self.total[b]
+            sums[1, pairs[shared]] += self.squares[a] * self.n[b]
+            sums[2, pairs[shared]] += self.squares[b] * self.n[a]
+            left = cell + 1 < stop
+            pairs, partner, cell, stop = pairs[left], partner[left], cell[left] + 1, stop[left]
+
     def neighbors(self, kind: int) -> tuple[np.ndarray, ...]:
         """The kinds that hubs alone link to a kind, ascending, their similarity and support."""
 

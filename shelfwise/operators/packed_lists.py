@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from shelfwise.shipping import ship_with_tasks
 
 ENTRIES_PER_ROW = 4_096
+# Candidates are counted down from here, so that the ones that win ties come first.
+HIGHEST = 2**31 - 1
+PACKED = "size long, first int, gaps binary, numbers binary"
 
 _ENTRIES_AT_A_TIME = 500_000
 _NUMBERS = np.dtype([("total", "<f8"), ("weight", "<f8")])
-_PACKED = "size long, first int, gaps binary, numbers binary"
 
 ship_with_tasks(__name__)
 
@@ -42,7 +44,7 @@ def pack(entries: DataFrame, tasks: int) -> DataFrame:
     hash brings a list together as well as sorting by name would, and lets Spark use a radix sort.
     """
     pack_batch = partial(_pack_batch, row_size=ENTRIES_PER_ROW)
-    schema = f"via {dict(entries.dtypes)['via']}, {_PACKED}"
+    schema = f"via {dict(entries.dtypes)['via']}, {PACKED}"
     return (
         entries.select("via", "candidate", "total", "weight")
         .repartition(tasks, "via")
@@ -64,7 +66,7 @@ def cut(lists: DataFrame) -> DataFrame:
             for start, stop in pairwise([0, *(np.flatnonzero(np.diff(turns)) + 1), len(batch)]):
                 yield _cut_rows(batch[start:stop], row_size)
 
-    schema = f"via {dict(lists.dtypes)['via']}, model int, piece int, {_PACKED}"
+    schema = f"via {dict(lists.dtypes)['via']}, model int, piece int, {PACKED}"
     ordered = lists.sortWithinPartitions("via", "model", "shards", "first")
     return ordered.mapInArrow(cut_batches, schema)
 
@@ -83,12 +85,19 @@ def unpack(lists: pa.Table | pa.RecordBatch) -> Entries:
     return Entries(candidate.view(np.int32), place, np.frombuffer(numbers, _NUMBERS))
 
 
+def pack_arrays(
+    via: pa.Array, candidate: np.ndarray, total: np.ndarray, weight: np.ndarray, row_size: int
+) -> pa.RecordBatch:
+    """``pack`` for the entries inside a task. Every list's candidates must ascend."""
+    numbers = np.empty(len(via), _NUMBERS)
+    numbers["total"], numbers["weight"] = total, weight
+    heads, rows = _pack(via.dictionary_encode().indices.to_numpy(), candidate, numbers, row_size)
+    return pa.record_batch({"via": via.take(heads), **rows})
+
+
 def _pack_batch(entries: pa.RecordBatch, row_size: int) -> pa.RecordBatch:
-    numbers = np.empty(len(entries), _NUMBERS)
-    numbers["total"], numbers["weight"] = entries["total"], entries["weight"]
-    lists = entries["via"].dictionary_encode().indices.to_numpy()
-    heads, rows = _pack(lists, entries["candidate"].to_numpy(), numbers, row_size)
-    return pa.record_batch({"via": entries["via"].take(heads), **rows})
+    via, *columns = entries.columns
+    return pack_arrays(via, *map(np.asarray, columns), row_size)
 
 
 def _cut_rows(lists: pa.RecordBatch, row_size: int) -> pa.RecordBatch:

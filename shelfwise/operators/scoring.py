@@ -21,6 +21,7 @@ from shelfwise.operators.hubs import (
 )
 from shelfwise.operators.matrix import CELL, ITEMS, Axis
 from shelfwise.operators.ordered_keys import OrderedKeys, with_keys
+from shelfwise.operators.packed_cosines import packed_neighbors
 from shelfwise.operators.similarity import (
     both_ways,
     cosine_similarity,
@@ -109,18 +110,15 @@ def top_scores(
     hubs: Hubs | None = None,
 ) -> DataFrame:
     """The ``n`` best of ``scores`` per list, with their ``rank``; if ``unseen``, unrated only."""
-    exclude = _rated(cells, axis) if unseen else None
-    top = top_weighted_means({"mean": _through_cells(cells, edges, axis)}, n, exclude, hubs)
-    named = top.withColumnsRenamed({"owner": axis.across, "candidate": axis.id})
-    return named.select(*CELL, "score", "rank")
+    return _top(cells, _through_cells(cells, edges, axis), axis, n, unseen, hubs)
 
 
 def whole_model_top(cells: DataFrame, axis: Axis, n: int, unseen: bool = False) -> DataFrame:
     """The ``top_scores`` over all ``neighbor_edges``, which are built and walked as keys."""
     cells, keys = with_keys(cells, axis.id)
     hubs = find_hubs(cells, axis)
-    top = top_scores(cells, neighbor_edges(cells, axis, hubs), axis, n, unseen, hubs)
-    return keys.decode(top, axis.id)
+    paths = Paths(_own_cells(cells, axis), packed_neighbors(cells, axis, hubs), packed=True)
+    return keys.decode(_top(cells, paths, axis, n, unseen, hubs), axis.id)
 
 
 def unseen_top_books(cells: DataFrame, n: int) -> DataFrame:
@@ -159,6 +157,15 @@ def blended_lists(
     return top.withColumnsRenamed({"owner": "user_id", "candidate": "item_id"}).drop("n_paths")
 
 
+def _top(
+    cells: DataFrame, paths: Paths, axis: Axis, n: int, unseen: bool, hubs: Hubs | None
+) -> DataFrame:
+    exclude = _rated(cells, axis) if unseen else None
+    top = top_weighted_means({"mean": paths}, n, exclude, hubs)
+    named = top.withColumnsRenamed({"owner": axis.across, "candidate": axis.id})
+    return named.select(*CELL, "score", "rank")
+
+
 def _through_hubs(known: DataFrame, edges: DataFrame, axis: Axis, hubs: Hubs) -> DataFrame:
     """The ``candidates`` that have no edge, spelled out after the last shuffle."""
     own = materialize(known.join(F.broadcast(hubs.members.toDF("source")), "source", "left_semi"))
@@ -173,9 +180,13 @@ def _through_hubs(known: DataFrame, edges: DataFrame, axis: Axis, hubs: Hubs) ->
     return by_cell.select(*known.columns, F.inline("links")).drop("support")
 
 
+def _own_cells(cells: DataFrame, axis: Axis) -> DataFrame:
+    return cells.selectExpr(f"{axis.across} AS owner", f"{axis.id} AS via", "total", "n AS weight")
+
+
 def _through_cells(cells: DataFrame, edges: DataFrame, axis: Axis) -> Paths:
     return Paths(
-        cells.selectExpr(f"{axis.across} AS owner", f"{axis.id} AS via", "total", "n AS weight"),
+        _own_cells(cells, axis),
         edges.selectExpr(
             "source AS via", "target AS candidate", "similarity AS total", "similarity AS weight"
         ),

@@ -27,6 +27,10 @@ ROWS_PER_PASS = 200_000_000
 # This many narrow rows, such as an id with its vector, are few enough to broadcast.
 FEW_ROWS = 200_000
 
+# A row of a Bloom filter has this many 64-bit words, and is meant for this many keys.
+_FILTER_WORDS = 8
+_KEYS_PER_FILTER_ROW = 48
+
 log = logging.getLogger(__name__)
 
 
@@ -98,28 +102,29 @@ def tiled_join(
     return spread(tiling.left, suffixes[0]).join(partner, tiling.keys).drop("_row", "_column")
 
 
-def pairs_within(rows: DataFrame, key: str, suffixes: tuple[str, str]) -> DataFrame:
-    """Every two rows of a key, once, with the lower ``id`` first and ``suffixes`` on their columns.
-
-    A self-join would match the whole square and discard half. Here a hot key is cut into blocks,
-    and only the tiles on and above the diagonal are built, each from at most two blocks.
-    """
+def with_parts(rows: DataFrame, key: str) -> tuple[DataFrame, float]:
+    """Add the number of ``_parts`` that each row's key is cut into; count the rows and pairs."""
     sizes = rows.groupBy(key).count()
     in_and_out = sum_or_zero(F.expr("double(count) * (count + 1) / 2"))
     n_hot, n_rows = sizes.agg(F.count_if(F.col("count") > TILE_SIDE), in_and_out).first()
     log.info("pairs within %s: %d rows in and out, %d hot keys", key, n_rows, n_hot)
-    values = rows.drop(key).columns
-    sized = rows.withColumn("_parts", F.lit(1))
-    if n_hot:
-        sized = lookup(rows, _oversized(rows, key, TILE_SIDE), [key], "left")
+    if not n_hot:
+        return rows.withColumn("_parts", F.lit(1)), n_rows
+    sized = lookup(rows, _oversized(rows, key, TILE_SIDE), [key], "left")
+    return sized.withColumn("_parts", _or_one("_parts")), n_rows
+
+
+def history_tiles(sized: DataFrame, key: str, n_rows: float) -> DataFrame:
+    """For every two parts ``low <= high`` of a key, their rows as ``ones`` and ``others``."""
+    rows = sized.drop("_parts")
     placed = sized.select(
         key,
-        F.struct(*values).alias("member"),
-        hash_slot(_or_one("_parts"), *_exact_columns(rows)).alias("block"),
-        F.explode(F.sequence(F.lit(0), _or_one("_parts") - 1)).alias("partner"),
+        F.struct(*rows.drop(key).columns).alias("member"),
+        hash_slot(F.col("_parts"), *_exact_columns(rows)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("partner"),
     ).withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     tasks = task_count(rows.sparkSession, n_rows / ROWS_PER_TASK)
-    tiles = (
+    return (
         placed.repartition(tasks, key, "low", "high")
         .groupBy(key, "low", "high")
         .agg(
@@ -128,6 +133,16 @@ def pairs_within(rows: DataFrame, key: str, suffixes: tuple[str, str]) -> DataFr
         )
         .withColumn("others", F.expr("if(low = high, ones, others)"))
     )
+
+
+def pairs_within(rows: DataFrame, key: str, suffixes: tuple[str, str]) -> DataFrame:
+    """Every two rows of a key, once, with the lower ``id`` first and ``suffixes`` on their columns.
+
+    A self-join would match the whole square and discard half. Here a hot key is cut into blocks,
+    and only the tiles on and above the diagonal are built, each from at most two blocks.
+    """
+    sized, n_rows = with_parts(rows, key)
+    tiles, values = history_tiles(sized, key, n_rows), rows.drop(key).columns
     pairs = (
         tiles.select("*", F.posexplode("ones").alias("place", "one"))
         .withColumn("first", F.expr("if(low = high, place + 1, 0)"))
@@ -159,6 +174,28 @@ def restrict(rows: DataFrame, allowed: DataFrame, key: str) -> DataFrame:
     return lookup(rows, allowed.select(key).distinct(), [key], "left_semi").select(*rows.columns)
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are ``wanted`` and a few others, found without shuffling the rows.
+
+    This spares an exact join most of a large table. The wanted keys are broadcast as a Bloom
+    filter of at most ``FEW_ROWS`` rows; more keys than fit only let more other rows through.
+    """
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        return rows
+    n_rows = max(1, min(FEW_ROWS, wanted.count() // _KEYS_PER_FILTER_ROW))
+    code = f"xxhash64({', '.join(keys)})"
+    places = [
+        f"pmod(shiftright({code}, 32), {n_rows}) AS _row",
+        f"int(pmod(shiftright({code}, 24), {_FILTER_WORDS})) AS _word",
+        " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (0, 6, 12, 18))
+        + " AS _bits",
+    ]
+    words = [F.expr(f"bit_or(if(_word = {word}, _bits, 0L))") for word in range(_FILTER_WORDS)]
+    bloom = wanted.selectExpr(*places).groupBy("_row").agg(F.array(*words).alias("_words"))
+    probed = rows.selectExpr("*", *places).join(F.broadcast(materialize(bloom)), "_row")
+    return probed.where("_words[_word] & _bits = _bits").select(*rows.columns)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Write narrow rows, and have joins broadcast them if there are no more than ``FEW_ROWS``."""
     table = materialize(rows)
@@ -208,7 +245,7 @@ def in_passes(
     ``n_shuffled`` is the number of rows in that shuffle. ``then`` finishes each share before it
     is written, and is told how many tasks that takes.
     """
-    passes = max(1, math.ceil(n_shuffled / ROWS_PER_PASS))
+    passes = pass_count(n_shuffled)
     tasks = task_count(rows.sparkSession, n_shuffled / passes / ROWS_PER_TASK)
     shares = [rows.where(hash_slot(passes, key) == number) for number in range(passes)]
     return reduce(DataFrame.union, [materialize(then(share, tasks)) for share in shares])
@@ -236,6 +273,11 @@ def fill_cores(rows: DataFrame, unique: str) -> DataFrame:
     return rows.repartition(cores, unique) if is_narrow else rows
 
 
+def pass_count(n_shuffled: float) -> int:
+    """In how many passes so many rows are shuffled."""
+    return max(1, math.ceil(n_shuffled / ROWS_PER_PASS))
+
+
 def task_count(spark: SparkSession, needed: float = 0) -> int:
     """One wave of tasks over all cores, or as many waves as the measured work needs."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
