@@ -61,11 +61,32 @@ def popular_ids(cells: DataFrame, n: int = N_POPULAR) -> list[str]:
 def personal_or_popular(
     readers: DataFrame, personal: DataFrame, cells: DataFrame, n: int
 ) -> DataFrame:
-    """``n`` books for every reader: their ranked ``personal`` list first, then popular books."""
-    own = materialize(personal.join(readers, "user_id", "left_semi"))
-    short = readers.select("user_id").join(own.where(F.col("rank") == n), "user_id", "left_anti")
-    fillers = _popular_for(short, popular_ids(cells)).join(cells, CELL, "left_anti")
-    return _line_up(own.withColumn("source", F.lit("personal")), fillers, "user_id", n)
+    """``n`` books for every reader: their ranked ``personal`` list first, then popular books.
+
+    The personal lists are shuffled once, and popular books are spelled out only for open places.
+    """
+    popular, users = popular_ids(cells), readers.select("user_id").distinct()
+    own = personal.join(readers, "user_id", "left_semi")
+    own = materialize(first_n(own, ["user_id"], ["rank"], n, name="position"))
+    is_popular = F.col("item_id").isin(popular)
+    met = own.select(*CELL, "position").union(cells.where(is_popular).select(*CELL, F.lit(0)))
+    taken = met.groupBy("user_id").agg(F.max("position").alias("taken"))
+    known = met.where(is_popular).groupBy("user_id").agg(F.collect_set("item_id").alias("known"))
+    short = users.join(taken, "user_id", "left").fillna(0, ["taken"]).where(F.col("taken") < n)
+    books = F.lit(popular).cast("array<string>")
+    offers = F.slice(F.coalesce(F.array_except(books, "known"), books), 1, n - F.col("taken"))
+    fillers = (
+        short.join(known, "user_id", "left")
+        .select("user_id", "taken", F.posexplode(offers).alias("place", "item_id"))
+        .select(
+            *CELL,
+            (F.array_position(books, F.col("item_id")) - 1).cast("int").alias("rank"),
+            F.expr("taken + place + 1 AS position"),
+            F.lit("popular").alias("source"),
+        )
+    )
+    own = own.withColumn("source", F.lit("personal"))
+    return own.unionByName(fillers, allowMissingColumns=True)
 
 
 def similar_or_popular(

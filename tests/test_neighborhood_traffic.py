@@ -9,12 +9,13 @@ from shelfwise.operators import (
     packed_cosines,
     packed_lists,
     scoring,
+    serving,
     similarity,
     skew,
 )
 from shelfwise.operators.matrix import CELL, ITEMS, to_cells
 from shelfwise.storage.scratch import materialize
-from tests.comparing import assert_rows, logged_events, records, settings
+from tests.comparing import assert_rows, frame, logged_events, records, settings
 from tests.test_factor_blocks import shuffled_rows
 from tests.test_list_traffic import NO_BROADCASTS
 
@@ -84,3 +85,22 @@ def test_the_holdout_error_shuffles_few_entries_beside_the_hits(spark, lists, tm
     with settings(spark, NO_BROADCASTS), logged_events(spark, tmp_path) as events:
         assert_rows(evaluation.holdout_error(lists, test), [(400, 40.0)])
     assert shuffled_rows(events) < lists.count() / 3
+
+
+def test_popular_books_are_spelled_out_only_for_open_places(spark, lists, tmp_path):
+    rated = [("fan", f"p{book:02}", 5.0) for book in range(50)] + [("short", "p49", 5.0)]
+    cells = to_cells(frame(spark, rated, "user_id string, item_id string, rating double"))
+    short = frame(spark, [("short", "p47", 9.0, 1)], lists.schema.toDDL())
+    others = [(str(user),) for user in range(2_000)]
+    readers = frame(spark, [("fan",), ("short",), *others], "user_id string")
+    with settings(spark, NO_BROADCASTS), logged_events(spark, tmp_path) as events:
+        shown = serving.personal_or_popular(readers, lists.where("rank < 5").union(short), cells, 3)
+        rows = records(shown.select("user_id", "position", "item_id", "source"))
+    assert len(rows) == 3 * 2_001
+    assert [row[2] for row in rows if row[0] in ("0", "999")] == "0 1 2 p49 p48 p47".split()
+    assert [row[1:] for row in rows if row[0] == "short"] == [
+        (1, "p47", "personal"),
+        (2, "p48", "popular"),
+        (3, "p46", "popular"),
+    ]
+    assert shuffled_rows(events) < 2 * len(rows)
