@@ -7,7 +7,8 @@ joining them out, grouping them and sorting them, this module
 1. counts each owner's paths,
 2. hashes the owners into blocks with a bounded number of paths, keeping those together who share
    their longest list, and dividing the candidates of an owner who has too many among *shards*,
-3. sends each block the neighbor lists it needs, every list once however many owners use it, and
+3. sends each block the neighbor lists it needs in compressed bundles, every list once however
+   many owners use it, and
 4. sums and ranks inside the block, which emits only the top rows.
 
 Rows, blocks and tasks all stay bounded whatever the skew. So do the copies of lists on disk,
@@ -17,7 +18,8 @@ The second steps through ``Hubs`` are in no list. A block adds them up by kind o
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -38,9 +40,9 @@ from shelfwise.functions.numeric import (
 )
 from shelfwise.operators.hubs import UNLINKED, Hubs, Kinds, matches, path_terms
 from shelfwise.operators.ordered_keys import OrderedKeys
-from shelfwise.operators.packed_lists import HIGHEST, cut, pack, unpack
+from shelfwise.operators.packed_lists import HIGHEST, bundle, cut, pack, unbundle, unpack
 from shelfwise.operators.ranking import best_n
-from shelfwise.operators.skew import in_passes, task_count, tiled_join
+from shelfwise.operators.skew import in_passes, salted_lookup, task_count, tiled_join
 from shelfwise.shipping import ship_with_tasks
 from shelfwise.storage.scratch import materialize, releasing_shuffles
 
@@ -48,12 +50,13 @@ from shelfwise.storage.scratch import materialize, releasing_shuffles
 PATHS_PER_SHARD = 1_000_000
 PATHS_PER_BLOCK = 3_000_000
 BLOCKS_PER_WAVE = 512
-# One task copies a list to at most about this many blocks.
+# One task copies at most about this many rows of a list.
 COPIES_PER_TILE = 128
 
 # A block's owners are scored a few at a time, so that their paths fit a processor's cache.
 _PATHS_AT_A_TIME = 30_000
 _PACKED_ROWS_PER_TASK = 20_000
+_BUNDLED_ROWS_PER_TASK = 50_000
 _BLOCKS_PER_TASK = 4
 # A step, a ban or a result takes as much room in a block as this many paths.
 _PATHS_PER_ROW = 4
@@ -120,7 +123,7 @@ def all_weighted_means(paths: Paths, keys: OrderedKeys, hubs: Hubs | None = None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        own, shared = rows.filter(rows["size"].is_null()), rows.filter(rows["size"].is_valid())
+        own, shared = rows.filter(rows["bundle"].is_null()), rows.filter(rows["bundle"].is_valid())
         block = _Block(own, shared, ["score"], HIGHEST, kinds and Kinds(kinds.value))
         yield from block.scores(ids and ids.value)
 
@@ -128,7 +131,8 @@ def all_weighted_means(paths: Paths, keys: OrderedKeys, hubs: Hubs | None = None
     for placed, n_blocks, pieces in _place(steps, lists, 0, hubs):
         tasks = task_count(steps.sparkSession, n_blocks / _BLOCKS_PER_TASK)
         own = materialize(placed)
-        rows = own.unionByName(_copies_for(own, n_blocks, pieces, tasks), allowMissingColumns=True)
+        with _copier(pieces) as copies_for:
+            rows = own.unionByName(copies_for(own), allowMissingColumns=True)
         blocks = rows.repartitionById(tasks, "block").groupBy("block")
         parts.append(blocks.applyInArrow(score, schema))
     scored = reduce(DataFrame.union, parts)
@@ -270,26 +274,34 @@ def _score_waves(
     """The best candidates of each owner in each of their shards, written wave by wave."""
     steps, waves = materialize(steps), []
     width = math.ceil(n_blocks / math.ceil(n_blocks / BLOCKS_PER_WAVE))
-    for first in range(0, n_blocks, width):
-        own = steps.withColumn("block", F.col("block") - first)
-        own = own.where(F.col("block").between(0, width - 1))
-        waves.append(materialize(_score_blocks(own, width, lists, models, n, hubs)))
+    with _copier(lists) as copies_for:
+        for first in range(0, n_blocks, width):
+            own = steps.withColumn("block", F.col("block") - first)
+            own = own.where(F.col("block").between(0, width - 1))
+            waves.append(materialize(_score_blocks(own, width, copies_for(own), models, n, hubs)))
     return _count_down(reduce(DataFrame.union, waves))
 
 
-def _copies_for(steps: DataFrame, n_blocks: int, lists: DataFrame, tasks: int) -> DataFrame:
-    """Each list once for every ``block`` whose steps lead to it."""
-    requests = steps.selectExpr(*_LIST, "block AS asked_by").dropna().distinct()
-    if n_blocks > COPIES_PER_TILE:
-        copies = _copy(lists, materialize(requests), _LIST)
-    else:
-        spread = lists.repartition(tasks, *_LIST)
-        copies = spread.join(requests.hint("shuffle_hash"), _LIST)
-    return copies.withColumnRenamed("asked_by", "block")
+@contextmanager
+def _copier(lists: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that bundles each list once for every ``block`` whose steps lead to it.
+
+    Lists are asked for by a hash. A collision only brings a block a list that it doesn't use.
+    """
+    name = F.xxhash64(*_LIST).alias("name")
+    named = lists.select("*", name)
+    as_in_lists = {part: F.col(part).cast(lists.schema[part].dataType) for part in _LIST}
+
+    def copies_for(steps: DataFrame) -> DataFrame:
+        requests = steps.dropna(subset=_LIST).withColumns(as_in_lists).groupBy(name)
+        return bundle(join(requests.agg(F.collect_set("block").cast("array<int>").alias("blocks"))))
+
+    with salted_lookup(named, "name", COPIES_PER_TILE, _BUNDLED_ROWS_PER_TASK, False) as join:
+        yield copies_for
 
 
 def _score_blocks(
-    steps: DataFrame, n_blocks: int, lists: DataFrame, models: list[str], n: int, hubs: Hubs | None
+    steps: DataFrame, n_blocks: int, copies: DataFrame, models: list[str], n: int, hubs: Hubs | None
 ) -> DataFrame:
     tasks = task_count(steps.sparkSession, n_blocks / _BLOCKS_PER_TASK)
     kinds = hubs and hubs.kinds
@@ -300,7 +312,7 @@ def _score_blocks(
     owner, scores = dict(steps.dtypes)["owner"], "".join(f"{name} double, " for name in models)
     return (
         by_block(steps)
-        .cogroup(by_block(_copies_for(steps, n_blocks, lists, tasks)))
+        .cogroup(by_block(copies))
         .applyInArrow(
             lambda own, shared: _Block(own, shared, models, n, kinds and Kinds(kinds.value)).best(),
             f"owner {owner}, candidate int, {scores}score double, n_paths int, rank int",
@@ -316,9 +328,10 @@ class _Block:
     """
 
     def __init__(
-        self, steps: pa.Table, lists: pa.Table, models: Sequence[str], n: int, kinds: Kinds | None
+        self, steps: pa.Table, copies: pa.Table, models: Sequence[str], n: int, kinds: Kinds | None
     ):
         self.models, self.n, self.kinds = models, n, kinds
+        lists = unbundle(copies)
         vias = lists["via"].unique()
 
         def names(rows: pa.Table) -> np.ndarray:

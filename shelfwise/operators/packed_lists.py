@@ -13,9 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.compression import deflate, inflate
 from shelfwise.shipping import ship_with_tasks
 
 ENTRIES_PER_ROW = 4_096
@@ -25,6 +27,7 @@ PACKED = "size long, first int, gaps binary, numbers binary"
 
 _ENTRIES_AT_A_TIME = 500_000
 _NUMBERS = np.dtype([("total", "<f8"), ("weight", "<f8")])
+_HEADS = ["model", "piece", "size", "first"]
 
 ship_with_tasks(__name__)
 
@@ -71,6 +74,35 @@ def cut(lists: DataFrame) -> DataFrame:
     return ordered.mapInArrow(cut_batches, schema)
 
 
+def bundle(lists: DataFrame) -> DataFrame:
+    """Copy rows to all their ``blocks``, many at a time in one compressed ``bundle`` per block."""
+
+    def bundle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(rows["size"].to_numpy().sum() for rows in waiting) > 2 * _ENTRIES_AT_A_TIME:
+                yield from _bundles(pa.concat_batches(waiting))
+                waiting = []
+        if waiting:
+            yield from _bundles(pa.concat_batches(waiting))
+
+    schema = f"block int, vias array<{dict(lists.dtypes)['via']}>, bundle binary"
+    return lists.mapInArrow(bundle_batches, schema)
+
+
+def unbundle(bundles: pa.Table) -> pa.Table:
+    """The packed rows in some bundles."""
+    nothing = [np.empty(0, np.int32)] * (len(_HEADS) + 2), np.empty(0)
+    integers, numbers = zip(nothing, *(inflate(value.as_py()) for value in bundles["bundle"]))
+    *heads, n_bytes, gaps = map(np.concatenate, zip(*integers))
+    rows = {"via": bundles["vias"].combine_chunks().flatten(), **dict(zip(_HEADS, heads))}
+    rows["gaps"] = _as_bytes(gaps, np.append(0, np.cumsum(rows["size"])))
+    numbers = np.concatenate(numbers).view(np.uint8)
+    rows["numbers"] = _as_bytes(numbers, np.append(0, np.cumsum(n_bytes)))
+    return pa.table(rows)
+
+
 def unpack(lists: pa.Table | pa.RecordBatch) -> Entries:
     """The entries of all rows, in row order."""
     gaps = np.frombuffer(b"".join(lists["gaps"].to_pylist()), "<u4")
@@ -100,6 +132,24 @@ def _pack_batch(entries: pa.RecordBatch, row_size: int) -> pa.RecordBatch:
     return pack_arrays(via, *map(np.asarray, columns), row_size)
 
 
+def _bundles(lists: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    blocks = lists["blocks"].flatten().to_numpy()
+    order = np.argsort(blocks, kind="stable")
+    blocks, copied = blocks[order], lists["blocks"].value_parent_indices().to_numpy()[order]
+    heads = np.array([*(lists[name] for name in _HEADS), pc.binary_length(lists["numbers"])])
+    for start, stop in pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)), len(blocks)]):
+        rows = copied[start:stop]
+        vias, gaps, numbers = lists.select(["via", "gaps", "numbers"]).take(rows).columns
+        value = deflate([*heads[:, rows], _joined(gaps, "<i4")], _joined(numbers, "<f8"))
+        vias = pa.ListArray.from_arrays([0, len(rows)], vias)
+        yield pa.record_batch({"block": blocks[start : start + 1], "vias": vias, "bundle": [value]})
+
+
+def _joined(values: pa.Array, kind: str) -> np.ndarray:
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")
+    return np.frombuffer(whole[0].as_py(), kind)
+
+
 def _cut_rows(lists: pa.RecordBatch, row_size: int) -> pa.RecordBatch:
     candidate, place, numbers = unpack(lists)
     row = np.repeat(np.arange(len(lists)), lists["size"].to_numpy())

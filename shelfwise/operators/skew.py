@@ -209,9 +209,18 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     The rows are salted where a key is hot, shuffled once and cached, so each call moves only the
     table. Partitions lost with an executor are rebuilt from ``rows``.
     """
+    with salted_lookup(rows, key, ROWS_PER_SALT, ROWS_PER_TASK, cache=True) as join:
+        yield join
+
+
+@contextmanager
+def salted_lookup(
+    rows: DataFrame, key: str, rows_per_salt: int, rows_per_task: int, cache: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``repeated_lookup`` for rows of any width. A single join needs no ``cache``."""
     largest, n_rows = rows.groupBy(key).count().agg(F.max("count"), sum_or_zero("count")).first()
-    is_salted = (largest or 0) > ROWS_PER_SALT
-    hot = materialize(_oversized(rows, key, ROWS_PER_SALT)) if is_salted else None
+    is_salted = (largest or 0) > rows_per_salt
+    hot = materialize(_oversized(rows, key, rows_per_salt)) if is_salted else None
     keys = [key, "_salt"] if is_salted else [key]
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -221,17 +230,20 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
 
     def join(table: DataFrame) -> DataFrame:
         copies = salted(table, F.explode(F.sequence(F.lit(0), _or_one("_parts") - 1)))
-        return cached.join(copies.hint("shuffle_hash"), keys).drop("_salt")
+        return spread.join(copies.hint("shuffle_hash"), keys).drop("_salt")
 
-    cached = salted(rows, hash_slot(_or_one("_parts"), *_exact_columns(rows)))
-    tasks = task_count(rows.sparkSession, n_rows / ROWS_PER_TASK)
-    cached = cached.repartition(tasks, *keys).persist()
+    spread = salted(rows, hash_slot(_or_one("_parts"), *_exact_columns(rows)))
+    spread = spread.repartition(task_count(rows.sparkSession, n_rows / rows_per_task), *keys)
+    if not cache:
+        yield join
+        return
+    spread.persist()
     try:
         # Spark only learns how a cache is partitioned once it is filled.
-        cached.select(key).write.format("noop").mode("append").save()
+        spread.select(key).write.format("noop").mode("append").save()
         yield join
     finally:
-        cached.unpersist()
+        spread.unpersist()
 
 
 def in_passes(

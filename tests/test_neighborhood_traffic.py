@@ -104,3 +104,21 @@ def test_popular_books_are_spelled_out_only_for_open_places(spark, lists, tmp_pa
         (3, "p46", "popular"),
     ]
     assert shuffled_rows(events) < 2 * len(rows)
+
+
+def test_bundles_halve_the_lists_and_lose_nothing(spark):
+    entries = spark.range(40_000).selectExpr(
+        "string(id % 100) AS via",
+        "int(id * 20 + pmod(hash(id), 20)) AS candidate",
+        "if(id % 23 = 0, 1d / (id + 2), 1d) AS total",
+        "1d AS weight",
+    )
+    rows = packed_lists.pack(entries, 2).selectExpr("*", "0 AS model", "1 AS piece")
+    rows = materialize(rows.selectExpr("*", "array(2, int(via) % 2) AS blocks"))
+    bundles = materialize(packed_lists.bundle(rows))
+    for block in range(4):
+        own = bundles.where(f"block = {block}").toArrow()
+        found = packed_lists.unbundle(own)
+        asked = rows.where(f"array_contains(blocks, {block})").select(*found.column_names)
+        assert records(found) == records(asked)
+        assert sum(map(len, own["bundle"].to_pylist())) <= found.nbytes / 2
