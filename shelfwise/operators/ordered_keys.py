@@ -1,5 +1,6 @@
 """Small integers that stand in for ids while pairs and paths, which far outnumber them, move."""
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,19 @@ class OrderedKeys:
         """Replace the keys in some columns by their ids."""
         return _replace(rows, columns, self.table.select("id_key", "_id"))
 
+    def decode_in_place(self, rows: DataFrame, column: str) -> DataFrame:
+        """``decode`` for rows that far outnumber the ids: no shuffle if the ids fit a broadcast."""
+        ids = self.broadcast()
+        if ids is None:
+            return self.decode(rows, column)
+
+        @F.arrow_udf(self.table.schema["_id"].dataType)
+        def id_of(keys: pa.Array) -> pa.Array:
+            return ids.value.take(keys)
+
+        # Otherwise Spark would look the ids up anew for each filter on them.
+        return rows.withColumn(column, id_of.asNondeterministic()(column))
+
     def broadcast(self) -> Broadcast | None:
         """The ids as an Arrow array that their keys index, or None if they take too much room."""
         size = sum_or_zero(F.expr("octet_length(string(_id)) + 4L"))

@@ -118,7 +118,7 @@ def whole_model_top(cells: DataFrame, axis: Axis, n: int, unseen: bool = False)
     cells, keys = with_keys(cells, axis.id)
     hubs = find_hubs(cells, axis)
     paths = Paths(_own_cells(cells, axis), packed_neighbors(cells, axis, hubs), packed=True)
-    return keys.decode(_top(cells, paths, axis, n, unseen, hubs), axis.id)
+    return keys.decode_in_place(_top(cells, paths, axis, n, unseen, hubs), axis.id)
 
 
 def unseen_top_books(cells: DataFrame, n: int) -> DataFrame:

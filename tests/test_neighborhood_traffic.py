@@ -6,6 +6,7 @@ import pytest
 from shelfwise.operators import (
     evaluation,
     hubs,
+    ordered_keys,
     packed_cosines,
     packed_lists,
     scoring,
@@ -13,7 +14,7 @@ from shelfwise.operators import (
     similarity,
     skew,
 )
-from shelfwise.operators.matrix import CELL, ITEMS, to_cells
+from shelfwise.operators.matrix import CELL, ITEMS, USERS, to_cells
 from shelfwise.storage.scratch import materialize
 from tests.comparing import assert_rows, frame, logged_events, records, settings
 from tests.test_factor_blocks import shuffled_rows
@@ -122,3 +123,12 @@ def test_bundles_halve_the_lists_and_lose_nothing(spark):
         asked = rows.where(f"array_contains(blocks, {block})").select(*found.column_names)
         assert records(found) == records(asked)
         assert sum(map(len, own["bundle"].to_pylist())) <= found.nbytes / 2
+
+
+def test_audiences_get_their_ids_back_without_a_shuffle(spark, cells, tmp_path, monkeypatch):
+    audiences = scoring.whole_model_top(cells, USERS, 5)
+    with settings(spark, NO_BROADCASTS), logged_events(spark, tmp_path) as events:
+        rows = records(audiences)
+    assert (len(rows), shuffled_rows(events)) == (600 * 5, 0)
+    monkeypatch.setattr(ordered_keys, "MAX_BROADCAST_BYTES", 0)
+    assert_rows(scoring.whole_model_top(cells, USERS, 5), rows)
