@@ -13,6 +13,7 @@ joining them out, grouping them and sorting them, this module
 
 Rows, blocks and tasks all stay bounded whatever the skew. So do the copies of lists on disk,
 because the blocks are scored in waves, and a wave's copies are gone before the next are made.
+The lists themselves are shuffled once and stay in place for all waves.
 
 The second steps through ``Hubs`` are in no list. A block adds them up by kind of candidate.
 """
@@ -274,7 +275,7 @@ def _score_waves(
     """The best candidates of each owner in each of their shards, written wave by wave."""
     steps, waves = materialize(steps), []
     width = math.ceil(n_blocks / math.ceil(n_blocks / BLOCKS_PER_WAVE))
-    with _copier(lists) as copies_for:
+    with _copier(lists, cache=n_blocks > width) as copies_for:
         for first in range(0, n_blocks, width):
             own = steps.withColumn("block", F.col("block") - first)
             own = own.where(F.col("block").between(0, width - 1))
@@ -283,7 +284,7 @@ def _score_waves(
 
 
 @contextmanager
-def _copier(lists: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _copier(lists: DataFrame, cache: bool = False) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that bundles each list once for every ``block`` whose steps lead to it.
 
     Lists are asked for by a hash. A collision only brings a block a list that it doesn't use.
@@ -296,7 +297,7 @@ def _copier(lists: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         requests = steps.dropna(subset=_LIST).withColumns(as_in_lists).groupBy(name)
         return bundle(join(requests.agg(F.collect_set("block").cast("array<int>").alias("blocks"))))
 
-    with salted_lookup(named, "name", COPIES_PER_TILE, _BUNDLED_ROWS_PER_TASK, False) as join:
+    with salted_lookup(named, "name", COPIES_PER_TILE, _BUNDLED_ROWS_PER_TASK, cache) as join:
         yield copies_for
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from shelfwise.operators import (
+    block_scoring,
     evaluation,
     hubs,
     ordered_keys,
@@ -132,3 +133,20 @@ def test_audiences_get_their_ids_back_without_a_shuffle(spark, cells, tmp_path,
     assert (len(rows), shuffled_rows(events)) == (600 * 5, 0)
     monkeypatch.setattr(ordered_keys, "MAX_BROADCAST_BYTES", 0)
     assert_rows(scoring.whole_model_top(cells, USERS, 5), rows)
+
+
+def test_waves_do_not_shuffle_the_lists_again(spark, tmp_path, monkeypatch):
+    numbers = "int(id) AS via", "1d AS total", "1d AS weight"
+    paths = block_scoring.Paths(
+        materialize(spark.range(64).selectExpr("string(id) AS owner", *numbers)),
+        materialize(spark.range(20_000).selectExpr("int(id + 1) AS candidate", *numbers)),
+    )
+    shuffled = []
+    for blocks_per_wave in (512, 2):
+        monkeypatch.setattr(block_scoring, "BLOCKS_PER_WAVE", blocks_per_wave)
+        (folder := tmp_path / str(blocks_per_wave)).mkdir()
+        with settings(spark, NO_BROADCASTS), logged_events(spark, folder) as events:
+            top = block_scoring.top_weighted_means({"mean": paths}, 1)
+        assert_rows(top["owner", "candidate"], [(str(owner), owner + 1) for owner in range(64)])
+        shuffled.append(shuffled_rows(events))
+    assert shuffled[1] < 1.1 * shuffled[0]
