@@ -39,7 +39,7 @@ from shelfwise.functions.numeric import (
     rounded_values,
     sum_or_zero,
 )
-from shelfwise.operators.hubs import UNLINKED, Hubs, Kinds, matches, path_terms
+from shelfwise.operators.hubs import UNLINKED, Hubs, Kinds, Step, matches, path_terms
 from shelfwise.operators.ordered_keys import OrderedKeys
 from shelfwise.operators.packed_lists import HIGHEST, bundle, cut, pack, unbundle, unpack
 from shelfwise.operators.ranking import best_n
@@ -157,7 +157,7 @@ def _place(
     steps: DataFrame, lists: DataFrame, n: int, hubs: Hubs | None
 ) -> Iterator[tuple[DataFrame, int, DataFrame]]:
     """Steps with their ``block``, the number of blocks, and lists: of whole owners, then shards."""
-    owners = materialize(_count_paths(steps, lists, n))
+    owners = materialize(_count_paths(steps, lists, n, hubs))
     light, heavy = owners.where(F.col("shards") == 1), owners.where(F.col("shards") > 1)
     yield *_group_owners(steps, light), lists
     if room_by_shards := dict(heavy.groupBy("shards").sum("room").collect()):
@@ -184,25 +184,32 @@ def _stack(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def _count_paths(steps: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+def _count_paths(steps: DataFrame, lists: DataFrame, n: int, hubs: Hubs | None) -> DataFrame:
     """For each owner with a path, their ``longest`` list, ``shards`` and ``room`` in blocks.
 
     A list is named by its size in the upper 32 bits and a hash below. The numbers of shards are
     powers of two, so there are at most 31 of them and few ways in which a list has to be cut.
+    A step to a member of a hub goes to every shard and can fill its top, however short the list.
     """
-    sizes = materialize(lists.groupBy("via", "model").agg(F.sum("size").alias("size")))
+    vias = lists.selectExpr("via", "model", "size", "false AS in_hub")
+    if hubs:
+        vias = vias.union(hubs.members.selectExpr("*", "0 AS model", "0 AS size", "true AS in_hub"))
+    totals = F.sum("size").alias("size"), F.bool_or("in_hub").alias("in_hub")
+    sizes = materialize(vias.groupBy("via", "model").agg(*totals))
     name = f"shiftleft(least(size, {HIGHEST}), 32) + pmod(xxhash64(via, model), {2**32})"
     needed = F.ceil((F.col("paths") + F.col("rows")) / PATHS_PER_SHARD)
-    rows = f"least(rows * shards, rows + paths) + least({n} * bigint(shards), paths)"
+    results = f"least({n} * bigint(shards), if(to_hubs = 0, paths, NULL))"
+    rows = f"least(rows * shards, rows + paths + to_hubs * shards) + {results}"
     return (
         steps.join(sizes, ["via", "model"])
-        .selectExpr("owner", "size", f"{name} AS list")
+        .selectExpr("owner", "size", "in_hub", f"{name} AS list")
         .unionByName(steps.select("owner"), allowMissingColumns=True)
         .groupBy("owner")
         .agg(
             F.sum("size").alias("paths"),
             F.max("list").alias("longest"),
             F.count_if(F.isnull("list")).alias("rows"),
+            F.count_if("in_hub").alias("to_hubs"),
         )
         .where(F.col("paths") > 0)
         .withColumn("shards", power_of_two_floor(2 * needed - 1).cast("int"))
@@ -368,21 +375,8 @@ class _Block:
     def best(self) -> pa.Table:
         """The ``n`` best candidates of every owner."""
         walked = np.where(self.is_probed, self.n + self._in_list(self.special), self.fan_out)
-        found = map(self._best_of, self._batches(walked + self.n * (self.kind_of_step >= 0)))
-        pairs, means, n_paths, score, rank = (np.concatenate(part, -1) for part in zip(*found))
-        return pa.table(
-            {
-                "owner": self.owners.take(pairs >> 32),
-                "candidate": (pairs & HIGHEST).astype(np.int32),
-                **{
-                    name: pa.array(rounded_values(means[index]), mask=n_paths[index] == 0)
-                    for index, name in enumerate(self.models)
-                },
-                "score": score,
-                "n_paths": n_paths.sum(axis=0, dtype=np.int32),
-                "rank": rank,
-            }
-        )
+        batches = self._batches(walked + self.n * (self.kind_of_step >= 0))
+        return pa.Table.from_batches(map(self._best_of, batches))
 
     def scores(self, ids: pa.Array | None) -> Iterator[pa.RecordBatch]:
         """All scores, a few owners at a time. Candidates come as keys, or as their ``ids``."""
@@ -508,6 +502,14 @@ class _Block:
         terms = path_terms(self.presumed[places], total, weight)
         return np.array([np.bincount(slot[paths], values, n_pairs) for values in terms], float)
 
+    def _merged_by_kind(self, steps: np.ndarray) -> tuple[np.ndarray, list[Step]]:
+        """One of the steps from each owner to each kind, and what all of them add up to."""
+        names = self.owner_of_step[steps] << 32 | self.kind_of_step[steps]
+        _, first, slot = np.unique(names, return_index=True, return_inverse=True)
+        sums = (np.bincount(slot, self.steps[name][steps]) for name in ("total", "weight"))
+        numbers = self.kind_of_step[steps[first]], *sums, np.bincount(slot)
+        return steps[first], list(zip(*(values.tolist() for values in numbers)))
+
     def _add_hubs(
         self, steps: np.ndarray, pairs: np.ndarray, sums: np.ndarray, overruled: np.ndarray
     ) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -517,11 +519,10 @@ class _Block:
         """
         steps, more_pairs, more_sums = steps[self.kind_of_step[steps] >= 0], [], []
         ids = (HIGHEST - (pairs & HIGHEST)).astype(np.int32)
-        numbers = self.kind_of_step, self.steps["total"], self.steps["weight"]
-        described = list(zip(*(values[steps].tolist() for values in numbers)))
+        steps, described = self._merged_by_kind(steps)
         for start, stop in _runs(self.owner_of_step[steps]) if len(steps) else []:
             owner, piece = self.owner_of_step[steps[start]], int(self.steps["piece"][steps[start]])
-            own = tuple(sorted(described[start:stop]))
+            own = tuple(described[start:stop])
             reached, by_kind = self.kinds.reach(own)
 
             first, last = np.searchsorted(pairs, [owner << 32, (owner + 1) << 32])
@@ -545,7 +546,7 @@ class _Block:
             more_sums[-1][:, 0] = by_kind[:3].take(places[is_new], axis=1)
         return more_pairs, more_sums
 
-    def _best_of(self, steps: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _best_of(self, steps: np.ndarray) -> pa.RecordBatch:
         """Sum the paths of some owners' steps by pair, and keep the best pairs."""
         pairs, sums = self._sums_of(steps)
         if self.kinds:
@@ -557,7 +558,20 @@ class _Block:
         allowed = _not_in(pairs, self.banned)
         top, rank = _top_of_runs(pairs[allowed] >> 32, score[allowed], self.n)
         top = allowed[top]
-        return pairs[top], means[:, top], n_paths[:, top], score[top], rank
+        pairs, means, n_paths = pairs[top], means[:, top], n_paths[:, top]
+        return pa.record_batch(
+            {
+                "owner": self.owners.take(pairs >> 32),
+                "candidate": (pairs & HIGHEST).astype(np.int32),
+                **{
+                    name: pa.array(rounded_values(means[index]), mask=n_paths[index] == 0)
+                    for index, name in enumerate(self.models)
+                },
+                "score": score[top],
+                "n_paths": n_paths.sum(axis=0, dtype=np.int32),
+                "rank": rank,
+            }
+        )
 
 
 def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,8 @@ UNLINKED = -1.0
 _REMEMBERED_BYTES = 32 << 20
 _LINKS_AT_A_TIME = 200_000
 
-# The kind of a member, and the total and the weight of the step that leads to it.
-Step = tuple[int, float, float]
+# A kind, and the total, the weight and the number of one owner's steps to its members.
+Step = tuple[int, float, float, int]
 
 ship_with_tasks(__name__)
 
@@ -174,9 +175,12 @@ def complete_lists(hubs: Hubs, lists: DataFrame, axis: Axis) -> DataFrame:
     return whole.where(F.col("n_neighbors") > 0)
 
 
-def path_terms(similarity: np.ndarray, total: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
-    """What each path adds to a total, a weight, a count, and a count of paths that weigh."""
-    return [similarity * total, similarity * weight, np.ones(len(similarity)), similarity > 0]
+def path_terms(
+    similarity: np.ndarray, total: ArrayLike, weight: ArrayLike, n_steps: ArrayLike = 1
+) -> list[np.ndarray]:
+    """What each link adds to a total, a weight, a count of paths, and one of paths that weigh."""
+    n_paths = np.broadcast_to(n_steps, len(similarity))
+    return [similarity * total, similarity * weight, n_paths, n_paths * (similarity > 0)]
 
 
 class Kinds:
@@ -198,6 +202,7 @@ class Kinds:
         self.sorted_kinds = ids.value_parent_indices().to_numpy()[order]
         hub_sizes = np.bincount(self.hub, self.sizes[self.kind_of_cell])
         self.most_neighbors = np.bincount(self.kind_of_cell, hub_sizes[self.hub])
+        self.most_kinds = np.bincount(self.kind_of_cell, np.bincount(self.hub)[self.hub])
         self._known, self._known_bytes = {}, 0
 
     def of(self, ids: np.ndarray) -> np.ndarray:
@@ -262,21 +267,24 @@ class Kinds:
         """The kinds that some steps lead on to, and the sums of ``path_terms`` for one member."""
 
         def summed() -> tuple[np.ndarray, np.ndarray]:
-            starts, totals, weights = zip(*steps)
+            starts, *numbers = zip(*steps)
+            if self.most_kinds.take(starts).sum() > _LINKS_AT_A_TIME:
+                return step_by_step()
             ends, similarities, _ = zip(*map(self.neighbors, starts))
-            numbers = np.repeat([totals, weights], [len(kinds) for kinds in ends], axis=1)
+            numbers = np.repeat(numbers, [len(kinds) for kinds in ends], axis=1)
             kinds, slot = np.unique(np.concatenate(ends), return_inverse=True)
             terms = path_terms(np.concatenate(similarities), *numbers)
             return kinds, _sum_by(slot, terms)
 
-        def in_halves() -> tuple[np.ndarray, np.ndarray]:
-            middle = len(steps) // 2
-            ends, sums = zip(self.reach(steps[:middle]), self.reach(steps[middle:]))
-            kinds, slot = np.unique(np.concatenate(ends), return_inverse=True)
-            return kinds, _sum_by(slot, np.hstack(sums))
+        def step_by_step() -> tuple[np.ndarray, np.ndarray]:
+            sums = np.zeros((4, len(self.sizes)))
+            for start, *numbers in steps:
+                ends, similarity, _ = self.neighbors(start)
+                sums[:, ends] += path_terms(similarity, *numbers)
+            kinds = np.flatnonzero(sums[2])
+            return kinds, sums[:, kinds]
 
-        is_small = (len(steps) - 1) * len(self.sizes) <= MAX_HUB_CELLS
-        return self._remembered(steps, summed if is_small else in_halves)
+        return self._remembered(steps, summed)
 
     def members(self, kinds: np.ndarray, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some kinds, or the ``limit`` highest of each, and each one's place in them."""
@@ -324,5 +332,5 @@ def _links_type(hubs: Hubs) -> str:
     return f"array<struct<similarity: double, {name}: {id_type}, support: long>>"
 
 
-def _sum_by(slot: np.ndarray, terms: list[np.ndarray] | np.ndarray) -> np.ndarray:
+def _sum_by(slot: np.ndarray, terms: list[np.ndarray]) -> np.ndarray:
     return np.array([np.bincount(slot, values) for values in terms], float)

@@ -63,6 +63,12 @@ def test_top_users_through_bestsellers_are_exact(cells, small_hubs):
     assert_rows(scoring.whole_model_top(cells, USERS, 20), plain_top(cells, USERS, 20, False))
 
 
+def test_top_users_are_exact_when_links_are_summed_step_by_step(cells, small_hubs, monkeypatch):
+    monkeypatch.setattr(hubs, "_LINKS_AT_A_TIME", 1)
+    monkeypatch.setattr(block_scoring, "PATHS_PER_SHARD", 500)
+    assert_rows(scoring.whole_model_top(cells, USERS, 20), plain_top(cells, USERS, 20, False))
+
+
 def test_candidates_through_bestsellers_are_exact(cells, small_hubs):
     expected = records(scoring.candidates(cells, scoring.neighbor_edges(cells, USERS), USERS))
     found = hubs.find_hubs(cells, USERS)
